@@ -15,13 +15,15 @@ from riskloom import storage
 from riskloom.operators.preprocessing import PreparedData, input_vector
 from riskloom.operators.splitting import HELD_OUT, assign_folds, development_rows
 from riskloom.session import ship_library
-from riskloom.sizing import collect_bounded, spread
+from riskloom.sizing import collect_bounded
 
 Settings = Mapping[str, Any]
 
 # How validation scores are reported: the labels of the rows that a trial gave each score.
 SCORES_SCHEMA = "trial int, score double, positives bigint, negatives bigint"
 
+_MIN_ROWS_PER_TASK = 2000
+
 
 class Fold(NamedTuple):
     """The rows of one fit: those of search ``outer`` without its part ``inner``, which validates the fit.
@@ -64,7 +66,7 @@ class DevelopmentSet:
         else:
             accounts = accounts.withColumn("folds", F.expr("array(1Y)"))
         rows = accounts.select("id", "label", "folds", input_vector(self.input_names).alias("inputs"))
-        self.rows = storage.checkpoint(spread(rows))
+        self.rows = storage.checkpoint(rows)
 
         strata = self.rows.groupBy("label", "folds").agg(F.count("*"), F.bit_xor(F.xxhash64("id")))
         self._strata = sorted(collect_bounded(strata, "combinations of label and folds"))
@@ -76,6 +78,10 @@ class DevelopmentSet:
         self.size = int(sizes.sum())
         self.n_searches = folds.shape[1]
 
+        useful_tasks = min(self.spark.sparkContext.defaultParallelism, self.size // _MIN_ROWS_PER_TASK)
+        if self.rows.rdd.getNumPartitions() < useful_tasks:
+            self.rows = storage.checkpoint(self.rows.repartition(useful_tasks, "id"))
+
     def class_counts(self, fold: Fold = ALL_ROWS) -> tuple[int, int]:
         """Negatives and positives among a fit's training rows."""
         if fold not in self._class_counts:

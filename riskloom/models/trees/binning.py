@@ -25,7 +25,7 @@ _MIN_GAP = 1e-10
 
 def bins_for(n_rows: int) -> int:
     """The default number of bins for an ensemble: the cube root of the rows, as is usual for histograms."""
-    return int(np.clip(np.ceil(np.cbrt(n_rows)), MIN_BINS, MAX_BINS))
+    return int(np.clip(np.cbrt(n_rows), MIN_BINS, MAX_BINS))
 
 
 def find_cuts(data: DevelopmentSet, n_bins: int) -> np.ndarray:

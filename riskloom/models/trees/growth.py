@@ -11,7 +11,7 @@ from riskloom.models.trees.ensemble import MAX_NODES, NO_CHILD, TreeEnsemble
 from riskloom.models.trees.settings import CLASS_CRITERIA, UNLIMITED, TreeSettings, scramble, shuffled_inputs
 from riskloom.models.trees.splits import ROWS, TARGET, WEIGHT, Splits
 
-# A gain this small, next to the node's purity, is rounding error.
+# A gain this small, next to the node's weight, is rounding error.
 _NEGLIGIBLE_GAIN = 1e-12
 
 
@@ -34,15 +34,20 @@ class Nodes:
 
     def descend(self, bins: np.ndarray, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
         """The leaf that each of the ``rows`` of ``bins`` reaches from its ``start`` node."""
-        reached = start.copy()
-        moving = np.flatnonzero(self.left.take(reached) != NO_CHILD)
-        at, offsets = reached.take(moving), rows.take(moving) * bins.shape[1]
-        while len(moving):
-            at = self.left.take(at) + (bins.take(offsets + self.input.take(at)) > self.bin.take(at))
-            reached[moving] = at
-            further = np.flatnonzero(self.left.take(at) != NO_CHILD)
-            moving, at, offsets = moving.take(further), at.take(further), offsets.take(further)
-        return reached
+        is_split = self.left != NO_CHILD
+        # A leaf leads to itself, so finished rows need to be set aside only now and then.
+        left, last_left_bin = np.where(is_split, self.left, np.arange(len(is_split))), np.where(is_split, self.bin, 255)
+
+        def walk(at: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+            while True:
+                at = left.take(at) + (bins.take(offsets + self.input.take(at)) > last_left_bin.take(at))
+                if 2 * np.count_nonzero(unfinished := is_split.take(at)) <= len(at):
+                    break
+            if len(rest := np.flatnonzero(unfinished)):
+                at[rest] = walk(at.take(rest), offsets.take(rest))
+            return at
+
+        return walk(start, rows * bins.shape[1])
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf reached in each tree (first axis) by each row of ``bins`` (second axis)."""
@@ -62,10 +67,10 @@ class Question(NamedTuple):
     inputs: np.ndarray | None
     barred: np.ndarray | None
 
-    def answer(self, part: np.ndarray, cumulative: np.ndarray) -> np.ndarray:
+    def answer(self, part: np.ndarray, cumulative: Sequence[np.ndarray]) -> np.ndarray:
         """The best splits, as a matrix, of the nodes at these positions in the question."""
         barred = None if self.barred is None else self.barred[part]
-        return splits.best_splits(cumulative, self.settings.take(part), barred).to_matrix()
+        return splits.best_splits(cumulative, self.settings.take(part), barred)
 
 
 class SplitFinder(Protocol):
@@ -169,10 +174,8 @@ class _Growth:
         barred = None if self._barred is None else self._barred[tree]
         found = self._finder.find(self.snapshot(), Question(at, settings, inputs, barred))
 
-        with np.errstate(divide="ignore", invalid="ignore"):
-            unsplit = splits.purity(found.sums.T[:, :, None], settings)[:, 0]
-            gain = found.purity - unsplit
-        nodes.gain[at] = np.where(gain > settings.min_gain + _NEGLIGIBLE_GAIN * np.abs(unsplit), gain, 0)
+        worthwhile = found.gain > settings.min_gain + _NEGLIGIBLE_GAIN * found.sums[:, WEIGHT]
+        nodes.gain[at] = np.where(worthwhile, found.gain, 0)
         nodes.input[at] = found.slot if inputs is None else inputs[np.arange(len(at)), found.slot]
         nodes.bin[at], nodes.sums[at], self._left_sums[at] = found.bin, found.sums, found.left_sums
 

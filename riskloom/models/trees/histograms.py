@@ -14,15 +14,36 @@ from riskloom.models.trees.settings import CLASS_CRITERIA, TreeSettings, uniform
 from riskloom.models.trees.splits import ROWS, Splits
 from riskloom.operators.splitting import HELD_OUT
 
-# Targets and weights are multiples of this. Their sums are then exact up to 2^29, and so do not depend on
-# how the rows are partitioned or in which order the partitions finish.
-_QUANTUM = 2.0**-24
+# Targets and weights are multiples of this, which makes their sums exact in blocks of up to MAX_BLOCK_ROWS and
+# across 2^38 rows in all. So trees do not depend on the partitioning, or on the order in which tasks finish.
+_QUANTUM = 2.0**-15
+MAX_BLOCK_ROWS = 500_000
 
-# The distribution function of Poisson(1), by which a bootstrap draws each row independently of the others.
-_POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod(np.r_[1, np.arange(1, 16)]))
+# A bootstrap draws each row a Poisson(1) number of times. This is that distribution's quantile function.
+_POISSON = np.searchsorted(np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)])), (np.arange(2**16) + 0.5) / 2**16)
 
 # Nodes are worked on in chunks of about this many array elements, which stay in the processor's cache.
-_CHUNK_ELEMENTS = 2**16
+_CHUNK_ELEMENTS = 2**15
+
+
+class Sample(NamedTuple):
+    """What each row (second axis) adds to the histograms of each tree (first axis) that has drawn it.
+
+    Scattering values into bins is where training spends its time. So the three sums travel as one complex number:
+    the target in the real part, and the weight plus one ``row_unit`` per row in the imaginary part.
+    """
+
+    drawn: np.ndarray
+    values: np.ndarray
+    row_unit: float
+
+    def unpack(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, targets and weights."""
+        weights = sums.imag * (1 / self.row_unit)
+        rows = np.floor(weights)
+        weights -= rows
+        weights *= self.row_unit
+        return rows, sums.real, weights
 
 
 @dataclass
@@ -44,34 +65,34 @@ class Block:
     def draws(self, settings: TreeSettings) -> np.ndarray:
         """How often each row (second axis) is in the sample of each tree (first axis)."""
         outer, inner = settings.fold.T
-        parts = self.folds.T[outer]
+        parts = np.ascontiguousarray(self.folds.T)[outer]
         trains = (parts != HELD_OUT) & (parts != inner[:, None].astype(np.uint8))
         if not settings.bootstrap and (settings.row_share == 1).all():
             return trains
         keys, of_tree = np.unique(settings.keys, return_inverse=True)
         chance = uniform_draws(keys, self.keys)[of_tree]
         if settings.bootstrap:
-            return trains * np.searchsorted(_POISSON_CDF, chance)
+            return trains * _POISSON.take((chance * len(_POISSON)).astype(int))
         return trains & (chance < settings.row_share[:, None])
 
-    def sample(self, settings: TreeSettings) -> "Sample":
+    def sample(self, settings: TreeSettings) -> Sample:
         draws = self.draws(settings)
-        weights = (settings.class_weights / _QUANTUM).take(self.labels, axis=1)
-        if settings.criterion in CLASS_CRITERIA:
-            weights = np.ceil(weights) * _QUANTUM * draws
-            return Sample(draws > 0, weights * self.labels, weights)
-        probability = arrays.sigmoid(self.log_odds[: settings.n_trees])
-        gradient = np.rint(weights * (self.labels - probability)) * _QUANTUM
-        curvature = np.floor(weights * probability * (1 - probability) + 1) * _QUANTUM
-        return Sample(draws, gradient, curvature)
-
-
-class Sample(NamedTuple):
-    """Matrices with a row per tree and a column per account."""
-
-    drawn: np.ndarray
-    targets: np.ndarray
-    weights: np.ndarray
+        values = np.empty(draws.shape, complex)
+        labels, heaviest = self.labels.astype(float), 0.0
+        for tree, (negative, positive) in enumerate(settings.class_weights / _QUANTUM):
+            weights = negative + (positive - negative) * labels
+            if settings.criterion in CLASS_CRITERIA:
+                weights = np.ceil(weights) * draws[tree]
+                targets = weights * labels
+            else:
+                probability = arrays.sigmoid(self.log_odds[tree])
+                targets = np.rint(weights * (labels - probability))
+                weights = np.floor(weights * probability * (1 - probability) + 1)
+            values[tree].real, values[tree].imag = targets * _QUANTUM, weights * _QUANTUM
+            heaviest = max(heaviest, weights.sum() * _QUANTUM)
+        row_unit = 2 ** np.ceil(np.log2(heaviest + 1))
+        values += 1j * row_unit
+        return Sample(draws > 0, values, row_unit)
 
 
 class LevelScanner:
@@ -82,22 +103,19 @@ class LevelScanner:
     def __init__(self, block: Block, settings: TreeSettings):
         self.n_inputs = block.bins.shape[1]
         self._block = block
-        drawn, targets, weights = block.sample(settings)
-        self._at, self._rows = np.nonzero(drawn)
-        self._targets, self._weights = targets[drawn], weights[drawn]
-
-    def histograms(
-        self, trees: Nodes, nodes: np.ndarray, inputs: np.ndarray | None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions in ``nodes`` and their histograms, in chunks. Rows that reach none of them are forgotten."""
+        self._sample = block.sample(settings)
+        self._at, self._rows = np.divmod(draws := np.flatnonzero(self._sample.drawn), len(block.bins))
+        self._values = self._sample.values.take(draws)
+
+    def histograms(self, trees: Nodes, nodes: np.ndarray, inputs: np.ndarray | None) -> Iterator[tuple]:
+        """Positions in ``nodes`` and their cumulative sums, in chunks. Rows that reach none are forgotten."""
         bins, n_bins = self._block.bins, self._block.n_bins
         position = np.full(len(trees.tree), len(nodes), np.min_scalar_type(len(nodes)))
         position[nodes] = np.arange(len(nodes))
         reached = position.take(trees.descend(bins, self._rows, self._at))
         sizes = np.bincount(reached, minlength=len(nodes) + 1)[:-1]
         order = np.argsort(reached, kind="stable")[: sizes.sum()]
-        self._at, self._rows = nodes.repeat(sizes), self._rows.take(order)
-        self._targets, self._weights = self._targets.take(order), self._weights.take(order)
+        self._at, self._rows, self._values = nodes.repeat(sizes), self._rows.take(order), self._values.take(order)
 
         present = np.flatnonzero(sizes)
         sizes = sizes[present]
@@ -107,21 +125,22 @@ class LevelScanner:
             if inputs is None:
                 row_bins = bins.take(self._rows[span], axis=0)
             else:
-                columns = inputs[present[chunk]].repeat(sizes[chunk], axis=0)
-                row_bins = bins.take(columns + self._rows[span, None] * self.n_inputs)
-            yield present[chunk], _histogram(row_bins, sizes[chunk], self._targets[span], self._weights[span], n_bins)
+                cells = inputs[present[chunk]].repeat(sizes[chunk], axis=0)
+                cells += (self._rows[span] * self.n_inputs).repeat(cells.shape[1]).reshape(cells.shape)
+                row_bins = bins.take(cells)
+            yield present[chunk], self._sample.unpack(_cumulative(row_bins, sizes[chunk], self._values[span], n_bins))
 
     def find(self, trees: Nodes, question: Question) -> Splits:
         found = Splits.none(len(question.nodes))
-        for part, histogram in self.histograms(trees, question.nodes, question.inputs):
-            found[part] = question.answer(part, histogram.cumsum(axis=3))
+        for part, cumulative in self.histograms(trees, question.nodes, question.inputs):
+            found[part] = question.answer(part, cumulative)
         return Splits.from_matrix(found)
 
 
 class SiblingScanner:
     """Finds splits for shallow trees on a block that holds all of their rows.
 
-    It keeps each leaf's histogram and its rows as a bit set. Of two siblings only the smaller is summed: the
+    It keeps each leaf's histogram, and its rows as a bit set. Of two siblings only the smaller is summed: the
     other is what remains of their parent.
     """
 
@@ -131,42 +150,42 @@ class SiblingScanner:
         self.n_inputs = block.bins.shape[1]
         self._block = block
         self._columns = np.ascontiguousarray(block.bins.T)
-        self._histograms = np.empty((3, 0, self.n_inputs, block.n_bins))
+        self._histograms = np.empty((0, self.n_inputs, block.n_bins), complex)
         self._everyone = np.packbits(np.ones(len(block.bins), bool))
         self._members = np.empty((0, len(self._everyone)), np.uint8)
 
     def begin(self, settings: TreeSettings) -> None:
         """Start on a new set of trees."""
-        drawn, self._targets, self._weights = self._block.sample(settings)
-        self._drawn = np.packbits(drawn, axis=1)
-        self._slots = np.arange(settings.n_trees)
+        self._sample = self._block.sample(settings)
+        self._drawn = np.packbits(self._sample.drawn, axis=1)
         self._n_slots = 0
-        self._reserve(settings.n_trees)
+        self._slots = self._reserve(settings.n_trees)
         self._members[self._slots] = self._everyone
-        self._sum(self._slots, self._slots, drawn.sum(axis=1))
+        self._sum(self._slots, self._slots, self._sample.drawn.sum(axis=1))
 
     def find(self, trees: Nodes, question: Question) -> Splits:
         smaller, larger = self._divide(trees)
         asked = np.zeros(len(trees.tree), bool)
         asked[question.nodes] = True
-        smaller, larger = (side[asked[smaller] | asked[larger]] for side in (smaller, larger))
-        sizes = trees.sums[smaller, ROWS].astype(int)
-        self._sum(self._slots[smaller], trees.tree[smaller], sizes, self._slots[larger])
+        needed = asked[smaller] | asked[larger]
+        smaller, larger = smaller[needed], larger[needed]
+        self._sum(self._slots[smaller], trees.tree[smaller], trees.sums[smaller, ROWS].astype(int), self._slots[larger])
 
-        found = Splits.none(len(question.nodes))
-        for part in _chunks(np.full(len(found), 2 * self._block.n_bins), self.n_inputs, self._block.n_bins):
-            found[part] = question.answer(part, self._histograms.take(self._slots[question.nodes[part]], axis=1))
+        found, slots = Splits.none(len(question.nodes)), self._slots[question.nodes]
+        for part in _chunks(np.zeros(len(found), int), self.n_inputs, self._block.n_bins):
+            found[part] = question.answer(part, self._sample.unpack(self._histograms[slots[part]]))
         return Splits.from_matrix(found)
 
-    def leaf_values(self, trees: Nodes) -> np.ndarray:
-        """The value that each finished tree gives each row of the block, sampled or not."""
+    def add_leaf_values(self, trees: Nodes) -> None:
+        """Add the finished trees to the log odds of all rows, sampled or not."""
         self._divide(trees)
         leaves = np.flatnonzero(trees.left == NO_CHILD)
-        members = self._members[self._slots[leaves]]
-        sizes = np.bitwise_count(members).sum(axis=1, dtype=int)
-        values = np.empty(self._targets.shape)
-        values[trees.tree[leaves].repeat(sizes), _rows_of(members, sizes)] = trees.value[leaves].repeat(sizes)
-        return values
+        owners = trees.tree[leaves]
+        for tree, log_odds in enumerate(self._block.log_odds[: len(self._drawn)]):
+            own = leaves[owners == tree]
+            is_member = np.unpackbits(self._members[self._slots[own]], axis=1, count=len(log_odds))
+            numbers = np.arange(len(own), dtype=np.min_scalar_type(len(own)))
+            log_odds += trees.value[own].take((is_member * numbers[:, None]).max(axis=0))
 
     def _divide(self, trees: Nodes) -> tuple[np.ndarray, np.ndarray]:
         """Share out the rows of newly split nodes. The larger child takes over its parent's slot."""
@@ -175,53 +194,57 @@ class SiblingScanner:
         right_is_smaller = trees.sums[left + 1, ROWS] < trees.sums[left, ROWS]
         smaller, larger = left + right_is_smaller, left + ~right_is_smaller
         inherited, fresh = self._slots[parents], self._reserve(len(parents))
-        self._slots = np.resize(self._slots, len(trees.tree))
+        self._slots = np.concatenate([self._slots, fresh, fresh])
         self._slots[smaller], self._slots[larger] = fresh, inherited
 
-        goes_left = np.packbits(self._columns[trees.input[parents]] <= trees.bin[parents, None], axis=1)
-        leaving = self._members[inherited] & (goes_left ^ (right_is_smaller[:, None] * np.uint8(0xFF)))
+        leaving = np.packbits(self._columns[trees.input[parents]] <= trees.bin[parents, None], axis=1)
+        leaving ^= right_is_smaller[:, None] * np.uint8(0xFF)
+        leaving &= self._members[inherited]
         self._members[fresh] = leaving
         self._members[inherited] ^= leaving
         return smaller, larger
 
-    def _sum(self, slots: np.ndarray, tree: np.ndarray, sizes: np.ndarray, siblings: np.ndarray | None = None):
-        block = self._block
-        for chunk in _chunks(sizes, self.n_inputs, block.n_bins):
-            rows = _rows_of(self._members[slots[chunk]] & self._drawn[tree[chunk]], sizes[chunk])
-            draws = rows + (tree[chunk] * len(block.bins)).repeat(sizes[chunk])
-            targets, weights = self._targets.take(draws), self._weights.take(draws)
-            histogram = _histogram(block.bins.take(rows, axis=0), sizes[chunk], targets, weights, block.n_bins)
-            self._histograms[:, slots[chunk]] = cumulative = histogram.cumsum(axis=3)
+    def _sum(self, slots: np.ndarray, tree: np.ndarray, sizes: np.ndarray, siblings: np.ndarray | None = None) -> None:
+        bins, n_bins = self._block.bins, self._block.n_bins
+        rows = _rows_of(self._members[slots] & self._drawn[tree], sizes)
+        values = self._sample.values.take(rows + (tree * len(bins)).repeat(sizes))
+        starts = [0, *sizes.cumsum().tolist()]
+        for chunk in _chunks(sizes, self.n_inputs, n_bins):
+            span = slice(starts[chunk.start], starts[chunk.stop])
+            cumulative = _cumulative(bins.take(rows[span], axis=0), sizes[chunk], values[span], n_bins)
+            self._histograms[slots[chunk]] = cumulative
             if siblings is not None:
-                self._histograms[:, siblings[chunk]] -= cumulative
+                self._histograms[siblings[chunk]] -= cumulative
 
     def _reserve(self, count: int) -> np.ndarray:
         self._n_slots += count
         if self._n_slots > len(self._members):
             self._members = np.pad(self._members, ((0, self._n_slots), (0, 0)))
-            self._histograms = np.pad(self._histograms, ((0, 0), (0, self._n_slots), (0, 0), (0, 0)))
+            self._histograms = np.pad(self._histograms, ((0, self._n_slots), (0, 0), (0, 0)))
         return np.arange(self._n_slots - count, self._n_slots)
 
 
-def _histogram(
-    bins: np.ndarray, sizes: np.ndarray, targets: np.ndarray, weights: np.ndarray, n_bins: int
-) -> np.ndarray:
-    """Sum consecutive runs of rows, of the given sizes, into the shape (sum, run, input slot, bin)."""
+def _cumulative(bins: np.ndarray, sizes: np.ndarray, values: np.ndarray, n_bins: int) -> np.ndarray:
+    """Sum consecutive runs of rows, of the given sizes, up to each bin. The shape is (run, input slot, bin)."""
     n_slots = bins.shape[1]
-    n_cells = len(sizes) * n_slots * n_bins
-    cells = np.arange(0, n_cells, n_bins).reshape(len(sizes), n_slots).repeat(sizes, axis=0).ravel()
-    cells += bins.ravel()
-    sums = [np.bincount(cells, values, n_cells) for values in (None, targets.repeat(n_slots), weights.repeat(n_slots))]
-    return np.array(sums, float).reshape(3, len(sizes), n_slots, n_bins)
+    sums = np.zeros((len(sizes), n_slots, n_bins), complex)
+    first_cells = np.arange(0, sums.size, n_bins, np.min_scalar_type(sums.size)).reshape(-1, n_slots)
+    cells = first_cells.repeat(sizes, axis=0) + bins
+    step = max(1, _CHUNK_ELEMENTS // n_slots)
+    for start in range(0, len(values), step):
+        rows = slice(start, start + step)
+        np.add.at(sums.ravel(), cells[rows].ravel().astype(np.intp), values[rows].repeat(n_slots))
+    return sums.cumsum(axis=2)
 
 
 def _rows_of(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The row numbers in each of the bit sets, set after set."""
-    positions = np.flatnonzero(np.unpackbits(members).view(bool))
-    return positions - np.arange(0, members.size * 8, members.shape[1] * 8).repeat(sizes)
+    """The row numbers in each of the bit sets, set after set. Only bytes with a member are unpacked."""
+    filled = np.flatnonzero(members != 0)
+    bits = np.flatnonzero(np.unpackbits(members.take(filled)).view(bool))
+    return (filled.take(bits >> 3) - np.arange(0, members.size, members.shape[1]).repeat(sizes)) * 8 + (bits & 7)
 
 
 def _chunks(sizes: np.ndarray, n_slots: int, n_bins: int) -> Iterator[slice]:
-    chunk_numbers = ((sizes + n_bins) * n_slots).cumsum() // _CHUNK_ELEMENTS
+    chunk_numbers = ((sizes + 2 * n_bins) * n_slots).cumsum() // _CHUNK_ELEMENTS
     ends = [*(np.flatnonzero(chunk_numbers[1:] != chunk_numbers[:-1]) + 1).tolist(), len(sizes)]
     return (slice(start, end) for start, end in zip([0, *ends], ends) if start < end)

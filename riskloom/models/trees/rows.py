@@ -25,17 +25,21 @@ from riskloom import arrays, storage
 from riskloom.models.development import SCORES_SCHEMA, DevelopmentSet
 from riskloom.models.trees import binning, growth, splits
 from riskloom.models.trees.growth import Nodes, Question
-from riskloom.models.trees.histograms import Block, LevelScanner, SiblingScanner
+from riskloom.models.trees.histograms import MAX_BLOCK_ROWS, Block, LevelScanner, SiblingScanner
 from riskloom.models.trees.settings import TreeSettings
 from riskloom.models.trees.splits import Splits
 from riskloom.operators.array_sums import ArraySummer
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+_KEY_AND_LABEL_BYTES = 9
 
 # A task holds at most about this many (tree, row) pairs, and this many histogram cells, at a time.
 _MAX_TREE_ROWS = 2**18
 _MAX_HISTOGRAM_CELLS = 2**23
 
+# Fits on many inputs are slow, so they are cut into one more wave of tasks for every so many inputs.
+_INPUTS_PER_WAVE = 16
+
 _TREES_PER_PASS = 50
 _TREES_PER_WRITE = 8
 
@@ -77,8 +81,8 @@ class BinnedTable:
         self._block: Broadcast | None = None
         self._rows = binning.binned_rows(data, self.cuts)
 
-        key_and_label_bytes = 9
-        if data.size * (key_and_label_bytes + data.n_searches + len(self.cuts)) <= max_broadcast_bytes:
+        n_bytes = data.size * (_KEY_AND_LABEL_BYTES + data.n_searches + len(self.cuts))
+        if n_bytes <= max_broadcast_bytes and data.size <= MAX_BLOCK_ROWS:
             self._block = self._spark.sparkContext.broadcast(Block.from_arrow(self._rows.toArrow(), n_bins))
             self.batch_size = max(1, _MAX_TREE_ROWS // data.size)
         else:
@@ -86,10 +90,11 @@ class BinnedTable:
             self.batch_size = _TREES_PER_PASS
 
     def divide(self, fits: Sequence) -> list[Sequence]:
-        """Cut the fits into bundles that grow together: as few as memory allows, but work for every core."""
+        """Cut the fits into bundles that grow together. Those run in tasks are small enough to even out the cores."""
         size = self.batch_size
         if self._block is not None:
-            size = min(size, math.ceil(len(fits) / self._spark.sparkContext.defaultParallelism))
+            waves = math.ceil(len(self.cuts) / _INPUTS_PER_WAVE)
+            size = min(size, math.ceil(len(fits) / waves / self._spark.sparkContext.defaultParallelism))
         return [fits[start : start + size] for start in range(0, len(fits), size)]
 
     def scores(self, fit: Fit, bundles: Sequence) -> DataFrame:
@@ -192,7 +197,7 @@ class BroadcastRows:
     def boost(self, settings: TreeSettings) -> Nodes:
         self._scanner.begin(settings)
         trees = growth.grow(settings, self._scanner)
-        self._block.log_odds[: settings.n_trees] += self._scanner.leaf_values(trees)
+        self._scanner.add_leaf_values(trees)
         return trees
 
     def score(self, scorer: BlockScorer) -> Iterable[pa.RecordBatch]:
@@ -250,12 +255,12 @@ class _PassFinder:
             keys, found = self.summer.reduce(histograms, (len(nodes) * n_slots, width), choose, Splits.WIDTH)
             by_slot[start * n_slots + keys] = found
 
-        purity = by_slot[:, 0].reshape(n_nodes, n_slots)
+        gains = by_slot[:, 0].reshape(n_nodes, n_slots)
         if question.barred is not None:
-            purity = np.where(question.barred, -np.inf, purity)
-        slots = purity.argmax(axis=1)
+            gains = np.where(question.barred, -np.inf, gains)
+        slots = gains.argmax(axis=1)
         best = Splits.from_matrix(by_slot[np.arange(n_nodes) * n_slots + slots])
-        return best._replace(purity=purity.max(axis=1), slot=slots)
+        return best._replace(gain=gains.max(axis=1), slot=slots)
 
 
 def _partition_histograms(
@@ -267,18 +272,18 @@ def _partition_histograms(
     n_slots: int,
     batches: Iterator[pa.RecordBatch],
 ) -> np.ndarray:
-    """The map side of a pass: one histogram per node and input slot."""
+    """The map side of a pass: one cumulative histogram per node and input slot."""
     sums = np.zeros((len(nodes), n_slots, 3, reader.n_bins))
     for block in reader(batches):
-        for part, histogram in LevelScanner(block, settings).histograms(trees, nodes, inputs):
-            sums[part] += histogram.transpose(1, 2, 0, 3)
+        for part, cumulative in LevelScanner(block, settings).histograms(trees, nodes, inputs):
+            sums[part] += np.stack(cumulative, axis=2)
     return sums.reshape(len(nodes) * n_slots, -1)
 
 
 def _best_cuts(settings: TreeSettings, n_slots: int, keys: np.ndarray, histograms: np.ndarray) -> np.ndarray:
     """The reduce side of a pass: the best cut of each summed histogram."""
-    cumulative = histograms.reshape(len(keys), 3, 1, -1).swapaxes(0, 1).cumsum(axis=3)
-    return splits.best_splits(cumulative, settings.take(keys // n_slots)).to_matrix()
+    cumulative = histograms.reshape(len(keys), 3, 1, -1).swapaxes(0, 1)
+    return splits.best_splits(cumulative, settings.take(keys // n_slots))
 
 
 def _pickled_trees(fit: Fit, rows: TrainingRows, bundle: Any) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ the target is the weight of a row with label 1. When boosting, target and weight
 and the curvature of the log loss (Chen and Guestrin 2016). Either way a leaf's value is target over weight.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +16,9 @@ ROWS, TARGET, WEIGHT = range(3)
 
 
 class Splits(NamedTuple):
-    """Per node: the best split's purity (minus infinity if none is allowed), its place, and its sums."""
+    """Per node: the best split's gain (minus infinity if none is allowed), its place, and its sums."""
 
-    purity: np.ndarray
+    gain: np.ndarray
     slot: np.ndarray
     bin: np.ndarray
     left_sums: np.ndarray
@@ -32,59 +33,96 @@ class Splits(NamedTuple):
         matrix[:, 0] = -np.inf
         return matrix
 
-    def to_matrix(self) -> np.ndarray:
-        return np.column_stack(self)
-
     @classmethod
     def from_matrix(cls, matrix: np.ndarray) -> "Splits":
-        return cls(matrix[:, 0], matrix[:, 1].astype(int), matrix[:, 2].astype(int), matrix[:, 3:6], matrix[:, 6:])
+        return cls(matrix[:, 0], *matrix[:, 1:3].astype(int).T, matrix[:, 3:6], matrix[:, 6:])
 
 
-def best_splits(cumulative: np.ndarray, settings: TreeSettings, barred: np.ndarray | None = None) -> Splits:
-    """Search histograms of shape (sum, node, input slot, bin), accumulated along the bins.
+def best_splits(
+    cumulative: Sequence[np.ndarray], settings: TreeSettings, barred: np.ndarray | None = None
+) -> np.ndarray:
+    """The matrix of ``Splits``, from three sums of shape (node, input slot, bin) accumulated along the bins.
 
     ``settings`` has an entry per node, and ``barred`` marks slots that a node must not use. The first slot
     and bin win ties.
     """
-    _, n_nodes, n_slots, n_bins = cumulative.shape
-    left = cumulative.reshape(3, n_nodes, n_slots * n_bins)
-    sums = left[:, :, -1:]
+    n_nodes, n_slots, n_bins = cumulative[ROWS].shape
+    left = [measure.reshape(n_nodes, -1) for measure in cumulative]
+    sums = [measure[:, -1:] for measure in left]
     with np.errstate(divide="ignore", invalid="ignore"):
-        candidates = purity(left, settings)
-        candidates += purity(sums - left, settings)
+        gains = _GAINS[settings.criterion](left, sums, settings)
 
-    for measure, minimum in ((ROWS, settings.min_samples_leaf), (WEIGHT, settings.min_leaf_weight)):
-        if minimum.any():
-            low = minimum[:, None].astype(float)
-            np.putmask(candidates, (left[measure] < low) | (left[measure] > sums[measure] - low), -np.inf)
+    too_small = _leaves_less_than(settings.min_samples_leaf, left[ROWS], sums[ROWS])
+    if settings.min_leaf_weight.any():
+        too_small |= _leaves_less_than(settings.min_leaf_weight, left[WEIGHT], sums[WEIGHT])
     if barred is not None:
-        candidates.reshape(n_nodes, n_slots, n_bins)[barred] = -np.inf
-
-    node, best = np.arange(n_nodes), candidates.argmax(axis=1)
-    return Splits(candidates[node, best], *np.divmod(best, n_bins), left[:, node, best].T, sums[:, :, 0].T)
-
+        too_small |= barred.repeat(n_bins, axis=1)
+    np.putmask(gains, too_small, -np.inf)
 
-def purity(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    """How good a leaf with these sums would be. A split gains its children's purity less its own."""
-    rows, target, weight = sums
-    if settings.criterion == "newton":
-        shrunk = _shrunk(target, settings.l1[:, None])
-        return shrunk * shrunk / (weight + settings.l2[:, None] if settings.l2.any() else weight)
-    if settings.criterion == "variance":
-        return target * target / rows
-    if settings.criterion == "gini":
-        return 2 * target * (target - weight) / weight
-    return _times_log(target) + _times_log(weight - target) - _times_log(weight)
+    best = gains.argmax(axis=1)
+    cells = best + np.arange(0, gains.size, n_slots * n_bins)
+    found = [gains.take(cells), *np.divmod(best, n_bins), *(measure.flat[cells] for measure in left)]
+    return np.array(found + [measure[:, 0] for measure in sums]).T
 
 
 def leaf_values(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    shrunk = sums[TARGET] - np.clip(sums[TARGET], -settings.l1, settings.l1)
     weight = sums[WEIGHT] + settings.l2
-    return settings.learning_rate * _shrunk(sums[TARGET], settings.l1) / np.where(weight > 0, weight, 1)
+    return settings.learning_rate * shrunk / np.where(weight > 0, weight, 1)
+
+
+def _leaves_less_than(minimum: np.ndarray, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+    minimum = minimum[:, None].astype(float)
+    return (left < minimum) | (left > total - minimum)
+
+
+def _squared_error_gains(left: Sequence[np.ndarray], sums: Sequence[np.ndarray], by: int) -> np.ndarray:
+    """The rise in target squared over the measure ``by``, in a form that does not cancel in large nodes."""
+    excess = left[by] * (sums[TARGET] / sums[by])
+    excess -= left[TARGET]
+    excess *= excess
+    excess *= sums[by]
+    sizes = sums[by] - left[by]
+    sizes *= left[by]
+    excess /= sizes
+    return excess
+
+
+def _variance_gains(left: Sequence[np.ndarray], sums: Sequence[np.ndarray], _: TreeSettings) -> np.ndarray:
+    return _squared_error_gains(left, sums, ROWS)
+
+
+def _gini_gains(left: Sequence[np.ndarray], sums: Sequence[np.ndarray], _: TreeSettings) -> np.ndarray:
+    return 2 * _squared_error_gains(left, sums, WEIGHT)
+
+
+def _entropy_gains(left: Sequence[np.ndarray], sums: Sequence[np.ndarray], _: TreeSettings) -> np.ndarray:
+    def times_log(weight: np.ndarray) -> np.ndarray:
+        return weight * np.log2(np.maximum(weight, np.finfo(float).tiny))
+
+    def bits(target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return times_log(weight) - times_log(target) - times_log(weight - target)
+
+    right = sums[TARGET] - left[TARGET], sums[WEIGHT] - left[WEIGHT]
+    return bits(*sums[TARGET:]) - bits(*left[TARGET:]) - bits(*right)
+
+
+def _newton_gains(left: Sequence[np.ndarray], sums: Sequence[np.ndarray], settings: TreeSettings) -> np.ndarray:
+    l1, l2 = settings.l1[:, None], settings.l2[:, None]
+    if not (l1.any() or l2.any()):
+        return _squared_error_gains(left, sums, WEIGHT)
 
+    def score(target: np.ndarray, penalised_weight: np.ndarray) -> np.ndarray:
+        shrunk = np.abs(target)
+        shrunk -= np.minimum(shrunk, l1)
+        shrunk *= shrunk
+        shrunk /= penalised_weight
+        return shrunk
 
-def _shrunk(target: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    return target - np.clip(target, -l1, l1) if l1.any() else target
+    gains = score(left[TARGET], left[WEIGHT] + l2)
+    gains += score(sums[TARGET] - left[TARGET], sums[WEIGHT] + l2 - left[WEIGHT])
+    gains -= score(sums[TARGET], sums[WEIGHT] + l2)
+    return gains
 
 
-def _times_log(weight: np.ndarray) -> np.ndarray:
-    return weight * np.log2(np.maximum(weight, np.finfo(float).tiny))
+_GAINS = {"gini": _gini_gains, "entropy": _entropy_gains, "variance": _variance_gains, "newton": _newton_gains}

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import arrays, storage
-from riskloom.session import ship_library
+from riskloom.session import ship_library, shuffle_partitions
 from riskloom.sizing import collect_bounded, lookup_side, small_table
 
 ROWS_PER_CELL = 512
@@ -122,7 +122,7 @@ class NeighborIndex:
         )
         # These tasks compute far more than they read, so their number is not left to depend on bytes.
         cores = self._spark.sparkContext.defaultParallelism
-        n_tasks = max(2 * cores, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        n_tasks = max(2 * cores, shuffle_partitions(self._spark))
         # The sides descend from the same table. Fresh column identities let Spark tell them apart.
         keys = [*block, "batch"]
         left, right = (side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys) for side in sides)

@@ -7,11 +7,14 @@ range supplies what came before it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import storage
 
+# A group of up to this many rows is a fair share for one task.
+MAX_WINDOW_ROWS = 1_000_000
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Column, measures: Sequence[str]
@@ -26,30 +29,52 @@ def running_totals(
     ranged = storage.checkpoint(
         rows.repartitionByRange(*keys, order)
         .sortWithinPartitions(*keys, order)
-        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position")
     )
-    return running_totals_by_range(ranged, keys, "_range", "_position", measures).drop("_range", "_position")
+    if ranged.rdd.getNumPartitions() == 1:
+        totals = running_totals_of_small_groups(ranged, keys, "_position", measures)
+    else:
+        totals = running_totals_by_range(ranged, keys, "_range", "_position", measures)
+    return totals.drop("_range", "_position")
+
+
+def running_totals_of_small_groups(
+    rows: DataFrame, keys: Sequence[str], order_column: str, measures: Sequence[str]
+) -> DataFrame:
+    """``running_totals`` for groups that are known to fit a task."""
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {order_column}"
+    added = []
+    for name in measures:
+        added += [
+            f"sum({name}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS running_{name}",
+            f"sum({name}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total_{name}",
+            f"lead({name}) OVER ({window}) AS next_{name}",
+        ]
+    return rows.selectExpr("*", *added)
 
 
 def running_totals_by_range(
     rows: DataFrame, keys: Sequence[str], range_column: str, order_column: str, measures: Sequence[str]
 ) -> DataFrame:
     """``running_totals`` for rows that bring their own range: a bounded column that rises with the order."""
-    group = Window.partitionBy(*keys)
-    across = group.orderBy(range_column)
-    within = Window.partitionBy(*keys, range_column).orderBy(order_column)
-    earlier_ranges = across.rowsBetween(Window.unboundedPreceding, -1)
-    rows_so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    aggregates, carried, added = [], {}, {}
+    ranges = rows.groupBy(*keys, range_column).agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in measures),
+        *(F.expr(f"min_by({name}, {order_column}) AS first_{name}") for name in measures),
+    )
+    carried, combined = [], {}
     for name in measures:
-        aggregates += [F.sum(name).alias(f"_sum_{name}"), F.min_by(name, order_column).alias(f"_first_{name}")]
-        carried[f"running_{name}"] = F.coalesce(F.sum(f"_sum_{name}").over(earlier_ranges), F.lit(0))
-        carried[f"total_{name}"] = F.sum(f"_sum_{name}").over(group)
-        carried[f"next_{name}"] = F.lead(f"_first_{name}").over(across)
-        added[f"running_{name}"] = F.col(f"running_{name}") + F.sum(name).over(rows_so_far)
-        added[f"next_{name}"] = F.coalesce(F.lead(name).over(within), f"next_{name}")
-
-    ranges = rows.groupBy(*keys, range_column).agg(*aggregates).withColumns(carried)
+        carried += [
+            f"running_{name} - {name} AS _before_{name}",
+            f"total_{name} AS _total_{name}",
+            f"next_first_{name} AS _after_{name}",
+        ]
+        combined[f"running_{name}"] = F.expr(f"_before_{name} + running_{name}")
+        combined[f"total_{name}"] = F.expr(f"_total_{name}")
+        combined[f"next_{name}"] = F.expr(f"coalesce(next_{name}, _after_{name})")
+    across = running_totals_of_small_groups(ranges, keys, range_column, ranges.columns[len(keys) + 1 :])
+
     # The join and the window share their keys, and so a single shuffle of the rows.
-    return rows.join(ranges.select(*keys, range_column, *carried), [*keys, range_column]).withColumns(added)
+    range_keys = [*keys, range_column]
+    joined = rows.join(across.selectExpr(*range_keys, *carried), range_keys)
+    within = running_totals_of_small_groups(joined, range_keys, order_column, measures)
+    return within.withColumns(combined).select(*rows.columns, *combined)

@@ -4,14 +4,17 @@ Accounts are shuffled by a hash of their id, so membership depends on ids and la
 order, partitioning or a retried task. Class shares are exact, not expected values.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskloom import storage
 from riskloom.operators.running_totals import running_totals_by_range
 from riskloom.schema import require_columns
+from riskloom.session import shuffle_partitions
 from riskloom.sizing import collect_bounded
 
 SEED = 42
@@ -23,7 +26,7 @@ HELD_OUT = 0
 
 _DIGITS_PER_SCAN = 3
 _MAX_LISTED_KEYS = 4096
-_RANGE_DIGITS = 4
+_MAX_RANGE_DIGITS = 5
 _HASH_DIGITS = 32
 
 
@@ -84,8 +87,9 @@ def assign_folds(
         *(f"int(1 + (running_one - 1) % {outer_folds} != {fold}) AS {name}" for fold, name in enumerate(members)),
     )
     # Every search orders its accounts alike, so one window ranks them for all searches.
+    ranked = _ranked(storage.checkpoint(searches), "inner", seed, members)
     inner = (f"tinyint(IF({name} = 1, 1 + (running_{name} - 1) % {inner_folds}, {HELD_OUT}))" for name in members)
-    return _ranked(searches, "inner", seed, members).selectExpr("id", "label", f"array({', '.join(inner)}) AS folds")
+    return ranked.selectExpr("id", "label", f"array({', '.join(inner)}) AS folds")
 
 
 def with_class_weights(accounts: DataFrame) -> DataFrame:
@@ -125,8 +129,9 @@ def _shuffle_hash(purpose: str, seed: int) -> Column:
 
 def _ranked(rows: DataFrame, purpose: str, seed: int, measures: Sequence[str]) -> DataFrame:
     """Running totals per label in hash order. Hashes are uniform, so their prefixes make even ranges."""
+    digits = min(1 + math.ceil(math.log(shuffle_partitions(rows.sparkSession), 16)), _MAX_RANGE_DIGITS)
     ranged = rows.withColumn("_hash", _shuffle_hash(purpose, seed)).withColumns(
-        {"_range": F.substring("_hash", 1, _RANGE_DIGITS), "_order": F.struct("_hash", "id")}
+        {"_range": F.substring("_hash", 1, digits), "_order": F.struct("_hash", "id")}
     )
     return running_totals_by_range(ranged, ["label"], "_range", "_order", measures)
 

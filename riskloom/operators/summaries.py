@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.buckets import magnitude_bucket
-from riskloom.operators.running_totals import running_totals
+from riskloom.operators.running_totals import MAX_WINDOW_ROWS, running_totals, running_totals_of_small_groups
 from riskloom.sizing import lookup_side, small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -44,14 +44,17 @@ def summarize(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, fl
         .groupBy(*keys, "bucket", "n", "before", "value")
         .agg(F.count("*").alias("size"))
     )
-    ranked = running_totals(candidates, [*keys, "bucket"], F.col("value"), ["size"])
+    if moments.where(f"most_candidates > {MAX_WINDOW_ROWS}").isEmpty():
+        ranked = running_totals_of_small_groups(candidates, [*keys, "bucket"], "value", ["size"])
+    else:
+        ranked = running_totals(candidates, [*keys, "bucket"], F.col("value"), ["size"])
     found = (
         ranked.withColumn("before", F.expr("before + running_size - size"))
         .groupBy(*keys, "n")
         .agg(*(_interpolated(share).alias(name) for name, share in quantiles.items()))
     )
-    empty_groups = moments.where("n = 0")
-    return found.join(moments, [*keys, "n"]).unionByName(empty_groups, allowMissingColumns=True).drop("wanted")
+    summary = found.join(moments, [*keys, "n"]).unionByName(moments.where("n = 0"), allowMissingColumns=True)
+    return summary.drop("wanted", "most_candidates")
 
 
 def summarize_approximately(
@@ -111,6 +114,7 @@ def _moments_and_wanted_buckets(
         F.min("minimum").alias("minimum"),
         F.max("maximum").alias("maximum"),
         F.expr(f"collect_list(struct(bucket, before)) FILTER (WHERE {is_wanted}) AS wanted"),
+        F.expr(f"max(IF(minimum < maximum, size, 1)) FILTER (WHERE {is_wanted}) AS most_candidates"),
     )
 
 

@@ -57,13 +57,13 @@ def score_applicants(
 ) -> DataFrame:
     """Write each application's risk band and policy to ``decisions``, and its features to ``feature_report``."""
     folder = common.output_folder(spark, output_dir)
-    submitted = applications(spark, data_dir)
-    decided = scoring.with_decisions(submitted, served_model(spark, data_dir, model_dir))
-    outputs = {
-        "decisions": decided.select("application_id", "customer_id", *scoring.DECISION_COLUMNS),
-        "feature_report": scoring.feature_report(scoring.scorable(submitted), read_table(spark, data_dir, "feature_dictionary")),
-    }
-    decisions, _ = map_concurrently(spark, lambda name: storage.write_table(outputs[name], f"{folder}/{name}"), outputs)
+    model, dictionary = served_model(spark, data_dir, model_dir), read_table(spark, data_dir, "feature_dictionary")
+    with storage.cached(applications(spark, data_dir).drop("submitted_at", "received_at")) as submitted:
+        outputs = {
+            "decisions": scoring.with_decisions(submitted, model).select("application_id", "customer_id", *scoring.DECISION_COLUMNS),
+            "feature_report": scoring.feature_report(scoring.scorable(submitted), dictionary),
+        }
+        decisions, _ = map_concurrently(spark, lambda name: storage.write_table(outputs[name], f"{folder}/{name}"), outputs)
     return decisions
 
 

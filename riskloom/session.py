@@ -18,6 +18,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# HotSpot never compiles a method of more than 8,000 bytes, and the feature projection fused into one method
+# is larger. Below this limit Spark splits it into small methods instead, which run several times faster.
+_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
 _SHIPPING_LOCK = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -35,6 +39,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_generated_methods(spark: SparkSession) -> None:
+    """Keep generated code small enough to be compiled, unless the session has chosen a limit of its own."""
+    name, limit = _METHOD_LIMIT
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, limit)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not the executors have it installed."""
     context = spark.sparkContext

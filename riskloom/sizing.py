@@ -42,10 +42,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores. Larger scans are not shuffled."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a few small files, before costly work per row. A larger scan is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan
 
 
 def _check_length(n_rows: int, what: str, max_rows: int) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schema import FIELD_TYPES, FIELDS, INPUTS, SHEET_CELLS, require_columns
+from riskloom.session import limit_generated_methods
 
 
 def _typed(names: Sequence[str]) -> str:
@@ -46,6 +47,7 @@ _LABEL_COLUMNS = {"sheet_rows": "y", "card_accounts": "label"}
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema. Raises ``ValueError`` if its label column is absent."""
+    limit_generated_methods(spark)
     path = f"{data_dir}/{name}.parquet"
     # Under a declared schema an absent label would silently read as null.
     if name in _LABEL_COLUMNS:
@@ -57,6 +59,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that arrive in it."""
+    limit_generated_methods(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -3,7 +3,8 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,10 +37,20 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep the table in the executors' cache for the duration of the block."""
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()
+
+
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as read back."""
     table.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return table.sparkSession.read.schema(table.schema).parquet(path).select(table.columns)
+    written = table.sparkSession.read.schema(table.schema).parquet(path)
+    return written.select(table.columns) if partition_by else written
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
