@@ -98,20 +98,17 @@ def grow(settings: TreeSettings, finder: SplitFinder) -> Nodes:
 
 def to_ensemble(batches: Sequence[Nodes], cuts: np.ndarray) -> TreeEnsemble:
     """Join batches of grown trees, in order, and turn their bins back into cuts on the inputs."""
-    check_size(sum(len(batch.tree) for batch in batches))
-    parts, n_trees, n_nodes = [], 0, 0
+    parts, n_nodes = [], 0
     for batch in batches:
-        left = np.where(batch.left == NO_CHILD, NO_CHILD, batch.left + n_nodes)
-        parts.append((batch.tree + n_trees, left, batch.input, batch.bin, batch.value, batch.gain, _reachable(batch)))
-        n_trees, n_nodes = n_trees + len(batch.roots), n_nodes + len(batch.tree)
-    tree, left, inputs, bins, value, gain, reachable = map(np.concatenate, zip(*parts))
-
-    order = np.flatnonzero(reachable)[np.argsort(tree[reachable], kind="stable")]
-    position = np.full(n_nodes, NO_CHILD)
-    position[order] = np.arange(len(order))
-    left, right = (np.where(left == NO_CHILD, NO_CHILD, position[left + side])[order] for side in (0, 1))
-    starts = np.searchsorted(tree[order], np.arange(n_trees + 1))
-    return TreeEnsemble(starts, inputs[order], cuts[inputs, bins][order], left, right, value[order], gain[order])
+        order = _breadth_first(batch)
+        position = np.zeros(len(batch.tree), int)
+        position[order] = n_nodes + np.arange(len(order))
+        left = np.where(batch.left == NO_CHILD, NO_CHILD, position[batch.left])
+        parts.append([field[order] for field in (batch.depth, batch.input, batch.bin, left, batch.value, batch.gain)])
+        check_size(n_nodes := n_nodes + len(order))
+    depth, inputs, bins, left, value, gain = map(np.concatenate, zip(*parts))
+    starts, right = np.r_[np.flatnonzero(depth == 0), n_nodes], np.where(left == NO_CHILD, NO_CHILD, left + 1)
+    return TreeEnsemble(starts, inputs, cuts[inputs, bins], left, right, value, gain)
 
 
 def check_size(n_nodes: int) -> None:
@@ -221,11 +218,10 @@ def _grow_best_first(growth: _Growth, looks_ahead: bool) -> None:
     growth.nodes.left[leaves[np.arange(budgets.max()) < n_leaves[:, None]]] = NO_CHILD
 
 
-def _reachable(nodes: Nodes) -> np.ndarray:
-    reachable = np.zeros(len(nodes.tree), bool)
-    level = nodes.roots
-    while len(level):
-        reachable[level] = True
-        left = nodes.left[level][nodes.left[level] != NO_CHILD]
-        level = np.r_[left, left + 1]
-    return reachable
+def _breadth_first(nodes: Nodes) -> np.ndarray:
+    """The nodes still attached to a root: tree by tree, level by level, left to right."""
+    levels = [nodes.roots]
+    while len(left := np.extract(nodes.left[levels[-1]] != NO_CHILD, nodes.left[levels[-1]])):
+        levels.append(np.column_stack([left, left + 1]).ravel())
+    attached = np.concatenate(levels)
+    return attached[np.argsort(nodes.tree[attached], kind="stable")]

@@ -21,11 +21,10 @@ _SCHEMA = "key bigint, sums array<double>"
 class ArraySummer:
     """Runs summing passes over one table."""
 
-    def __init__(self, rows: DataFrame, max_unshuffled_bytes: int = MAX_UNSHUFFLED_BYTES):
+    def __init__(self, rows: DataFrame):
         ship_library(rows.sparkSession)
         self.rows = rows
         self._partitions = rows.rdd.getNumPartitions()
-        self._max_unshuffled_bytes = max_unshuffled_bytes
 
     def total(self, partial_sums: PartialSums, shape: tuple[int, int]) -> np.ndarray:
         """The sum of the matrices, of this shape, that ``partial_sums`` makes from each partition."""
@@ -44,7 +43,7 @@ class ArraySummer:
         """
         parts = self.rows.mapInArrow(partial(_keyed_rows, partial_sums), _SCHEMA)
         reducer = partial(_sum_and_finish, shape[1], finish)
-        if self._partitions * shape[0] * shape[1] * 8 <= self._max_unshuffled_bytes:
+        if self._partitions * shape[0] * shape[1] * 8 <= MAX_UNSHUFFLED_BYTES:
             batches = list(reducer(parts.toArrow().to_batches()))
         else:
             batches = parts.repartition("key").mapInArrow(reducer, _SCHEMA).toArrow().to_batches()

@@ -62,7 +62,7 @@ def confusion_matrix(scores: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> Dat
 
 
 def metrics_table(scores: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
-    """n and the six ``METRICS`` per group. Scores are never binned."""
+    """n, n_defaults and the six ``METRICS`` per group. Scores are never binned."""
     per_score = scores.groupBy(*keys, ranking_score().alias("score")).agg(
         *class_counts(),
         F.expr("count_if(label = 1 AND prediction = 1) AS caught"),
@@ -80,4 +80,5 @@ def metrics_table(scores: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFr
             F.expr("sum(negatives - false_alarms) AS tn"),
         )
     )
-    return totals.select(*keys, F.expr("tp + fp + fn + tn AS n"), *confusion.metrics(), "roc_auc", "pr_auc")
+    sizes = F.expr("tp + fp + fn + tn AS n"), F.expr("tp + fn AS n_defaults")
+    return totals.select(*keys, *sizes, *confusion.metrics(), "roc_auc", "pr_auc")

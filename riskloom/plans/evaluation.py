@@ -17,7 +17,7 @@ from riskloom.sources import model_store
 
 def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall, F1, ROC AUC and average precision of each logged model."""
-    return metrics.metrics_table(holdout_scores(spark, data_dir))
+    return metrics.metrics_table(holdout_scores(spark, data_dir)).drop("n_defaults")
 
 
 def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def score_saved_models(spark: SparkSession, data_dir: str, output_dir: str | Non
 def model_comparison_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the saved models on the test accounts, write every comparison table, and return the ranked metrics."""
     folder = common.output_folder(spark, output_dir)
-    return write_comparison(score_saved_models(spark, data_dir, folder), [data_dir], folder)
+    return write_comparison(score_saved_models(spark, data_dir, folder), [data_dir], folder).drop("n_defaults")
 
 
 def write_predictions(scores: DataFrame, folder: str) -> DataFrame:

@@ -2,16 +2,33 @@
 
 import math
 from collections.abc import Sequence
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from riskloom.sizing import small_table
 from riskloom.sources.tables import SCHEMAS
 
 
+def table_of(spark: SparkSession, name: str, records: Sequence[dict]) -> DataFrame:
+    """An input table from records that give only some of its columns."""
+    columns = StructType.fromDDL(SCHEMAS[name]).names
+    return small_table(spark, [[record.get(column) for column in columns] for record in records], SCHEMAS[name])
+
+
+def keyed(table: DataFrame, *keys: str) -> dict:
+    """The rows by their key, which must be unique."""
+    rows = table.collect()
+    found = {itemgetter(*keys)(row): row for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:
