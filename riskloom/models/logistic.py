@@ -62,7 +62,7 @@ class LogisticRegression(Learner):
                     continue
                 gradient = sums[1 : 1 + width] + penalties[fit] * tried[fit]
                 hessian = sums[1 + width :].reshape(width, width) + np.diag(penalties[fit])
-                points[fit], losses[fit], steps[fit] = tried[fit], loss, -np.linalg.solve(hessian, gradient)
+                points[fit], losses[fit], steps[fit] = tried[fit], loss, -np.linalg.lstsq(hessian, gradient)[0]
                 if -gradient @ steps[fit] < tolerance:
                     active.remove(fit)
             if not active:

@@ -4,7 +4,7 @@ MLlib's trees lack most of what is tuned here: leaf penalties, a leaf budget, a
 cost-complexity pruning, depths beyond 30 and class weights per bootstrap sample. They also fit one model at
 a time, where a search wants many to share each pass.
 
-``binning`` turns inputs into bins, ``rows`` runs the passes over them, ``histograms`` and ``splits`` are the
-map and reduce sides of a pass, ``growth`` decides which nodes to split, and ``bagging`` and ``boosting`` hold
-the learners.
+``bagging`` and ``boosting`` hold the learners, and ``growth`` decides which nodes to split. ``binning`` turns inputs
+into bins, and ``rows`` and ``passes`` run the Spark jobs over them, whose map and reduce sides are ``histograms``
+and ``splits``.
 """

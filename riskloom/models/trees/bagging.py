@@ -7,7 +7,7 @@ in nothing else share one set of trees, which turns the 1,792 settings of the de
 import math
 from abc import abstractmethod
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from riskloom.models.additive import AdditiveModel
 from riskloom.models.development import ALL_ROWS, Fold, Settings, Trial, scores_batch
 from riskloom.models.trees import growth
 from riskloom.models.trees.binning import MAX_BINS
-from riskloom.models.trees.ensemble import NO_CHILD
+from riskloom.models.trees.ensemble import MAX_NODES, NO_CHILD
 from riskloom.models.trees.growth import Nodes
 from riskloom.models.trees.histograms import Block
 from riskloom.models.trees.learner import TreeLearner, depth_limit
@@ -42,8 +42,10 @@ class _Use(NamedTuple):
 
 
 class _Bundle(NamedTuple):
+    """A set of trees, by their numbers in batches that grow together."""
+
     settings: TreeSettings
-    tree_numbers: range
+    batches: Sequence[range]
     uses: Sequence[_Use] = ()
 
 
@@ -62,11 +64,17 @@ class _AveragedTrees(TreeLearner):
                 max_depth=max(use.pruning.max_depth for use in shared),
                 min_samples_split=min(use.pruning.min_samples_split for use in shared),
             )
-            bundles.append(_Bundle(largest, range(max(use.n_trees for use in shared)), shared))
-        # The costliest start first, so that no long task is left to run alone at the end.
-        return sorted(bundles, key=lambda bundle: -len(bundle.tree_numbers) / (10 + bundle.settings.min_samples_leaf))
+            numbers, size = range(max(use.n_trees for use in shared)), self._batch_size(largest)
+            bundles.append(_Bundle(largest, [numbers[start : start + size] for start in numbers[::size]], shared))
+        # The largest start first, so that no long task is left to run alone at the end.
+        return sorted(bundles, key=lambda bundle: (-len(bundle.batches), bundle.settings.min_samples_leaf))
+
+    def _batch_size(self, settings: TreeSettings) -> int:
+        """As many trees as are sure to stay within the node limit together."""
+        most_leaves = min(2 ** min(settings.max_depth, 62), math.ceil(self.data.size / settings.min_samples_leaf))
+        return max(1, min(self.table.batch_size, MAX_NODES // (2 * most_leaves)))
 
-    def _model(self, batches: Sequence[Nodes]) -> AdditiveModel:
+    def _model(self, batches: Iterable[Nodes]) -> AdditiveModel:
         return AdditiveModel(self.data.input_names, "average", trees=growth.to_ensemble(batches, self.table.cuts))
 
 
@@ -151,8 +159,8 @@ class RandomForest(_AveragedTrees):
 
     def _fit(self, settings: Settings) -> AdditiveModel:
         (forest,) = self._bundles([Trial(ALL_ROWS, settings)])
-        shares = _batches(forest.tree_numbers, self.table.batch_size)
-        return self._model(self.table.trees(_grow, [_Bundle(forest.settings, numbers) for numbers in shares]))
+        shares = self.table.divide(range(settings["n_estimators"]), self._batch_size(forest.settings))
+        return self._model(self.table.trees(_grow, [_Bundle(forest.settings, [numbers]) for numbers in shares]))
 
     def _validation_scores(self, trials: Sequence[Trial]) -> DataFrame:
         return self.table.scores(_score_forest, self._bundles(trials))
@@ -168,20 +176,13 @@ def _pruning(settings: Settings) -> Pruning:
     return Pruning(depth_limit(settings["max_depth"]), settings["min_samples_split"], settings.get("ccp_alpha", 0.0))
 
 
-def _batches(numbers: range, size: int) -> list[range]:
-    return [numbers[start : start + size] for start in range(0, len(numbers), size)]
-
-
 def _grow(rows: TrainingRows, bundle: _Bundle) -> Iterator[Nodes]:
-    n_nodes = 0
-    for numbers in _batches(bundle.tree_numbers, rows.batch_size):
+    for numbers in bundle.batches:
         settings = TreeSettings.stack([bundle.settings._replace(tree_no=number) for number in numbers])
         if settings.bootstrap:
             counts = rows.total(partial(_drawn_classes, settings), (len(numbers), 2))
             settings = settings._replace(class_weights=np.array([balanced_weights(*drawn) for drawn in counts]))
-        trees = rows.grow(settings)
-        growth.check_size(n_nodes := n_nodes + len(trees.tree))
-        yield trees
+        yield rows.grow(settings)
 
 
 def _drawn_classes(settings: TreeSettings, block: Block) -> np.ndarray:
@@ -190,7 +191,7 @@ def _drawn_classes(settings: TreeSettings, block: Block) -> np.ndarray:
 
 def _score_tree(rows: TrainingRows, bundle: _Bundle) -> Iterator:
     (tree,) = _grow(rows, bundle)
-    yield from rows.score(partial(_leaf_scores, bundle, tree))
+    yield from rows.report(partial(_leaf_scores, bundle, tree))
 
 
 def _leaf_scores(bundle: _Bundle, tree: Nodes, block: Block) -> Iterator[pa.RecordBatch]:
@@ -198,9 +199,9 @@ def _leaf_scores(bundle: _Bundle, tree: Nodes, block: Block) -> Iterator[pa.Reco
     validates = bundle.settings.fold.validates(block.folds)
     reached, of_row = np.unique(tree.leaves(block.bins[validates])[0], return_inverse=True)
     survivors = surviving_nodes(tree, [use.pruning for use in bundle.uses])[:, reached]
-    places = np.arange(len(bundle.uses))[:, None] * len(tree.tree) + survivors
+    places = np.arange(len(bundle.uses))[:, None] * len(tree) + survivors
     places, of_leaf = np.unique(places.ravel(), return_inverse=True)
-    use, leaf = np.divmod(places, len(tree.tree))
+    use, leaf = np.divmod(places, len(tree))
 
     columns = {"trial": np.array([use.trial for use in bundle.uses], np.int32)[use], "score": tree.value[leaf]}
     for name, label in (("positives", 1), ("negatives", 0)):
@@ -210,17 +211,25 @@ def _leaf_scores(bundle: _Bundle, tree: Nodes, block: Block) -> Iterator[pa.Reco
 
 
 def _score_forest(rows: TrainingRows, bundle: _Bundle) -> Iterator:
-    prunings = [use.pruning for use in bundle.uses]
-    batches = [(trees, trees.value[surviving_nodes(trees, prunings)]) for trees in _grow(rows, bundle)]
-    yield from rows.score(partial(_mean_scores, bundle, batches))
+    """Each batch of trees is added to the rows' scores and then dropped, so a search never holds a whole forest."""
+    rows.start_scores(np.zeros(len(bundle.uses)))
+    for numbers, trees in zip(bundle.batches, _grow(rows, bundle)):
+        node_values = trees.value[surviving_nodes(trees, [use.pruning for use in bundle.uses])]
+        rows.add_to_scores(partial(_leaf_sums, bundle, numbers, trees, node_values))
+    yield from rows.report(partial(_mean_scores, bundle))
+
+
+def _leaf_sums(bundle: _Bundle, numbers: range, trees: Nodes, node_values: np.ndarray, block: Block) -> np.ndarray:
+    """For each use, what those of the trees that it takes give the validation rows."""
+    validates = bundle.settings.fold.validates(block.folds)
+    leaves = trees.leaves(block.bins[validates])
+    sums = np.zeros(block.scores.shape)
+    for use, values, use_sums in zip(bundle.uses, node_values, sums):
+        use_sums[validates] = sum(values.take(leaves[: max(0, use.n_trees - numbers.start)]))
+    return sums
 
 
-def _mean_scores(bundle: _Bundle, batches: Sequence[tuple[Nodes, np.ndarray]], block: Block) -> Iterator[pa.RecordBatch]:
+def _mean_scores(bundle: _Bundle, block: Block) -> Iterator[pa.RecordBatch]:
     validates = bundle.settings.fold.validates(block.folds)
-    bins = block.bins[validates]
-    n_trees = np.array([use.n_trees for use in bundle.uses])
-    sums = np.zeros((len(bundle.uses), len(bins)))
-    leaf_values = (values.take(leaves, axis=1) for trees, values in batches for leaves in trees.leaves(bins))
-    for tree_no, values in enumerate(leaf_values):
-        sums += values * (tree_no < n_trees[:, None])
-    yield scores_batch([use.trial for use in bundle.uses], sums / n_trees[:, None], block.labels[validates])
+    means = block.scores[:, validates] / [[use.n_trees] for use in bundle.uses]
+    yield scores_batch([use.trial for use in bundle.uses], means, block.labels[validates])

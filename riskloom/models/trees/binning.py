@@ -17,6 +17,7 @@ from riskloom.sizing import collect_bounded
 MIN_BINS = 16
 MAX_BINS = 256
 
+BINNED_COLUMNS = ("key", "label", "folds", "bins")
 BINNED_SCHEMA = "key bigint, label tinyint, folds binary, bins binary"
 
 # Standardised values closer than this differ by rounding error, and no cut may part them.

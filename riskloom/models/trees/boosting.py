@@ -143,7 +143,7 @@ def _boost(rows: TrainingRows, runs: Sequence[_Run]) -> Iterator[Nodes]:
     """Advance the runs, longest first in the list, by one tree at a time."""
     settings = TreeSettings.stack([run.settings for run in runs])
     lengths = np.array([run.n_trees for run in runs])
-    rows.start_boosting(np.array([run.intercept for run in runs]))
+    rows.start_scores(np.array([run.intercept for run in runs]))
     for tree_no in range(lengths[0]):
         unfinished = np.count_nonzero(lengths > tree_no)
         yield rows.boost(settings.take(slice(unfinished))._replace(tree_no=np.full(unfinished, tree_no)))
@@ -153,11 +153,11 @@ def _score(rows: TrainingRows, runs: Sequence[_Run]) -> Iterator:
     lengths = {n_trees for run in runs for n_trees in run.trials_at}
     for n_trees, _ in enumerate(_boost(rows, runs), 1):
         if n_trees in lengths:
-            yield from rows.score(partial(_log_odds, runs, n_trees))
+            yield from rows.report(partial(_log_odds, runs, n_trees))
 
 
 def _log_odds(runs: Sequence[_Run], n_trees: int, block: Block) -> Iterator[pa.RecordBatch]:
-    for run, log_odds in zip(runs, block.log_odds):
+    for run, log_odds in zip(runs, block.scores):
         for trial in run.trials_at.get(n_trees, ()):
             validates = run.settings.fold.validates(block.folds)
             yield scores_batch([trial], log_odds[validates], block.labels[validates])

@@ -1,8 +1,10 @@
 """Deciding which nodes to split. Growth never sees a row: it asks a ``SplitFinder`` about many nodes at once."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
-from typing import NamedTuple, Protocol
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,20 +16,42 @@ from riskloom.models.trees.splits import ROWS, TARGET, WEIGHT, Splits
 # A gain this small, next to the node's weight, is rounding error.
 _NEGLIGIBLE_GAIN = 1e-12
 
+_LAST_BIN = 255
+
 
 @dataclass
 class Nodes:
-    """The nodes of several trees as parallel arrays. A right child directly follows its left sibling."""
+    """The nodes of several trees as parallel arrays. A right child directly follows its left sibling.
+
+    ``key`` seeds a node's choice of inputs. It follows from the node's path, so a shallow tree is the top of the
+    deeper one, and a subtree comes out the same wherever it is grown.
+    """
 
     tree: np.ndarray
     depth: np.ndarray
     left: np.ndarray
     input: np.ndarray
     bin: np.ndarray
+    key: np.ndarray
     sums: np.ndarray
     gain: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def blank(cls, size: int) -> "Nodes":
+        numbers = (np.zeros(size, kind) for kind in (np.intp, np.intp, np.intp, np.intp, np.uint8, np.uint64))
+        return cls(*numbers, np.zeros((size, 3)), np.zeros(size), np.zeros(size))
+
+    @classmethod
+    def concatenate(cls, parts: Sequence["Nodes"]) -> "Nodes":
+        return cls(*map(np.concatenate, zip(*(vars(part).values() for part in parts))))
+
+    def __len__(self) -> int:
+        return len(self.tree)
+
+    def __getitem__(self, positions: np.ndarray | slice) -> "Nodes":
+        return Nodes(*(values[positions] for values in vars(self).values()))
+
     @property
     def roots(self) -> np.ndarray:
         return np.flatnonzero(self.depth == 0)
@@ -36,7 +60,7 @@ class Nodes:
         """The leaf that each of the ``rows`` of ``bins`` reaches from its ``start`` node."""
         is_split = self.left != NO_CHILD
         # A leaf leads to itself, so finished rows need to be set aside only now and then.
-        left, last_left_bin = np.where(is_split, self.left, np.arange(len(is_split))), np.where(is_split, self.bin, 255)
+        left, last_left_bin = np.where(is_split, self.left, np.arange(len(self))), np.where(is_split, self.bin, _LAST_BIN)
 
         def walk(at: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             while True:
@@ -67,48 +91,51 @@ class Question(NamedTuple):
     inputs: np.ndarray | None
     barred: np.ndarray | None
 
-    def answer(self, part: np.ndarray, cumulative: Sequence[np.ndarray]) -> np.ndarray:
+    def answer(self, part: np.ndarray | slice, cumulative: Sequence[np.ndarray]) -> np.ndarray:
         """The best splits, as a matrix, of the nodes at these positions in the question."""
         barred = None if self.barred is None else self.barred[part]
         return splits.best_splits(cumulative, self.settings.take(part), barred)
 
 
-class SplitFinder(Protocol):
+class SplitFinder(ABC):
     n_inputs: int
 
     # Whether a question costs so much, however small, that it pays to ask about splits before they are chosen.
-    looks_ahead: bool
+    looks_ahead = False
+
+    # From a level of more than ``max_level_nodes``, nodes of up to ``max_subtree_rows`` go to ``grow_subtrees``.
+    max_level_nodes = math.inf
+    max_subtree_rows = 0
 
-    def find(self, trees: Nodes, question: Question) -> Splits: ...
+    @abstractmethod
+    def find(self, trees: Nodes, question: Question) -> Splits:
+        """The best split of each node in question."""
 
+    def grow_subtrees(self, trees: Nodes, leaves: np.ndarray) -> Iterable[tuple[int, Nodes]]:
+        """Each of these leaves, with the whole tree that grows from it."""
+        raise NotImplementedError
 
-def grow(settings: TreeSettings, finder: SplitFinder) -> Nodes:
+
+def grow(settings: TreeSettings, finder: SplitFinder, root_keys: np.ndarray | None = None) -> Nodes:
     """Grow the trees together: level by level, or best leaf first (Ke et al. 2017) under a leaf budget."""
-    growth = _Growth(settings, finder)
-    if (settings.max_leaves == UNLIMITED).all():
-        level = np.arange(settings.n_trees)
-        while len(level := level[growth.nodes.gain[level] > 0]):
-            level = growth.split(level)
-    else:
-        _grow_best_first(growth, finder.looks_ahead)
-    nodes = growth.snapshot()
+    growth = _Growth(settings, finder, settings.keys if root_keys is None else root_keys)
+    nodes = growth.by_levels() if (settings.max_leaves == UNLIMITED).all() else growth.best_first()
     nodes.value = splits.leaf_values(nodes.sums.T, settings.take(nodes.tree))
     return nodes
 
 
-def to_ensemble(batches: Sequence[Nodes], cuts: np.ndarray) -> TreeEnsemble:
+def to_ensemble(batches: Iterable[Nodes], cuts: np.ndarray) -> TreeEnsemble:
     """Join batches of grown trees, in order, and turn their bins back into cuts on the inputs."""
     parts, n_nodes = [], 0
     for batch in batches:
         order = _breadth_first(batch)
-        position = np.zeros(len(batch.tree), int)
+        position = np.zeros(len(batch), int)
         position[order] = n_nodes + np.arange(len(order))
-        left = np.where(batch.left == NO_CHILD, NO_CHILD, position[batch.left])
-        parts.append([field[order] for field in (batch.depth, batch.input, batch.bin, left, batch.value, batch.gain)])
+        parts.append(replace(batch, left=np.where(batch.left == NO_CHILD, NO_CHILD, position[batch.left]))[order])
         check_size(n_nodes := n_nodes + len(order))
-    depth, inputs, bins, left, value, gain = map(np.concatenate, zip(*parts))
-    starts, right = np.r_[np.flatnonzero(depth == 0), n_nodes], np.where(left == NO_CHILD, NO_CHILD, left + 1)
-    return TreeEnsemble(starts, inputs, cuts[inputs, bins], left, right, value, gain)
+    nodes = Nodes.concatenate(parts)
+    starts, right = np.r_[nodes.roots, n_nodes], np.where(nodes.left == NO_CHILD, NO_CHILD, nodes.left + 1)
+    return TreeEnsemble(starts, nodes.input, cuts[nodes.input, nodes.bin], nodes.left, right, nodes.value, nodes.gain)
 
 
 def check_size(n_nodes: int) -> None:
@@ -117,59 +144,92 @@ def check_size(n_nodes: int) -> None:
 
 
 class _Growth:
-    """Growing trees. A leaf's input, bin and gain describe the split it would get; gain 0 means none."""
+    """Growing trees. An examined leaf's input, bin and gain describe the split it would get; gain 0 means none."""
 
-    def __init__(self, settings: TreeSettings, finder: SplitFinder):
-        self.settings = settings
+    def __init__(self, settings: TreeSettings, finder: SplitFinder, root_keys: np.ndarray):
+        self._settings = settings
         self._finder = finder
         self._size = 0
-        whole, real = np.zeros(0, np.intp), np.zeros(0)
-        self.nodes = Nodes(whole, whole, whole, whole, np.zeros(0, np.uint8), np.zeros((0, 3)), real, real)
-        self._keys, self._left_sums = np.zeros(0, np.uint64), np.zeros((0, 3))
+        self._nodes, self._left_sums = Nodes.blank(0), np.zeros((0, 3))
         self._barred = None
         if (settings.input_share < 1).any():
             kept = np.maximum(1, np.floor(settings.input_share * finder.n_inputs))
             self._barred = shuffled_inputs(settings.keys, finder.n_inputs) >= kept[:, None]
 
-        roots = self._add(settings.n_trees)
-        self.nodes.tree[roots], self._keys[roots] = roots, settings.keys
+        roots = self._roots = self._add(settings.n_trees)
+        self._nodes.tree[roots], self._nodes.key[roots] = roots, root_keys
+        # Examining a root is also how its sums become known.
         self._examine(roots)
-        self.nodes.gain[roots[~self._may_split(roots)]] = 0
-
-    def snapshot(self) -> Nodes:
-        return Nodes(*(getattr(self.nodes, field.name)[: self._size] for field in fields(Nodes)))
-
-    def split(self, parents: np.ndarray) -> np.ndarray:
-        """Give these leaves their children, find the children's best splits, and return the children."""
+        self._nodes.gain[roots[~self._may_split(roots)]] = 0
+
+    def by_levels(self) -> Nodes:
+        level, handed_over = self._roots, []
+        while len(level := level[self._nodes.gain[level] > 0]):
+            level = self._split(level)
+            if len(level) > self._finder.max_level_nodes:
+                is_small = self._nodes.sums[level, ROWS] <= self._finder.max_subtree_rows
+                handed_over += level[is_small].tolist()
+                level = level[~is_small]
+            self._examine(level)
+        top = self._nodes[: self._size]
+        return _grafted(top, self._finder.grow_subtrees(top, np.array(handed_over))) if handed_over else top
+
+    def best_first(self) -> Nodes:
+        """Split each tree's most gainful leaf until its budget is spent.
+
+        Looking ahead splits all open leaves on trial whenever one is needed, and undoes those never chosen. The
+        trees come out the same, after about as many questions as they are deep.
+        """
+        budgets = self._settings.max_leaves
+        n_leaves = np.ones(len(budgets), int)
+        leaves, gains = np.zeros((len(budgets), budgets.max()), int), np.zeros((len(budgets), budgets.max()))
+        leaves[:, 0], gains[:, 0] = self._roots, self._nodes.gain[self._roots]
+
+        while len(trees := np.flatnonzero((n_leaves < budgets) & gains.any(axis=1))):
+            places = gains[trees].argmax(axis=1)
+            left = self._nodes.left[leaves[trees, places]]
+            ready = left != NO_CHILD
+            if not ready.any():
+                wanted = leaves[trees][gains[trees] > 0] if self._finder.looks_ahead else leaves[trees, places]
+                self._examine(self._split(wanted[self._nodes.left[wanted] == NO_CHILD]))
+                continue
+            trees = trees[ready]
+            for place, child in ((places[ready], left[ready]), (n_leaves[trees], left[ready] + 1)):
+                leaves[trees, place], gains[trees, place] = child, self._nodes.gain[child]
+            n_leaves[trees] += 1
+        self._nodes.left[leaves[np.arange(budgets.max()) < n_leaves[:, None]]] = NO_CHILD
+        return self._nodes[: self._size]
+
+    def _split(self, parents: np.ndarray) -> np.ndarray:
+        """Give these leaves their children, and return the children that may be split in turn."""
         children = self._add(2 * len(parents))
-        nodes, left, right = self.nodes, children[::2], children[1::2]
+        nodes, left, right = self._nodes, children[::2], children[1::2]
         nodes.left[parents] = left
         nodes.tree[children] = nodes.tree[parents].repeat(2)
         nodes.depth[children] = nodes.depth[parents].repeat(2) + 1
         nodes.sums[left] = self._left_sums[parents]
         nodes.sums[right] = nodes.sums[parents] - nodes.sums[left]
-        if self.settings.inputs_per_split:
-            # A key follows from the node's path, so a shallower tree is the top of a deeper one.
-            self._keys[left], self._keys[right] = scramble(self._keys[parents]), scramble(~self._keys[parents])
-        if len(splittable := children[self._may_split(children)]):
-            self._examine(splittable)
-        return children
+        if self._settings.inputs_per_split:
+            nodes.key[left], nodes.key[right] = scramble(nodes.key[parents]), scramble(~nodes.key[parents])
+        return children[self._may_split(children)]
 
     def _may_split(self, at: np.ndarray) -> np.ndarray:
-        settings, tree, sums = self.settings, self.nodes.tree[at], self.nodes.sums[at].T
+        settings, tree, sums = self._settings, self._nodes.tree[at], self._nodes.sums[at].T
         min_rows = np.maximum(settings.min_samples_split, 2 * settings.min_samples_leaf)
-        allowed = (self.nodes.depth[at] < settings.max_depth[tree]) & (sums[ROWS] >= min_rows[tree])
+        allowed = (self._nodes.depth[at] < settings.max_depth[tree]) & (sums[ROWS] >= min_rows[tree])
         if settings.criterion in CLASS_CRITERIA:
             allowed &= (sums[TARGET] > 0) & (sums[TARGET] < sums[WEIGHT])
         return allowed
 
     def _examine(self, at: np.ndarray) -> None:
-        nodes, tree = self.nodes, self.nodes.tree[at]
-        settings, inputs = self.settings.take(tree), None
+        if not len(at):
+            return
+        nodes, tree = self._nodes, self._nodes.tree[at]
+        settings, inputs = self._settings.take(tree), None
         if settings.inputs_per_split:
-            inputs = shuffled_inputs(self._keys[at], self._finder.n_inputs)[:, : settings.inputs_per_split].copy()
+            inputs = shuffled_inputs(nodes.key[at], self._finder.n_inputs)[:, : settings.inputs_per_split].copy()
         barred = None if self._barred is None else self._barred[tree]
-        found = self._finder.find(self.snapshot(), Question(at, settings, inputs, barred))
+        found = self._finder.find(nodes[: self._size], Question(at, settings, inputs, barred))
 
         worthwhile = found.gain > settings.min_gain + _NEGLIGIBLE_GAIN * found.sums[:, WEIGHT]
         nodes.gain[at] = np.where(worthwhile, found.gain, 0)
@@ -179,43 +239,25 @@ class _Growth:
     def _add(self, count: int) -> np.ndarray:
         added = np.arange(self._size, self._size + count)
         self._size += count
-        if self._size > len(self._keys):
-            check_size(self._size)
-
-            def enlarged(array: np.ndarray) -> np.ndarray:
-                return np.concatenate([array, np.zeros((self._size, *array.shape[1:]), array.dtype)])
-
-            self.nodes = Nodes(*(enlarged(getattr(self.nodes, field.name)) for field in fields(Nodes)))
-            self._keys, self._left_sums = enlarged(self._keys), enlarged(self._left_sums)
-        self.nodes.left[added] = NO_CHILD
+        check_size(self._size)
+        if self._size > len(self._nodes):
+            spare = Nodes.blank(self._size)
+            self._nodes, self._left_sums = Nodes.concatenate([self._nodes, spare]), np.r_[self._left_sums, spare.sums]
+        self._nodes.left[added] = NO_CHILD
         return added
 
 
-def _grow_best_first(growth: _Growth, looks_ahead: bool) -> None:
-    """Split each tree's most gainful leaf until its budget is spent.
-
-    Looking ahead splits all open leaves on trial whenever one is needed, and undoes those never chosen. The
-    trees come out the same, after about as many questions as they are deep.
-    """
-    budgets = growth.settings.max_leaves
-    n_leaves = np.ones(len(budgets), int)
-    leaves, gains = np.zeros((len(budgets), budgets.max()), int), np.zeros((len(budgets), budgets.max()))
-    leaves[:, 0] = np.arange(len(budgets))
-    gains[:, 0] = growth.nodes.gain[leaves[:, 0]]
-
-    while len(trees := np.flatnonzero((n_leaves < budgets) & gains.any(axis=1))):
-        places = gains[trees].argmax(axis=1)
-        left = growth.nodes.left[leaves[trees, places]]
-        ready = left != NO_CHILD
-        if not ready.any():
-            wanted = leaves[trees][gains[trees] > 0] if looks_ahead else leaves[trees, places]
-            growth.split(wanted[growth.nodes.left[wanted] == NO_CHILD])
-            continue
-        trees = trees[ready]
-        for place, child in ((places[ready], left[ready]), (n_leaves[trees], left[ready] + 1)):
-            leaves[trees, place], gains[trees, place] = child, growth.nodes.gain[child]
-        n_leaves[trees] += 1
-    growth.nodes.left[leaves[np.arange(budgets.max()) < n_leaves[:, None]]] = NO_CHILD
+def _grafted(top: Nodes, subtrees: Iterable[tuple[int, Nodes]]) -> Nodes:
+    """The trees with each subtree in place of the leaf it grew from."""
+    parts, size = [top], len(top)
+    for leaf, subtree in subtrees:
+        left = np.where(subtree.left == NO_CHILD, NO_CHILD, subtree.left + size - 1)
+        top.left[leaf], top.gain[leaf] = left[0], subtree.gain[0]
+        top.input[leaf], top.bin[leaf] = subtree.input[0], subtree.bin[0]
+        moved = replace(subtree, tree=subtree.tree + top.tree[leaf], depth=subtree.depth + top.depth[leaf], left=left)
+        parts.append(moved[1:])
+        size += len(subtree) - 1
+    return Nodes.concatenate(parts)
 
 
 def _breadth_first(nodes: Nodes) -> np.ndarray:

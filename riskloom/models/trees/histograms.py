@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from riskloom import arrays
 from riskloom.models.trees.ensemble import NO_CHILD
-from riskloom.models.trees.growth import Nodes, Question
+from riskloom.models.trees.growth import Nodes, Question, SplitFinder
 from riskloom.models.trees.settings import CLASS_CRITERIA, TreeSettings, uniform_draws
 from riskloom.models.trees.splits import ROWS, Splits
 from riskloom.operators.splitting import HELD_OUT
@@ -48,14 +48,14 @@ class Sample(NamedTuple):
 
 @dataclass
 class Block:
-    """Binned rows. ``log_odds`` has a row per boosted model and a column per account."""
+    """Binned rows. ``scores`` has a row per model and a column per account."""
 
     keys: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
     bins: np.ndarray
     n_bins: int
-    log_odds: np.ndarray | None = None
+    scores: np.ndarray | None = None
 
     @classmethod
     def from_arrow(cls, rows: pa.Table | pa.RecordBatch, n_bins: int) -> "Block":
@@ -85,7 +85,7 @@ class Block:
                 weights = np.ceil(weights) * draws[tree]
                 targets = weights * labels
             else:
-                probability = arrays.sigmoid(self.log_odds[tree])
+                probability = arrays.sigmoid(self.scores[tree])
                 targets = np.rint(weights * (labels - probability))
                 weights = np.floor(weights * probability * (1 - probability) + 1)
             values[tree].real, values[tree].imag = targets * _QUANTUM, weights * _QUANTUM
@@ -95,11 +95,9 @@ class Block:
         return Sample(draws > 0, values, row_unit)
 
 
-class LevelScanner:
+class LevelScanner(SplitFinder):
     """Follows a block's sampled rows down growing trees, and sums them at the nodes in question."""
 
-    looks_ahead = False
-
     def __init__(self, block: Block, settings: TreeSettings):
         self.n_inputs = block.bins.shape[1]
         self._block = block
@@ -137,15 +135,13 @@ class LevelScanner:
         return Splits.from_matrix(found)
 
 
-class SiblingScanner:
+class SiblingScanner(SplitFinder):
     """Finds splits for shallow trees on a block that holds all of their rows.
 
     It keeps each leaf's histogram, and its rows as a bit set. Of two siblings only the smaller is summed: the
     other is what remains of their parent.
     """
 
-    looks_ahead = False
-
     def __init__(self, block: Block):
         self.n_inputs = block.bins.shape[1]
         self._block = block
@@ -181,7 +177,7 @@ class SiblingScanner:
         self._divide(trees)
         leaves = np.flatnonzero(trees.left == NO_CHILD)
         owners = trees.tree[leaves]
-        for tree, log_odds in enumerate(self._block.log_odds[: len(self._drawn)]):
+        for tree, log_odds in enumerate(self._block.scores[: len(self._drawn)]):
             own = leaves[owners == tree]
             is_member = np.unpackbits(self._members[self._slots[own]], axis=1, count=len(log_odds))
             numbers = np.arange(len(own), dtype=np.min_scalar_type(len(own)))

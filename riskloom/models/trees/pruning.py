@@ -40,7 +40,7 @@ def surviving_nodes(trees: Nodes, prunings: Sequence[Pruning]) -> np.ndarray:
             kept[:, level] &= net > 0
             profit[:, level] = net * kept[:, level]
 
-    survivor = np.tile(np.arange(len(is_split)), (len(prunings), 1))
+    survivor = np.tile(np.arange(len(trees)), (len(prunings), 1))
     for level in levels:
         stays_split = kept[:, level] & (survivor[:, level] == level)
         for child in (trees.left[level], trees.left[level] + 1):

@@ -1,7 +1,6 @@
 """Running tree fits on Spark.
 
-By default the *rows* are divided among tasks (``PartitionedRows``). Each tree level is one pass: partitions
-sum histograms, a shuffle adds them up per node and input, and only the best splits are collected.
+By default the *rows* are divided among tasks (``PartitionedRows``), and every tree level is a pass over them.
 
 Boosting takes thousands of such passes, and on a small table they would consist of nothing but scheduling.
 So a table that is proven to fit ``MAX_BROADCAST_BYTES`` is broadcast, and the *fits* are divided among tasks
@@ -12,7 +11,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial, reduce
 from typing import Any, Protocol
 
@@ -21,21 +20,20 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from riskloom import arrays, storage
+from riskloom import storage
 from riskloom.models.development import SCORES_SCHEMA, DevelopmentSet
-from riskloom.models.trees import binning, growth, splits
-from riskloom.models.trees.growth import Nodes, Question
+from riskloom.models.trees import binning, growth, passes
+from riskloom.models.trees.growth import Nodes
 from riskloom.models.trees.histograms import MAX_BLOCK_ROWS, Block, LevelScanner, SiblingScanner
+from riskloom.models.trees.passes import Increment
 from riskloom.models.trees.settings import TreeSettings
-from riskloom.models.trees.splits import Splits
 from riskloom.operators.array_sums import ArraySummer
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 _KEY_AND_LABEL_BYTES = 9
 
-# A task holds at most about this many (tree, row) pairs, and this many histogram cells, at a time.
+# A task holds about this many pairs of a tree and a row at a time.
 _MAX_TREE_ROWS = 2**18
-_MAX_HISTOGRAM_CELLS = 2**23
 
 # Fits on many inputs are slow, so they are cut into one more wave of tasks for every so many inputs.
 _INPUTS_PER_WAVE = 16
@@ -47,10 +45,7 @@ BlockScorer = Callable[[Block], Iterable[pa.RecordBatch]]
 
 
 class TrainingRows(Protocol):
-    """What a fit may do with the binned rows."""
-
-    # How many trees to grow together.
-    batch_size: int
+    """What a fit may do with the binned rows. Each row carries a running score for each of the fit's models."""
 
     def total(self, of_block: Callable[[Block], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
         """Sum a matrix over all blocks."""
@@ -58,13 +53,16 @@ class TrainingRows(Protocol):
     def grow(self, settings: TreeSettings) -> Nodes:
         """Grow classification trees."""
 
-    def start_boosting(self, intercepts: np.ndarray) -> None:
-        """Give every row its starting log odds under each of several models."""
+    def start_scores(self, values: np.ndarray) -> None:
+        """Give every row these scores."""
+
+    def add_to_scores(self, increment: Increment) -> None:
+        """Add to the scores of every row."""
 
     def boost(self, settings: TreeSettings) -> Nodes:
-        """Grow one more tree for each of the first ``settings.n_trees`` models, and add it to the log odds."""
+        """Take the first ``settings.n_trees`` scores as log odds, and add a newly grown tree to each."""
 
-    def score(self, scorer: BlockScorer) -> Iterable:
+    def report(self, scorer: BlockScorer) -> Iterable:
         """Apply a scorer to all blocks. The outcome is for ``BinnedTable.scores`` to put together."""
 
 
@@ -72,7 +70,7 @@ Fit = Callable[[TrainingRows, Any], Iterable]
 
 
 class BinnedTable:
-    """A development set in bins, on which bundles of fits are run."""
+    """A development set in bins, on which bundles of fits are run. ``batch_size`` trees may grow together."""
 
     def __init__(self, data: DevelopmentSet, n_bins: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.cuts = binning.find_cuts(data, n_bins)
@@ -89,100 +87,106 @@ class BinnedTable:
             self._rows = storage.checkpoint(self._rows)
             self.batch_size = _TREES_PER_PASS
 
-    def divide(self, fits: Sequence) -> list[Sequence]:
+    def divide(self, fits: Sequence, max_size: float = math.inf) -> list[Sequence]:
         """Cut the fits into bundles that grow together. Those run in tasks are small enough to even out the cores."""
-        size = self.batch_size
+        size = min(self.batch_size, max_size)
         if self._block is not None:
             waves = math.ceil(len(self.cuts) / _INPUTS_PER_WAVE)
             size = min(size, math.ceil(len(fits) / waves / self._spark.sparkContext.defaultParallelism))
         return [fits[start : start + size] for start in range(0, len(fits), size)]
 
     def scores(self, fit: Fit, bundles: Sequence) -> DataFrame:
-        """Run ``fit(rows, bundle)``, which yields from ``rows.score``, for each bundle."""
+        """Run ``fit(rows, bundle)``, which yields from ``rows.report``, for each bundle."""
         if self._block is not None:
             return self._in_tasks(fit, bundles, SCORES_SCHEMA)
         return reduce(DataFrame.union, self._in_passes(fit, bundles))
 
-    def trees(self, fit: Fit, bundles: Sequence) -> list[Nodes]:
+    def trees(self, fit: Fit, bundles: Sequence) -> Iterable[Nodes]:
         """Run ``fit(rows, bundle)``, which yields grown trees, for each bundle."""
         if self._block is None:
-            return list(self._in_passes(fit, bundles))
-        pickled = self._in_tasks(partial(_pickled_trees, fit), bundles, "trees binary")
-        return [pickle.loads(trees) for trees in pickled.toArrow()["trees"].to_pylist()]
+            return self._in_passes(fit, bundles)
+        grown = self._in_tasks(partial(_grown_batches, fit), list(enumerate(bundles)), passes.GROWN_SCHEMA)
+        return [nodes for _, nodes in passes.collect_grown(grown)]
 
     def _in_passes(self, fit: Fit, bundles: Sequence) -> Iterator:
-        for bundle in bundles:
-            with closing(PartitionedRows(self._rows, len(self.cuts), self._n_bins)) as rows:
-                yield from fit(rows, bundle)
+        with storage.cached(self._rows) as binned:
+            for bundle in bundles:
+                with closing(PartitionedRows(binned, len(self.cuts), self._n_bins)) as rows:
+                    yield from fit(rows, bundle)
 
     def _in_tasks(self, fit: Fit, bundles: Sequence, schema: str) -> DataFrame:
-        block, batch_size = self._block, self.batch_size
-        packed = [pickle.dumps(bundle) for bundle in bundles]
+        block = self._block
+        packed = self._spark.sparkContext.broadcast([pickle.dumps(bundle) for bundle in bundles])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number in batch["id"].to_pylist():
-                    yield from fit(BroadcastRows(block.value, batch_size), pickle.loads(packed[number]))
+                    yield from fit(BroadcastRows(block.value), pickle.loads(packed.value[number]))
 
         return self._spark.range(0, len(bundles), 1, len(bundles)).mapInArrow(run, schema)
 
 
 class PartitionedRows:
-    """``TrainingRows`` as a cached DataFrame of any size."""
-
-    batch_size = _TREES_PER_PASS
+    """``TrainingRows`` as a DataFrame of any size."""
 
     def __init__(self, binned: DataFrame, n_inputs: int, n_bins: int):
+        self._binned = binned
         self._n_inputs = n_inputs
-        self._reader = _BlockReader(n_bins)
-        self._summer = ArraySummer(binned.persist())
-        self._state = storage.RollingTable(binned.sparkSession, "boosting")
+        self._reader = passes.BlockReader(n_bins)
+        self._summer = ArraySummer(binned)
+        self._state = storage.RollingTable(binned.sparkSession, "tree-scores")
 
     def total(self, of_block: Callable[[Block], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-        reader = self._reader
-        return self._summer.total(lambda batches: sum(map(of_block, reader(batches)), np.zeros(shape)), shape)
+        read = self._reader.read
+        return self._summer.total(lambda batches: sum(map(of_block, map(read, batches)), np.zeros(shape)), shape)
 
     def grow(self, settings: TreeSettings) -> Nodes:
-        return growth.grow(settings, _PassFinder(self._summer, self._reader, settings, self._n_inputs))
+        return growth.grow(settings, passes.PassFinder(self._summer, self._reader, settings, self._n_inputs))
 
-    def start_boosting(self, intercepts: np.ndarray) -> None:
-        self._reader = replace(self._reader, intercepts=intercepts)
+    def start_scores(self, values: np.ndarray) -> None:
+        self._reader = replace(self._reader, starting_scores=values)
+
+    def add_to_scores(self, increment: Increment) -> None:
+        self._add(increment, max_pending=1)
 
     def boost(self, settings: TreeSettings) -> Nodes:
-        if len(self._reader.recent_trees) == _TREES_PER_WRITE:
-            self._store_log_odds()
         trees = self.grow(settings)
-        self._reader = replace(self._reader, recent_trees=(*self._reader.recent_trees, trees))
+        self._add(lambda block: trees.value.take(trees.leaves(block.bins)), _TREES_PER_WRITE)
         return trees
 
-    def score(self, scorer: BlockScorer) -> Iterable[DataFrame]:
-        reader = self._reader
+    def report(self, scorer: BlockScorer) -> Iterable[DataFrame]:
+        read = self._reader.read
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in reader(batches):
-                yield from scorer(block)
+            for batch in batches:
+                yield from scorer(read(batch))
 
         return [storage.checkpoint(self._summer.rows.mapInArrow(run, SCORES_SCHEMA))]
 
     def close(self) -> None:
-        self._summer.rows.unpersist()
+        self._release()
         self._state.discard()
 
-    def _store_log_odds(self) -> None:
-        """Write the rows with their log odds, so that no pass, and no lost executor, replays old trees."""
-        previous = self._summer.rows
-        updated = previous.mapInArrow(self._reader.with_log_odds, f"{binning.BINNED_SCHEMA}, log_odds binary")
-        self._summer = ArraySummer(self._state.replace(updated).persist())
-        self._reader = replace(self._reader, recent_trees=())
-        previous.unpersist()
+    def _add(self, increment: Increment, max_pending: int) -> None:
+        """Now and then the scores are written, so that no pass, and no lost executor, replays old trees."""
+        self._reader = replace(self._reader, pending=(*self._reader.pending, increment))
+        if len(self._reader.pending) >= max_pending:
+            schema = f"{binning.BINNED_SCHEMA}, scores binary"
+            written = self._state.replace(self._summer.rows.mapInArrow(self._reader.with_current_scores, schema))
+            self._release()
+            self._summer, self._reader = ArraySummer(written.persist()), replace(self._reader, pending=())
+
+    def _release(self) -> None:
+        if self._summer.rows is not self._binned:
+            self._summer.rows.unpersist()
 
 
 class BroadcastRows:
     """``TrainingRows`` as one small block, inside a task."""
 
-    def __init__(self, block: Block, batch_size: int):
-        self.batch_size = batch_size
-        self._block = block
+    def __init__(self, block: Block):
+        self._block = replace(block)
+        self._scanner = SiblingScanner(self._block)
 
     def total(self, of_block: Callable[[Block], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
         return of_block(self._block).reshape(shape)
@@ -190,9 +194,11 @@ class BroadcastRows:
     def grow(self, settings: TreeSettings) -> Nodes:
         return growth.grow(settings, LevelScanner(self._block, settings))
 
-    def start_boosting(self, intercepts: np.ndarray) -> None:
-        self._block = replace(self._block, log_odds=np.tile(intercepts[:, None], len(self._block.labels)))
-        self._scanner = SiblingScanner(self._block)
+    def start_scores(self, values: np.ndarray) -> None:
+        self._block.scores = np.tile(values[:, None], len(self._block.labels))
+
+    def add_to_scores(self, increment: Increment) -> None:
+        self._block.scores += increment(self._block)
 
     def boost(self, settings: TreeSettings) -> Nodes:
         self._scanner.begin(settings)
@@ -200,92 +206,10 @@ class BroadcastRows:
         self._scanner.add_leaf_values(trees)
         return trees
 
-    def score(self, scorer: BlockScorer) -> Iterable[pa.RecordBatch]:
+    def report(self, scorer: BlockScorer) -> Iterable[pa.RecordBatch]:
         return scorer(self._block)
 
 
-@dataclass(frozen=True)
-class _BlockReader:
-    """Turns Arrow batches into blocks, whose log odds include the trees grown since the last write."""
-
-    n_bins: int
-    intercepts: np.ndarray | None = None
-    recent_trees: tuple[Nodes, ...] = ()
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-        return map(self._read, batches)
-
-    def with_log_odds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            log_odds = arrays.pack(self._read(batch).log_odds.T)
-            yield batch.select(["key", "label", "folds", "bins"]).append_column("log_odds", log_odds)
-
-    def _read(self, batch: pa.RecordBatch) -> Block:
-        block = Block.from_arrow(batch, self.n_bins)
-        if "log_odds" in batch.column_names:
-            block.log_odds = arrays.unpack(batch["log_odds"], np.float64).T.copy()
-        elif self.intercepts is not None:
-            block.log_odds = np.tile(self.intercepts[:, None], len(batch))
-        for trees in self.recent_trees:
-            values = trees.value.take(trees.leaves(block.bins))
-            block.log_odds[: len(values)] += values
-        return block
-
-
-@dataclass(frozen=True)
-class _PassFinder:
-    """Answers a question about splits with a pass over the partitioned rows."""
-
-    summer: ArraySummer
-    reader: _BlockReader
-    settings: TreeSettings
-    n_inputs: int
-    looks_ahead = True
-
-    def find(self, trees: Nodes, question: Question) -> Splits:
-        n_nodes, n_slots = len(question.nodes), self.settings.inputs_per_split or self.n_inputs
-        width = 3 * self.reader.n_bins
-        by_slot = Splits.none(n_nodes * n_slots)
-        nodes_per_pass = max(1, _MAX_HISTOGRAM_CELLS // (n_slots * width))
-        for start in range(0, n_nodes, nodes_per_pass):
-            part = slice(start, start + nodes_per_pass)
-            nodes, inputs = question.nodes[part], None if question.inputs is None else question.inputs[part]
-            histograms = partial(_partition_histograms, self.reader, self.settings, trees, nodes, inputs, n_slots)
-            choose = partial(_best_cuts, question.settings.take(part), n_slots)
-            keys, found = self.summer.reduce(histograms, (len(nodes) * n_slots, width), choose, Splits.WIDTH)
-            by_slot[start * n_slots + keys] = found
-
-        gains = by_slot[:, 0].reshape(n_nodes, n_slots)
-        if question.barred is not None:
-            gains = np.where(question.barred, -np.inf, gains)
-        slots = gains.argmax(axis=1)
-        best = Splits.from_matrix(by_slot[np.arange(n_nodes) * n_slots + slots])
-        return best._replace(gain=gains.max(axis=1), slot=slots)
-
-
-def _partition_histograms(
-    reader: _BlockReader,
-    settings: TreeSettings,
-    trees: Nodes,
-    nodes: np.ndarray,
-    inputs: np.ndarray | None,
-    n_slots: int,
-    batches: Iterator[pa.RecordBatch],
-) -> np.ndarray:
-    """The map side of a pass: one cumulative histogram per node and input slot."""
-    sums = np.zeros((len(nodes), n_slots, 3, reader.n_bins))
-    for block in reader(batches):
-        for part, cumulative in LevelScanner(block, settings).histograms(trees, nodes, inputs):
-            sums[part] += np.stack(cumulative, axis=2)
-    return sums.reshape(len(nodes) * n_slots, -1)
-
-
-def _best_cuts(settings: TreeSettings, n_slots: int, keys: np.ndarray, histograms: np.ndarray) -> np.ndarray:
-    """The reduce side of a pass: the best cut of each summed histogram."""
-    cumulative = histograms.reshape(len(keys), 3, 1, -1).swapaxes(0, 1)
-    return splits.best_splits(cumulative, settings.take(keys // n_slots))
-
-
-def _pickled_trees(fit: Fit, rows: TrainingRows, bundle: Any) -> Iterator[pa.RecordBatch]:
-    for trees in fit(rows, bundle):
-        yield pa.record_batch({"trees": [pickle.dumps(trees)]})
+def _grown_batches(fit: Fit, rows: TrainingRows, numbered_bundle: tuple[int, Any]) -> Iterator[pa.RecordBatch]:
+    number, bundle = numbered_bundle
+    return (passes.grown_batch(number, trees) for trees in fit(rows, bundle))

@@ -1,4 +1,4 @@
-"""Checks on the served model: how its features differ from training, and how its bands turn out."""
+"""Checks on the served model: its form defaults, how its features differ from training, and how its bands turn out."""
 
 from itertools import product
 
@@ -8,13 +8,23 @@ from pyspark.sql import functions as F
 from riskloom.functions import decisions
 from riskloom.functions.decisions import RISK_BANDS
 from riskloom.functions.features import SERVING, SKEWED_FEATURES, TRAINING, with_features
-from riskloom.operators import scoring
+from riskloom.operators import scoring, summaries
+from riskloom.schema import INPUTS
 from riskloom.sizing import small_table
 from riskloom.sources.model_store import SavedModel
 
 _NEGLIGIBLE_DIFFERENCE = 1e-9
 
 
+def default_profile_drift(accounts: DataFrame) -> DataFrame:
+    """Per input: the form's default, the accounts' median, and drift, their distance in interquartile ranges."""
+    quartiles = summaries.summarize(summaries.long_values(accounts, INPUTS), ["column_name"], summaries.QUARTILES)
+    defaults = small_table(accounts.sparkSession, scoring.DEFAULT_PROFILE.items(), "column_name string, form_default double")
+    return defaults.join(quartiles, "column_name", "left").selectExpr(
+        "column_name", "form_default", "median", "try_divide(median - form_default, q3 - q1) AS drift"
+    )
+
+
 def training_serving_skew(applications: DataFrame) -> DataFrame:
     """For each feature with two formulas, how far they lie apart on these applications."""
     training = with_features(scoring.fill_defaults(applications), TRAINING)

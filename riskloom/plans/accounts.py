@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.features import with_features
 from riskloom.operators import correlation, profiling
-from riskloom.plans.common import accounts
 from riskloom.schema import (
     AMOUNT_FEATURES,
     DELINQUENCY_FEATURES,
@@ -15,78 +14,79 @@ from riskloom.schema import (
     PRESSURE_FEATURES,
     RATIO_FEATURES,
 )
+from riskloom.sources.tables import read_accounts
 
 _PROFILED = (*FIELDS, "label")
 
 
 def delinquency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, how often and how recently each account has paid."""
-    return with_features(accounts(spark, data_dir)).select("id", *DELINQUENCY_FEATURES)
+    return with_features(read_accounts(spark, data_dir)).select("id", *DELINQUENCY_FEATURES)
 
 
 def bill_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level, spread and trend of each account's bills and payments, and what it leaves unpaid."""
-    return with_features(accounts(spark, data_dir)).select("id", *AMOUNT_FEATURES, *PRESSURE_FEATURES)
+    return with_features(read_accounts(spark, data_dir)).select("id", *AMOUNT_FEATURES, *PRESSURE_FEATURES)
 
 
 def utilization_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its limit each account uses, and how much of its bills it repays."""
-    return with_features(accounts(spark, data_dir)).select("id", *RATIO_FEATURES)
+    return with_features(read_accounts(spark, data_dir)).select("id", *RATIO_FEATURES)
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every field and the label."""
-    return profiling.describe(accounts(spark, data_dir), _PROFILED)
+    return profiling.describe(read_accounts(spark, data_dir), _PROFILED)
 
 
 def describe_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-scan profile, with quartiles within 0.1% in rank and distinct counts within 5%."""
-    return profiling.describe_approximately(accounts(spark, data_dir), _PROFILED)
+    return profiling.describe_approximately(read_accounts(spark, data_dir), _PROFILED)
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How imbalanced defaults and non-defaults are."""
-    return profiling.class_distribution(accounts(spark, data_dir))
+    return profiling.class_distribution(read_accounts(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of fields, the label included."""
-    return correlation.correlation_matrix(accounts(spark, data_dir), _PROFILED)
+    return correlation.correlation_matrix(read_accounts(spark, data_dir), _PROFILED)
 
 
 def label_correlation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields ranked by the strength of their correlation with default."""
-    return correlation.label_correlations(accounts(spark, data_dir), FIELDS)
+    return correlation.label_correlations(read_accounts(spark, data_dir), FIELDS)
 
 
 def anchor_correlation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and the label ranked by the strength of their correlation with the credit limit."""
-    return correlation.anchor_correlations(accounts(spark, data_dir), _PROFILED, "limit_bal")
+    return correlation.anchor_correlations(read_accounts(spark, data_dir), _PROFILED, "limit_bal")
 
 
 def engineered_correlation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the engineered features track default more closely than the inputs they come from."""
-    ranked = correlation.anchor_correlations(with_features(accounts(spark, data_dir)), FEATURE_SETS[44], "label")
+    ranked = correlation.anchor_correlations(with_features(read_accounts(spark, data_dir)), FEATURE_SETS[44], "label")
     engineered = F.col("column_name").isin(*FEATURES).alias("engineered")
     return ranked.select("column_name", engineered, "n", "abs_corr", "corr_rank")
 
 
 def stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit limit, latest status and latest payment of defaulters against the others."""
-    return profiling.stats_by_label(profiling.risk_indicators(accounts(spark, data_dir)))
+    return profiling.stats_by_label(profiling.risk_indicators(read_accounts(spark, data_dir)))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of credit limit, latest status and latest payment for each class."""
-    return profiling.box_stats(profiling.risk_indicators(accounts(spark, data_dir)))
+    return profiling.box_stats(profiling.risk_indicators(read_accounts(spark, data_dir)))
 
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts beyond the fences of those box plots."""
-    outliers = profiling.box_outliers(profiling.risk_indicators(accounts(spark, data_dir), keep=["id"]))
+    outliers = profiling.box_outliers(profiling.risk_indicators(read_accounts(spark, data_dir), keep=["id"]))
     return outliers.selectExpr("id", "column_name", "label", "value AS observed", "side")
 
 
 def density_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the latest payment in each class, as a violin chart draws it."""
-    return profiling.density_by_label(accounts(spark, data_dir), "pay_amt1")
+    return profiling.density_by_label(read_accounts(spark, data_dir), "pay_amt1")

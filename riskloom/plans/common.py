@@ -6,19 +6,15 @@ from riskloom import storage
 from riskloom.operators.preprocessing import PreparedData, prepare
 from riskloom.schema import FEATURE_SETS
 from riskloom.sources.model_store import SERVED_MODEL, SavedModel, load_model
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_accounts, read_table
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else storage.new_folder(spark, "output")
 
 
-def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "card_accounts")
-
-
 def prepared_accounts(spark: SparkSession, data_dir: str, feature_set: int) -> PreparedData:
-    return prepare(accounts(spark, data_dir), FEATURE_SETS[feature_set])
+    return prepare(read_accounts(spark, data_dir), FEATURE_SETS[feature_set])
 
 
 def applications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from riskloom.plans.common import holdout_scores
 from riskloom.session import map_concurrently
 from riskloom.sizing import collect_bounded
 from riskloom.sources import model_store
+from riskloom.sources.tables import read_accounts
 
 
 def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the test accounts with every saved model, and write one long table to ``predictions``."""
-    holdout = holdout_rows(with_split(common.accounts(spark, data_dir)))
+    holdout = holdout_rows(with_split(read_accounts(spark, data_dir)))
     scores = scoring.score_accounts(holdout, model_store.load_models(spark, data_dir))
     return write_predictions(scores, common.output_folder(spark, output_dir))
 

@@ -12,6 +12,7 @@ from riskloom.schema import CATEGORICAL, DEMOGRAPHICS, FEATURE_SETS
 from riskloom.session import map_concurrently
 from riskloom.sizing import small_table
 from riskloom.sources.prepared import load_prepared, save_prepared
+from riskloom.sources.tables import read_accounts
 
 logger = logging.getLogger(__name__)
 
@@ -88,4 +89,4 @@ def prepare_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _split_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splitting.with_split(common.accounts(spark, data_dir))
+    return splitting.with_split(read_accounts(spark, data_dir))

@@ -17,7 +17,7 @@ from riskloom.session import map_concurrently
 from riskloom.sizing import spread
 from riskloom.sources import model_store
 from riskloom.sources.messages import parse_messages
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_accounts, read_table
 
 
 def fill_default_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,11 @@ def fill_default_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.fill_defaults(applications(spark, data_dir)).select("application_id", "threshold", *INPUTS, "n_filled")
 
 
+def default_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The form's defaults, which stand for the median customer, against the medians of the current accounts."""
+    return monitoring.default_profile_drift(read_accounts(spark, data_dir))
+
+
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engineered features of each application, by the formulas used at scoring time."""
     featured = scoring.with_serving_features(applications(spark, data_dir))
@@ -91,4 +96,4 @@ def risk_band_outcomes(spark: SparkSession, data_dir: str, model_dir: str | None
     """The risk bands against the known outcomes of the customers who applied."""
     scorable = scoring.scorable(applications(spark, data_dir))
     decided = scoring.with_decisions(scorable, served_model(spark, data_dir, model_dir))
-    return monitoring.band_outcomes(decided, common.accounts(spark, data_dir))
+    return monitoring.band_outcomes(decided, read_accounts(spark, data_dir))

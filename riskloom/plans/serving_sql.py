@@ -69,6 +69,11 @@ VALIDATED_MESSAGES = f"SELECT * EXCLUDE (received_at) FROM ({TIMED_MESSAGES})"
 
 FILLED_APPLICATIONS = f"SELECT application_id, threshold, {listed(INPUTS)}, n_filled FROM {_filled(_APPLICATIONS)}"
 
+DEFAULT_PROFILE_DRIFT = f"""
+    SELECT column_name, (MAP {DEFAULT_PROFILE})[column_name]::DOUBLE AS form_default, median(value) AS median,
+        (median(value) - form_default) / nullif(quantile_cont(value, 0.75) - quantile_cont(value, 0.25), 0) AS drift
+    FROM {long_values("card_accounts", INPUTS)} GROUP BY column_name"""
+
 SERVING_FEATURES = f"""
     SELECT application_id, {listed(FEATURES)},
         1 - ever_severe_delq AS ever_severe_delq_0, ever_severe_delq AS ever_severe_delq_1

@@ -13,49 +13,59 @@ from riskloom.schema import CODES, FIELDS
 from riskloom.session import map_concurrently
 from riskloom.sizing import small_table, spread
 from riskloom.sources import sheets
-from riskloom.sources.tables import read_table
+from riskloom.sources.csv_exports import read_csv_sheets
+from riskloom.sources.tables import read_sheet_rows
 
 logger = logging.getLogger(__name__)
 
 
 def sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, labelled customers of the sheets, each with the file and line it came from."""
-    return sheets.customer_table(_sheet_rows(spark, data_dir), keep=("file_name", "line_no"))
+    return sheets.customer_table(read_sheet_rows(spark, data_dir), keep=("file_name", "line_no"))
 
 
 def sheet_column_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The descriptive names that the sheets give each column code."""
-    return sheet_audit.column_dictionary(_sheet_rows(spark, data_dir))
+    return sheet_audit.column_dictionary(read_sheet_rows(spark, data_dir))
 
 
 def sheet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets' shape, their first row, and whether any cell is missing."""
-    return sheet_audit.overview(_sheet_rows(spark, data_dir))
+    return sheet_audit.overview(read_sheet_rows(spark, data_dir))
 
 
 def sheet_missing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and column, the cells that are missing and those that numeric conversion would lose."""
-    return sheet_audit.missing_audit(_sheet_rows(spark, data_dir))
+    return sheet_audit.missing_audit(read_sheet_rows(spark, data_dir))
 
 
 def sheet_describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, distinct values and most frequent value of each raw column."""
-    return sheet_audit.describe_text(_sheet_rows(spark, data_dir))
+    return sheet_audit.describe_text(read_sheet_rows(spark, data_dir))
 
 
 def import_csv_sheets(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read a folder of CSV exports, and write their typed customers to ``customers``."""
-    customers = sheets.customer_table(sheets.read_csv_sheets(spark, csv_dir), keep=["file_name"])
+    customers = sheets.customer_table(read_csv_sheets(spark, csv_dir), keep=["file_name"])
     return storage.write_table(customers, f"{common.output_folder(spark, output_dir)}/customers")
 
 
+def accounts_from_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the sheets' customers as the table ``card_accounts`` in ``from_sheets``, from which models can be trained.
+
+    Each customer appears once, as last delivered. One whose label there is neither 0 nor 1 is left out.
+    """
+    latest = sheets.latest_customers(read_sheet_rows(spark, data_dir)).where("label IN (0, 1)")
+    return storage.write_table(latest, f"{common.output_folder(spark, output_dir)}/from_sheets/card_accounts.parquet")
+
+
 def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the sheets, derive the 24 features, and write the 49 columns to ``feature_table``.
 
     The shapes before and after, and the added column names, go to the log and to ``feature_table_report``.
     """
     folder = common.output_folder(spark, output_dir)
-    sheet_rows = _sheet_rows(spark, data_dir)
+    sheet_rows = read_sheet_rows(spark, data_dir)
     customers = sheets.customer_table(spread(sheet_rows))
     table = storage.write_table(with_features(customers), f"{folder}/feature_table")
 
@@ -70,7 +80,7 @@ def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | No
 def sheet_profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table behind every exploratory chart under ``profile``, and return one summary row per code."""
     folder = f"{common.output_folder(spark, output_dir)}/profile"
-    sheet_rows = _sheet_rows(spark, data_dir)
+    sheet_rows = read_sheet_rows(spark, data_dir)
     columns = (*FIELDS, "label")
 
     # Text is parsed once. In columnar form, each profile then reads only the columns it needs.
@@ -110,7 +120,3 @@ def sheet_profile_report(spark: SparkSession, data_dir: str, output_dir: str | N
         "IF(column_name = 'label' AND minimum < maximum, 1D, label_corr) AS label_corr",
         "limit_corr",
     ).replace({name: CODES[name] for name in columns}, subset="code")
-
-
-def _sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sheet_rows")

@@ -39,6 +39,12 @@ TYPED_CUSTOMERS = f"SELECT * FROM {customers('sheet_rows', 'file_name, line_no,'
 
 FEATURE_TABLE = f"SELECT * FROM {featured(customers('sheet_rows', ''))}"
 
+LATEST_ACCOUNTS = f"""
+    SELECT * EXCLUDE (delivered_at, file_name, line_no)
+    FROM {customers("sheet_rows", "delivered_at, file_name, line_no,")} WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivered_at DESC, file_name DESC, line_no DESC) = 1
+        AND label IN (0, 1)"""
+
 COLUMN_DICTIONARY = f"""
     SELECT code, text AS sheet_name, count(DISTINCT file_name) AS n_files
     FROM {_cells(_IS_NAME_ROW)} WHERE text IS NOT NULL GROUP BY ALL"""

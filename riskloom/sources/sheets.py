@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from riskloom.functions import cells
-from riskloom.schema import CODES, FIELD_TYPES, FIELDS, LABEL_TITLES, require_columns
-from riskloom.sources.tables import SHEET_TEXT_SCHEMA
+from riskloom.operators.versions import newest_per_key
+from riskloom.schema import CODES, FIELD_TYPES, FIELDS, require_columns
+
+# Of two lines about one customer, the later one in this order is the correction.
+DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
 
 
 def data_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -35,37 +37,14 @@ def customer_table(sheet_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     return typed.where("label IS NOT NULL")
 
 
+def latest_customers(sheet_rows: DataFrame) -> DataFrame:
+    """``customer_table`` with one row per id: the one delivered last."""
+    identified = customer_table(sheet_rows, DELIVERY_ORDER).where("id IS NOT NULL")
+    return newest_per_key(identified, ["id"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+
+
 def numeric_cells(sheet_rows: DataFrame) -> DataFrame:
     """The fields and label of every data row as untruncated doubles, unlabelled rows included."""
     return data_rows(sheet_rows).selectExpr(
         *(f"{cells.to_number(CODES[name].lower())} AS {name}" for name in (*FIELDS, "label"))
     )
-
-
-def read_csv_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of CSV exports as all-text sheet rows, each with its file_name.
-
-    Quoting follows RFC 4180, so cells may hold line breaks and a backslash is an ordinary character.
-    Raises ``ValueError`` if a file's header does not end in the label column.
-    """
-    _check_headers(_read_csv(spark, folder, skip_header=False))
-    return _read_csv(spark, folder, skip_header=True)
-
-
-def _read_csv(spark: SparkSession, folder: str, skip_header: bool) -> DataFrame:
-    records = spark.read.csv(folder, SHEET_TEXT_SCHEMA, header=skip_header, multiLine=True, escape='"')
-    # Spark reports the name percent-encoded, where a plus sign stands for itself.
-    return records.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "*")
-
-
-def _check_headers(records: DataFrame) -> None:
-    # A file is parsed in order by one task, so its header is the record with the lowest running number.
-    headers = (
-        records.withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_name")
-        .agg(F.min_by(F.trim("y").isin(*LABEL_TITLES), "position").alias("has_label"))
-    )
-    faulty = headers.where("has_label IS NOT TRUE").agg(F.count("*"), F.min("file_name"))
-    n_files, example = faulty.first()
-    if n_files:
-        raise ValueError(f"the header of {n_files} file(s) lacks the label column, for example {example}")

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from riskloom.schema import FIELD_TYPES, FIELDS, INPUTS, SHEET_CELLS, require_columns
+from riskloom.schema import FIELD_TYPES, FIELDS, INPUTS, SHEET_CELLS, require_columns, with_canonical_names
 from riskloom.session import limit_generated_methods
 
 
@@ -42,17 +43,28 @@ SCHEMAS = {
     ),
 }
 
-_LABEL_COLUMNS = {"sheet_rows": "y", "card_accounts": "label"}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table under its declared schema. Raises ``ValueError`` if its label column is absent."""
+    """Read a table under its declared schema."""
+    limit_generated_methods(spark)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raises ``ValueError`` if the label column is absent, which the declared schema would read as all null."""
+    require_columns(spark.read.parquet(f"{data_dir}/sheet_rows.parquet"), "y")
+    return read_table(spark, data_dir, "sheet_rows")
+
+
+def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts, whether stored under this library's names, the codes X1..X23 and Y, or the sheets' titles.
+
+    Raises ``ValueError`` if the id or the label is absent. An absent field is null.
+    """
     limit_generated_methods(spark)
-    path = f"{data_dir}/{name}.parquet"
-    # Under a declared schema an absent label would silently read as null.
-    if name in _LABEL_COLUMNS:
-        require_columns(spark.read.parquet(path), _LABEL_COLUMNS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    stored = with_canonical_names(spark.read.parquet(f"{data_dir}/card_accounts.parquet"))
+    require_columns(stored, "id", "label")
+    return stored.to(StructType.fromDDL(SCHEMAS["card_accounts"]))
 
 
 def stream_table(

@@ -16,7 +16,7 @@ from riskloom.operators import metrics, scoring
 from riskloom.schema import FEATURES, FIELDS
 from riskloom.sources.messages import parse_messages
 from riskloom.sources.model_store import SavedModel
-from riskloom.sources.sheets import customer_table
+from riskloom.sources.sheets import DELIVERY_ORDER, customer_table
 from riskloom.streaming.upsert import UpsertTable
 
 # These apply unless the session sets them itself.
@@ -28,8 +28,6 @@ _STATE_SETTINGS = {
 }
 _START_LOCK = threading.Lock()
 
-_DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
-
 
 class StreamJob:
     """A stream and the table it maintains: appended to, or upserted by ``keys``.
@@ -83,9 +81,9 @@ def message_decisions(messages: DataFrame, model: SavedModel, folder: str) -> St
 
 def feature_table(sheet_rows: DataFrame, folder: str) -> StreamJob:
     """Keep each customer's most recently delivered row, with its features. The table itself is the only state."""
-    customers = customer_table(sheet_rows, _DELIVERY_ORDER).where("id IS NOT NULL")
-    featured = with_features(customers).select("id", *FIELDS, "label", *FEATURES, *_DELIVERY_ORDER)
-    return StreamJob(featured, folder, ["id"], _DELIVERY_ORDER)
+    customers = customer_table(sheet_rows, DELIVERY_ORDER).where("id IS NOT NULL")
+    featured = with_features(customers).select("id", *FIELDS, "label", *FEATURES, *DELIVERY_ORDER)
+    return StreamJob(featured, folder, ["id"], DELIVERY_ORDER)
 
 
 def latest_decisions(applications: DataFrame, model: SavedModel, folder: str) -> StreamJob:

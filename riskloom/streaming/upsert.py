@@ -9,11 +9,12 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from riskloom import storage
+from riskloom.operators.versions import newest_per_key
 
 BATCHES_PER_SNAPSHOT = 32
 
@@ -59,6 +60,4 @@ class UpsertTable:
         return spark.read.schema(StructType([*self.schema, StructField("_batch_id", LongType())])).parquet(*folders)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        # Spark applies the limit of one row per key before the shuffle too, so a hot key does no harm.
-        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, (*self.newest_by, "_batch_id")))
-        return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+        return newest_per_key(rows, self.keys, (*self.newest_by, "_batch_id"))

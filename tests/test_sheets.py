@@ -3,11 +3,12 @@
 import csv
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from riskloom.operators import sheet_audit
 from riskloom.plans import sheets as plans
 from riskloom.schema import FEATURES, SHEET_CELLS, with_canonical_names
-from riskloom.sources import sheets
+from riskloom.sources import csv_exports, sheets
 from tests.helpers import assert_same_rows, keyed, table_of
 
 HEADER = ["", *map(str.upper, SHEET_CELLS)]
@@ -62,16 +63,39 @@ def test_quoted_line_breaks_and_backslashes_do_not_shift_csv_records(spark, tmp_
     write_csv(tmp_path / "a b+c%é.csv", HEADER, [name_row, *records[:2], name_row, *records[2:]])
     write_csv(tmp_path / "named.csv", name_row, [[9, 500, *range(22), 1]])
 
-    loaded = keyed(sheets.customer_table(sheets.read_csv_sheets(spark, str(tmp_path)), ["file_name"]), "id")
+    loaded = keyed(sheets.customer_table(csv_exports.read_csv_sheets(spark, str(tmp_path)), ["file_name"]), "id")
     expected = {n: ("a b+c%é.csv", None, 21.0, n % 2) for n in range(4)} | {9: ("named.csv", 500.0, 21.0, 1)}
     assert {key: (row.file_name, row.limit_bal, row.pay_amt6, row.label) for key, row in loaded.items()} == expected
 
 
+@pytest.fixture
+def tiny_splits(spark, monkeypatch):
+    monkeypatch.setattr(csv_exports, "MAX_UNSPLIT_BYTES", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_large_csv_file_is_read_in_splits_with_every_cell_intact(spark, cluster_plans, tiny_splits, tmp_path):
+    notes = ["plain", 'one "quoted", word', "two\nlines\\", '"\n\n1,2,3\n""\n' * 40]
+    records = [[str(n), notes[n % 4], *["1"] * 21, notes[n % 3], "0"] for n in range(60)]
+    write_csv(tmp_path / "large.csv", HEADER, records[1:])
+    write_csv(tmp_path / "small.csv", HEADER, records[:1])
+    assert sorted(list(row[1:]) for row in csv_exports.read_csv_sheets(spark, str(tmp_path)).collect()) == sorted(records)
+
+
+def test_a_stray_quote_in_a_split_file_fails_instead_of_swallowing_records(spark, tiny_splits, tmp_path):
+    lines = [",".join(HEADER), '1,5" disk' + ",0" * 23, *["2" + ",0" * 24] * 40]
+    (tmp_path / "large.csv").write_text("\n".join(lines))
+    with pytest.raises(SparkRuntimeException, match="unbalanced quotes in large.csv"):
+        csv_exports.read_csv_sheets(spark, str(tmp_path)).collect()
+
+
 def test_a_csv_header_without_the_label_fails(spark, tmp_path):
     write_csv(tmp_path / "good.csv", HEADER, [range(25)])
     write_csv(tmp_path / "short.csv", HEADER[:-1], [range(24), HEADER])
     with pytest.raises(ValueError, match="short.csv"):
-        sheets.read_csv_sheets(spark, str(tmp_path))
+        csv_exports.read_csv_sheets(spark, str(tmp_path))
 
 
 def test_the_feature_job_fails_without_a_label_column(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 
 from riskloom.arrays import sigmoid
 from riskloom.models.development import Fold, Trial
-from riskloom.models.trees import binning, growth, rows
+from riskloom.models.trees import binning, growth, passes, rows
 from riskloom.models.trees.bagging import DecisionTree, RandomForest
 from riskloom.models.trees.boosting import GradientBoosting, LeafwiseBoosting, RegularizedBoosting
 from riskloom.models.trees.ensemble import NO_CHILD
@@ -143,10 +143,19 @@ def test_dividing_the_rows_grows_the_very_same_trees(development, monkeypatch, l
     assert found.to_table(development.input_names).equals(expected.to_table(development.input_names))
 
 
+@pytest.mark.parametrize("learner_type", [DecisionTree, RandomForest])
+def test_subtrees_finished_in_tasks_are_the_very_same(development, monkeypatch, learner_type):
+    monkeypatch.setattr(passes, "MAX_HISTOGRAM_CELLS", 1000)
+    monkeypatch.setattr(passes, "MAX_SUBTREE_ROWS", 200)
+    broadcast, partitioned = (learner_type(development, max_broadcast_bytes=limit) for limit in (2**20, 0))
+    expected, found = (learner.fit(**SMALL_MODELS[learner_type]).trees for learner in (broadcast, partitioned))
+    assert found.to_table(development.input_names).equals(expected.to_table(development.input_names))
+
+
 @pytest.mark.parametrize("learner_type", [DecisionTree, RandomForest, LeafwiseBoosting])
 def test_shuffled_histograms_give_the_same_fold_scores(development, monkeypatch, learner_type):
     monkeypatch.setattr(array_sums, "MAX_UNSHUFFLED_BYTES", 0)
-    monkeypatch.setattr(rows, "_MAX_HISTOGRAM_CELLS", 2000)
+    monkeypatch.setattr(passes, "MAX_HISTOGRAM_CELLS", 2000)
     monkeypatch.setattr(rows, "_TREES_PER_WRITE", 2)
     sizes = [{}] if learner_type is DecisionTree else [{"n_estimators": 1}, {"n_estimators": 3}]
     trials = [Trial(Fold(1, 2), size | {"max_depth": depth}) for size in sizes for depth in (1, 3)]
