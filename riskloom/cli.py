@@ -46,7 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in commands().items():
         description = inspect.getdoc(function)
-        command = subparsers.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = subparsers.add_parser(name, help=summary, description=description)
         command.add_argument("input", help="the folder of input tables")
         command.add_argument("--output", dest="output_dir", help="the folder to write to")
         command.add_argument("--master", help="the Spark master, if spark-submit does not name one")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BUCKETS_PER_LOG_UNIT = 256
+_BUCKETS_PER_LOG_UNIT = 64
 
 # The natural logarithm of a non-zero double lies within plus or minus this.
 _LOG_RANGE = 746
@@ -12,8 +12,8 @@ _LOG_RANGE = 746
 def magnitude_bucket(value: Column) -> Column:
     """A bucket number that never falls as the value grows; null for null.
 
-    A bucket spans 0.4% of its values' size and zero has its own, so all doubles fit in under a million
-    buckets and a column of amounts in a few thousand, however many rows it has.
+    A bucket spans 1.6% of its values' size and zero has its own, so all doubles fit in under 200,000
+    buckets and a column of amounts in about a thousand, however many rows it has.
     """
     size = F.floor((F.ln(F.abs(value)) + _LOG_RANGE) * _BUCKETS_PER_LOG_UNIT)
     return F.when(value == 0, 0).otherwise(F.signum(value).cast("long") * size)

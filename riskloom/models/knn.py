@@ -52,7 +52,9 @@ class NeighborModel(Model):
         """
         label = F.col("label") if "label" in prepared_rows.columns else F.lit(None).cast("int")
         queries = prepared_rows.select("id", label.alias("label"), input_vector(self.input_names).alias("inputs"))
-        known, queries = (rows.withColumn("problem", F.lit(0)) for rows in (self.known, queries))
+        # A constant key would be folded away, and the hash joins on it would be planned as nested loops.
+        only_problem = F.explode(F.array(F.lit(0)))
+        known, queries = (rows.withColumn("problem", only_problem) for rows in (self.known, queries))
         known, queries = _standardised(known, queries, len(self.input_names))
         index = NeighborIndex(known, self.n_neighbors)
         reach = index.reach_for(queries, recall) if recall < 1 else 1.0
@@ -100,7 +102,10 @@ class NearestNeighbors(Learner):
             found.select("problem", "p", "label", votes)
             .join(F.broadcast(wanted), ["problem", "p", "ballot"])
             .selectExpr(
-                "trial", "rint(probability * 1e9) / 1e9 AS score", "bigint(label) AS positives", "1L - label AS negatives"
+                "trial",
+                "rint(probability * 1e9) / 1e9 AS score",
+                "bigint(label) AS positives",
+                "1L - label AS negatives",
             )
         )
 

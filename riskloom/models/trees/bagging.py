@@ -74,7 +74,7 @@ class _AveragedTrees(TreeLearner):
         most_leaves = min(2 ** min(settings.max_depth, 62), math.ceil(self.data.size / settings.min_samples_leaf))
         return max(1, min(self.table.batch_size, MAX_NODES // (2 * most_leaves)))
 
-    def _model(self, batches: Iterable[Nodes]) -> AdditiveModel:
+    def model_of(self, batches: Iterable[Nodes]) -> AdditiveModel:
         return AdditiveModel(self.data.input_names, "average", trees=growth.to_ensemble(batches, self.table.cuts))
 
 
@@ -121,7 +121,7 @@ class GrownTree(NamedTuple):
     class_weights: tuple[float, float]
 
     def model(self) -> AdditiveModel:
-        return self.learner._model([self.nodes])
+        return self.learner.model_of([self.nodes])
 
     def pruned(self, ccp_alpha: float) -> "GrownTree":
         return self._replace(nodes=pruned(self.nodes, Pruning(ccp_alpha=ccp_alpha)))
@@ -160,7 +160,7 @@ class RandomForest(_AveragedTrees):
     def _fit(self, settings: Settings) -> AdditiveModel:
         (forest,) = self._bundles([Trial(ALL_ROWS, settings)])
         shares = self.table.divide(range(settings["n_estimators"]), self._batch_size(forest.settings))
-        return self._model(self.table.trees(_grow, [_Bundle(forest.settings, [numbers]) for numbers in shares]))
+        return self.model_of(self.table.trees(_grow, [_Bundle(forest.settings, [numbers]) for numbers in shares]))
 
     def _validation_scores(self, trials: Sequence[Trial]) -> DataFrame:
         return self.table.scores(_score_forest, self._bundles(trials))

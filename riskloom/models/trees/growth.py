@@ -60,7 +60,8 @@ class Nodes:
         """The leaf that each of the ``rows`` of ``bins`` reaches from its ``start`` node."""
         is_split = self.left != NO_CHILD
         # A leaf leads to itself, so finished rows need to be set aside only now and then.
-        left, last_left_bin = np.where(is_split, self.left, np.arange(len(self))), np.where(is_split, self.bin, _LAST_BIN)
+        left = np.where(is_split, self.left, np.arange(len(self)))
+        last_left_bin = np.where(is_split, self.bin, _LAST_BIN)
 
         def walk(at: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             while True:

@@ -19,7 +19,8 @@ _NEGLIGIBLE_DIFFERENCE = 1e-9
 def default_profile_drift(accounts: DataFrame) -> DataFrame:
     """Per input: the form's default, the accounts' median, and drift, their distance in interquartile ranges."""
     quartiles = summaries.summarize(summaries.long_values(accounts, INPUTS), ["column_name"], summaries.QUARTILES)
-    defaults = small_table(accounts.sparkSession, scoring.DEFAULT_PROFILE.items(), "column_name string, form_default double")
+    schema = "column_name string, form_default double"
+    defaults = small_table(accounts.sparkSession, scoring.DEFAULT_PROFILE.items(), schema)
     return defaults.join(quartiles, "column_name", "left").selectExpr(
         "column_name", "form_default", "median", "try_divide(median - form_default, q3 - q1) AS drift"
     )

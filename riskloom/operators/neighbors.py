@@ -1,6 +1,6 @@
 """An exact k-nearest-neighbour join that neither pairs all rows nor gathers them anywhere.
 
-Known rows are divided into the Voronoi cells of sampled pivots, and large cells into blocks of bounded size
+Known rows are divided into the Voronoi cells of some pivots, and large cells into blocks of bounded size
 (after Lu et al. 2012). A query first meets one block of its own cell, which gives it a search radius. It is then
 sent only to the blocks that might hold something within that radius.
 
@@ -9,7 +9,6 @@ share the same few shuffles. Neighbours are ordered by their distance to 9 decim
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -23,20 +22,25 @@ from pyspark.sql import functions as F
 
 from riskloom import arrays, storage
 from riskloom.session import ship_library, shuffle_partitions
-from riskloom.sizing import collect_bounded, lookup_side, small_table
+from riskloom.sizing import collect_arrow, collect_bounded, lookup_side, small_table
 
 ROWS_PER_CELL = 512
 ROWS_PER_BLOCK = 4096
 QUERIES_PER_TASK = 2048
-MAX_CELLS = 16_384
+MAX_CELLS = 8192
 
 _DECIMALS = 9
 
 # Distances this far apart may still be equal to 9 decimals.
 _TIE_MARGIN = 2e-9
 
+# A rough distance is off by far less than this, per axis, relative to the lengths of its two vectors.
+_ROUGH_ERROR_PER_AXIS = 1e-6
+
+_SAMPLE_PER_CELL = 16
+_CENTERING_STEPS = 3
 _CALIBRATION_QUERIES = 1000
-_TILE_ELEMENTS = 2**15
+_TILE_ELEMENTS = 2**16
 
 _NEIGHBORS = "array<struct<rounded: double, id: bigint, label: int, distance: double, reach: double>>"
 _QUERY_KEYS = ("problem", "id", "p", "label")
@@ -61,7 +65,7 @@ class NeighborIndex:
         self._spark = known.sparkSession
         self._k = k
         ship_library(self._spark)
-        pivots = _sample_pivots(known, rows_per_cell)
+        pivots = _choose_pivots(known, rows_per_cell)
         self._home_cell = _home_cell(self._spark.sparkContext.broadcast(pivots))
 
         # Of identical rows only the k with the smallest ids can be anyone's neighbours. Spark applies this
@@ -86,9 +90,13 @@ class NeighborIndex:
             raise ValueError("p must be 1 (Manhattan) or 2 (Euclidean)")
         at_home = self._in_one_block(queries.withColumn("cell", self._home_cell))
         starts = storage.checkpoint(at_home).select(
-            "*", F.explode(F.lit(list(distances))).alias("p"), F.lit(math.inf).alias("radius"), F.lit(0.0).alias("reach")
+            "*",
+            F.explode(F.lit(list(distances))).alias("p"),
+            F.lit(math.inf).alias("radius"),
+            F.lit(0.0).alias("reach"),
         )
-        first = storage.checkpoint(self._visit(starts, partial(_first_visit, self._k, self._cells, reach), _FIRST_SCHEMA))
+        first_visit = partial(_first_visit, self._k, self._cells, reach)
+        first = storage.checkpoint(self._visit(starts, first_visit, _FIRST_SCHEMA))
 
         probes = (
             first.select(*_QUERY_KEYS, "vector", "radius", F.posexplode("probes").alias("probe_no", "probe"))
@@ -133,20 +141,40 @@ def _share_of(salt: str, n_shares: str) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(salt)), n_shares).cast("int")
 
 
-def _sample_pivots(known: DataFrame, rows_per_cell: int) -> dict[int, np.ndarray]:
-    """About one row in ``rows_per_cell``, chosen by id hash, and no more than ``MAX_CELLS`` in all."""
-    sizes = collect_bounded(known.groupBy("problem").count(), "problems", MAX_CELLS)
-    n_cells = [(problem, min(math.ceil(size / rows_per_cell), MAX_CELLS // len(sizes))) for problem, size in sizes]
-    picked = (
-        known.join(F.broadcast(small_table(known.sparkSession, n_cells, "problem int, n_cells int")), "problem")
-        .groupBy("problem", _share_of("cell", "n_cells"))
-        .agg(F.min_by("id", F.xxhash64("id")).alias("id"))
+def _choose_pivots(known: DataFrame, rows_per_cell: int) -> dict[int, np.ndarray]:
+    """A pivot per ``rows_per_cell`` rows, and no more than ``MAX_CELLS`` in all.
+
+    Pivots decide how fast a search is, never what it finds, so it is enough to place them by a sample.
+    """
+    sizes = dict(collect_bounded(known.groupBy("problem").count(), "problems", MAX_CELLS))
+    n_cells = {
+        problem: min(math.ceil(size / rows_per_cell), MAX_CELLS // len(sizes)) for problem, size in sizes.items()
+    }
+    strides = [(problem, max(1, size // (_SAMPLE_PER_CELL * n_cells[problem]))) for problem, size in sizes.items()]
+    sampled = (
+        known.join(F.broadcast(small_table(known.sparkSession, strides, "problem int, stride bigint")), "problem")
+        .where(_share_of("pivot", "stride") == 0)
+        .select("problem", F.xxhash64("id").alias("order"), "vector")
     )
-    rows = known.join(lookup_side(picked.select("problem", "id")), ["problem", "id"]).select("problem", "vector")
-    vectors = defaultdict(list)
-    for problem, vector in collect_bounded(rows, "pivots", MAX_CELLS):
-        vectors[problem].append(vector)
-    return {problem: np.unique(found, axis=0) for problem, found in vectors.items()}
+    sample = collect_arrow(sampled, "sampled rows", 4 * _SAMPLE_PER_CELL * MAX_CELLS).sort_by("order")
+    return {
+        problem: _centroids(arrays.to_matrix(sample.filter(pc.field("problem") == problem)["vector"]), count)
+        for problem, count in n_cells.items()
+    }
+
+
+def _centroids(sample: np.ndarray, count: int) -> np.ndarray:
+    """A few steps of k-means, which make cells rounder and more even than those of random pivots."""
+    pivots = np.unique(sample[:count], axis=0)
+    for _ in range(_CENTERING_STEPS):
+        _, cells, sizes = np.unique(_nearest_pivots(sample, pivots), return_inverse=True, return_counts=True)
+        pivots = np.column_stack([np.bincount(cells, axis) / sizes for axis in sample.T])
+    return pivots
+
+
+def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    tiles = _tiles(np.arange(len(vectors)), len(pivots))
+    return np.concatenate([_pivot_scores(vectors[rows], pivots).argmin(axis=1) for rows in tiles])
 
 
 def _home_cell(pivots: Broadcast) -> Column:
@@ -155,8 +183,7 @@ def _home_cell(pivots: Broadcast) -> Column:
         problems, vectors = problem.to_numpy(), arrays.to_matrix(vector)
         cells = np.zeros(len(problems), np.int32)
         for number in set(problems.tolist()) & pivots.value.keys():
-            for rows in _tiles(np.flatnonzero(problems == number), len(pivots.value[number])):
-                cells[rows] = _pivot_scores(vectors[rows], pivots.value[number]).argmin(axis=1)
+            cells[problems == number] = _nearest_pivots(vectors[problems == number], pivots.value[number])
         return pa.array(cells)
 
     # Keeps the optimiser from calling the function a second time in an inferred null filter.
@@ -196,18 +223,9 @@ def _further_visit(k: int, queries: pa.Table, known: pa.Table) -> pa.Table:
 
 def _nearest(k: int, queries: pa.Table, known: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
     """Each query's k nearest rows of one block within its radius, and its radius after seeing them."""
-    radius, p = queries["radius"].to_numpy().copy(), queries["p"].to_numpy()
     pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if len(queries) and len(known):
-        vectors, axes = arrays.to_matrix(queries["vector"]), arrays.to_matrix(known["vector"]).T.copy()
-        for power in np.unique(p):
-            for rows in _tiles(np.flatnonzero(p == power), len(known)):
-                distances = _distances(vectors[rows], axes, power)
-                if len(known) >= k and np.isinf(radius[rows]).any():
-                    radius[rows] = np.minimum(radius[rows], np.partition(distances, k - 1, axis=1)[:, k - 1])
-                near = np.nonzero(distances <= radius[rows, None] + _TIE_MARGIN)
-                pairs.append((rows[near[0]], near[1], distances[near]))
-
+        pairs += _shortlist(k, queries, arrays.to_matrix(known["vector"]))
     query, row, distance = map(np.concatenate, zip(*pairs))
     fields = {
         "rounded": distance.round(_DECIMALS),
@@ -218,18 +236,45 @@ def _nearest(k: int, queries: pa.Table, known: pa.Table) -> tuple[pa.ListArray,
     }
     counts = np.bincount(query, minlength=len(queries))
     rank = np.arange(len(query)) - (counts.cumsum() - counts).repeat(counts)
-    kept = np.lexsort((fields["id"], fields["rounded"], query))[rank < k]
-    neighbors = pa.StructArray.from_arrays([values[kept] for values in fields.values()], list(fields))
+    order = np.lexsort((fields["id"], fields["rounded"], query))
+    radius = queries["radius"].to_numpy().copy()
+    radius[counts >= k] = distance[order[rank == k - 1]]
+    neighbors = pa.StructArray.from_arrays([values[order[rank < k]] for values in fields.values()], list(fields))
     return arrays.to_lists(np.minimum(counts, k), neighbors), radius
 
 
-def _distances(vectors: np.ndarray, axes: np.ndarray, p: int) -> np.ndarray:
-    """Summed axis by axis, because the matrix-product shortcut loses the digits that decide ties."""
-    total, term = np.zeros((2, len(vectors), axes.shape[1]))
-    magnitude = np.abs if p == 1 else np.square
-    for coordinates, axis in zip(vectors.T, axes):
-        total += magnitude(np.subtract(coordinates[:, None], axis, out=term), out=term)
-    return total if p == 1 else np.sqrt(total)
+def _shortlist(k: int, queries: pa.Table, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(query, point, exact distance) for the pairs that quick, rough distances cannot rule out."""
+    vectors, radius, p = arrays.to_matrix(queries["vector"]), queries["radius"].to_numpy(), queries["p"].to_numpy()
+    for power in np.unique(p):
+        rough_distances = _rough_manhattan(points) if power == 1 else _rough_euclidean(points)
+        lengths = np.linalg.norm(vectors, power, axis=1)
+        for rows in _tiles(np.flatnonzero(p == power), len(points)):
+            rough, limit = rough_distances(vectors[rows]), radius[rows]
+            if len(points) >= k and np.isinf(limit).any():
+                limit = np.fmin(limit, np.partition(rough, k - 1, axis=1)[:, k - 1])
+            limit += _ROUGH_ERROR_PER_AXIS * (points.shape[1] + 2) * (2 * lengths[rows] + limit) + _TIE_MARGIN
+            query, point = np.divmod(np.flatnonzero(~(rough > limit[:, None])), len(points))
+            yield rows[query], point, np.linalg.norm(vectors[rows[query]] - points[point], power, axis=1)
+
+
+def _rough_manhattan(points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """In single precision, from |a - b| = a + b - 2 min(a, b)."""
+    axes, point_sums = np.ascontiguousarray(points.T, np.float32), points.sum(axis=1)
+
+    def distances(vectors: np.ndarray) -> np.ndarray:
+        overlap, term = np.zeros((2, len(vectors), len(points)), np.float32)
+        for coordinates, axis in zip(vectors.T.astype(np.float32), axes):
+            overlap += np.minimum(coordinates[:, None], axis, out=term)
+        return vectors.sum(axis=1)[:, None] + point_sums - 2 * overlap
+
+    return distances
+
+
+def _rough_euclidean(points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """By a matrix product, which loses the last digits to cancellation."""
+    squares = np.square(points).sum(axis=1)
+    return lambda vectors: np.sqrt(np.abs(np.square(vectors).sum(axis=1)[:, None] + squares - 2 * vectors @ points.T))
 
 
 def _probes(cells: _Cells, home: int, queries: pa.Table, radius: np.ndarray, reach: float) -> pa.ListArray:

@@ -8,13 +8,14 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom import storage
 from riskloom.functions import literals
 from riskloom.functions.features import with_features
 from riskloom.operators import summaries
 from riskloom.operators.splitting import with_split
 from riskloom.schema import CATEGORICAL, FEATURES
 from riskloom.session import map_concurrently
-from riskloom.sizing import collect_bounded
+from riskloom.sizing import collect_bounded, is_few_small_files, spread
 
 MAX_CATEGORIES = 10_000
 
@@ -136,7 +137,9 @@ def prepare(accounts: DataFrame, columns: Sequence[str], exact_medians: bool = T
     """Split the accounts, fit preprocessing of ``columns`` on the train split only, and apply it to all."""
     rows = with_split(accounts)
     if set(columns) & set(FEATURES):
-        rows = with_features(rows)
+        # The features are used several times over. On a large table, deriving them again costs less than storing them.
+        is_small = is_few_small_files(accounts)
+        rows = storage.checkpoint(with_features(spread(rows))) if is_small else with_features(rows)
     preprocessor = Preprocessor(columns, exact_medians).fit(rows.where("split = 'train'"))
     return PreparedData(preprocessor.transform(rows), preprocessor).restricted_to(columns)
 

@@ -94,7 +94,9 @@ def predictions(prepared_rows: DataFrame, models: Sequence[SavedModel]) -> DataF
     """
     additive = [model for model in models if isinstance(model.classifier, AdditiveModel)]
     parts = [
-        model.classifier.transform(prepared_rows).withColumns(_names(model)) for model in models if model not in additive
+        model.classifier.transform(prepared_rows).withColumns(_names(model))
+        for model in models
+        if model not in additive
     ]
     if additive:
         raw_scores = {f"_raw{position}": model.classifier.raw_score() for position, model in enumerate(additive)}

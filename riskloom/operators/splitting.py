@@ -24,6 +24,7 @@ INNER_FOLDS = 3
 # An account's entry in ``folds`` for the outer fold that holds it out.
 HELD_OUT = 0
 
+_FIRST_SCAN_DIGITS = 2
 _DIGITS_PER_SCAN = 3
 _MAX_LISTED_KEYS = 4096
 _MAX_RANGE_DIGITS = 5
@@ -137,8 +138,8 @@ def _ranked(rows: DataFrame, purpose: str, seed: int, measures: Sequence[str]) -
 
 
 def _find_boundaries(keyed: DataFrame, end_percents: dict[str, int]) -> list[_Boundary]:
-    """Radix selection: each scan counts three more hash digits, under the prefixes still in question."""
-    groups = _count_by_prefix(keyed, _DIGITS_PER_SCAN)
+    """Radix selection: each scan counts more hash digits, under the prefixes still in question."""
+    groups = _count_by_prefix(keyed, _FIRST_SCAN_DIGITS)
     boundaries = []
     for label in sorted({group.label for group in groups}):
         size = sum(group.size for group in groups if group.label == label)

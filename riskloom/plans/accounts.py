@@ -14,6 +14,7 @@ from riskloom.schema import (
     PRESSURE_FEATURES,
     RATIO_FEATURES,
 )
+from riskloom.sizing import spread
 from riskloom.sources.tables import read_accounts
 
 _PROFILED = (*FIELDS, "label")
@@ -41,7 +42,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-scan profile, with quartiles within 0.1% in rank and distinct counts within 5%."""
-    return profiling.describe_approximately(read_accounts(spark, data_dir), _PROFILED)
+    return profiling.describe_approximately(spread(read_accounts(spark, data_dir)), _PROFILED)
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def anchor_correlation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineered_correlation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the engineered features track default more closely than the inputs they come from."""
-    ranked = correlation.anchor_correlations(with_features(read_accounts(spark, data_dir)), FEATURE_SETS[44], "label")
+    featured = with_features(spread(read_accounts(spark, data_dir)))
+    ranked = correlation.anchor_correlations(featured, FEATURE_SETS[44], "label")
     engineered = F.col("column_name").isin(*FEATURES).alias("engineered")
     return ranked.select("column_name", engineered, "n", "abs_corr", "corr_rank")
 

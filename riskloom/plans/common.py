@@ -1,10 +1,13 @@
 """Inputs and output folders that the queries share."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import storage
 from riskloom.operators.preprocessing import PreparedData, prepare
 from riskloom.schema import FEATURE_SETS
+from riskloom.session import map_concurrently
 from riskloom.sources.model_store import SERVED_MODEL, SavedModel, load_model
 from riskloom.sources.tables import read_accounts, read_table
 
@@ -13,6 +16,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else storage.new_folder(spark, "output")
 
 
+def write_tables(
+    spark: SparkSession, makers: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Make and write the named tables side by side, and return them as read back."""
+    written = map_concurrently(spark, lambda name: storage.write_table(makers[name](), f"{folder}/{name}"), makers)
+    return dict(zip(makers, written))
+
+
 def prepared_accounts(spark: SparkSession, data_dir: str, feature_set: int) -> PreparedData:
     return prepare(read_accounts(spark, data_dir), FEATURE_SETS[feature_set])
 

@@ -26,7 +26,9 @@ def saved_model_outputs(featured_rows: str, models: str = "saved_models") -> str
             WHERE feature_set IN (SELECT feature_set FROM {models})
         ), inputs AS MATERIALIZED (
             SELECT row_key, feature_set,
-                list(IF(category = -1, (source - center) / spread, (source = category)::DOUBLE) ORDER BY input_no) AS vector
+                list(
+                    IF(category = -1, (source - center) / spread, (source = category)::DOUBLE) ORDER BY input_no
+                ) AS vector
             FROM sources GROUP BY row_key, feature_set
         ), nodes AS MATERIALIZED (
             FROM saved_nodes JOIN {models} USING (model_key) LEFT JOIN saved_inputs USING (feature_set, input_name)
@@ -154,7 +156,8 @@ PROBABILITY_HISTOGRAM = f"""
 
 COMPOSITE_RANKING = f"""
     SELECT feature_set, model, composite_score,
-        row_number() OVER (PARTITION BY feature_set ORDER BY round(composite_score, 9) DESC, model)::INT AS composite_rank
+        row_number() OVER (PARTITION BY feature_set ORDER BY round(composite_score, 9) DESC, model)::INT
+            AS composite_rank
     FROM {_ranked(LOGGED_SCORES)}"""
 
 SUMMARY_TABLE = f"""

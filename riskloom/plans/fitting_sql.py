@@ -27,14 +27,17 @@ def _nearest(inputs: Sequence[str], roles: str) -> str:
         ), nearest AS (
             SELECT *, IF(min(round(distance, 9)) OVER query = 0, (round(distance, 9) = 0)::INT, 1 / distance) AS weight
             FROM (
-                SELECT *, row_number() OVER (PARTITION BY problem, id, p ORDER BY round(distance, 9), neighbor_id) AS place
+                SELECT *,
+                    row_number() OVER (PARTITION BY problem, id, p ORDER BY round(distance, 9), neighbor_id) AS place
                 FROM pairs QUALIFY place <= 25
             ) WINDOW query AS (PARTITION BY problem, id, p)
         )"""
 
 
 _TEST_ROLES = "(SELECT 0 AS problem, id, split = 'test' AS is_query FROM split_accounts)"
-_FOLD_ROLES = "(SELECT problem, id, inner_fold = problem AS is_query FROM folds, range(1, 4) t(problem) WHERE outer_fold = 0)"
+_FOLD_ROLES = """(
+    SELECT problem, id, inner_fold = problem AS is_query FROM folds, range(1, 4) t(problem) WHERE outer_fold = 0
+)"""
 
 NEAREST_NEIGHBOR_VOTES = f"""
     WITH {prepared(NUMERIC_INPUTS)},

@@ -10,7 +10,7 @@ from riskloom.operators import preprocessing, splitting
 from riskloom.plans import common
 from riskloom.schema import CATEGORICAL, DEMOGRAPHICS, FEATURE_SETS
 from riskloom.session import map_concurrently
-from riskloom.sizing import small_table
+from riskloom.sizing import small_table, spread
 from riskloom.sources.prepared import load_prepared, save_prepared
 from riskloom.sources.tables import read_accounts
 
@@ -39,7 +39,8 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def development_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The development accounts with their class-imbalance weights."""
-    return splitting.with_class_weights(splitting.development_rows(_split_accounts(spark, data_dir)).select("id", "label"))
+    development = splitting.development_rows(_split_accounts(spark, data_dir))
+    return splitting.with_class_weights(development.select("id", "label"))
 
 
 def preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +51,13 @@ def preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
             rows.append((number, item.name, "numeric", item.fill_value, item.center, item.spread))
         else:
             rows.append((number, item.name, "categorical", item.fill_value, None, None))
-    return small_table(spark, rows, "input_no int, input_name string, role string, fill double, mean double, deviation double")
+    schema = "input_no int, input_name string, role string, fill double, mean double, deviation double"
+    return small_table(spark, rows, schema)
 
 
 def preprocessor_fit_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of the numeric inputs in a single scan, with sketched medians."""
-    train = with_features(_split_accounts(spark, data_dir).where("split = 'train'"))
+    train = with_features(spread(_split_accounts(spark, data_dir).where("split = 'train'")))
     return preprocessing.scaling_statistics(train, _NUMERIC_INPUTS, exact_medians=False)
 
 
@@ -80,12 +82,14 @@ def prepare_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = f"{common.output_folder(spark, output_dir)}/prepared"
     full = common.prepared_accounts(spark, data_dir, _FULL_SET)
-    map_concurrently(spark, lambda size: save_prepared(full.restricted_to(FEATURE_SETS[size]), folder, size), FEATURE_SETS)
+    sets = {size: full.restricted_to(columns) for size, columns in FEATURE_SETS.items()}
+    map_concurrently(spark, lambda size: save_prepared(sets[size], folder, size), sets)
 
     written = load_prepared(spark, folder, _FULL_SET)
     inputs = (*_NUMERIC_INPUTS, "ever_severe_delq_0", "ever_severe_delq_1")
     made = written.preprocessor.input_names
-    return written.rows.selectExpr("id", "split", *(name if name in made else f"double(NULL) AS {name}" for name in inputs), "label")
+    columns = (name if name in made else f"double(NULL) AS {name}" for name in inputs)
+    return written.rows.selectExpr("id", "split", *columns, "label")
 
 
 def _split_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

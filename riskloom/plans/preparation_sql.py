@@ -16,7 +16,8 @@ SPLIT_AND_FOLDS = """
             ELSE 'test' END AS split
         FROM card_accounts WINDOW shuffled AS (PARTITION BY label ORDER BY md5('split:42:' || id), id)
     ), own_folds AS (
-        SELECT id, label, 1 + (row_number() OVER (PARTITION BY label ORDER BY md5('outer:42:' || id), id) - 1) % 5 AS own
+        SELECT id, label,
+            1 + (row_number() OVER (PARTITION BY label ORDER BY md5('outer:42:' || id), id) - 1) % 5 AS own
         FROM split_accounts WHERE split != 'test'
     ), folds AS (
         SELECT id, outer_fold, label, own = outer_fold AS held_out,
@@ -86,7 +87,10 @@ ENCODED_CATEGORIES = f"""
     )
     SELECT id, split, {listed(DEMOGRAPHICS, "max(coalesce(value, fill)::INT) FILTER (column_name = '{0}') AS {0}")},
         coalesce(
-            list((coalesce(value, fill) = category)::INT ORDER BY list_position({list(DEMOGRAPHICS)}, column_name), category)
+            list(
+                (coalesce(value, fill) = category)::INT
+                ORDER BY list_position({list(DEMOGRAPHICS)}, column_name), category
+            )
             FILTER (category IS NOT NULL), []
         ) AS encoded
     FROM cells LEFT JOIN categories USING (column_name) GROUP BY id, split"""

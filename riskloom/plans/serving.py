@@ -13,7 +13,6 @@ from riskloom.operators import monitoring, scoring
 from riskloom.plans import common
 from riskloom.plans.common import applications, served_model
 from riskloom.schema import FEATURES, INPUTS
-from riskloom.session import map_concurrently
 from riskloom.sizing import spread
 from riskloom.sources import model_store
 from riskloom.sources.messages import parse_messages
@@ -22,7 +21,8 @@ from riskloom.sources.tables import read_accounts, read_table
 
 def fill_default_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application completed with the form's defaults."""
-    return scoring.fill_defaults(applications(spark, data_dir)).select("application_id", "threshold", *INPUTS, "n_filled")
+    filled = scoring.fill_defaults(applications(spark, data_dir))
+    return filled.select("application_id", "threshold", *INPUTS, "n_filled")
 
 
 def default_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application as the input vector that the saved preprocessor of the full feature set dictates."""
     vector = model_store.load_preprocessor(spark, data_dir, 44).vector_sql(scoring.SERVING_COLUMNS)
-    return scoring.with_serving_features(applications(spark, data_dir)).selectExpr("application_id", f"{vector} AS inputs")
+    featured = scoring.with_serving_features(applications(spark, data_dir))
+    return featured.selectExpr("application_id", f"{vector} AS inputs")
 
 
 def applicant_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def validate_form_messages(spark: SparkSession, data_dir: str, output_dir: str |
     """Each form message as typed inputs or an error. Rejected ones go to ``quarantine`` with their payload."""
     parsed = parse_messages(spread(read_table(spark, data_dir, "form_messages")))
     # Payloads can be large, so only the rejected ones are carried through the shuffle.
-    checked = storage.checkpoint(parsed.withColumn("payload", F.when(F.isnotnull("error"), F.col("payload"))).distinct())
+    slimmed = parsed.withColumn("payload", F.when(F.isnotnull("error"), F.col("payload")))
+    checked = storage.checkpoint(slimmed.distinct())
     rejected = checked.where("error IS NOT NULL").select("message_id", "received_at", "payload", "error", "bad_field")
     storage.write_table(rejected, f"{common.output_folder(spark, output_dir)}/quarantine")
     return checked.drop("received_at", "payload")
@@ -64,12 +66,12 @@ def score_applicants(
     folder = common.output_folder(spark, output_dir)
     model, dictionary = served_model(spark, data_dir, model_dir), read_table(spark, data_dir, "feature_dictionary")
     with storage.cached(applications(spark, data_dir).drop("submitted_at", "received_at")) as submitted:
+        decided = scoring.with_decisions(submitted, model)
         outputs = {
-            "decisions": scoring.with_decisions(submitted, model).select("application_id", "customer_id", *scoring.DECISION_COLUMNS),
-            "feature_report": scoring.feature_report(scoring.scorable(submitted), dictionary),
+            "decisions": lambda: decided.select("application_id", "customer_id", *scoring.DECISION_COLUMNS),
+            "feature_report": lambda: scoring.feature_report(scoring.scorable(submitted), dictionary),
         }
-        decisions, _ = map_concurrently(spark, lambda name: storage.write_table(outputs[name], f"{folder}/{name}"), outputs)
-    return decisions
+        return common.write_tables(spark, outputs, folder)["decisions"]
 
 
 def retrain_and_score_applicants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,7 +81,8 @@ def retrain_and_score_applicants(spark: SparkSession, data_dir: str, output_dir:
     model = model_store.SavedModel(learner.family, 44, learner.data.preprocessor, learner.fit())
     reloaded = model_store.load_model(spark, model_store.save_model(spark, model, f"{folder}/models"))
     decided = scoring.with_decisions(applications(spark, data_dir), reloaded)
-    return storage.write_table(decided.select("application_id", "threshold", "probability", "risk_band", "error"), f"{folder}/decisions")
+    decisions = decided.select("application_id", "threshold", "probability", "risk_band", "error")
+    return storage.write_table(decisions, f"{folder}/decisions")
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:

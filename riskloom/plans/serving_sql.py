@@ -15,7 +15,8 @@ _APPLICATIONS = "(SELECT DISTINCT application_id AS row_key, * FROM applications
 def _filled(source: str) -> str:
     defaults = DEFAULT_PROFILE | {"threshold": 0.5}
     replaced = ", ".join(f"coalesce({name}, {default}) AS {name}" for name, default in defaults.items())
-    return f"(SELECT * REPLACE ({replaced}), ({len(INPUTS)} - list_count([{listed(INPUTS)}]))::INT AS n_filled FROM {source})"
+    n_filled = f"({len(INPUTS)} - list_count([{listed(INPUTS)}]))::INT"
+    return f"(SELECT * REPLACE ({replaced}), {n_filled} AS n_filled FROM {source})"
 
 
 def decided(source: str = _APPLICATIONS, serving: bool = True) -> str:
@@ -110,7 +111,8 @@ BAND_SHIFT = f"""
 
 BAND_OUTCOMES = f"""
     SELECT risk_band, count(application_id) AS n_applications, avg(probability) AS mean_probability,
-        count(id) AS n_matched, count(DISTINCT id) AS n_customers, count(DISTINCT id) FILTER (label = 1) AS n_defaulters,
+        count(id) AS n_matched, count(DISTINCT id) AS n_customers,
+        count(DISTINCT id) FILTER (label = 1) AS n_defaulters,
         n_defaulters / nullif(n_customers, 0) AS default_rate
     FROM {_BANDS} bands(risk_band) LEFT JOIN {decided()} USING (risk_band)
     LEFT JOIN (SELECT id, label FROM card_accounts) ON customer_id = id GROUP BY risk_band"""

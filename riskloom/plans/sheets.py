@@ -10,7 +10,6 @@ from riskloom.functions.features import with_features
 from riskloom.operators import correlation, profiling, sheet_audit
 from riskloom.plans import common
 from riskloom.schema import CODES, FIELDS
-from riskloom.session import map_concurrently
 from riskloom.sizing import small_table, spread
 from riskloom.sources import sheets
 from riskloom.sources.csv_exports import read_csv_sheets
@@ -100,14 +99,11 @@ def sheet_profile_report(spark: SparkSession, data_dir: str, output_dir: str | N
         "sheet_column_dictionary": lambda: sheet_audit.column_dictionary(sheet_rows),
         "sheet_overview": lambda: sheet_audit.overview(sheet_rows),
     }
-    tables = map_concurrently(spark, lambda name: storage.write_table(profiles[name](), f"{folder}/{name}"), profiles)
-    written = dict(zip(profiles, tables))
-
-    summary = (
-        written["describe_columns"]
-        .join(written["label_correlation_rank"].selectExpr("column_name", "abs_corr AS label_corr"), "column_name", "left")
-        .join(written["anchor_correlation_rank"].selectExpr("column_name", "abs_corr AS limit_corr"), "column_name")
-    )
+    written = common.write_tables(spark, profiles, folder)
+
+    with_label = written["label_correlation_rank"].selectExpr("column_name", "abs_corr AS label_corr")
+    with_limit = written["anchor_correlation_rank"].selectExpr("column_name", "abs_corr AS limit_corr")
+    summary = written["describe_columns"].join(with_label, "column_name", "left").join(with_limit, "column_name")
     return summary.selectExpr(
         "column_name AS code",
         "n + n_missing AS n_rows",

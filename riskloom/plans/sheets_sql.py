@@ -16,7 +16,7 @@ def number(cell: str) -> str:
 def customers(source: str, keep: str) -> str:
     """A subquery with the ``keep`` columns, each followed by a comma, and the 25 typed ones."""
     types = {"id": "bigint"} | FIELD_TYPES | {"label": "int"}
-    columns = ", ".join(f"{_typed(f's.{cell}', kind)} AS {name}" for cell, (name, kind) in zip(_ALL_CELLS, types.items()))
+    columns = ", ".join(f"{_typed('s.' + cell, types[name])} AS {name}" for cell, name in zip(_ALL_CELLS, types))
     return f"(SELECT * FROM (SELECT {keep} {columns} FROM {source} s) WHERE label IS NOT NULL)"
 
 

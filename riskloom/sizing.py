@@ -42,11 +42,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def is_few_small_files(scan: DataFrame) -> bool:
+    """Whether the table is read from too few files and splits to keep the cores busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return 0 < len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a few small files, before costly work per row. A larger scan is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
-    return scan.repartition(cores) if is_small else scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_few_small_files(scan) else scan
 
 
 def _check_length(n_rows: int, what: str, max_rows: int) -> None:

@@ -38,7 +38,8 @@ def read_csv_sheets(spark: SparkSession, folder: str) -> DataFrame:
     if largest <= MAX_UNSPLIT_BYTES:
         return small_files
     records = _records(lines.where(f"file_size > {MAX_UNSPLIT_BYTES}"))
-    return small_files.union(records.select("file_name", _cells("record").alias("cells")).select("file_name", "cells.*"))
+    large_files = records.withColumn("cells", _cells("record")).select("file_name", "cells.*")
+    return small_files.union(large_files)
 
 
 def _check_headers(lines: DataFrame) -> int:
@@ -50,7 +51,8 @@ def _check_headers(lines: DataFrame) -> int:
         .agg(F.min_by("line", "position").alias("header"))
     )
     has_label = F.trim(_cells("header")["y"]).isin(*LABEL_TITLES)
-    faulty, largest = headers.agg(F.min(F.when(has_label, None).otherwise(F.col("file_name"))), F.max("file_size")).first()
+    faulty_name = F.when(has_label, None).otherwise(F.col("file_name"))
+    faulty, largest = headers.agg(F.min(faulty_name), F.max("file_size")).first()
     if faulty is not None:
         raise ValueError(f"the header of {faulty} lacks the label column")
     return largest or 0

@@ -1,7 +1,8 @@
 """Saved models and preprocessors, as plain Parquet tables that any engine can read.
 
 A store is a folder with the tables saved_models, saved_inputs, saved_weights and saved_nodes. It may hold many
-models. Training saves each model as a store of its own, named by family and feature set.
+models. Training saves each model as a store of its own, named by family and feature set. A nearest-neighbour
+model also has saved_neighbors, its known rows, and saved_vote, its settings.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from riskloom import storage
 from riskloom.models.additive import AdditiveModel
 from riskloom.models.knn import NeighborModel
 from riskloom.models.trees.ensemble import MAX_NODES, TreeEnsemble
-from riskloom.operators import importances
+from riskloom.operators.importances import REPORTED_FAMILIES, feature_importances
 from riskloom.operators.preprocessing import FittedPreprocessor, ModelInput
 from riskloom.session import map_concurrently
 from riskloom.sizing import MAX_SMALL_ROWS, collect_arrow, collect_bounded, small_table
@@ -92,42 +93,30 @@ def load_models(spark: SparkSession, folder: str, key: str | None = None) -> lis
 
 
 def save_model(spark: SparkSession, model: SavedModel, models_dir: str) -> str:
-    """Save the model, with its feature importances if its family has any, and return its store's folder."""
-    folder = f"{models_dir}/{model.key}"
-    classifier = model.classifier
-    small = {"saved_inputs": inputs_table(spark, model.preprocessor, model.feature_set)}
-    if isinstance(classifier, NeighborModel):
-        combine, intercept = _NEIGHBORS, 0.0
-        storage.write_table(classifier.known, f"{folder}/saved_neighbors.parquet")
-        settings = (classifier.n_neighbors, classifier.p, classifier.weights)
-        small["saved_vote"] = small_table(spark, [settings], _VOTE_SCHEMA)
-        weights, trees = {}, None
-    else:
-        combine, intercept, weights, trees = classifier.combine, classifier.intercept, classifier.weights, classifier.trees
+    """Save the model, with its feature importances if its family has any, and return its store's folder.
 
-    entry = (model.key, model.family, model.feature_set, combine, intercept)
-    entries = small_table(spark, [entry], SCHEMAS["saved_models"])
-    small["saved_weights"] = small_table(spark, [(model.key, *item) for item in weights.items()], SCHEMAS["saved_weights"])
-    if trees is None:
-        small["saved_nodes"] = small_table(spark, [], SCHEMAS["saved_nodes"])
-    else:
-        nodes = spark.createDataFrame(trees.to_table(classifier.input_names))
-        small["saved_nodes"] = nodes.select(F.lit(model.key).alias("model_key"), "*")
+    Its row in saved_models is withdrawn first and written last, so a stop never leaves a mix of two models.
+    """
+    folder = f"{models_dir}/{model.key}"
+    tables = _tables(spark, model)
+    entry = tables.pop("saved_models")
 
     def write(name: str, table: DataFrame) -> DataFrame:
         return storage.write_table(table, f"{folder}/{name}.parquet")
 
-    written = dict(zip(small, map_concurrently(spark, lambda name: write(name, small[name]), small)))
-    if model.family in importances.REPORTED_FAMILIES:
-        ranked = importances.feature_importances(entries, written["saved_inputs"], written["saved_nodes"])
-        write("feature_importances", ranked)
-    # Written last, this table marks the model as finished.
-    write("saved_models", entries)
+    if is_saved(spark, folder):
+        write("saved_models", entry.limit(0))
+    written = dict(zip(tables, map_concurrently(spark, lambda name: write(name, tables[name]), tables)))
+    if model.family in REPORTED_FAMILIES:
+        write("feature_importances", feature_importances(entry, written["saved_inputs"], written["saved_nodes"]))
+    write("saved_models", entry)
     return folder
 
 
 def is_saved(spark: SparkSession, folder: str) -> bool:
-    return storage.is_complete(spark, f"{folder}/saved_models.parquet")
+    """Whether the folder holds a finished model."""
+    is_listed = storage.is_complete(spark, f"{folder}/saved_models.parquet")
+    return is_listed and not read_table(spark, folder, "saved_models").isEmpty()
 
 
 def read_stores(spark: SparkSession, folders: Sequence[str], name: str) -> DataFrame:
@@ -150,7 +139,24 @@ def inputs_table(spark: SparkSession, preprocessor: FittedPreprocessor, feature_
         rows.append(
             (feature_set, number, item.name, item.source_column, category, item.fill_value, item.center, item.spread)
         )
-    return small_table(spark, rows, SCHEMAS["saved_inputs"])
+    return small_table(spark, rows, SCHEMAS["saved_inputs"]).coalesce(1)
+
+
+def _tables(spark: SparkSession, model: SavedModel) -> dict[str, DataFrame]:
+    classifier, identity = model.classifier, (model.key, model.family, model.feature_set)
+    tables = {"saved_inputs": inputs_table(spark, model.preprocessor, model.feature_set)}
+    rows = {"saved_weights": [], "saved_nodes": []}
+    if isinstance(classifier, NeighborModel):
+        rows["saved_models"] = [(*identity, _NEIGHBORS, 0.0)]
+        vote = (classifier.n_neighbors, classifier.p, classifier.weights)
+        tables |= {"saved_neighbors": classifier.known, "saved_vote": small_table(spark, [vote], _VOTE_SCHEMA)}
+    else:
+        rows["saved_models"] = [(*identity, classifier.combine, classifier.intercept)]
+        rows["saved_weights"] = [(model.key, name, weight) for name, weight in classifier.weights.items()]
+        if classifier.trees is not None:
+            nodes = spark.createDataFrame(classifier.trees.to_table(classifier.input_names))
+            tables["saved_nodes"] = nodes.select(F.lit(model.key).alias("model_key"), "*")
+    return {name: small_table(spark, content, SCHEMAS[name]).coalesce(1) for name, content in rows.items()} | tables
 
 
 def _preprocessor(inputs: Sequence[Row]) -> FittedPreprocessor:

@@ -18,11 +18,12 @@ def grow_leaves(
     min_gain: float = 1e-9,
 ) -> list[np.ndarray]:
     """The leaves of a best-first tree, as masks over all rows. ``quality`` rates a mask of sampled rows."""
+    sides = [column <= cut for column, borders in zip(inputs.T, cuts) for cut in borders[np.isfinite(borders)]]
 
     def examined(members: np.ndarray, depth: int) -> tuple:
         best_gain, best_side, own = min_gain, None, members & sampled
         if depth < max_depth and own.sum() >= min_split:
-            for side in (column <= cut for column, borders in zip(inputs.T, cuts) for cut in borders[np.isfinite(borders)]):
+            for side in sides:
                 if is_big_enough(own & side) and is_big_enough(own & ~side):
                     gain = quality(own & side) + quality(own & ~side) - quality(own)
                     if gain > best_gain + 1e-10:

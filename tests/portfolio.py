@@ -43,5 +43,6 @@ class LocalRows(NamedTuple):
     def of(cls, data: DevelopmentSet) -> "LocalRows":
         rows = data.rows.toArrow().sort_by("id")
         return cls(
-            rows["id"].to_numpy(), rows["label"].to_numpy(), arrays.to_matrix(rows["folds"]), arrays.to_matrix(rows["inputs"])
+            *(rows[name].to_numpy() for name in ("id", "label")),
+            *(arrays.to_matrix(rows[name]) for name in ("folds", "inputs")),
         )

@@ -21,12 +21,14 @@ def test_training_formulas(spark):
     delinquency = [3, 0.5, 3, 2, 2, -1, 1]
     amounts = [500, 1000, 473.07547, -100, 275, 1000, 381.45773, -900, 1]
     ratios = [0.5, 1, 2, 11.968227, 0, 2]
-    assert list(features_of(spark, *ON_THE_EDGES).values()) == pytest.approx([*delinquency, *amounts, *ratios, 225, 800])
+    expected = [*delinquency, *amounts, *ratios, 225, 800]
+    assert list(features_of(spark, *ON_THE_EDGES).values()) == pytest.approx(expected)
 
 
 def test_serving_formulas_change_exactly_eight_features(spark):
     changed = dict(zip(SKEWED_FEATURES, (431.856844, 348.221673, 0.500501, 1.001001, 3, 0.635269, 0.111111, 3)))
-    assert features_of(spark, *ON_THE_EDGES, SERVING) == pytest.approx(features_of(spark, *ON_THE_EDGES) | changed, abs=1e-6)
+    expected = features_of(spark, *ON_THE_EDGES) | changed
+    assert features_of(spark, *ON_THE_EDGES, SERVING) == pytest.approx(expected, abs=1e-6)
 
 
 def test_missing_months_are_skipped_and_counts_are_never_null(spark):

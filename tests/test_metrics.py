@@ -11,7 +11,11 @@ SCHEMA = "feature_set int, model string, label int, prediction int, probability
 
 
 def scores_table(spark, cases):
-    rows = [(3, model, int(label), int(score > 0.5), float(score)) for model, pairs in cases.items() for label, score in pairs]
+    rows = [
+        (3, model, int(label), int(score > 0.5), float(score))
+        for model, pairs in cases.items()
+        for label, score in pairs
+    ]
     return small_table(spark, rows, SCHEMA)
 
 
@@ -47,7 +51,8 @@ def test_hand_worked_areas(spark):
 
 def test_exact_and_approximate_areas_against_brute_force(spark, cluster_plans, large_cases):
     scores = scores_table(spark, large_cases)
-    exact, rough = keyed(metrics.metrics_table(scores), "model"), keyed(curves.approximate_ranking_metrics(scores), "model")
+    exact = keyed(metrics.metrics_table(scores), "model")
+    rough = keyed(curves.approximate_ranking_metrics(scores), "model")
     for model, pairs in large_cases.items():
         area, precision = roc_auc(*zip(*pairs)), average_precision(*zip(*pairs))
         assert exact[model][-2:] == pytest.approx((area, precision), abs=1e-12)
@@ -76,9 +81,14 @@ def test_the_roc_curve_drops_straight_runs_across_partitions(spark, cluster_plan
 
 def test_the_composite_ignores_agreement_and_skips_nulls(spark):
     schema = "feature_set int, model string, " + ", ".join(f"{metric} double" for metric in metrics.METRICS)
-    rows = [(3, "a", *[0.9] * 5, 0.5), (3, "b", *[0.1] * 5, 0.5), (3, "c", *[0.9] * 4, None, 0.5), (18, "lone", *[0.7] * 6)]
+    rows = [
+        (3, "a", *[0.9] * 5, 0.5),
+        (3, "b", *[0.1] * 5, 0.5),
+        (3, "c", *[0.9] * 4, None, 0.5),
+        (18, "lone", *[0.7] * 6),
+    ]
     found = keyed(comparison.composite_ranking(small_table(spark, rows, schema)), "model")
-    assert {model: row[2:] for model, row in found.items()} == {"a": (5 / 6, 1), "c": (4 / 5, 2), "b": (0, 3), "lone": (0, 1)}
+    assert [found[model][2:] for model in ("a", "c", "b", "lone")] == [(5 / 6, 1), (4 / 5, 2), (0, 3), (0, 1)]
 
 
 def test_a_constant_probability_gets_a_histogram_around_it(spark):

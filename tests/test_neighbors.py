@@ -13,7 +13,9 @@ from tests.helpers import average_precision, keyed
 
 
 def points_table(spark, *problems):
-    rows = [(problem, n, n % 2, list(point)) for problem, points in enumerate(problems) for n, point in enumerate(points)]
+    rows = [
+        (problem, n, n % 2, list(point)) for problem, points in enumerate(problems) for n, point in enumerate(points)
+    ]
     return small_table(spark, rows, "problem int, id bigint, label int, vector array<double>")
 
 
@@ -26,7 +28,8 @@ def test_the_join_is_exact_with_ties_copies_outliers_and_few_rows(spark, cluster
     random = np.random.default_rng(2)
     lattice = random.integers(0, 6, (700, 3)) / 10 * (random.random((700, 1)) > 1 / 3)
     heavy_tailed = random.standard_cauchy((500, 3))
-    known, queries = [lattice[100:], heavy_tailed[60:], lattice[:3]], [lattice[:100], heavy_tailed[:60], heavy_tailed[:2]]
+    known = [lattice[100:], heavy_tailed[60:], lattice[:3]]
+    queries = [lattice[:100], heavy_tailed[:60], heavy_tailed[:2]]
 
     index = NeighborIndex(points_table(spark, *known), k=7, rows_per_cell=50, rows_per_block=16)
     found = keyed(index.search(points_table(spark, *queries), (1, 2)), "problem", "id", "p")
@@ -47,7 +50,8 @@ def test_a_calibrated_reach_finds_its_share_of_the_neighbours(spark, monkeypatch
 
 def test_votes(spark):
     apart, touching = [(1, 1, 1), (2, 2, 0), (4, 4, 0), (5, 5, 1)], [(0, 1e-12, 1), (0, 0, 0), (1, 1, 0)]
-    table = small_table(spark, [(apart,), (touching,)], "neighbors array<struct<rounded: double, distance: double, label: int>>")
+    schema = "neighbors array<struct<rounded: double, distance: double, label: int>>"
+    table = small_table(spark, [(apart,), (touching,)], schema)
     assert table.select(vote(3, "uniform"), vote(3, "distance")).collect() == [(1 / 3, 4 / 7), (1 / 3, 1 / 2)]
 
 

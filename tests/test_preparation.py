@@ -37,7 +37,8 @@ def test_the_split_cuts_each_label_in_hash_order(spark, monkeypatch, max_listed_
 
 def test_tiny_and_empty_classes_are_split_too(spark):
     accounts = small_table(spark, [(1, 0), (2, 0), (3, 1)], "id int, label int")
-    assert sorted(row[1:] for row in splitting.with_split(accounts).collect()) == [(0, "test"), (0, "train"), (1, "test")]
+    placed = splitting.with_split(accounts).drop("id").collect()
+    assert sorted(placed) == [(0, "test"), (0, "train"), (1, "test")]
     assert splitting.with_split(accounts.limit(0)).isEmpty()
 
 
@@ -49,7 +50,8 @@ def test_splitting_needs_labels(spark):
 
 
 def test_folds_are_dealt_in_hash_order(spark, cluster_plans):
-    found = keyed(splitting.assign_folds(small_table(spark, LABELS.items(), "id bigint, label int").repartition(5)), "id")
+    accounts = small_table(spark, LABELS.items(), "id bigint, label int").repartition(5)
+    found = keyed(splitting.assign_folds(accounts), "id")
     for label in (0, 1):
         own_fold = {account: 1 + rank % 5 for rank, account in enumerate(shuffled("outer", label, LABELS))}
         assert all(found[account].folds[fold] == splitting.HELD_OUT for account, fold in own_fold.items())
@@ -60,7 +62,8 @@ def test_folds_are_dealt_in_hash_order(spark, cluster_plans):
 
 def test_filling_scaling_and_encoding(spark):
     schema = "x double, constant int, empty double, education int"
-    train = small_table(spark, [(1, 7, None, 2), (2, 7, None, 2), (3, 7, None, 1), (4, 7, None, 1), (None,) * 4], schema)
+    rows = [(1, 7, None, 2), (2, 7, None, 2), (3, 7, None, 1), (4, 7, None, 1), (None, None, None, None)]
+    train = small_table(spark, rows, schema)
     fitted = Pipeline(stages=[Preprocessor(["education", "x", "constant", "empty"])]).fit(train)
     names = fitted.stages[0].input_names
     assert names == ["x", "constant", "education_1", "education_2"]
@@ -79,7 +82,8 @@ def test_moments_are_exact_for_a_sketched_fill(spark):
     frame = accounts.toPandas()
     for name, row in keyed(scaling_statistics(accounts, COLUMNS, exact_medians=False), "input_name").items():
         filled = frame[name].fillna(row.fill)
-        assert (row.n_missing, row.mean, row.deviation) == pytest.approx((frame[name].isna().sum(), filled.mean(), np.std(filled) or 1))
+        assert row.n_missing == frame[name].isna().sum()
+        assert (row.mean, row.deviation) == pytest.approx((filled.mean(), np.std(filled) or 1))
 
 
 def test_only_train_rows_shape_the_preprocessor(spark, prepared):

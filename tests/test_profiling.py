@@ -45,7 +45,8 @@ def test_when_the_quartiles_coincide_every_other_value_is_an_outlier(spark):
 
 def test_a_density_has_area_one_and_needs_two_different_values(spark):
     rows = [(0, float(value)) for value in np.random.default_rng(4).normal(size=300)] + [(1, 5.0), (1, 5.0), (2, None)]
-    curve = profiling.density_by_label(small_table(spark, rows, "label int, x double"), "x").toPandas().sort_values("point_no")
+    table = small_table(spark, rows, "label int, x double")
+    curve = profiling.density_by_label(table, "x").toPandas().sort_values("point_no")
     assert curve.label.tolist() == [0] * 100
     assert np.trapezoid(curve.density, curve.amount) == pytest.approx(1, abs=0.01)
 

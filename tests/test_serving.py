@@ -51,7 +51,8 @@ def test_values_are_checked_in_field_order(spark):
 
 def test_band_and_policy_boundaries(spark):
     values = small_table(spark, zip((0.2499, 0.25, 0.39, 0.4, 0.5, 0.6, 0.61, None)), "x double")
-    bands, policies = zip(*values.select(decisions.risk_band(F.col("x"), F.lit(0.5)), decisions.policy(F.col("x"))).collect())
+    labelled = values.select(decisions.risk_band(F.col("x"), F.lit(0.5)), decisions.policy(F.col("x")))
+    bands, policies = zip(*labelled.collect())
     assert bands == ("Low", "Medium", "Medium", "Medium", "High", "High", "High", None)
     assert policies == (*["Conservative"] * 3, None, None, None, "Aggressive", None)
 
@@ -59,7 +60,8 @@ def test_band_and_policy_boundaries(spark):
 def test_an_empty_form_scores_as_the_defaults_and_a_bad_threshold_stops_nobody_else(spark, model):
     forms = [{}, scoring.DEFAULT_PROFILE, {"threshold": 0.95}, {"limit_bal": -1.0, "bill_amt1": -5.0}]
     applications = table_of(spark, "applications", [{"application_id": n} | form for n, form in enumerate(forms)])
-    found = keyed(scoring.with_decisions(applications, model).select("application_id", *scoring.DECISION_COLUMNS), "application_id")
+    decided = scoring.with_decisions(applications, model).select("application_id", *scoring.DECISION_COLUMNS)
+    found = keyed(decided, "application_id")
     assert found[0][1:] == found[1][1:] and found[0].threshold == 0.5
     assert found[0].probability_text == f"{found[0].probability:.2%}"
     assert found[2][1:] == (0.95, None, None, None, None, "bad_threshold")

@@ -13,8 +13,9 @@ from tests.helpers import assert_same_rows, keyed, table_of
 
 HEADER = ["", *map(str.upper, SHEET_CELLS)]
 
-NUMBERS = {" 12 ": 12.0, "+5.": 5.0, "1e3": 1000.0, "-.5": -0.5, "7\t": 7.0, "\n8\r\n": 8.0, "25E-1": 2.5, "\x0b3\x0c": 3.0}
-JUNK = ["", " ", ".", "NaN", "inf", "-Infinity", "1d", "1f", "0x1F", "1,000", "1 2", "１２", "9\xa0", "1e400", "1e", "4\x00", None]
+NUMBERS = {" 12 ": 12, "+5.": 5, "1e3": 1000, "-.5": -0.5, "7\t": 7, "\n8\r\n": 8, "25E-1": 2.5, "\x0b3\x0c": 3}
+NEAR_MISSES = ["1d", "1f", "0x1F", "1,000", "1 2", "１２", "9\xa0", "1e", "4\x00"]
+JUNK = [None, "", " ", ".", "NaN", "inf", "-Infinity", "1e400", *NEAR_MISSES]
 
 
 def test_only_finite_decimal_numbers_are_numbers(spark):
@@ -40,8 +41,9 @@ def test_integers_truncate_and_are_null_out_of_range(spark):
 
 
 def test_rows_without_a_label_go_and_repeats_stay(spark):
-    records = [{"id": "1", "y": "0"}, {"id": "1", "y": "0"}, {"y": "1"}, {"id": "2"}, {"x1": "LIMIT_BAL", "y": "DEFAULT"}]
-    assert sorted(str(row.id) for row in sheets.customer_table(table_of(spark, "sheet_rows", records)).collect()) == ["1", "1", "None"]
+    records = [{"id": "1", "y": "0"}] * 2 + [{"y": "1"}, {"id": "2"}, {"x1": "LIMIT_BAL", "y": "DEFAULT"}]
+    loaded = sheets.customer_table(table_of(spark, "sheet_rows", records))
+    assert loaded.select("id").orderBy("id").collect() == [(None,), (1,), (1,)]
 
 
 def test_sheets_of_nothing_but_name_rows_have_an_empty_profile(spark):
@@ -81,7 +83,8 @@ def test_a_large_csv_file_is_read_in_splits_with_every_cell_intact(spark, cluste
     records = [[str(n), notes[n % 4], *["1"] * 21, notes[n % 3], "0"] for n in range(60)]
     write_csv(tmp_path / "large.csv", HEADER, records[1:])
     write_csv(tmp_path / "small.csv", HEADER, records[:1])
-    assert sorted(list(row[1:]) for row in csv_exports.read_csv_sheets(spark, str(tmp_path)).collect()) == sorted(records)
+    found = csv_exports.read_csv_sheets(spark, str(tmp_path)).drop("file_name").collect()
+    assert sorted(map(list, found)) == sorted(records)
 
 
 def test_a_stray_quote_in_a_split_file_fails_instead_of_swallowing_records(spark, tiny_splits, tmp_path):
@@ -112,5 +115,6 @@ def test_the_feature_job_replaces_its_table_and_reports_its_shape(spark, small_d
 
 
 def test_codes_and_titles_get_canonical_names(spark):
-    sheet = spark.range(1).selectExpr("1 `Unnamed: 0`", "1 LIMIT_BAL", "1 X6", "1 x30", "1 other", "1 `default payment next month`")
+    titles = ("Unnamed: 0", "LIMIT_BAL", "X6", "x30", "other", "default payment next month")
+    sheet = spark.range(1).selectExpr(*(f"1 AS `{title}`" for title in titles))
     assert with_canonical_names(sheet).columns == ["id", "limit_bal", "pay_0", "ever_severe_delq", "other", "label"]

@@ -43,7 +43,8 @@ def test_exact_summaries(spark, cluster_plans, monkeypatch, max_window_rows):
         row = found[name]
         order_statistics = [row.minimum, row.q1, row.median, row.q3, row.maximum]
         assert order_statistics == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]), rel=1e-15)
-        assert (row.n, row.mean, row.squares) == pytest.approx((len(values), values.mean(), values.var() * len(values)), rel=1e-5)
+        assert row.n == len(values)
+        assert (row.mean, row.squares) == pytest.approx((values.mean(), values.var() * len(values)), rel=1e-5)
     assert (found["four"].n_missing, found["none"].n, found["none"].n_missing, found["none"].median) == (1, 0, 1, None)
 
 

@@ -50,7 +50,8 @@ def test_small_and_large_trees_are_walked_alike(development, local, monkeypatch)
 def test_the_retrained_model_sees_more_risk_in_late_payers(spark, medium_data):
     decisions = serving.retrain_and_score_applicants(spark, medium_data)
     both = decisions.join(serving.fill_default_profile(spark, medium_data), "application_id")
-    late, punctual = both.agg(*(F.expr(f"avg(probability) FILTER (WHERE pay_0 {test})") for test in (">= 2", "<= 0"))).first()
+    means = (F.expr(f"avg(probability) FILTER (WHERE {group})") for group in ("pay_0 >= 2", "pay_0 <= 0"))
+    late, punctual = both.agg(*means).first()
     assert late > punctual + 0.2
 
 
@@ -75,7 +76,8 @@ def test_a_second_run_trains_only_what_is_missing_and_compares_everything(spark,
     compared = training.train_and_compare_all(spark, small_data, str(tmp_path), searches=searches)
     assert finished == {path: path.stat().st_mtime_ns for path in finished}
 
-    results, scores = keyed(compared, "feature_set", "model"), spark.read.parquet(str(tmp_path / "predictions")).toPandas()
+    results = keyed(compared, "feature_set", "model")
+    scores = spark.read.parquet(str(tmp_path / "predictions")).toPandas()
     assert len(results) == 7
     for key, own in scores.groupby(["feature_set", "model"]):
         score, row = own.probability.fillna(own.prediction), results[key]

@@ -45,7 +45,8 @@ def test_samples_have_their_shares_and_keep_to_training_rows():
     block = Block(np.arange(60_000, dtype=np.uint64), folds[:, 0] % 2, folds, folds, 4)
     trains = Fold(0, 1).trains(folds)
     for options, mean, variance in (({"bootstrap": True}, 1, 1), ({"row_share": 0.8}, 0.8, 0.16)):
-        draws = block.draws(TreeSettings.stack([TreeSettings("gini", fold=Fold(0, 1), tree_no=n, **options) for n in (0, 1)]))
+        trees = [TreeSettings("gini", fold=Fold(0, 1), tree_no=number, **options) for number in (0, 1)]
+        draws = block.draws(TreeSettings.stack(trees))
         assert not draws[:, ~trains].any()
         assert (draws[:, trains].mean(), draws[:, trains].var()) == pytest.approx((mean, variance), rel=0.03)
         assert abs(np.corrcoef(draws[:, trains])[0, 1]) < 0.03
@@ -63,7 +64,8 @@ def test_trials_that_share_a_tree_score_as_separately_grown_trees(development, l
 
     expected = []
     for depth, min_split in limits:
-        leaves = grow_leaves(local.inputs, learner.table.cuts, trains, quality, depth, min_split=min_split, is_big_enough=lambda m: m.sum() >= 12)
+        sizes = {"max_depth": depth, "min_split": min_split, "is_big_enough": lambda members: members.sum() >= 12}
+        leaves = grow_leaves(local.inputs, learner.table.cuts, trains, quality, **sizes)
         scores = sum(leaf * np.average(local.labels[leaf], weights=weights[leaf]) for leaf in leaves)
         expected.append(average_precision(local.labels[validates], scores[validates].round(12)))
     shared = {"criterion": criterion, "min_samples_leaf": 12}
@@ -85,7 +87,8 @@ def test_the_node_table_counts_the_rows_that_reach_each_node(development, local)
 
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
 def test_pruning_keeps_the_cheapest_subtree(development, criterion):
-    tree = DecisionTree(development).grow(criterion=criterion, balanced=False, max_depth=8, min_samples_leaf=5, min_samples_split=2)
+    sizes = {"max_depth": 8, "min_samples_leaf": 5, "min_samples_split": 2}
+    tree = DecisionTree(development).grow(criterion=criterion, balanced=False, **sizes)
     whole = keyed(tree.node_table(), "path")
 
     @cache
@@ -108,10 +111,12 @@ def test_boosting_matches_the_textbook(development, local, learner_type):
     labels, everyone = local.labels, np.ones(development.size, bool)
     weights, l1, l2 = np.ones(len(labels)), 0, 0
     if learner_type is GradientBoosting:
-        settings, limits = {"subsample": 1.0, "max_depth": 2, "min_samples_split": 150}, {"max_depth": 2, "min_split": 150}
+        settings = {"subsample": 1.0, "max_depth": 2, "min_samples_split": 150}
+        limits = {"max_depth": 2, "min_split": 150}
     elif learner_type is RegularizedBoosting:
         weights, l1, l2 = np.where(labels, (1 - labels).sum() / labels.sum(), 1), 0.7, 3.0
-        settings = {"subsample": 1.0, "colsample_bytree": 1.0, "max_depth": 4, "gamma": 1.5, "reg_alpha": l1, "reg_lambda": l2}
+        penalties = {"gamma": 1.5, "reg_alpha": l1, "reg_lambda": l2}
+        settings = {"subsample": 1.0, "colsample_bytree": 1.0, "max_depth": 4} | penalties
         limits = {"max_depth": 4, "min_gain": 1.5, "is_big_enough": lambda members: curvature[members].sum() >= 1}
     else:
         weights, settings = balanced(labels, everyone), {"num_leaves": 7}
@@ -121,7 +126,8 @@ def test_boosting_matches_the_textbook(development, local, learner_type):
         return np.sign(slope[members].sum()) * max(abs(slope[members].sum()) - l1, 0)
 
     def quality(members):
-        return shrunk(members) ** 2 / (members.sum() if learner_type is GradientBoosting else curvature[members].sum() + l2)
+        size = members.sum() if learner_type is GradientBoosting else curvature[members].sum() + l2
+        return shrunk(members) ** 2 / size
 
     learner = learner_type(development)
     log_odds = np.full(len(labels), np.log((weights @ labels) / (weights @ (1 - labels))))
@@ -169,7 +175,8 @@ def test_sharing_trees_between_trials_changes_no_score(development, learner_type
     learner = learner_type(development)
     names = ("n_estimators", "max_depth", "min_samples_split")
     trials = [Trial(Fold(0, 1), dict(zip(names, values))) for values in ((4, 3, 2), (9, 3, 2), (6, 5, 40))]
-    assert average_precisions(learner, trials) == pytest.approx([average_precisions(learner, [trial])[0] for trial in trials])
+    one_by_one = [average_precisions(learner, [trial])[0] for trial in trials]
+    assert average_precisions(learner, trials) == pytest.approx(one_by_one)
 
 
 def test_forest_trees_differ_and_weigh_both_classes_equally(development):
@@ -181,7 +188,8 @@ def test_forest_trees_differ_and_weigh_both_classes_equally(development):
 
 def test_column_sampling_confines_each_tree(development):
     trees = RegularizedBoosting(development).fit(n_estimators=10, colsample_bytree=0.34, gamma=0.0).trees
-    used = [set(inputs[inputs >= 0]) for inputs in np.split(np.where(trees.left == NO_CHILD, -1, trees.input), trees.starts[1:-1])]
+    split_on = np.where(trees.left == NO_CHILD, -1, trees.input)
+    used = [set(inputs) - {-1} for inputs in np.split(split_on, trees.starts[1:-1])]
     assert max(map(len, used)) == 2 and len(set.union(*used)) > 2
 
 
