@@ -1,6 +1,5 @@
 """The nearest-neighbour classifier. Each fit standardises the inputs again on its own rows."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml import Model
@@ -24,12 +23,21 @@ def vote(n_neighbors: int, weights: str) -> Column:
     """
     if weights not in VOTES:
         raise ValueError(f"weights must be one of {VOTES}")
-    weight = "1D" if weights == "uniform" else "IF(neighbors[0].rounded = 0, double(n.rounded = 0), 1 / n.distance)"
-    defaults, total = (
-        f"aggregate(slice(neighbors, 1, {n_neighbors}), 0D, (sum, n) -> sum + {factor} * {weight})"
-        for factor in ("n.label", "1D")
-    )
-    return F.expr(f"{defaults} / {total}")
+
+    def share_of_first(count: str) -> str:
+        voters = f"least({count}, {n_neighbors})"
+        return f"try_divide(size(array_remove(slice(neighbors.label, 1, {voters}), 0)), {voters})"
+
+    def inverse_distance_sum(numerator: str) -> str:
+        """Unrolled, because Spark compiles scalar expressions and only interprets array lambdas."""
+        places = (f"get(neighbors, {place})" for place in range(n_neighbors))
+        return " + ".join(f"coalesce(try_divide({numerator.format(place)}, {place}.distance), 0D)" for place in places)
+
+    if weights == "uniform":
+        return F.expr(share_of_first("size(neighbors)"))
+    n_coinciding = "size(neighbors) - size(array_remove(neighbors.rounded, 0D))"
+    weighted = f"try_divide({inverse_distance_sum('{}.label')}, {inverse_distance_sum('1D')})"
+    return F.expr(f"IF({n_coinciding} > 0, {share_of_first(n_coinciding)}, {weighted})")
 
 
 class NeighborModel(Model):
@@ -90,16 +98,16 @@ class NearestNeighbors(Learner):
         index = NeighborIndex(known, max(trial.settings["n_neighbors"] for trial in trials))
         found = index.search(queries, sorted({trial.settings["p"] for trial in trials}))
 
-        ballots = defaultdict(lambda: len(ballots))
+        ballots = sorted({(settings["n_neighbors"], settings["weights"]) for _, settings in trials})
         wanted = [
-            (folds.index(fold), settings["p"], ballots[settings["n_neighbors"], settings["weights"]], number)
+            (folds.index(fold), settings["p"], ballots.index((settings["n_neighbors"], settings["weights"])), number)
             for number, (fold, settings) in enumerate(trials)
         ]
         wanted = small_table(self.data.spark, wanted, "problem int, p int, ballot int, trial int")
-        votes = F.posexplode(F.array(*(vote(*ballot) for ballot in ballots))).alias("ballot", "probability")
+        voted = found.withColumn("votes", F.array(*(vote(*ballot) for ballot in ballots)))
         # Rounding lets votes tie that differ only in the order of their sums.
         return (
-            found.select("problem", "p", "label", votes)
+            voted.select("problem", "p", "label", F.posexplode("votes").alias("ballot", "probability"))
             .join(F.broadcast(wanted), ["problem", "p", "ballot"])
             .selectExpr(
                 "trial",

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A model is broadcast to score with it. No model may be grown or loaded beyond this size, about 1 GB.
-MAX_NODES = 20_000_000
+# A model is broadcast to score with it. No model may be grown or loaded beyond this size, about 500 MB.
+MAX_NODES = 10_000_000
 
 NO_CHILD = -1
 

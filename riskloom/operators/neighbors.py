@@ -43,7 +43,7 @@ _CALIBRATION_QUERIES = 1000
 _TILE_ELEMENTS = 2**16
 
 _NEIGHBORS = "array<struct<rounded: double, id: bigint, label: int, distance: double, reach: double>>"
-_QUERY_KEYS = ("problem", "id", "p", "label")
+_QUERY_COLUMNS = ("problem", "id", "p", "label")
 _FOUND_SCHEMA = f"problem int, id bigint, p int, label int, neighbors {_NEIGHBORS}"
 _FIRST_SCHEMA = f"{_FOUND_SCHEMA}, vector array<double>, radius double, probes array<struct<cell: int, reach: double>>"
 
@@ -99,16 +99,21 @@ class NeighborIndex:
         first = storage.checkpoint(self._visit(starts, first_visit, _FIRST_SCHEMA))
 
         probes = (
-            first.select(*_QUERY_KEYS, "vector", "radius", F.posexplode("probes").alias("probe_no", "probe"))
+            first.select(*_QUERY_COLUMNS, "vector", "radius", F.posexplode("probes").alias("probe_no", "probe"))
             .select("*", "probe.*")
             .join(self._blocks, ["problem", "cell"])
             .withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
             .where((F.col("probe_no") > 0) | (F.col("block") != _share_of("block", "n_blocks")))
             .drop("probe_no", "probe", "n_blocks")
         )
-        further = self._visit(probes, partial(_further_visit, self._k), _FOUND_SCHEMA)
-        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, self._k)
-        return first.select(further.columns).union(further).groupBy(*_QUERY_KEYS).agg(nearest.alias("neighbors"))
+        further = (
+            self._visit(probes, partial(_further_visit, self._k), _FOUND_SCHEMA)
+            .groupBy("problem", "id", "p")
+            .agg(F.flatten(F.collect_list("neighbors")).alias("further"))
+        )
+        merged = F.slice(F.sort_array(F.concat("neighbors", "further")), 1, self._k)
+        both = first.join(further, ["problem", "id", "p"], "left")
+        return both.select(*_QUERY_COLUMNS, F.coalesce(merged, "neighbors").alias("neighbors"))
 
     def reach_for(self, queries: DataFrame, recall: float) -> float:
         """The reach at which Euclidean searches find this share of the true neighbours, judged by a trial run."""
@@ -212,12 +217,12 @@ def _first_visit(k: int, cells: Broadcast, reach: float, queries: pa.Table, know
     problem, home = queries["problem"][0].as_py(), queries["cell"][0].as_py()
     probes = _probes(cells.value[problem], home, queries, radius, reach)
     found = {"neighbors": neighbors, "vector": queries["vector"], "radius": radius, "probes": probes}
-    return pa.table({name: queries[name] for name in _QUERY_KEYS} | found)
+    return pa.table({name: queries[name] for name in _QUERY_COLUMNS} | found)
 
 
 def _further_visit(k: int, queries: pa.Table, known: pa.Table) -> pa.Table:
     neighbors, _ = _nearest(k, queries, known)
-    found = queries.select(_QUERY_KEYS).append_column("neighbors", neighbors)
+    found = queries.select(_QUERY_COLUMNS).append_column("neighbors", neighbors)
     return found.filter(pc.greater(neighbors.value_lengths(), 0))
 
 

@@ -11,8 +11,6 @@ from riskloom.schema import CODES, FIELD_TYPES, INPUTS
 _KEYS = {name: CODES[name] for name in INPUTS} | {"threshold": "threshold"}
 _TYPES = {"threshold": "double"} | {name: FIELD_TYPES[name] for name in INPUTS}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Append error, bad_field, threshold and the 20 typed inputs, read from the column payload.
@@ -21,10 +19,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     is no number of its field's type, and 'bad_threshold' for a threshold out of range. A rejected message
     has null inputs and never fails the job. Absent keys and JSON nulls stay null.
     """
-    kept = [f"`{name}`" for name in messages.columns]
-    numbers = _with_form(messages).selectExpr(
-        "*", *(f"{cells.to_number(f'_form.{key}')} AS {name}" for name, key in _KEYS.items())
+    texts = _with_form(messages).selectExpr(
+        "*", *(f"try_variant_get(_form, '$.{key}', 'string') AS _{key}" for key in _KEYS.values())
     )
+    numbers = texts.selectExpr("*", *(f"{cells.to_number('_' + key)} AS {name}" for name, key in _KEYS.items()))
     first_fault = " ".join(f"WHEN {_is_faulty(name)} THEN '{key}'" for name, key in _KEYS.items())
     bad_threshold = is_bad_threshold(F.col("threshold"))
     checked = numbers.selectExpr("*", f"CASE {first_fault} END AS _fault").withColumns(
@@ -36,25 +34,23 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         }
     )
     accepted = (f"IF(error IS NULL, try_cast({name} AS {kind}), NULL) AS {name}" for name, kind in _TYPES.items())
-    return checked.selectExpr(*kept, "error", "bad_field", *accepted)
+    return checked.selectExpr(*(f"`{name}`" for name in messages.columns), "error", "bad_field", *accepted)
 
 
 def _with_form(messages: DataFrame) -> DataFrame:
-    """Add _form, the payload's values as text; null unless the payload is exactly one JSON object.
+    """Add _form, the payload as a variant; null unless the payload is exactly one JSON object.
 
-    Spark's parser stops after the first value and ignores what follows it. So the payload is parsed as the
-    first element of an array whose second element holds the payload's hash: the parser reaches that seal
-    only if the payload ends with its object, and no payload can forge it.
+    Unlike ``from_json``, the variant parser forgives no syntax error, but it stops after the first value. So the
+    payload is parsed as the first element of an array whose second is the payload's hash: the parser reaches that
+    seal only if nothing follows the object, and no payload can forge it.
     """
-    fields = ", ".join(f"{key}: string" for key in (*_KEYS.values(), "_seal"))
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), "_seal", F.lit('"}]'))
-    return (
-        messages.withColumn("_seal", F.md5("payload"))
-        .withColumn("_parsed", F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_JSON))
-        .withColumn("_form", F.expr("IF(get(_parsed, 1)._seal = _seal, get(_parsed, 0), NULL)"))
+    sealed = messages.withColumn("_seal", F.md5("payload")).selectExpr(
+        "*", """try_parse_json('[' || payload || ',"' || _seal || '"]') AS _sealed"""
     )
+    is_object = r"try_variant_get(_sealed, '$[1]', 'string') = _seal AND payload RLIKE r'\A\s*+\{'"
+    return sealed.selectExpr("*", f"IF({is_object}, variant_get(_sealed, '$[0]'), NULL) AS _form")
 
 
 def _is_faulty(name: str) -> str:
     usable = f"{name} = try_cast({name} AS INT)" if _TYPES[name] == "int" else f"{name} IS NOT NULL"
-    return f"_form.{_KEYS[name]} IS NOT NULL AND ({usable}) IS NOT TRUE"
+    return f"_{_KEYS[name]} IS NOT NULL AND ({usable}) IS NOT TRUE"

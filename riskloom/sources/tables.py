@@ -43,6 +43,8 @@ SCHEMAS = {
     ),
 }
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
@@ -67,13 +69,10 @@ def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.to(StructType.fromDDL(SCHEMAS["card_accounts"]))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream of the files that arrive in it."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream of the files that arrive in it. A backlog is worked off in batches of bounded size."""
     limit_generated_methods(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes only folders and globs. This glob matches a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

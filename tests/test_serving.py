@@ -14,6 +14,7 @@ from tests.helpers import keyed, physical_plan, table_of
 NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "[]", '[{"X1": 1}]', "gateway timed out"]
 MALFORMED = ['{"X1": 1', '{"X1": 1,}', "{'X1': 1}", "{X1: 1}", '{"X1": 01}', '{"X1": NaN}', '{"X1": +1}', '{"X1": 1.}']
 MALFORMED_ELSEWHERE = ['{"note": "a\nb"}', '{"note": "\\q"}', '{"note": [1,]}', '{"note": tru}', '{"X1": 1 /* c */}']
+MALFORMED_VALUES = ['{"X1": "1\n"}', '{"X1": "\\q"}', '{"X1": "\\q, "X5": 1}', '{"X1": "\t}', '{"X1": [x]}']
 TRAILING = ["{} x", "{}{}", "{},{}", "{}]", "{}}", '{},{"_seal":"0"}]', '{"a":[{}']
 
 
@@ -28,7 +29,7 @@ def parsed(spark, payloads):
 
 
 def test_anything_but_one_strict_json_object_is_a_bad_payload(spark):
-    payloads = NOT_OBJECTS + MALFORMED + MALFORMED_ELSEWHERE + TRAILING
+    payloads = NOT_OBJECTS + MALFORMED + MALFORMED_ELSEWHERE + MALFORMED_VALUES + TRAILING + ["[" * 5000]
     found = {payload: row[3:7] for payload, row in parsed(spark, payloads).items()}
     assert found == dict.fromkeys(payloads, ("bad_payload", None, None, None))
 
