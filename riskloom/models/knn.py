@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom import arrays
 from riskloom.functions.decisions import predicted_class
 from riskloom.models.development import Learner, Settings, Trial
 from riskloom.operators.neighbors import NeighborIndex
@@ -16,28 +19,30 @@ from riskloom.sizing import lookup_side, small_table
 VOTES = ("uniform", "distance")
 
 
-def vote(n_neighbors: int, weights: str) -> Column:
-    """The share of defaults among the first so many of the column neighbors.
+def votes(ballots: Sequence[tuple[int, str]]) -> Column:
+    """For each (n_neighbors, weights), the share of defaults among the first so many of the column neighbors.
 
     Under 'distance' each neighbour weighs the inverse of its distance, and if some are at distance 0 only they count.
+    Array lambdas could say the same, but Spark interprets them, and they would take longer than the search itself.
     """
-    if weights not in VOTES:
+    if any(weights not in VOTES for _, weights in ballots):
         raise ValueError(f"weights must be one of {VOTES}")
 
-    def share_of_first(count: str) -> str:
-        voters = f"least({count}, {n_neighbors})"
-        return f"try_divide(size(array_remove(slice(neighbors.label, 1, {voters}), 0)), {voters})"
+    @F.arrow_udf("array<double>")
+    def count_votes(neighbors: pa.Array) -> pa.Array:
+        sizes, listed = neighbors.value_lengths().to_numpy(), neighbors.flatten()
+        label, distance, rounded = (listed.field(name).to_numpy() for name in ("label", "distance", "rounded"))
+        row, nearest = np.arange(len(sizes)).repeat(sizes), (sizes.cumsum() - sizes).repeat(sizes)
+        with np.errstate(divide="ignore"):
+            weight = {"uniform": 1.0, "distance": np.where(rounded[nearest] == 0, rounded == 0, 1 / distance)}
+        cast = (weight[weights] * (np.arange(len(row)) - nearest < n_neighbors) for n_neighbors, weights in ballots)
+        return arrays.from_matrix(np.column_stack([np.bincount(row, w * label) / np.bincount(row, w) for w in cast]))
+
+    return count_votes("neighbors")
 
-    def inverse_distance_sum(numerator: str) -> str:
-        """Unrolled, because Spark compiles scalar expressions and only interprets array lambdas."""
-        places = (f"get(neighbors, {place})" for place in range(n_neighbors))
-        return " + ".join(f"coalesce(try_divide({numerator.format(place)}, {place}.distance), 0D)" for place in places)
 
-    if weights == "uniform":
-        return F.expr(share_of_first("size(neighbors)"))
-    n_coinciding = "size(neighbors) - size(array_remove(neighbors.rounded, 0D))"
-    weighted = f"try_divide({inverse_distance_sum('{}.label')}, {inverse_distance_sum('1D')})"
-    return F.expr(f"IF({n_coinciding} > 0, {share_of_first(n_coinciding)}, {weighted})")
+def vote(n_neighbors: int, weights: str) -> Column:
+    return votes([(n_neighbors, weights)])[0]
 
 
 class NeighborModel(Model):
@@ -104,7 +109,7 @@ class NearestNeighbors(Learner):
             for number, (fold, settings) in enumerate(trials)
         ]
         wanted = small_table(self.data.spark, wanted, "problem int, p int, ballot int, trial int")
-        voted = found.withColumn("votes", F.array(*(vote(*ballot) for ballot in ballots)))
+        voted = found.withColumn("votes", votes(ballots))
         # Rounding lets votes tie that differ only in the order of their sums.
         return (
             voted.select("problem", "p", "label", F.posexplode("votes").alias("ballot", "probability"))

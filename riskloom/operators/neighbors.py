@@ -9,9 +9,8 @@ share the same few shuffles. Neighbours are ordered by their distance to 9 decim
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import arrays, storage
+from riskloom.operators.neighbor_geometry import Cells, cells_in_reach, centroids, nearest_in_block, nearest_pivots
 from riskloom.session import ship_library, shuffle_partitions
 from riskloom.sizing import collect_arrow, collect_bounded, lookup_side, small_table
 
@@ -29,18 +29,8 @@ ROWS_PER_BLOCK = 4096
 QUERIES_PER_TASK = 2048
 MAX_CELLS = 8192
 
-_DECIMALS = 9
-
-# Distances this far apart may still be equal to 9 decimals.
-_TIE_MARGIN = 2e-9
-
-# A rough distance is off by far less than this, per axis, relative to the lengths of its two vectors.
-_ROUGH_ERROR_PER_AXIS = 1e-6
-
 _SAMPLE_PER_CELL = 16
-_CENTERING_STEPS = 3
 _CALIBRATION_QUERIES = 1000
-_TILE_ELEMENTS = 2**16
 
 _NEIGHBORS = "array<struct<rounded: double, id: bigint, label: int, distance: double, reach: double>>"
 _QUERY_COLUMNS = ("problem", "id", "p", "label")
@@ -48,14 +38,6 @@ _FOUND_SCHEMA = f"problem int, id bigint, p int, label int, neighbors {_NEIGHBOR
 _FIRST_SCHEMA = f"{_FOUND_SCHEMA}, vector array<double>, radius double, probes array<struct<cell: int, reach: double>>"
 
 
-class _Cells(NamedTuple):
-    """One problem's pivots, and the bounding box of the rows nearest to each."""
-
-    pivots: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-
 class NeighborIndex:
     """Known rows (problem, id, label, vector), arranged for finding the ``k`` nearest."""
 
@@ -66,20 +48,27 @@ class NeighborIndex:
         self._k = k
         ship_library(self._spark)
         pivots = _choose_pivots(known, rows_per_cell)
-        self._home_cell = _home_cell(self._spark.sparkContext.broadcast(pivots))
+        every_cell = {problem: np.arange(len(found)) for problem, found in pivots.items()}
 
         # Of identical rows only the k with the smallest ids can be anyone's neighbours. Spark applies this
         # limit before the shuffle too, so a huge group of copies never reaches one task.
         copy_no = F.row_number().over(Window.partitionBy("problem", "vector").orderBy("id"))
         eligible = known.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no")
-        located = storage.checkpoint(eligible.withColumn("cell", self._home_cell))
+        located = storage.checkpoint(eligible.withColumn("cell", self._nearest_cell(pivots, every_cell)))
 
         cells, sizes = _measure_cells(located, pivots)
         self._cells = self._spark.sparkContext.broadcast(cells)
-        blocks = [(problem, cell, math.ceil(size / rows_per_block)) for problem, cell, size in sizes]
+        blocks = [(problem, cell, math.ceil(size / rows_per_block)) for (problem, cell), size in sizes.items()]
         self._blocks = F.broadcast(small_table(self._spark, blocks, "problem int, cell int, n_blocks int"))
         self._known = self._in_one_block(located)
 
+        # A query starts in a cell of k rows or more if there is one. Without a radius it would visit every block.
+        starting_cells = {
+            problem: [cell for cell in numbers if sizes[problem, cell] >= k] or numbers
+            for problem, numbers in every_cell.items()
+        }
+        self._home_cell = self._nearest_cell(pivots, starting_cells)
+
     def search(self, queries: DataFrame, distances: Sequence[int] = (2,), reach: float = 1.0) -> DataFrame:
         """(problem, id, p, label, neighbors) for queries (problem, id, label, vector).
 
@@ -121,6 +110,22 @@ class NeighborIndex:
         (reach,) = trial_run.select(F.inline("neighbors")).agg(F.percentile("reach", recall)).first()
         return 1.0 if reach is None else reach
 
+    def _nearest_cell(self, pivots: Mapping[int, np.ndarray], among: Mapping[int, Sequence[int]]) -> Column:
+        choices = {problem: (np.array(cells), pivots[problem][cells]) for problem, cells in among.items()}
+        shared = self._spark.sparkContext.broadcast(choices)
+
+        @F.arrow_udf("int")
+        def nearest_cell(problem: pa.Array, vector: pa.Array) -> pa.Array:
+            problems, vectors = problem.to_numpy(), arrays.to_matrix(vector)
+            found = np.zeros(len(problems), np.int32)
+            for number in set(problems.tolist()) & shared.value.keys():
+                cells, their_pivots = shared.value[number]
+                found[problems == number] = cells[nearest_pivots(vectors[problems == number], their_pivots)]
+            return pa.array(found)
+
+        # Keeps the optimiser from calling the function a second time in an inferred null filter.
+        return nearest_cell.asNondeterministic()("problem", "vector")
+
     def _in_one_block(self, located: DataFrame) -> DataFrame:
         placed = located.join(self._blocks, ["problem", "cell"])
         return placed.withColumn("block", _share_of("block", "n_blocks")).drop("n_blocks")
@@ -163,40 +168,13 @@ def _choose_pivots(known: DataFrame, rows_per_cell: int) -> dict[int, np.ndarray
     )
     sample = collect_arrow(sampled, "sampled rows", 4 * _SAMPLE_PER_CELL * MAX_CELLS).sort_by("order")
     return {
-        problem: _centroids(arrays.to_matrix(sample.filter(pc.field("problem") == problem)["vector"]), count)
+        problem: centroids(arrays.to_matrix(sample.filter(pc.field("problem") == problem)["vector"]), count)
         for problem, count in n_cells.items()
     }
 
 
-def _centroids(sample: np.ndarray, count: int) -> np.ndarray:
-    """A few steps of k-means, which make cells rounder and more even than those of random pivots."""
-    pivots = np.unique(sample[:count], axis=0)
-    for _ in range(_CENTERING_STEPS):
-        _, cells, sizes = np.unique(_nearest_pivots(sample, pivots), return_inverse=True, return_counts=True)
-        pivots = np.column_stack([np.bincount(cells, axis) / sizes for axis in sample.T])
-    return pivots
-
-
-def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    tiles = _tiles(np.arange(len(vectors)), len(pivots))
-    return np.concatenate([_pivot_scores(vectors[rows], pivots).argmin(axis=1) for rows in tiles])
-
-
-def _home_cell(pivots: Broadcast) -> Column:
-    @F.arrow_udf("int")
-    def home_cell(problem: pa.Array, vector: pa.Array) -> pa.Array:
-        problems, vectors = problem.to_numpy(), arrays.to_matrix(vector)
-        cells = np.zeros(len(problems), np.int32)
-        for number in set(problems.tolist()) & pivots.value.keys():
-            cells[problems == number] = _nearest_pivots(vectors[problems == number], pivots.value[number])
-        return pa.array(cells)
-
-    # Keeps the optimiser from calling the function a second time in an inferred null filter.
-    return home_cell.asNondeterministic()("problem", "vector")
-
-
-def _measure_cells(located: DataFrame, pivots: Mapping[int, np.ndarray]) -> tuple[dict[int, _Cells], list[tuple]]:
-    """Each problem's cells, and (problem, cell, size). An empty cell counts as one row, to have a block."""
+def _measure_cells(located: DataFrame, pivots: Mapping[int, np.ndarray]) -> tuple[dict[int, Cells], dict]:
+    """Each problem's cells, and the size of each (problem, cell). An empty cell counts as one row."""
     extents = (
         located.select("problem", "cell", F.posexplode("vector").alias("axis", "value"))
         .groupBy("problem", "cell", "axis")
@@ -205,115 +183,22 @@ def _measure_cells(located: DataFrame, pivots: Mapping[int, np.ndarray]) -> tupl
         .agg(F.expr("sort_array(collect_list((axis, low, high))) AS box"))
         .select("problem", "cell", "size", "box.low", "box.high")
     )
-    cells = {problem: _Cells(found, found.copy(), found.copy()) for problem, found in pivots.items()}
+    cells = {problem: Cells(found, found.copy(), found.copy()) for problem, found in pivots.items()}
     sizes = {(problem, cell): 1 for problem, found in pivots.items() for cell in range(len(found))}
     for problem, cell, size, low, high in collect_bounded(extents, "cells", MAX_CELLS):
         sizes[problem, cell], cells[problem].low[cell], cells[problem].high[cell] = size, low, high
-    return cells, [(*key, size) for key, size in sizes.items()]
+    return cells, sizes
 
 
 def _first_visit(k: int, cells: Broadcast, reach: float, queries: pa.Table, known: pa.Table) -> pa.Table:
-    neighbors, radius = _nearest(k, queries, known)
+    neighbors, radius = nearest_in_block(k, queries, known)
     problem, home = queries["problem"][0].as_py(), queries["cell"][0].as_py()
-    probes = _probes(cells.value[problem], home, queries, radius, reach)
+    probes = cells_in_reach(cells.value[problem], home, queries, radius, reach)
     found = {"neighbors": neighbors, "vector": queries["vector"], "radius": radius, "probes": probes}
     return pa.table({name: queries[name] for name in _QUERY_COLUMNS} | found)
 
 
 def _further_visit(k: int, queries: pa.Table, known: pa.Table) -> pa.Table:
-    neighbors, _ = _nearest(k, queries, known)
+    neighbors, _ = nearest_in_block(k, queries, known)
     found = queries.select(_QUERY_COLUMNS).append_column("neighbors", neighbors)
     return found.filter(pc.greater(neighbors.value_lengths(), 0))
-
-
-def _nearest(k: int, queries: pa.Table, known: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
-    """Each query's k nearest rows of one block within its radius, and its radius after seeing them."""
-    pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(queries) and len(known):
-        pairs += _shortlist(k, queries, arrays.to_matrix(known["vector"]))
-    query, row, distance = map(np.concatenate, zip(*pairs))
-    fields = {
-        "rounded": distance.round(_DECIMALS),
-        "id": known["id"].to_numpy()[row],
-        "label": known["label"].to_numpy()[row],
-        "distance": distance,
-        "reach": queries["reach"].to_numpy()[query],
-    }
-    counts = np.bincount(query, minlength=len(queries))
-    rank = np.arange(len(query)) - (counts.cumsum() - counts).repeat(counts)
-    order = np.lexsort((fields["id"], fields["rounded"], query))
-    radius = queries["radius"].to_numpy().copy()
-    radius[counts >= k] = distance[order[rank == k - 1]]
-    neighbors = pa.StructArray.from_arrays([values[order[rank < k]] for values in fields.values()], list(fields))
-    return arrays.to_lists(np.minimum(counts, k), neighbors), radius
-
-
-def _shortlist(k: int, queries: pa.Table, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(query, point, exact distance) for the pairs that quick, rough distances cannot rule out."""
-    vectors, radius, p = arrays.to_matrix(queries["vector"]), queries["radius"].to_numpy(), queries["p"].to_numpy()
-    for power in np.unique(p):
-        rough_distances = _rough_manhattan(points) if power == 1 else _rough_euclidean(points)
-        lengths = np.linalg.norm(vectors, power, axis=1)
-        for rows in _tiles(np.flatnonzero(p == power), len(points)):
-            rough, limit = rough_distances(vectors[rows]), radius[rows]
-            if len(points) >= k and np.isinf(limit).any():
-                limit = np.fmin(limit, np.partition(rough, k - 1, axis=1)[:, k - 1])
-            limit += _ROUGH_ERROR_PER_AXIS * (points.shape[1] + 2) * (2 * lengths[rows] + limit) + _TIE_MARGIN
-            query, point = np.divmod(np.flatnonzero(~(rough > limit[:, None])), len(points))
-            yield rows[query], point, np.linalg.norm(vectors[rows[query]] - points[point], power, axis=1)
-
-
-def _rough_manhattan(points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """In single precision, from |a - b| = a + b - 2 min(a, b)."""
-    axes, point_sums = np.ascontiguousarray(points.T, np.float32), points.sum(axis=1)
-
-    def distances(vectors: np.ndarray) -> np.ndarray:
-        overlap, term = np.zeros((2, len(vectors), len(points)), np.float32)
-        for coordinates, axis in zip(vectors.T.astype(np.float32), axes):
-            overlap += np.minimum(coordinates[:, None], axis, out=term)
-        return vectors.sum(axis=1)[:, None] + point_sums - 2 * overlap
-
-    return distances
-
-
-def _rough_euclidean(points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """By a matrix product, which loses the last digits to cancellation."""
-    squares = np.square(points).sum(axis=1)
-    return lambda vectors: np.sqrt(np.abs(np.square(vectors).sum(axis=1)[:, None] + squares - 2 * vectors @ points.T))
-
-
-def _probes(cells: _Cells, home: int, queries: pa.Table, radius: np.ndarray, reach: float) -> pa.ListArray:
-    """The cells that each query has yet to search, its own first, with the share of the radius they lie at.
-
-    A cell is no nearer than its bounding box, nor than the plane halfway between its pivot and the query's own.
-    """
-    vectors, p = arrays.to_matrix(queries["vector"]), queries["p"].to_numpy()
-    order = np.roll(np.arange(len(cells.pivots)), -home)
-    pivots, low, high = (part[order] for part in cells)
-    gaps = np.maximum(np.linalg.norm(pivots - pivots[0], axis=1), _TIE_MARGIN)
-    rounding = 1e-12 * (np.linalg.norm(vectors, axis=1) + radius + np.linalg.norm(pivots, axis=1).max()) ** 2
-    limit = radius * (1 + 1e-12) + _TIE_MARGIN
-
-    found = []
-    for rows in _tiles(np.arange(len(vectors)), len(pivots)):
-        scores = _pivot_scores(vectors[rows], pivots)
-        to_plane = np.maximum(scores - scores[:, :1] - rounding[rows, None], 0) / (2 * gaps)
-        near = np.nonzero(to_plane / limit[rows, None] <= reach)
-        query, cell = rows[near[0]], near[1]
-        outside = np.abs(vectors[query] - np.clip(vectors[query], low[cell], high[cell]))
-        to_box = np.where(p[query] == 1, outside.sum(axis=1), np.linalg.norm(outside, axis=1))
-        share = np.where(cell == 0, 0, np.maximum(to_plane[near], to_box) / limit[query])
-        found.append([values[share <= reach] for values in (query, order[cell].astype(np.int32), share)])
-    query, cell, share = map(np.concatenate, zip(*found))
-    return arrays.to_lists(np.bincount(query), pa.StructArray.from_arrays([cell, share], ["cell", "reach"]))
-
-
-def _pivot_scores(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances to the pivots, less the squared length of each vector."""
-    return np.square(pivots).sum(axis=1) - 2 * vectors @ pivots.T
-
-
-def _tiles(rows: np.ndarray, n_columns: int) -> Iterator[np.ndarray]:
-    """The rows in groups whose matrix, of so many columns, stays in the processor's cache."""
-    size = max(1, _TILE_ELEMENTS // n_columns)
-    return (rows[start : start + size] for start in range(0, len(rows), size))

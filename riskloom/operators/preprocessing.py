@@ -15,7 +15,7 @@ from riskloom.operators import summaries
 from riskloom.operators.splitting import with_split
 from riskloom.schema import CATEGORICAL, FEATURES
 from riskloom.session import map_concurrently
-from riskloom.sizing import collect_bounded, is_few_small_files, spread
+from riskloom.sizing import collect_bounded, is_few_small_files
 
 MAX_CATEGORIES = 10_000
 
@@ -138,8 +138,11 @@ def prepare(accounts: DataFrame, columns: Sequence[str], exact_medians: bool = T
     rows = with_split(accounts)
     if set(columns) & set(FEATURES):
         # The features are used several times over. On a large table, deriving them again costs less than storing them.
-        is_small = is_few_small_files(accounts)
-        rows = storage.checkpoint(with_features(spread(rows))) if is_small else with_features(rows)
+        if is_few_small_files(accounts):
+            cores = accounts.sparkSession.sparkContext.defaultParallelism
+            rows = storage.checkpoint(with_features(rows.repartition(cores)))
+        else:
+            rows = with_features(rows)
     preprocessor = Preprocessor(columns, exact_medians).fit(rows.where("split = 'train'"))
     return PreparedData(preprocessor.transform(rows), preprocessor).restricted_to(columns)
 

@@ -34,6 +34,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(*_METHOD_LIMIT)
         .config(map=settings or {})
     )

@@ -9,6 +9,7 @@ from riskloom.operators import sheet_audit
 from riskloom.plans import sheets as plans
 from riskloom.schema import FEATURES, SHEET_CELLS, with_canonical_names
 from riskloom.sources import csv_exports, sheets
+from riskloom.sources.tables import read_accounts
 from tests.helpers import assert_same_rows, keyed, table_of
 
 HEADER = ["", *map(str.upper, SHEET_CELLS)]
@@ -118,3 +119,14 @@ def test_codes_and_titles_get_canonical_names(spark):
     titles = ("Unnamed: 0", "LIMIT_BAL", "X6", "x30", "other", "default payment next month")
     sheet = spark.range(1).selectExpr(*(f"1 AS `{title}`" for title in titles))
     assert with_canonical_names(sheet).columns == ["id", "limit_bal", "pay_0", "ever_severe_delq", "other", "label"]
+
+
+def test_accounts_may_be_stored_under_their_codes_but_not_without_a_label(spark, tmp_path):
+    coded = spark.range(1).selectExpr("7 AS ID", "500 AS X1", "2.0D AS X6", "1 AS Y")
+    coded.write.parquet(str(tmp_path / "coded/card_accounts.parquet"))
+    account = read_accounts(spark, str(tmp_path / "coded")).first()
+    assert (account.id, account.limit_bal, account.pay_0, account.age, account.label) == (7, 500, 2, None, 1)
+
+    coded.drop("Y").write.parquet(str(tmp_path / "unlabelled/card_accounts.parquet"))
+    with pytest.raises(ValueError, match="absent: label"):
+        read_accounts(spark, str(tmp_path / "unlabelled"))
