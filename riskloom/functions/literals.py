@@ -8,4 +8,6 @@ def double(value: float) -> str:
 
 
 def double_array(values: Iterable[float]) -> str:
-    return f"CAST(array({', '.join(map(double, values))}) AS ARRAY<DOUBLE>)"
+    """Written as one string, which Spark analyses much faster than an expression per element."""
+    listed = ",".join(repr(float(value)) for value in values)
+    return f"CAST(array_remove(split('{listed}', ','), '') AS ARRAY<DOUBLE>)"

@@ -228,7 +228,7 @@ class _Growth:
         nodes, tree = self._nodes, self._nodes.tree[at]
         settings, inputs = self._settings.take(tree), None
         if settings.inputs_per_split:
-            inputs = shuffled_inputs(nodes.key[at], self._finder.n_inputs)[:, : settings.inputs_per_split].copy()
+            inputs = shuffled_inputs(nodes.key[at], self._finder.n_inputs, settings.inputs_per_split)
         barred = None if self._barred is None else self._barred[tree]
         found = self._finder.find(nodes[: self._size], Question(at, settings, inputs, barred))
 

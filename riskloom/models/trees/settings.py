@@ -1,6 +1,7 @@
 """What shapes one tree, and the hash-based randomness that makes its samples repeatable."""
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,11 @@ UNLIMITED = 2**31 - 1
 # Criteria that classify. The others, 'variance' and 'newton', fit the gradients of the log loss.
 CLASS_CRITERIA = ("gini", "entropy")
 
+_SHARED_FIELDS = 3
+
+# Nodes pick among this many ready-made orders of the inputs, which is cheaper than shuffling for each.
+_INPUT_ORDERS = 2**14
+
 
 class TreeSettings(NamedTuple):
     """One tree's settings. After ``stack`` each field holds an array instead, with an entry per tree.
@@ -56,9 +62,6 @@ class TreeSettings(NamedTuple):
         return scramble(scramble(self.tree_no.astype(np.uint64)) + np.uint64(SEED))
 
 
-_SHARED_FIELDS = 3
-
-
 def scramble(keys: np.ndarray) -> np.ndarray:
     """The SplitMix64 hash (Steele, Lea and Flood 2014)."""
     keys = keys + np.uint64(0x9E3779B97F4A7C15)
@@ -72,6 +75,12 @@ def uniform_draws(keys: np.ndarray, item_keys: np.ndarray) -> np.ndarray:
     return (scramble(keys[:, None] ^ item_keys) >> np.uint64(11)) * 2.0**-53
 
 
-def shuffled_inputs(keys: np.ndarray, n_inputs: int) -> np.ndarray:
-    """A random order of the input positions for each key."""
-    return uniform_draws(keys, scramble(np.arange(n_inputs, dtype=np.uint64))).argsort(axis=1)
+def shuffled_inputs(keys: np.ndarray, n_inputs: int, count: int | None = None) -> np.ndarray:
+    """For each key, the first ``count`` input positions of a random order."""
+    return _input_orders(n_inputs, count).take((keys % np.uint64(_INPUT_ORDERS)).astype(np.intp), axis=0)
+
+
+@cache
+def _input_orders(n_inputs: int, count: int | None) -> np.ndarray:
+    keys = scramble(np.arange(_INPUT_ORDERS + n_inputs, dtype=np.uint64))
+    return uniform_draws(keys[n_inputs:], keys[:n_inputs]).argsort(axis=1)[:, :count].copy()
