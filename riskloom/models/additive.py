@@ -47,10 +47,10 @@ class AdditiveModel(Model):
     def raw_score(self) -> Column:
         """The log odds, mean leaf value or points of a prepared row."""
         if self.combine == "average":
-            return self._leaf_sum / self.trees.n_trees
+            return self.leaf_sum / self.trees.n_trees
         terms = (f"{literals.double(weight)} * `{name}`" for name, weight in self.weights.items())
         linear = F.expr(" + ".join([literals.double(self.intercept), *terms]))
-        return linear if self.trees is None else linear + self._leaf_sum
+        return linear if self.trees is None else linear + self.leaf_sum
 
     def outputs(self, raw_score: Column) -> dict[str, Column]:
         """Probability and prediction from the raw score."""
@@ -63,9 +63,10 @@ class AdditiveModel(Model):
         return dataset.withColumn("_raw", self.raw_score()).withColumns(self.outputs(F.col("_raw"))).drop("_raw")
 
     @cached_property
-    def _leaf_sum(self) -> Column:
-        """Thousands of nested CASE branches outgrow the JVM's method limit, so trees are walked on Arrow batches.
+    def leaf_sum(self) -> Column:
+        """The sum of the leaves that a prepared row reaches.
 
+        Thousands of nested CASE branches outgrow the JVM's method limit, so trees are walked on Arrow batches.
         The broadcast is bounded by the node limit under which trees are grown and loaded.
         """
         spark = SparkSession.active()

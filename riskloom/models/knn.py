@@ -74,8 +74,8 @@ class NeighborModel(Model):
         return index.search(queries, distances or [self.p], reach).drop("problem")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        votes = self.neighbors(dataset).select("id", vote(self.n_neighbors, self.weights).alias("probability"))
-        return dataset.join(votes, "id").withColumn("prediction", predicted_class(F.col("probability")))
+        voted = self.neighbors(dataset).select("id", vote(self.n_neighbors, self.weights).alias("probability"))
+        return dataset.join(voted, "id").withColumn("prediction", predicted_class(F.col("probability")))
 
 
 class NearestNeighbors(Learner):

@@ -1,0 +1,44 @@
+"""Forests that are too large to broadcast."""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.ml import Model
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom import storage
+from riskloom.functions.decisions import predicted_class
+from riskloom.models.additive import AdditiveModel
+from riskloom.models.trees import ensemble
+from riskloom.models.trees.ensemble import TreeEnsemble
+from riskloom.sizing import collect_arrow, collect_bounded
+
+
+class StoredForest(Model):
+    """A forest whose nodes stay a table. It scores in several passes, each with as many trees as may be broadcast."""
+
+    def __init__(self, nodes: DataFrame, input_names: Sequence[str]):
+        super().__init__()
+        self.nodes = nodes
+        self.input_names = list(input_names)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        sizes = sorted(collect_bounded(self.nodes.groupBy("tree_no").count(), "trees"))
+        scored = dataset.withColumn("probability", F.lit(0.0))
+        for tree_numbers in _within_node_limit(sizes):
+            nodes = collect_arrow(self.nodes.where(F.col("tree_no").isin(tree_numbers)), "nodes", ensemble.MAX_NODES)
+            part = AdditiveModel(self.input_names, "average", trees=TreeEnsemble.from_table(nodes, self.input_names))
+            scored = storage.checkpoint(scored.withColumn("probability", F.col("probability") + part.leaf_sum))
+        averaged = scored.withColumn("probability", F.col("probability") / len(sizes))
+        return averaged.withColumn("prediction", predicted_class(F.col("probability")))
+
+
+def _within_node_limit(sizes: Sequence[tuple[int, int]]) -> Iterator[list[int]]:
+    tree_numbers, n_nodes = [], 0
+    for tree_no, size in sizes:
+        if tree_numbers and n_nodes + size > ensemble.MAX_NODES:
+            yield tree_numbers
+            tree_numbers, n_nodes = [], 0
+        tree_numbers.append(tree_no)
+        n_nodes += size
+    yield tree_numbers

@@ -8,18 +8,21 @@ import math
 from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskloom import storage
 from riskloom.models.additive import AdditiveModel
 from riskloom.models.development import ALL_ROWS, Fold, Settings, Trial, scores_batch
-from riskloom.models.trees import growth
+from riskloom.models.stored_forest import StoredForest
+from riskloom.models.trees import ensemble, growth
 from riskloom.models.trees.binning import MAX_BINS
-from riskloom.models.trees.ensemble import MAX_NODES, NO_CHILD
+from riskloom.models.trees.ensemble import NO_CHILD
 from riskloom.models.trees.growth import Nodes
 from riskloom.models.trees.histograms import Block
 from riskloom.models.trees.learner import TreeLearner, depth_limit
@@ -64,15 +67,15 @@ class _AveragedTrees(TreeLearner):
                 max_depth=max(use.pruning.max_depth for use in shared),
                 min_samples_split=min(use.pruning.min_samples_split for use in shared),
             )
-            numbers, size = range(max(use.n_trees for use in shared)), self._batch_size(largest)
-            bundles.append(_Bundle(largest, [numbers[start : start + size] for start in numbers[::size]], shared))
+            batch_size = min(self.table.batch_size, self._trees_within_limit(largest))
+            bundles.append(_Bundle(largest, _batches(max(use.n_trees for use in shared), batch_size), shared))
         # The largest start first, so that no long task is left to run alone at the end.
         return sorted(bundles, key=lambda bundle: (-len(bundle.batches), bundle.settings.min_samples_leaf))
 
-    def _batch_size(self, settings: TreeSettings) -> int:
+    def _trees_within_limit(self, settings: TreeSettings) -> int:
         """As many trees as are sure to stay within the node limit together."""
         most_leaves = min(2 ** min(settings.max_depth, 62), math.ceil(self.data.size / settings.min_samples_leaf))
-        return max(1, min(self.table.batch_size, MAX_NODES // (2 * most_leaves)))
+        return max(1, ensemble.MAX_NODES // (2 * most_leaves))
 
     def model_of(self, batches: Iterable[Nodes]) -> AdditiveModel:
         return AdditiveModel(self.data.input_names, "average", trees=growth.to_ensemble(batches, self.table.cuts))
@@ -116,6 +119,8 @@ class DecisionTree(_AveragedTrees):
 
 
 class GrownTree(NamedTuple):
+    """A decision tree with its node statistics, which can be pruned further or listed."""
+
     learner: DecisionTree
     nodes: Nodes
     class_weights: tuple[float, float]
@@ -157,10 +162,21 @@ class RandomForest(_AveragedTrees):
         "max_features": "sqrt",
     }
 
-    def _fit(self, settings: Settings) -> AdditiveModel:
-        (forest,) = self._bundles([Trial(ALL_ROWS, settings)])
-        shares = self.table.divide(range(settings["n_estimators"]), self._batch_size(forest.settings))
-        return self.model_of(self.table.trees(_grow, [_Bundle(forest.settings, [numbers]) for numbers in shares]))
+    def _fit(self, settings: Settings) -> AdditiveModel | StoredForest:
+        ((shape, _, _),) = self._bundles([Trial(ALL_ROWS, settings)])
+        parts = _batches(settings["n_estimators"], self._trees_within_limit(shape))
+
+        def grown(part: range) -> AdditiveModel:
+            shares = [_Bundle(shape, [numbers]) for numbers in self.table.divide(part)]
+            return self.model_of(self.table.trees(_grow, shares))
+
+        def stored(part: range) -> DataFrame:
+            nodes = self.data.spark.createDataFrame(grown(part).trees.to_table(self.data.input_names))
+            return storage.checkpoint(nodes.withColumn("tree_no", F.col("tree_no") + part.start))
+
+        if len(parts) == 1:
+            return grown(parts[0])
+        return StoredForest(reduce(DataFrame.union, map(stored, parts)), self.data.input_names)
 
     def _validation_scores(self, trials: Sequence[Trial]) -> DataFrame:
         return self.table.scores(_score_forest, self._bundles(trials))
@@ -169,13 +185,19 @@ class RandomForest(_AveragedTrees):
         if settings["max_features"] not in _INPUTS_PER_SPLIT:
             raise ValueError("max_features must be 'sqrt' or 'log2'")
         n_inputs = max(1, int(_INPUTS_PER_SPLIT[settings["max_features"]](len(self.data.input_names))))
-        return TreeSettings("gini", True, n_inputs, fold, min_samples_leaf=settings["min_samples_leaf"])
+        return TreeSettings(
+            "gini", bootstrap=True, inputs_per_split=n_inputs, fold=fold, min_samples_leaf=settings["min_samples_leaf"]
+        )
 
 
 def _pruning(settings: Settings) -> Pruning:
     return Pruning(depth_limit(settings["max_depth"]), settings["min_samples_split"], settings.get("ccp_alpha", 0.0))
 
 
+def _batches(n_trees: int, size: int) -> list[range]:
+    return [range(start, min(start + size, n_trees)) for start in range(0, n_trees, size)]
+
+
 def _grow(rows: TrainingRows, bundle: _Bundle) -> Iterator[Nodes]:
     for numbers in bundle.batches:
         settings = TreeSettings.stack([bundle.settings._replace(tree_no=number) for number in numbers])

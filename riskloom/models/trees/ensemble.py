@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A model is broadcast to score with it. No model may be grown or loaded beyond this size, about 500 MB.
+# Trees are broadcast to score with them. No more nodes than this, about 500 MB, are ever held at once.
 MAX_NODES = 10_000_000
 
 NO_CHILD = -1

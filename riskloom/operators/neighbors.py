@@ -105,7 +105,7 @@ class NeighborIndex:
         return both.select(*_QUERY_COLUMNS, F.coalesce(merged, "neighbors").alias("neighbors"))
 
     def reach_for(self, queries: DataFrame, recall: float) -> float:
-        """The reach at which Euclidean searches find this share of the true neighbours, judged by a trial run."""
+        """The reach at which Euclidean searches find this share of the true neighbours, going by a trial run."""
         trial_run = self.search(queries.orderBy(F.xxhash64("problem", "id"), "id").limit(_CALIBRATION_QUERIES))
         (reach,) = trial_run.select(F.inline("neighbors")).agg(F.percentile("reach", recall)).first()
         return 1.0 if reach is None else reach

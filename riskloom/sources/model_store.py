@@ -10,18 +10,20 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow.compute as pc
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import storage
 from riskloom.models.additive import AdditiveModel
 from riskloom.models.knn import NeighborModel
-from riskloom.models.trees.ensemble import MAX_NODES, TreeEnsemble
+from riskloom.models.stored_forest import StoredForest
+from riskloom.models.trees import ensemble
+from riskloom.models.trees.ensemble import TreeEnsemble
 from riskloom.operators.importances import REPORTED_FAMILIES, feature_importances
 from riskloom.operators.preprocessing import FittedPreprocessor, ModelInput
 from riskloom.session import map_concurrently
-from riskloom.sizing import MAX_SMALL_ROWS, collect_arrow, collect_bounded, small_table
+from riskloom.sizing import collect_arrow, collect_bounded, small_table
 from riskloom.sources.tables import SCHEMAS, read_table
 
 SERVED_MODEL = "leafwise_boosting_44"
@@ -40,7 +42,7 @@ class SavedModel:
     family: str
     feature_set: int
     preprocessor: FittedPreprocessor
-    classifier: AdditiveModel | NeighborModel
+    classifier: AdditiveModel | NeighborModel | StoredForest
 
     @property
     def key(self) -> str:
@@ -66,29 +68,34 @@ def load_model(spark: SparkSession, folder: str, key: str | None = None) -> Save
 def load_models(spark: SparkSession, folder: str, key: str | None = None) -> list[SavedModel]:
     """A store's models in key order, or the one with this key."""
 
-    def fetch(name: str):
-        table = read_table(spark, folder, name)
-        if key is not None and "model_key" in table.columns:
-            table = table.where(F.col("model_key") == key)
-        return collect_arrow(table, f"rows in {name}", MAX_NODES if name == "saved_nodes" else MAX_SMALL_ROWS)
+    def table(name: str) -> DataFrame:
+        whole = read_table(spark, folder, name)
+        return whole.where(F.col("model_key") == key) if key and "model_key" in whole.columns else whole
 
-    *small, nodes = map_concurrently(spark, fetch, ("saved_models", "saved_inputs", "saved_weights", "saved_nodes"))
-    entries, inputs, weights = ([Row(**record) for record in table.to_pylist()] for table in small)
+    entries, inputs, weights = map_concurrently(
+        spark, lambda name: collect_bounded(table(name), name), ("saved_models", "saved_inputs", "saved_weights")
+    )
+    nodes = table("saved_nodes")
+    fits_in_memory = nodes.count() <= ensemble.MAX_NODES
+    left_stored = [entry.model_key for entry in entries if entry.combine == "average" and not fits_in_memory]
+    loaded = collect_arrow(nodes.where(~F.col("model_key").isin(left_stored)), "tree nodes", ensemble.MAX_NODES)
 
-    models = []
-    for entry in sorted(entries):
-        preprocessor = _preprocessor([row for row in inputs if row.feature_set == entry.feature_set])
-        names = preprocessor.input_names
+    def classifier(entry: Row, names: list[str]) -> Model:
         if entry.combine == _NEIGHBORS:
             settings = spark.read.schema(_VOTE_SCHEMA).parquet(f"{folder}/saved_vote.parquet").first()
-            classifier = NeighborModel(spark.read.parquet(f"{folder}/saved_neighbors.parquet"), names, *settings)
-        else:
-            own_weights = {row.input_name: row.weight for row in weights if row.model_key == entry.model_key}
-            in_order = {name: own_weights[name] for name in sorted(own_weights, key=names.index)}
-            own_nodes = nodes.filter(pc.field("model_key") == entry.model_key).drop_columns("model_key")
-            trees = TreeEnsemble.from_table(own_nodes, names) if len(own_nodes) else None
-            classifier = AdditiveModel(names, entry.combine, entry.intercept, in_order, trees)
-        models.append(SavedModel(entry.model, entry.feature_set, preprocessor, classifier))
+            return NeighborModel(spark.read.parquet(f"{folder}/saved_neighbors.parquet"), names, *settings)
+        if entry.model_key in left_stored:
+            return StoredForest(nodes.where(F.col("model_key") == entry.model_key).drop("model_key"), names)
+        own_weights = {row.input_name: row.weight for row in weights if row.model_key == entry.model_key}
+        in_order = {name: own_weights[name] for name in sorted(own_weights, key=names.index)}
+        own_nodes = loaded.filter(pc.field("model_key") == entry.model_key).drop_columns("model_key")
+        trees = TreeEnsemble.from_table(own_nodes, names) if len(own_nodes) else None
+        return AdditiveModel(names, entry.combine, entry.intercept, in_order, trees)
+
+    models = []
+    for entry in sorted(entries):
+        fitted = _preprocessor([row for row in inputs if row.feature_set == entry.feature_set])
+        models.append(SavedModel(entry.model, entry.feature_set, fitted, classifier(entry, fitted.input_names)))
     return models
 
 
@@ -144,18 +151,22 @@ def inputs_table(spark: SparkSession, preprocessor: FittedPreprocessor, feature_
 
 def _tables(spark: SparkSession, model: SavedModel) -> dict[str, DataFrame]:
     classifier, identity = model.classifier, (model.key, model.family, model.feature_set)
+    key = F.lit(model.key).alias("model_key")
     tables = {"saved_inputs": inputs_table(spark, model.preprocessor, model.feature_set)}
     rows = {"saved_weights": [], "saved_nodes": []}
     if isinstance(classifier, NeighborModel):
         rows["saved_models"] = [(*identity, _NEIGHBORS, 0.0)]
         vote = (classifier.n_neighbors, classifier.p, classifier.weights)
         tables |= {"saved_neighbors": classifier.known, "saved_vote": small_table(spark, [vote], _VOTE_SCHEMA)}
+    elif isinstance(classifier, StoredForest):
+        rows["saved_models"] = [(*identity, "average", 0.0)]
+        tables["saved_nodes"] = classifier.nodes.select(key, "*")
     else:
         rows["saved_models"] = [(*identity, classifier.combine, classifier.intercept)]
         rows["saved_weights"] = [(model.key, name, weight) for name, weight in classifier.weights.items()]
         if classifier.trees is not None:
             nodes = spark.createDataFrame(classifier.trees.to_table(classifier.input_names))
-            tables["saved_nodes"] = nodes.select(F.lit(model.key).alias("model_key"), "*")
+            tables["saved_nodes"] = nodes.select(key, "*")
     return {name: small_table(spark, content, SCHEMAS[name]).coalesce(1) for name, content in rows.items()} | tables
 
 

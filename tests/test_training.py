@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.models.development import DevelopmentSet
 from riskloom.models.knn import NearestNeighbors
 from riskloom.models.logistic import LogisticRegression
+from riskloom.models.stored_forest import StoredForest
 from riskloom.models.trees import ensemble
 from riskloom.models.trees.bagging import DecisionTree, RandomForest
 from riskloom.models.trees.boosting import GradientBoosting
@@ -47,6 +48,19 @@ def test_small_and_large_trees_are_walked_alike(development, local, monkeypatch)
     np.testing.assert_array_equal(trees.leaf_sums(local.inputs), by_masks)
 
 
+def test_a_forest_too_large_to_broadcast_scores_the_same_from_a_table(
+    spark, prepared, development, monkeypatch, tmp_path
+):
+    learner, holdout = RandomForest(development), holdout_rows(prepared.rows)
+    expected = learner.fit(n_estimators=7, max_depth=3).transform(holdout).toArrow()
+    monkeypatch.setattr(ensemble, "MAX_NODES", 50)
+    forest = learner.fit(n_estimators=7, max_depth=3)
+    folder = save_model(spark, SavedModel(learner.family, 6, prepared.preprocessor, forest), str(tmp_path))
+    for classifier in (forest, load_model(spark, folder).classifier):
+        assert isinstance(classifier, StoredForest)
+        assert_same_rows(classifier.transform(holdout), expected)
+
+
 def test_the_retrained_model_sees_more_risk_in_late_payers(spark, medium_data):
     decisions = serving.retrain_and_score_applicants(spark, medium_data)
     both = decisions.join(serving.fill_default_profile(spark, medium_data), "application_id")
