@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.buckets import magnitude_bucket
 from riskloom.operators.running_totals import MAX_WINDOW_ROWS, running_totals, running_totals_of_small_groups
-from riskloom.sizing import lookup_side, small_table
+from riskloom.sizing import compute_once, small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
@@ -37,10 +37,10 @@ def summarize(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, fl
     named quantiles. Quantile q is interpolated linearly at position q(n - 1) of the sorted values.
     """
     bucketed = values.select(*keys, "value", magnitude_bucket(F.col("value")).alias("bucket"))
-    moments = lookup_side(_moments_and_wanted_buckets(bucketed, keys, quantiles))
+    moments, is_small = compute_once(_moments_and_wanted_buckets(bucketed, keys, quantiles))
     wanted = moments.select(*keys, "n", F.inline("wanted"))
     candidates = (
-        bucketed.join(wanted, [*keys, "bucket"])
+        bucketed.join(F.broadcast(wanted) if is_small else wanted, [*keys, "bucket"])
         .groupBy(*keys, "bucket", "n", "before", "value")
         .agg(F.count("*").alias("size"))
     )
@@ -90,6 +90,7 @@ def sample_deviation() -> Column:
 def _moments_and_wanted_buckets(
     bucketed: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
+    """Per group: its moments, and the buckets that hold a wanted position, each with the values before it."""
     buckets = bucketed.groupBy(*keys, "bucket").agg(
         F.count("*").alias("n_rows"),
         F.count("value").alias("size"),

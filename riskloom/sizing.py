@@ -27,12 +27,18 @@ def collect_arrow(table: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) -
     return rows
 
 
-def lookup_side(table: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
-    """Compute a join side once. It is broadcast if it has at most ``max_rows`` rows, else shuffled."""
+def compute_once(table: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> tuple[DataFrame, bool]:
+    """The computed table, and whether it has at most ``max_rows`` rows. A longer one stays distributed."""
     rows = table.limit(max_rows + 1).toArrow()
     if len(rows) > max_rows:
-        return storage.checkpoint(table)
-    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+        return storage.checkpoint(table), False
+    return table.sparkSession.createDataFrame(rows, table.schema), True
+
+
+def lookup_side(table: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
+    """A join side that is broadcast if it has at most ``max_rows`` rows, and else shuffled."""
+    computed, is_small = compute_once(table, max_rows)
+    return F.broadcast(computed) if is_small else computed
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import decisions
 from riskloom.operators import monitoring, scoring
 from riskloom.plans.common import served_model
+from riskloom.plans.serving import validate_form_messages
 from riskloom.sizing import small_table
 from riskloom.sources.messages import parse_messages
 from riskloom.sources.tables import read_table
@@ -50,6 +51,14 @@ def test_values_are_checked_in_field_order(spark):
     assert {payload: row[3:8] for payload, row in parsed(spark, expected).items()} == expected
 
 
+def test_rejected_messages_are_quarantined_once_with_their_payload(spark, tmp_path):
+    records = [{"message_id": 1, "payload": "{}"}, *[{"message_id": 2, "payload": '{"X5": "old"}'}] * 2]
+    table_of(spark, "form_messages", records).write.parquet(str(tmp_path / "form_messages.parquet"))
+    assert validate_form_messages(spark, str(tmp_path), str(tmp_path)).count() == 2
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert quarantined == [(2, None, '{"X5": "old"}', "bad_value", "X5")]
+
+
 def test_band_and_policy_boundaries(spark):
     values = small_table(spark, zip((0.2499, 0.25, 0.39, 0.4, 0.5, 0.6, 0.61, None)), "x double")
     labelled = values.select(decisions.risk_band(F.col("x"), F.lit(0.5)), decisions.policy(F.col("x")))

@@ -2,6 +2,7 @@
 
 import csv
 
+import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -115,6 +116,15 @@ def test_the_feature_job_replaces_its_table_and_reports_its_shape(spark, small_d
     assert report[1:] == (25, len(first), 49, list(FEATURES))
 
 
+def test_the_profile_tables_count_unlabelled_rows_except_per_label(spark, small_data, tmp_path):
+    label = keyed(plans.sheet_profile_report(spark, small_data, str(tmp_path)), "code")["Y"]
+    tables = {path.name: pd.read_parquet(path) for path in (tmp_path / "profile").iterdir()}
+    assert label.n_missing > 0 and tables["sheet_overview"].n_rows.item() == label.n_rows
+    assert tables["class_distribution"].n.sum() == label.n_rows - label.n_missing
+    sizes = {"correlation_matrix": 576, "label_correlation_rank": 23, "box_stats": 6, "density_by_label": 200}
+    assert {name: len(tables[name]) for name in sizes} == sizes
+
+
 def test_codes_and_titles_get_canonical_names(spark):
     titles = ("Unnamed: 0", "LIMIT_BAL", "X6", "x30", "other", "default payment next month")
     sheet = spark.range(1).selectExpr(*(f"1 AS `{title}`" for title in titles))
