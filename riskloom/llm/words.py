@@ -1,7 +1,9 @@
 """Splitting batches of text into words and hashing them, straight from Arrow's buffers."""
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,11 @@ def extend(hashes: np.ndarray, values: np.ndarray | int) -> np.ndarray:
     return mix((hashes + np.uint64(1)) * _GOLDEN + np.asarray(values).astype(np.uint64, copy=False))
 
 
+def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """A hash of each row of these columns."""
+    return reduce(extend, columns, np.zeros(len(columns[0]), np.uint64))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts. Those of text ``i`` are numbered from ``offsets[i]`` to ``offsets[i + 1]``."""
