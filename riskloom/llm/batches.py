@@ -78,19 +78,22 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             yield batch[part]
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """One batch for each value of ``key``, from a partition that is sorted by it."""
-    parts, current = [], None
-    for batch in batches:
-        keys = batch[key].to_numpy()
-        for start, stop in pairwise([*run_starts(keys).tolist(), len(keys)]):
-            if parts and keys[start] != current:
-                yield pa.concat_batches(parts)
-                parts = []
-            parts.append(batch[start:stop])
-            current = keys[start]
-    if parts:
-        yield pa.concat_batches(parts)
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition that is sorted by ``key``, in batches that cut no group in two."""
+    open_group: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*open_group, batch])
+        last_start = run_starts(rows[key].to_numpy())[-1]
+        open_group = [rows[last_start:]]
+        if last_start:
+            yield rows[:last_start]
+    yield from open_group
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[list[pa.RecordBatch]]:
+    """Each batch of ``whole_groups`` as a list of its groups."""
+    for rows in whole_groups(batches, key):
+        yield [rows[start:stop] for start, stop in pairwise([*run_starts(rows[key].to_numpy()).tolist(), len(rows)])]
 
 
 def value_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
