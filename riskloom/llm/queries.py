@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import chat
+from riskloom.llm.decontamination import flag_contaminated
+from riskloom.llm.html_extraction import extract_main_text, fit_block_labeller
+from riskloom.llm.jaccard_join import similarity_classes
+from riskloom.llm.language_model import fit_language_model
+from riskloom.llm.line_dedup import remove_repeated_runs
 from riskloom.llm.pii import find_personal_data
 from riskloom.llm.sentence_pieces import encode_pieces
-from riskloom.llm.tables import read_corpus_table
+from riskloom.llm.tables import read_corpus_table, read_embeddings
 from riskloom.llm.toxicity import ToxicityModel, fit_toxicity
+from riskloom.llm.vector_search import VectorIndex
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -50,12 +56,51 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, where a link is a Jaccard similarity of 0.8 on five-word shingles."""
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids under merge-dropout, and whether they decode to its text."""
     encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"))
     return encoded.select("doc_id", "token_ids", "n_tokens", "lossless")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of the corpus, a seventh of which is held out."""
+    documents = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _fold(7) == 2)
+    model = fit_language_model(documents.where(~F.col("held_out")))
+    train_tokens = F.lit(model.tokens.total).cast("long").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occur earlier in the corpus."""
+    edited = remove_repeated_runs(read_corpus_table(spark, data_dir, "documents"))
+    return edited.select("doc_id", "text", "n_runs", "n_lines_removed")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_labeller(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = read_embeddings(spark, data_dir)
+    return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of a benchmark item, and of which."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(documents, benchmark).select("doc_id", "contaminated", "n_items", "item_id", "n_matched")
+
+
 def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of the folder's labels on these documents. A third of the ids is held out, to judge it by."""
     labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
