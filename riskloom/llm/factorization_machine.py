@@ -1,9 +1,14 @@
-"""A second-order factorization machine (Rendle, 2010) over features that are present or absent."""
+"""A second-order factorization machine (Rendle, 2010) over sparse features, whose values fit a byte."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
+from riskloom.arrays import sigmoid
+
+# A feature's value is its byte times this.
+VALUE_STEP = 1 / 128
+
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -11,38 +16,37 @@ class FitSettings:
 
     n_factors: int = 8
     weight_penalty: float = 0.1
-    factor_penalty: float = 1.0
-    n_steps: int = 1500
+    factor_penalty: float = 2.0
+    n_steps: int = 1000
     batch_size: int = 256
-    learning_rate: float = 0.1
+    learning_rate: float = 0.2
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Log odds are the bias, each present feature's weight, and the inner product of every two's factors."""
+    """Log odds add up a bias, a weight per feature and, for every two features, their factors' inner product."""
 
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, rows: np.ndarray, features: np.ndarray, n_rows: int) -> np.ndarray:
-        """Score ``n_rows`` examples, given as the distinct pairs of a row and a feature that it has."""
-        own_part = self.weights[:, 0] - 0.5 * (self.factors**2).sum(axis=1)
-        log_odds = self.bias.item() + np.bincount(rows, own_part[features], n_rows)
+    def probabilities(self, rows: np.ndarray, features: np.ndarray, levels: np.ndarray, n_rows: int) -> np.ndarray:
+        """Score ``n_rows`` examples, given as the row, the feature and the byte of each value that is not zero."""
+        values = levels * VALUE_STEP
+        log_odds = self.bias.item() + np.bincount(rows, self.weights[features, 0] * values, n_rows)
         for factor in self.factors.T:
-            log_odds += 0.5 * np.bincount(rows, factor[features], n_rows) ** 2
-        return _sigmoid(log_odds)
+            terms = factor[features] * values
+            log_odds += 0.5 * (np.bincount(rows, terms, n_rows) ** 2 - np.bincount(rows, terms**2, n_rows))
+        return sigmoid(log_odds)
 
     @classmethod
-    def fit(
-        cls, packed: np.ndarray, labels: np.ndarray, n_features: int, settings: FitSettings
-    ) -> "FactorizationMachine":
-        """Minimise the log loss of examples given as rows of packed bits, by proximal Adam.
+    def fit(cls, levels: np.ndarray, labels: np.ndarray, settings: FitSettings) -> "FactorizationMachine":
+        """Minimise the log loss of examples given as rows of bytes, by proximal Adam.
 
         The penalties are on each weight's size and each factor vector's length. They set the features that explain
         nothing to exactly zero, so that a long text does not add up noise.
         """
-        random = np.random.default_rng(0)
+        random, n_features = np.random.default_rng(0), levels.shape[1]
         model = cls(
             np.full((1, 1), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)), np.float32),
             np.zeros((n_features, 1), np.float32),
@@ -54,22 +58,21 @@ class FactorizationMachine:
         for step in range(settings.n_steps):
             progress = step / settings.n_steps
             batch = random.choice(len(labels), min(settings.batch_size, len(labels)), replace=False)
-            present = np.unpackbits(packed[batch], axis=1, count=n_features).astype(np.float32)
+            values = levels[batch] * np.float32(VALUE_STEP)
             rate = settings.learning_rate * (1 - progress)
             # Factors that reach zero get no gradient any more, so their penalty is phased in.
             penalties = (0, settings.weight_penalty, settings.factor_penalty * min(4 * progress, 1))
-            steps = zip(model._gradients(present, labels[batch]), (rate, rate, rate / 10), penalties, strict=True)
+            steps = zip(model._gradients(values, labels[batch]), (rate, rate, rate / 10), penalties, strict=True)
             for optimizer, (gradient, own_rate, penalty) in zip(optimizers, steps, strict=True):
                 optimizer.step(gradient, own_rate, penalty / len(labels))
         return model
 
-    def _gradients(self, present: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sums = present @ self.factors
-        own_part = self.weights - 0.5 * (self.factors**2).sum(axis=1, keepdims=True)
-        log_odds = self.bias + present @ own_part + 0.5 * (sums**2).sum(axis=1, keepdims=True)
-        errors = (_sigmoid(log_odds) - labels[:, None].astype(np.float32)) / len(labels)
-        by_weight = present.T @ errors
-        return errors.sum(keepdims=True), by_weight, present.T @ (errors * sums) - by_weight * self.factors
+    def _gradients(self, values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sums, squares = values @ self.factors, values**2
+        pairs = 0.5 * (sums**2 - squares @ self.factors**2).sum(axis=1, keepdims=True)
+        errors = (sigmoid(self.bias + values @ self.weights + pairs) - labels[:, None].astype(np.float32)) / len(labels)
+        by_factor = values.T @ (errors * sums) - (squares.T @ errors) * self.factors
+        return errors.sum(keepdims=True), values.T @ errors, by_factor
 
 
 class _ProximalAdam:
@@ -89,7 +92,3 @@ class _ProximalAdam:
         self._values -= step_sizes * self._momentum / (1 - 0.9**self._steps)
         lengths = np.sqrt((self._values**2).sum(axis=1, keepdims=True))
         self._values *= np.maximum(lengths - step_sizes * penalty, 0) / np.maximum(lengths, 1e-12)
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))

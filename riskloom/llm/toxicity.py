@@ -1,7 +1,7 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A text's terms are its words and their stems, each counted once. Besides a weight per term, the machine learns what
-two terms mean together, such as an insult and the name of a group.
+A text's terms are its words and their stems, and a term's value grows with how densely it occurs. Besides a weight
+per term, the machine learns what two terms mean together, such as an insult and the name of a group.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,12 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import append_columns, map_batches, owners_of, run_starts, text_slices, value_bytes, whole_text
-from riskloom.llm.factorization_machine import FactorizationMachine, FitSettings
+from riskloom.llm.batches import append_columns, map_batches, owners_of, text_slices, value_bytes, whole_text
+from riskloom.llm.factorization_machine import VALUE_STEP, FactorizationMachine, FitSettings
 from riskloom.llm.scratch import Scratch
 from riskloom.llm.words import NOT_SPACE_OR_PUNCTUATION, Words
 
 STEM_BYTES = (4, 5, 6, 7, 8)
+# Density is per passage. A text counts as a bounded number of them, so that abuse cannot hide in a very long one.
+PASSAGE_WORDS = 200
+MAX_PASSAGES = 10
 # The G-statistic that a term unrelated to the label exceeds once in ten thousand times.
 MIN_EVIDENCE = 15.1
 # Latin-1, general and CJK punctuation, and emoji.
@@ -52,16 +55,16 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    max_examples: int = 50_000,
-    max_terms: int = 2048,
-    n_common_terms: int = 128,
+    max_examples: int = 30_000,
+    max_terms: int = 1024,
+    n_common_terms: int = 64,
     settings: FitSettings = FitSettings(),
 ) -> ToxicityModel:
     """Learn from the texts of ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) marks as 0 or 1.
 
     At most ``max_examples`` labelled rows are used, chosen by a hash of the id. Spark counts their terms and keeps the
     ``max_terms`` most telling ones, and also the ``n_common_terms`` most common ones, which may matter only in pairs.
-    One bit per example and kept term is then collected: 14 MB at the defaults, whatever the texts' lengths.
+    One byte per example and kept term is then collected: 33 MB at the defaults, whatever the texts' lengths.
 
     Rows with a null id or any other label are ignored. A document with several labels is toxic if any says so, and
     copies of a text count once. Without examples, every text scores 0.5.
@@ -75,11 +78,11 @@ def fit_toxicity(
     with Scratch("toxicity") as scratch:
         examples = scratch.write(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         terms = _choose_terms(examples, max_terms, n_common_terms, scratch)
-        packed = map_batches(examples, partial(_pack_examples, terms), "bits binary, toxic int").toArrow()
+        packed = map_batches(examples, partial(_pack_examples, terms), "levels binary, toxic int").toArrow()
 
-    packed = packed.sort_by([("bits", "ascending"), ("toxic", "ascending")])
-    bits = value_bytes(packed["bits"].combine_chunks())[0].reshape(len(packed), -(-len(terms) // 8))
-    return ToxicityModel(terms, FactorizationMachine.fit(bits, packed["toxic"].to_numpy(), len(terms), settings))
+    packed = packed.sort_by([("levels", "ascending"), ("toxic", "ascending")])
+    levels = value_bytes(packed["levels"].combine_chunks())[0].reshape(len(packed), len(terms))
+    return ToxicityModel(terms, FactorizationMachine.fit(levels, packed["toxic"].to_numpy(), settings))
 
 
 def _choose_terms(examples: DataFrame, max_terms: int, n_common_terms: int, scratch: Scratch) -> np.ndarray:
@@ -105,9 +108,9 @@ def _log_likelihood(n_toxic: Column, n: Column) -> Column:
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _COUNTING_SLICE_BYTES):
-        rows, hashes = _terms(batch["text"])
+        rows, hashes, _ = _terms(batch["text"])
         codes, terms = pd.factorize(hashes)
-        rows, codes = _distinct_pairs(rows, codes)
+        rows, codes, _ = _count_pairs(rows, codes)
         is_toxic = batch["toxic"].to_numpy()[rows] == 1
         n, n_toxic = (np.bincount(chosen, minlength=len(terms)) for chosen in (codes, codes[is_toxic]))
         yield pa.record_batch({"term": terms, "n": n, "n_toxic": n_toxic})
@@ -115,30 +118,32 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pack_examples(terms: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        present = np.zeros((len(batch), len(terms)), bool)
-        present[_known_terms(terms, batch["text"])] = True
-        bits = [row.tobytes() for row in np.packbits(present, axis=1)]
-        yield pa.record_batch({"bits": pa.array(bits, pa.binary()), "toxic": batch["toxic"]})
+        rows, features, levels = _known_terms(terms, batch["text"])
+        matrix = np.zeros((len(batch), len(terms)), np.uint8)
+        matrix[rows, features] = levels
+        yield pa.record_batch({"levels": pa.array(map(bytes, matrix), pa.binary()), "toxic": batch["toxic"]})
 
 
-def _known_terms(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the number of a known term in it."""
-    rows, hashes = _terms(texts)
+def _known_terms(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text and known term in it, their numbers and its level. Once per passage is a value of 1, below 2."""
+    rows, hashes, n_words = _terms(texts)
     features = pd.Index(terms).get_indexer(hashes)
     known = np.flatnonzero(features >= 0)
-    return _distinct_pairs(rows[known], features[known])
+    rows, features, counts = _count_pairs(rows[known], features[known])
+    density = counts / np.clip(n_words / PASSAGE_WORDS, 1, MAX_PASSAGES)[rows]
+    return rows, features, (2 * density / (1 + density) / VALUE_STEP).astype(np.uint8)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text's number and the hash for every occurrence of a term."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's number and the hash for every occurrence of a term, and each text's number of words."""
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), NOT_SPACE_OR_PUNCTUATION)
     owners = owners_of(words.offsets)
     stems = [words.stems(n_bytes) for n_bytes in STEM_BYTES]
     rows = np.concatenate([owners, *(owners[chosen] for chosen, _ in stems)])
-    return rows, np.concatenate([words.hashes(), *(hashes for _, hashes in stems)]).view(np.int64)
+    hashes = np.concatenate([words.hashes(), *(hashes for _, hashes in stems)])
+    return rows, hashes.view(np.int64), np.diff(words.offsets)
 
 
-def _distinct_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | codes)
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs & (2**32 - 1)
+def _count_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    pairs, counts = np.unique(rows << 32 | codes, return_counts=True)
+    return pairs >> 32, pairs & (2**32 - 1), counts
