@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Callable
 from enum import Enum
 from functools import lru_cache
+from itertools import pairwise
 
 from riskloom.llm.html_blocks import Element, Page
 
@@ -46,6 +47,10 @@ class Layout:
         self._marked_region = Region.ARTICLE if article else Region.MAIN
         marked = article or self._weightiest(_is_main)
         self._marked = self._within(lambda element: element is marked)
+        # A headline may stand just above the marked element.
+        for block, following in pairwise(page.blocks):
+            if block is self.headline and following.element in self._marked and not block.link_share:
+                self._marked.add(block.element)
 
         held: Counter[Element] = Counter()
         for block in blocks:
