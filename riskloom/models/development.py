@@ -105,14 +105,30 @@ class Learner(ABC):
 
     family: ClassVar[str]
     defaults: ClassVar[Settings]
+    # How many settings of a search are tried between two writes of its log. None is for those that share most work.
+    candidates_per_step: ClassVar[int | None] = None
 
     def __init__(self, data: DevelopmentSet):
         self.data = data
 
+    @classmethod
+    def for_tuning(cls, data: DevelopmentSet) -> "Learner":
+        """The learner as the tuning jobs set it up."""
+        return cls(data)
+
+    @property
+    def options(self) -> Mapping[str, Any]:
+        """What shapes the fits apart from their settings."""
+        return {}
+
     def fit(self, **settings: Any) -> Model:
         """Fit on all development rows. The model adds probability and prediction to prepared rows."""
         return self._fit(self._complete(settings))
 
+    def refit(self, **settings: Any) -> Model:
+        """Fit the winner of a search."""
+        return self.fit(**settings)
+
     def validation_scores(self, trials: Sequence[Trial]) -> DataFrame:
         """Fit every trial and score its validation rows, as ``SCORES_SCHEMA`` with trials numbered from 0.
 

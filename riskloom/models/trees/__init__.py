@@ -5,6 +5,6 @@ cost-complexity pruning, depths beyond 30 and class weights per bootstrap sample
 a time, where a search wants many to share each pass.
 
 ``bagging`` and ``boosting`` hold the learners, and ``growth`` decides which nodes to split. ``binning`` turns inputs
-into bins, and ``rows`` and ``passes`` run the Spark jobs over them, whose map and reduce sides are ``histograms``
-and ``splits``.
+into bins. ``rows`` and ``passes`` run the Spark jobs of one fit on all rows, whose map and reduce sides are
+``histograms`` and ``splits``, and ``sampled_fits`` runs the many fits of a search.
 """

@@ -4,36 +4,38 @@ Settings that only cut trees back, or use fewer of them, do not change how the t
 in nothing else share one set of trees, which turns the 1,792 settings of the default tree grid into 16 trees.
 """
 
+import logging
 import math
 from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskloom import storage
 from riskloom.models.additive import AdditiveModel
 from riskloom.models.development import ALL_ROWS, Fold, Settings, Trial, scores_batch
-from riskloom.models.stored_forest import StoredForest
 from riskloom.models.trees import ensemble, growth
 from riskloom.models.trees.binning import MAX_BINS
 from riskloom.models.trees.ensemble import NO_CHILD
 from riskloom.models.trees.growth import Nodes
-from riskloom.models.trees.histograms import Block
+from riskloom.models.trees.histograms import Block, summed_weight
 from riskloom.models.trees.learner import TreeLearner, depth_limit
 from riskloom.models.trees.pruning import Pruning, pruned, surviving_nodes
 from riskloom.models.trees.rows import TrainingRows
+from riskloom.models.trees.sampled_fits import SampledRows
 from riskloom.models.trees.settings import TreeSettings
 from riskloom.models.trees.splits import ROWS, TARGET
 from riskloom.operators.splitting import balanced_weights
 from riskloom.sizing import small_table
 
+logger = logging.getLogger(__name__)
+
 _INPUTS_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
+_TREES_PER_PASS = 125
 
 
 class _Use(NamedTuple):
@@ -67,15 +69,24 @@ class _AveragedTrees(TreeLearner):
                 max_depth=max(use.pruning.max_depth for use in shared),
                 min_samples_split=min(use.pruning.min_samples_split for use in shared),
             )
-            batch_size = min(self.table.batch_size, self._trees_within_limit(largest))
-            bundles.append(_Bundle(largest, _batches(max(use.n_trees for use in shared), batch_size), shared))
+            batches = _batches(max(use.n_trees for use in shared), self.sample.batch_size)
+            bundles.append(_Bundle(largest, batches, shared))
         # The largest start first, so that no long task is left to run alone at the end.
         return sorted(bundles, key=lambda bundle: (-len(bundle.batches), bundle.settings.min_samples_leaf))
 
-    def _trees_within_limit(self, settings: TreeSettings) -> int:
-        """As many trees as are sure to stay within the node limit together."""
-        most_leaves = min(2 ** min(settings.max_depth, 62), math.ceil(self.data.size / settings.min_samples_leaf))
-        return max(1, ensemble.MAX_NODES // (2 * most_leaves))
+    def _whole_model(self, settings: Settings) -> _Bundle:
+        """The trees of one model. They learn from all rows, unless that many could make them too large to broadcast.
+
+        Each tree then draws its own sample, of as many rows as its share of the node limit has room for in leaves.
+        """
+        ((shape, _, (use,)),) = self._bundles([Trial(ALL_ROWS, settings)])
+        max_leaves = ensemble.MAX_NODES // (2 * use.n_trees)
+        # A tenth is left over for the chance in the size of a sample.
+        max_rows = 0.9 * max_leaves * shape.min_samples_leaf
+        if shape.max_depth > math.log2(max_leaves) and self.data.size > max_rows:
+            logger.warning("%s: each tree learns from about %d of %d rows", self.family, max_rows, self.data.size)
+            shape = shape._replace(row_share=max_rows / self.data.size)
+        return _Bundle(shape, _batches(use.n_trees, _TREES_PER_PASS), [use])
 
     def model_of(self, batches: Iterable[Nodes]) -> AdditiveModel:
         return AdditiveModel(self.data.input_names, "average", trees=growth.to_ensemble(batches, self.table.cuts))
@@ -85,6 +96,7 @@ class DecisionTree(_AveragedTrees):
     """One tree, split by Gini impurity or entropy, with optional class balancing and cost-complexity pruning."""
 
     family = "decision_tree"
+    default_bins = tuning_bins = MAX_BINS
     defaults = {
         "criterion": "gini",
         "max_depth": 5,
@@ -96,15 +108,15 @@ class DecisionTree(_AveragedTrees):
 
     def grow(self, **settings) -> "GrownTree":
         """``fit``, but keeping what each node saw of the development rows."""
-        (bundle,) = self._bundles([Trial(ALL_ROWS, self._complete(settings))])
-        (nodes,) = self.table.trees(_grow, [bundle])
+        bundle = self._whole_model(self._complete(settings))
+        (nodes,) = self.table.trees(_grow, bundle)
         return GrownTree(self, pruned(nodes, bundle.uses[0].pruning), bundle.settings.class_weights)
 
     def _fit(self, settings: Settings) -> AdditiveModel:
         return self.grow(**settings).model()
 
     def _validation_scores(self, trials: Sequence[Trial]) -> DataFrame:
-        return self.table.scores(_score_tree, self._bundles(trials))
+        return self.sample.scores(_score_tree, self._bundles(trials))
 
     def _growth(self, fold: Fold, settings: Settings) -> TreeSettings:
         if settings["criterion"] not in ("gini", "entropy"):
@@ -114,9 +126,6 @@ class DecisionTree(_AveragedTrees):
             settings["criterion"], fold=fold, class_weights=weights, min_samples_leaf=settings["min_samples_leaf"]
         )
 
-    def _default_bins(self) -> int:
-        return MAX_BINS
-
 
 class GrownTree(NamedTuple):
     """A decision tree with its node statistics, which can be pruned further or listed."""
@@ -135,7 +144,7 @@ class GrownTree(NamedTuple):
         """One row per node. Its path is 'T' and then an 'L' or 'R' per step; a leaf has no input_name or cut."""
         nodes, data, cuts = self.nodes, self.learner.data, self.learner.table.cuts
         negative_weight, positive_weight = self.class_weights
-        defaults_per_target = data.class_counts()[1] / (nodes.sums[0, TARGET] or 1)
+        defaults_per_target = 1 / summed_weight(positive_weight)
         rows, pending = [], [("T", 0)]
         while pending:
             path, node = pending.pop()
@@ -162,24 +171,11 @@ class RandomForest(_AveragedTrees):
         "max_features": "sqrt",
     }
 
-    def _fit(self, settings: Settings) -> AdditiveModel | StoredForest:
-        ((shape, _, _),) = self._bundles([Trial(ALL_ROWS, settings)])
-        parts = _batches(settings["n_estimators"], self._trees_within_limit(shape))
-
-        def grown(part: range) -> AdditiveModel:
-            shares = [_Bundle(shape, [numbers]) for numbers in self.table.divide(part)]
-            return self.model_of(self.table.trees(_grow, shares))
-
-        def stored(part: range) -> DataFrame:
-            nodes = self.data.spark.createDataFrame(grown(part).trees.to_table(self.data.input_names))
-            return storage.checkpoint(nodes.withColumn("tree_no", F.col("tree_no") + part.start))
-
-        if len(parts) == 1:
-            return grown(parts[0])
-        return StoredForest(reduce(DataFrame.union, map(stored, parts)), self.data.input_names)
+    def _fit(self, settings: Settings) -> AdditiveModel:
+        return self.model_of(self.table.trees(_grow, self._whole_model(settings)))
 
     def _validation_scores(self, trials: Sequence[Trial]) -> DataFrame:
-        return self.table.scores(_score_forest, self._bundles(trials))
+        return self.sample.scores(_score_forest, self._bundles(trials))
 
     def _growth(self, fold: Fold, settings: Settings) -> TreeSettings:
         if settings["max_features"] not in _INPUTS_PER_SPLIT:
@@ -211,14 +207,14 @@ def _drawn_classes(settings: TreeSettings, block: Block) -> np.ndarray:
     return block.draws(settings) @ np.column_stack([1.0 - block.labels, block.labels])
 
 
-def _score_tree(rows: TrainingRows, bundle: _Bundle) -> Iterator:
+def _score_tree(rows: SampledRows, bundle: _Bundle) -> Iterator[pa.RecordBatch]:
     (tree,) = _grow(rows, bundle)
-    yield from rows.report(partial(_leaf_scores, bundle, tree))
+    yield from _leaf_scores(bundle, tree, rows.block)
 
 
 def _leaf_scores(bundle: _Bundle, tree: Nodes, block: Block) -> Iterator[pa.RecordBatch]:
     """Count the validation rows once per leaf of the whole tree; a pruned tree's leaves are sums of those."""
-    validates = bundle.settings.fold.validates(block.folds)
+    validates = block.validates(bundle.settings.fold)
     reached, of_row = np.unique(tree.leaves(block.bins[validates])[0], return_inverse=True)
     survivors = surviving_nodes(tree, [use.pruning for use in bundle.uses])[:, reached]
     places = np.arange(len(bundle.uses))[:, None] * len(tree) + survivors
@@ -232,18 +228,18 @@ def _leaf_scores(bundle: _Bundle, tree: Nodes, block: Block) -> Iterator[pa.Reco
     yield pa.record_batch(columns)
 
 
-def _score_forest(rows: TrainingRows, bundle: _Bundle) -> Iterator:
+def _score_forest(rows: SampledRows, bundle: _Bundle) -> Iterator[pa.RecordBatch]:
     """Each batch of trees is added to the rows' scores and then dropped, so a search never holds a whole forest."""
     rows.start_scores(np.zeros(len(bundle.uses)))
     for numbers, trees in zip(bundle.batches, _grow(rows, bundle)):
         node_values = trees.value[surviving_nodes(trees, [use.pruning for use in bundle.uses])]
-        rows.add_to_scores(partial(_leaf_sums, bundle, numbers, trees, node_values))
-    yield from rows.report(partial(_mean_scores, bundle))
+        rows.block.scores += _leaf_sums(bundle, numbers, trees, node_values, rows.block)
+    yield from _mean_scores(bundle, rows.block)
 
 
 def _leaf_sums(bundle: _Bundle, numbers: range, trees: Nodes, node_values: np.ndarray, block: Block) -> np.ndarray:
     """For each use, what those of the trees that it takes give the validation rows."""
-    validates = bundle.settings.fold.validates(block.folds)
+    validates = block.validates(bundle.settings.fold)
     leaves = trees.leaves(block.bins[validates])
     sums = np.zeros(block.scores.shape)
     for use, values, use_sums in zip(bundle.uses, node_values, sums):
@@ -252,6 +248,6 @@ def _leaf_sums(bundle: _Bundle, numbers: range, trees: Nodes, node_values: np.nd
 
 
 def _mean_scores(bundle: _Bundle, block: Block) -> Iterator[pa.RecordBatch]:
-    validates = bundle.settings.fold.validates(block.folds)
+    validates = block.validates(bundle.settings.fold)
     means = block.scores[:, validates] / [[use.n_trees] for use in bundle.uses]
     yield scores_batch([use.trial for use in bundle.uses], means, block.labels[validates])

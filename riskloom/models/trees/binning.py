@@ -14,7 +14,6 @@ from riskloom.functions.buckets import magnitude_bucket
 from riskloom.models.development import DevelopmentSet
 from riskloom.sizing import collect_bounded
 
-MIN_BINS = 16
 MAX_BINS = 256
 
 BINNED_COLUMNS = ("key", "label", "folds", "bins")
@@ -24,11 +23,6 @@ BINNED_SCHEMA = "key bigint, label tinyint, folds binary, bins binary"
 _MIN_GAP = 1e-10
 
 
-def bins_for(n_rows: int) -> int:
-    """The default number of bins for an ensemble: the cube root of the rows, as is usual for histograms."""
-    return int(np.clip(np.cbrt(n_rows), MIN_BINS, MAX_BINS))
-
-
 def find_cuts(data: DevelopmentSet, n_bins: int) -> np.ndarray:
     """Ascending cuts per input, padded with infinity to ``n_bins`` columns.
 

@@ -8,7 +8,6 @@ import math
 from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +20,8 @@ from riskloom.models.trees import growth
 from riskloom.models.trees.growth import Nodes
 from riskloom.models.trees.histograms import Block
 from riskloom.models.trees.learner import TreeLearner, depth_limit
-from riskloom.models.trees.rows import TrainingRows
+from riskloom.models.trees.rows import BinnedTable, TrainingRows
+from riskloom.models.trees.sampled_fits import SampledFits, SampledRows
 from riskloom.models.trees.settings import TreeSettings
 from riskloom.operators.splitting import balanced_weights, positive_weights
 
@@ -42,20 +42,29 @@ class _Run(NamedTuple):
 
 
 class _BoostedTrees(TreeLearner):
+    candidates_per_step = 27
+
     @abstractmethod
     def _growth(self, fold: Fold, settings: Settings) -> TreeSettings:
         """The settings of each tree."""
 
     def _fit(self, settings: Settings) -> AdditiveModel:
+        return self._fit_on(self.table, settings)
+
+    def refit(self, **settings) -> AdditiveModel:
+        """A winner keeps to the search's sample, because its number of trees was chosen for that many rows."""
+        return self._fit_on(self.sample, self._complete(settings))
+
+    def _fit_on(self, rows: BinnedTable | SampledFits, settings: Settings) -> AdditiveModel:
         (run,) = self._runs([Trial(ALL_ROWS, settings)])
-        trees = growth.to_ensemble(self.table.trees(_boost, [[run]]), self.table.cuts)
+        trees = growth.to_ensemble(rows.trees(_boost, [run]), self.table.cuts)
         return AdditiveModel(self.data.input_names, "logistic", run.intercept, trees=trees)
 
     def _validation_scores(self, trials: Sequence[Trial]) -> DataFrame:
         # Trees of like size grow together, as a bundle takes as many steps as its largest tree.
         runs = sorted(self._runs(trials), key=lambda run: (run.settings.max_leaves, run.settings.max_depth))
-        bundles = self.table.divide(runs[::-1])
-        return self.table.scores(_score, [sorted(bundle, key=lambda run: -run.n_trees) for bundle in bundles])
+        bundles = self.sample.divide(runs[::-1])
+        return self.sample.scores(_score, [sorted(bundle, key=lambda run: -run.n_trees) for bundle in bundles])
 
     def _runs(self, trials: Sequence[Trial]) -> list[_Run]:
         shared = defaultdict(dict)
@@ -149,15 +158,15 @@ def _boost(rows: TrainingRows, runs: Sequence[_Run]) -> Iterator[Nodes]:
         yield rows.boost(settings.take(slice(unfinished))._replace(tree_no=np.full(unfinished, tree_no)))
 
 
-def _score(rows: TrainingRows, runs: Sequence[_Run]) -> Iterator:
+def _score(rows: SampledRows, runs: Sequence[_Run]) -> Iterator[pa.RecordBatch]:
     lengths = {n_trees for run in runs for n_trees in run.trials_at}
     for n_trees, _ in enumerate(_boost(rows, runs), 1):
         if n_trees in lengths:
-            yield from rows.report(partial(_log_odds, runs, n_trees))
+            yield from _log_odds(runs, n_trees, rows.block)
 
 
 def _log_odds(runs: Sequence[_Run], n_trees: int, block: Block) -> Iterator[pa.RecordBatch]:
     for run, log_odds in zip(runs, block.scores):
         for trial in run.trials_at.get(n_trees, ()):
-            validates = run.settings.fold.validates(block.folds)
+            validates = block.validates(run.settings.fold)
             yield scores_batch([trial], log_odds[validates], block.labels[validates])

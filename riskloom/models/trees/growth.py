@@ -8,9 +8,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from riskloom.models.trees import splits
-from riskloom.models.trees.ensemble import MAX_NODES, NO_CHILD, TreeEnsemble
-from riskloom.models.trees.settings import CLASS_CRITERIA, UNLIMITED, TreeSettings, scramble, shuffled_inputs
+from riskloom.models.trees import ensemble, splits
+from riskloom.models.trees.ensemble import NO_CHILD, TreeEnsemble
+from riskloom.models.trees.settings import (
+    CLASS_CRITERIA,
+    UNLIMITED,
+    TreeSettings,
+    drawn_inputs,
+    scramble,
+    shuffled_inputs,
+)
 from riskloom.models.trees.splits import ROWS, TARGET, WEIGHT, Splits
 
 # A gain this small, next to the node's weight, is rounding error.
@@ -140,8 +147,8 @@ def to_ensemble(batches: Iterable[Nodes], cuts: np.ndarray) -> TreeEnsemble:
 
 
 def check_size(n_nodes: int) -> None:
-    if n_nodes > MAX_NODES:
-        raise ValueError(f"the trees outgrow {MAX_NODES:,} nodes; limit their depth or raise min_samples_leaf")
+    if n_nodes > ensemble.MAX_NODES:
+        raise ValueError(f"the trees outgrow {ensemble.MAX_NODES:,} nodes; limit their depth or raise min_samples_leaf")
 
 
 class _Growth:
@@ -176,11 +183,9 @@ class _Growth:
         return _grafted(top, self._finder.grow_subtrees(top, np.array(handed_over))) if handed_over else top
 
     def best_first(self) -> Nodes:
-        """Split each tree's most gainful leaf until its budget is spent.
-
-        Looking ahead splits all open leaves on trial whenever one is needed, and undoes those never chosen. The
-        trees come out the same, after about as many questions as they are deep.
-        """
+        """Split each tree's most gainful leaf until its budget is spent. Trial splits never chosen are undone."""
+        if self._finder.looks_ahead:
+            self._split_on_trial()
         budgets = self._settings.max_leaves
         n_leaves = np.ones(len(budgets), int)
         leaves, gains = np.zeros((len(budgets), budgets.max()), int), np.zeros((len(budgets), budgets.max()))
@@ -191,8 +196,7 @@ class _Growth:
             left = self._nodes.left[leaves[trees, places]]
             ready = left != NO_CHILD
             if not ready.any():
-                wanted = leaves[trees][gains[trees] > 0] if self._finder.looks_ahead else leaves[trees, places]
-                self._examine(self._split(wanted[self._nodes.left[wanted] == NO_CHILD]))
+                self._examine(self._split(leaves[trees, places]))
                 continue
             trees = trees[ready]
             for place, child in ((places[ready], left[ready]), (n_leaves[trees], left[ready] + 1)):
@@ -201,6 +205,23 @@ class _Growth:
         self._nodes.left[leaves[np.arange(budgets.max()) < n_leaves[:, None]]] = NO_CHILD
         return self._nodes[: self._size]
 
+    def _split_on_trial(self) -> None:
+        """Split, one level per question, every node that the budget might reach.
+
+        Best-first growth reaches nodes in the order of their promise: the least gain on the path down to them.
+        """
+        level, promise = self._roots, self._nodes.gain[self._roots]
+        seen: list[list[float]] = [[] for _ in level]
+        while len(level):
+            trees, bars = self._nodes.tree[level], np.zeros(len(seen))
+            for tree, n_splits in enumerate(self._settings.max_leaves - 1):
+                seen[tree] = sorted([*seen[tree], *promise[trees == tree]], reverse=True)[:n_splits]
+                bars[tree] = min(seen[tree], default=math.inf)
+            wanted = (promise > 0) & (promise >= bars[trees])
+            first_child = self._size
+            self._examine(level := self._split(level[wanted]))
+            promise = np.minimum(promise[wanted][(level - first_child) // 2], self._nodes.gain[level])
+
     def _split(self, parents: np.ndarray) -> np.ndarray:
         """Give these leaves their children, and return the children that may be split in turn."""
         children = self._add(2 * len(parents))
@@ -228,7 +249,7 @@ class _Growth:
         nodes, tree = self._nodes, self._nodes.tree[at]
         settings, inputs = self._settings.take(tree), None
         if settings.inputs_per_split:
-            inputs = shuffled_inputs(nodes.key[at], self._finder.n_inputs, settings.inputs_per_split)
+            inputs = drawn_inputs(nodes.key[at], self._finder.n_inputs, settings.inputs_per_split)
         barred = None if self._barred is None else self._barred[tree]
         found = self._finder.find(nodes[: self._size], Question(at, settings, inputs, barred))
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from riskloom import arrays
+from riskloom.models.development import Fold
 from riskloom.models.trees.ensemble import NO_CHILD
 from riskloom.models.trees.growth import Nodes, Question, SplitFinder
 from riskloom.models.trees.settings import CLASS_CRITERIA, TreeSettings, uniform_draws
@@ -26,6 +27,11 @@ _POISSON = np.searchsorted(np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)])
 _CHUNK_ELEMENTS = 2**15
 
 
+def summed_weight(class_weight: float) -> float:
+    """What one row of this class weight adds to the sums of a classification tree."""
+    return np.ceil(class_weight / _QUANTUM) * _QUANTUM
+
+
 class Sample(NamedTuple):
     """What each row (second axis) adds to the histograms of each tree (first axis) that has drawn it.
 
@@ -48,7 +54,10 @@ class Sample(NamedTuple):
 
 @dataclass
 class Block:
-    """Binned rows. ``scores`` has a row per model and a column per account."""
+    """Binned rows. ``scores`` has a row per model and a column per account.
+
+    Trees learn only from rows that are ``is_sampled``, and are validated only on those that are ``is_scored``.
+    """
 
     keys: np.ndarray
     labels: np.ndarray
@@ -56,31 +65,38 @@ class Block:
     bins: np.ndarray
     n_bins: int
     scores: np.ndarray | None = None
+    is_sampled: np.ndarray | bool = True
+    is_scored: np.ndarray | bool = True
 
     @classmethod
     def from_arrow(cls, rows: pa.Table | pa.RecordBatch, n_bins: int) -> "Block":
         folds, bins = (arrays.unpack(rows[name], np.uint8) for name in ("folds", "bins"))
         return cls(rows["key"].to_numpy().view(np.uint64), rows["label"].to_numpy(), folds, bins, n_bins)
 
+    def validates(self, fold: Fold) -> np.ndarray:
+        return fold.validates(self.folds) & self.is_scored
+
     def draws(self, settings: TreeSettings) -> np.ndarray:
         """How often each row (second axis) is in the sample of each tree (first axis)."""
         outer, inner = settings.fold.T
         parts = np.ascontiguousarray(self.folds.T)[outer]
-        trains = (parts != HELD_OUT) & (parts != inner[:, None].astype(np.uint8))
+        trains = (parts != HELD_OUT) & (parts != inner[:, None].astype(np.uint8)) & self.is_sampled
         if not settings.bootstrap and (settings.row_share == 1).all():
             return trains
         keys, of_tree = np.unique(settings.keys, return_inverse=True)
         chance = uniform_draws(keys, self.keys)[of_tree]
+        trains &= chance < settings.row_share[:, None]
         if settings.bootstrap:
-            return trains * _POISSON.take((chance * len(_POISSON)).astype(int))
-        return trains & (chance < settings.row_share[:, None])
+            chance *= len(_POISSON) / settings.row_share[:, None]
+            return trains * _POISSON.take(chance.astype(int), mode="clip")
+        return trains
 
     def sample(self, settings: TreeSettings) -> Sample:
         draws = self.draws(settings)
         values = np.empty(draws.shape, complex)
-        labels, heaviest = self.labels.astype(float), 0.0
+        labels, is_positive, heaviest = self.labels.astype(float), self.labels == 1, 0.0
         for tree, (negative, positive) in enumerate(settings.class_weights / _QUANTUM):
-            weights = negative + (positive - negative) * labels
+            weights = np.where(is_positive, positive, negative)
             if settings.criterion in CLASS_CRITERIA:
                 weights = np.ceil(weights) * draws[tree]
                 targets = weights * labels

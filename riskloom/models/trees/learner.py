@@ -1,27 +1,47 @@
 """What all tree learners share: a development set that is binned once for all of their fits."""
 
 from functools import cached_property
+from typing import ClassVar
 
 from riskloom.models.development import DevelopmentSet, Learner
-from riskloom.models.trees.binning import bins_for
-from riskloom.models.trees.rows import MAX_BROADCAST_BYTES, BinnedTable
+from riskloom.models.trees.rows import BinnedTable
+from riskloom.models.trees.sampled_fits import SampledFits
 from riskloom.models.trees.settings import UNLIMITED
 
+MAX_SEARCH_ROWS = 50_000
+
 
 class TreeLearner(Learner):
-    """``max_broadcast_bytes=0`` divides the rows among tasks however few they are."""
+    """Each input is cut into at most ``n_bins`` bins, whatever the size of the table.
+
+    ``fit`` learns from all rows. The trials of a search learn from a sample of about ``max_search_rows`` labelled
+    rows, and are validated on all.
+    """
+
+    default_bins: ClassVar[int] = 64
+    # An ensemble's search grows hundreds of thousands of trees, and the cost of each split grows with the bins.
+    tuning_bins: ClassVar[int] = 16
 
-    def __init__(self, data: DevelopmentSet, n_bins: int | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, data: DevelopmentSet, n_bins: int | None = None, max_search_rows: int = MAX_SEARCH_ROWS):
         super().__init__(data)
-        self._n_bins = n_bins or self._default_bins()
-        self._max_broadcast_bytes = max_broadcast_bytes
+        self.n_bins = n_bins or self.default_bins
+        self.max_search_rows = max_search_rows
+
+    @classmethod
+    def for_tuning(cls, data: DevelopmentSet) -> "TreeLearner":
+        return cls(data, cls.tuning_bins)
+
+    @property
+    def options(self) -> dict[str, int]:
+        return {"n_bins": self.n_bins, "max_search_rows": self.max_search_rows}
 
     @cached_property
     def table(self) -> BinnedTable:
-        return BinnedTable(self.data, self._n_bins, self._max_broadcast_bytes)
+        return BinnedTable(self.data, self.n_bins)
 
-    def _default_bins(self) -> int:
-        return bins_for(self.data.size)
+    @cached_property
+    def sample(self) -> SampledFits:
+        return SampledFits(self.table, self.max_search_rows)
 
 
 def depth_limit(max_depth: int | None) -> int:

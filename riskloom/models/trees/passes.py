@@ -6,7 +6,7 @@ shuffled to one task per node, which grows the rest of its subtree.
 """
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from riskloom import arrays, storage
 from riskloom.models.trees import growth, splits
 from riskloom.models.trees.binning import BINNED_COLUMNS, BINNED_SCHEMA
+from riskloom.models.trees.ensemble import NO_CHILD
 from riskloom.models.trees.growth import Nodes, Question, SplitFinder
 from riskloom.models.trees.histograms import Block, LevelScanner
 from riskloom.models.trees.settings import CLASS_CRITERIA, TreeSettings
-from riskloom.models.trees.splits import Splits
+from riskloom.models.trees.splits import ROWS, Splits
 from riskloom.operators.array_sums import ArraySummer
 from riskloom.session import shuffle_partitions
 
@@ -30,17 +31,14 @@ MAX_SUBTREE_ROWS = 100_000
 
 GROWN_SCHEMA = "number bigint, n_nodes bigint, nodes binary"
 
-# What some trees add to the first so many scores of each row of a block.
-Increment = Callable[[Block], np.ndarray]
-
 
 @dataclass(frozen=True)
 class BlockReader:
-    """Turns Arrow batches into blocks, whose scores include what is ``pending`` since they were last written."""
+    """Turns Arrow batches into blocks, whose scores include the trees ``pending`` since they were last written."""
 
     n_bins: int
     starting_scores: np.ndarray | None = None
-    pending: tuple[Increment, ...] = ()
+    pending: tuple[Nodes, ...] = ()
 
     def read(self, batch: pa.RecordBatch) -> Block:
         block = Block.from_arrow(batch, self.n_bins)
@@ -48,8 +46,8 @@ class BlockReader:
             block.scores = arrays.unpack(batch["scores"], np.float64).T.copy()
         elif self.starting_scores is not None:
             block.scores = np.tile(self.starting_scores[:, None], len(batch))
-        for increment in self.pending:
-            values = increment(block)
+        for trees in self.pending:
+            values = trees.value.take(trees.leaves(block.bins))
             block.scores[: len(values)] += values
         return block
 
@@ -109,6 +107,42 @@ class PassFinder(SplitFinder):
         return collect_grown(groups.applyInArrow(grow_subtree, GROWN_SCHEMA))
 
 
+class SiblingPassFinder(SplitFinder):
+    """For shallow trees: keeps each leaf's histogram, so that a pass sums only the smaller of two siblings."""
+
+    looks_ahead = True
+
+    def __init__(self, summer: ArraySummer, reader: BlockReader, settings: TreeSettings, n_inputs: int):
+        self.n_inputs = n_inputs
+        self._summer = summer
+        self._reader = reader
+        self._settings = settings
+        self._histograms: dict[int, np.ndarray] = {}
+
+    def find(self, trees: Nodes, question: Question) -> Splits:
+        parents = np.array([node for node in self._histograms if trees.left[node] != NO_CHILD], int)
+        left = trees.left[parents]
+        right_is_smaller = trees.sums[left + 1, ROWS] < trees.sums[left, ROWS]
+        summed = left + right_is_smaller if len(parents) else question.nodes
+
+        of_partition = partial(_partition_histograms, self._reader, self._settings, trees, summed, None, self.n_inputs)
+        totals = self._summer.total(of_partition, (len(summed) * self.n_inputs, 3 * self._reader.n_bins))
+        totals = totals.reshape(len(summed), self.n_inputs, 3, -1).swapaxes(1, 2)
+        self._histograms.update(zip(summed, totals))
+        for parent, larger, smaller in zip(parents, left + ~right_is_smaller, totals):
+            self._histograms[larger] = self._histograms.pop(parent) - smaller
+        asked = np.stack([self._histograms[node] for node in question.nodes], axis=1)
+        return Splits.from_matrix(question.answer(slice(None), asked))
+
+
+def finder_for(summer: ArraySummer, reader: BlockReader, settings: TreeSettings, n_inputs: int) -> SplitFinder:
+    """Histograms are kept if the settings bound the leaves and all nodes see the same inputs. The trees are the same."""
+    most_leaves = np.minimum(settings.max_leaves, 2.0 ** np.minimum(settings.max_depth, 64)).sum()
+    fits = most_leaves * n_inputs * 3 * reader.n_bins <= MAX_HISTOGRAM_CELLS
+    kind = SiblingPassFinder if fits and not settings.inputs_per_split else PassFinder
+    return kind(summer, reader, settings, n_inputs)
+
+
 def grown_batch(number: int, nodes: Nodes) -> pa.RecordBatch:
     """Trees that a task has grown, as a row of ``GROWN_SCHEMA``."""
     return pa.record_batch({"number": [number], "n_nodes": [len(nodes)], "nodes": [pickle.dumps(nodes)]})

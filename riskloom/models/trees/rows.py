@@ -1,48 +1,23 @@
-"""Running tree fits on Spark.
+"""Fitting trees on all rows, which stay divided among tasks. Every tree level is a pass over them."""
 
-By default the *rows* are divided among tasks (``PartitionedRows``), and every tree level is a pass over them.
-
-Boosting takes thousands of such passes, and on a small table they would consist of nothing but scheduling.
-So a table that is proven to fit ``MAX_BROADCAST_BYTES`` is broadcast, and the *fits* are divided among tasks
-(``BroadcastRows``). Both ways grow the same trees.
-"""
-
-import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from dataclasses import replace
-from functools import partial, reduce
 from typing import Any, Protocol
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from riskloom import storage
-from riskloom.models.development import SCORES_SCHEMA, DevelopmentSet
+from riskloom.models.development import DevelopmentSet
 from riskloom.models.trees import binning, growth, passes
 from riskloom.models.trees.growth import Nodes
-from riskloom.models.trees.histograms import MAX_BLOCK_ROWS, Block, LevelScanner, SiblingScanner
-from riskloom.models.trees.passes import Increment
+from riskloom.models.trees.histograms import Block
 from riskloom.models.trees.settings import TreeSettings
 from riskloom.operators.array_sums import ArraySummer
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-_KEY_AND_LABEL_BYTES = 9
-
-# A task holds about this many pairs of a tree and a row at a time.
-_MAX_TREE_ROWS = 2**18
-
-# Fits on many inputs are slow, so they are cut into one more wave of tasks for every so many inputs.
-_INPUTS_PER_WAVE = 16
-
-_TREES_PER_PASS = 50
 _TREES_PER_WRITE = 8
 
-BlockScorer = Callable[[Block], Iterable[pa.RecordBatch]]
-
 
 class TrainingRows(Protocol):
     """What a fit may do with the binned rows. Each row carries a running score for each of the fit's models."""
@@ -56,74 +31,26 @@ class TrainingRows(Protocol):
     def start_scores(self, values: np.ndarray) -> None:
         """Give every row these scores."""
 
-    def add_to_scores(self, increment: Increment) -> None:
-        """Add to the scores of every row."""
-
     def boost(self, settings: TreeSettings) -> Nodes:
         """Take the first ``settings.n_trees`` scores as log odds, and add a newly grown tree to each."""
 
-    def report(self, scorer: BlockScorer) -> Iterable:
-        """Apply a scorer to all blocks. The outcome is for ``BinnedTable.scores`` to put together."""
-
 
 Fit = Callable[[TrainingRows, Any], Iterable]
 
 
 class BinnedTable:
-    """A development set in bins, on which bundles of fits are run. ``batch_size`` trees may grow together."""
+    """A development set in bins."""
 
-    def __init__(self, data: DevelopmentSet, n_bins: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, data: DevelopmentSet, n_bins: int):
+        self.n_bins = n_bins
+        self.size = data.size
         self.cuts = binning.find_cuts(data, n_bins)
-        self._spark = data.spark
-        self._n_bins = n_bins
-        self._block: Broadcast | None = None
-        self._rows = binning.binned_rows(data, self.cuts)
-
-        n_bytes = data.size * (_KEY_AND_LABEL_BYTES + data.n_searches + len(self.cuts))
-        if n_bytes <= max_broadcast_bytes and data.size <= MAX_BLOCK_ROWS:
-            self._block = self._spark.sparkContext.broadcast(Block.from_arrow(self._rows.toArrow(), n_bins))
-            self.batch_size = max(1, _MAX_TREE_ROWS // data.size)
-        else:
-            self._rows = storage.checkpoint(self._rows)
-            self.batch_size = _TREES_PER_PASS
-
-    def divide(self, fits: Sequence, max_size: float = math.inf) -> list[Sequence]:
-        """Cut the fits into bundles that grow together. Those run in tasks are small enough to even out the cores."""
-        size = min(self.batch_size, max_size)
-        if self._block is not None:
-            waves = math.ceil(len(self.cuts) / _INPUTS_PER_WAVE)
-            size = min(size, math.ceil(len(fits) / waves / self._spark.sparkContext.defaultParallelism))
-        return [fits[start : start + size] for start in range(0, len(fits), size)]
-
-    def scores(self, fit: Fit, bundles: Sequence) -> DataFrame:
-        """Run ``fit(rows, bundle)``, which yields from ``rows.report``, for each bundle."""
-        if self._block is not None:
-            return self._in_tasks(fit, bundles, SCORES_SCHEMA)
-        return reduce(DataFrame.union, self._in_passes(fit, bundles))
-
-    def trees(self, fit: Fit, bundles: Sequence) -> Iterable[Nodes]:
-        """Run ``fit(rows, bundle)``, which yields grown trees, for each bundle."""
-        if self._block is None:
-            return self._in_passes(fit, bundles)
-        grown = self._in_tasks(partial(_grown_batches, fit), list(enumerate(bundles)), passes.GROWN_SCHEMA)
-        return [nodes for _, nodes in passes.collect_grown(grown)]
-
-    def _in_passes(self, fit: Fit, bundles: Sequence) -> Iterator:
-        with storage.cached(self._rows) as binned:
-            for bundle in bundles:
-                with closing(PartitionedRows(binned, len(self.cuts), self._n_bins)) as rows:
-                    yield from fit(rows, bundle)
-
-    def _in_tasks(self, fit: Fit, bundles: Sequence, schema: str) -> DataFrame:
-        block = self._block
-        packed = self._spark.sparkContext.broadcast([pickle.dumps(bundle) for bundle in bundles])
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for number in batch["id"].to_pylist():
-                    yield from fit(BroadcastRows(block.value), pickle.loads(packed.value[number]))
-
-        return self._spark.range(0, len(bundles), 1, len(bundles)).mapInArrow(run, schema)
+        self.rows = storage.checkpoint(binning.binned_rows(data, self.cuts))
+
+    def trees(self, fit: Fit, bundle: Any) -> Iterator[Nodes]:
+        """Run ``fit(rows, bundle)``, which yields grown trees. Only sums and splits are collected."""
+        with storage.cached(self.rows) as binned, closing(PartitionedRows(binned, len(self.cuts), self.n_bins)) as rows:
+            yield from fit(rows, bundle)
 
 
 class PartitionedRows:
@@ -141,75 +68,29 @@ class PartitionedRows:
         return self._summer.total(lambda batches: sum(map(of_block, map(read, batches)), np.zeros(shape)), shape)
 
     def grow(self, settings: TreeSettings) -> Nodes:
-        return growth.grow(settings, passes.PassFinder(self._summer, self._reader, settings, self._n_inputs))
+        return growth.grow(settings, passes.finder_for(self._summer, self._reader, settings, self._n_inputs))
 
     def start_scores(self, values: np.ndarray) -> None:
         self._reader = replace(self._reader, starting_scores=values)
 
-    def add_to_scores(self, increment: Increment) -> None:
-        self._add(increment, max_pending=1)
-
     def boost(self, settings: TreeSettings) -> Nodes:
         trees = self.grow(settings)
-        self._add(lambda block: trees.value.take(trees.leaves(block.bins)), _TREES_PER_WRITE)
+        self._reader = replace(self._reader, pending=(*self._reader.pending, trees))
+        if len(self._reader.pending) >= _TREES_PER_WRITE:
+            self._write_scores()
         return trees
 
-    def report(self, scorer: BlockScorer) -> Iterable[DataFrame]:
-        read = self._reader.read
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from scorer(read(batch))
-
-        return [storage.checkpoint(self._summer.rows.mapInArrow(run, SCORES_SCHEMA))]
-
     def close(self) -> None:
         self._release()
         self._state.discard()
 
-    def _add(self, increment: Increment, max_pending: int) -> None:
+    def _write_scores(self) -> None:
         """Now and then the scores are written, so that no pass, and no lost executor, replays old trees."""
-        self._reader = replace(self._reader, pending=(*self._reader.pending, increment))
-        if len(self._reader.pending) >= max_pending:
-            schema = f"{binning.BINNED_SCHEMA}, scores binary"
-            written = self._state.replace(self._summer.rows.mapInArrow(self._reader.with_current_scores, schema))
-            self._release()
-            self._summer, self._reader = ArraySummer(written.persist()), replace(self._reader, pending=())
+        schema = f"{binning.BINNED_SCHEMA}, scores binary"
+        written = self._state.replace(self._summer.rows.mapInArrow(self._reader.with_current_scores, schema))
+        self._release()
+        self._summer, self._reader = ArraySummer(written.persist()), replace(self._reader, pending=())
 
     def _release(self) -> None:
         if self._summer.rows is not self._binned:
             self._summer.rows.unpersist()
-
-
-class BroadcastRows:
-    """``TrainingRows`` as one small block, inside a task."""
-
-    def __init__(self, block: Block):
-        self._block = replace(block)
-        self._scanner = SiblingScanner(self._block)
-
-    def total(self, of_block: Callable[[Block], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-        return of_block(self._block).reshape(shape)
-
-    def grow(self, settings: TreeSettings) -> Nodes:
-        return growth.grow(settings, LevelScanner(self._block, settings))
-
-    def start_scores(self, values: np.ndarray) -> None:
-        self._block.scores = np.tile(values[:, None], len(self._block.labels))
-
-    def add_to_scores(self, increment: Increment) -> None:
-        self._block.scores += increment(self._block)
-
-    def boost(self, settings: TreeSettings) -> Nodes:
-        self._scanner.begin(settings)
-        trees = growth.grow(settings, self._scanner)
-        self._scanner.add_leaf_values(trees)
-        return trees
-
-    def report(self, scorer: BlockScorer) -> Iterable[pa.RecordBatch]:
-        return scorer(self._block)
-
-
-def _grown_batches(fit: Fit, rows: TrainingRows, numbered_bundle: tuple[int, Any]) -> Iterator[pa.RecordBatch]:
-    number, bundle = numbered_bundle
-    return (passes.grown_batch(number, trees) for trees in fit(rows, bundle))

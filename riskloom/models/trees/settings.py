@@ -1,7 +1,6 @@
 """What shapes one tree, and the hash-based randomness that makes its samples repeatable."""
 
 from collections.abc import Sequence
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +15,6 @@ CLASS_CRITERIA = ("gini", "entropy")
 
 _SHARED_FIELDS = 3
 
-# Nodes pick among this many ready-made orders of the inputs, which is cheaper than shuffling for each.
-_INPUT_ORDERS = 2**14
-
 
 class TreeSettings(NamedTuple):
     """One tree's settings. After ``stack`` each field holds an array instead, with an entry per tree.
@@ -75,12 +71,15 @@ def uniform_draws(keys: np.ndarray, item_keys: np.ndarray) -> np.ndarray:
     return (scramble(keys[:, None] ^ item_keys) >> np.uint64(11)) * 2.0**-53
 
 
-def shuffled_inputs(keys: np.ndarray, n_inputs: int, count: int | None = None) -> np.ndarray:
-    """For each key, the first ``count`` input positions of a random order."""
-    return _input_orders(n_inputs, count).take((keys % np.uint64(_INPUT_ORDERS)).astype(np.intp), axis=0)
+def shuffled_inputs(keys: np.ndarray, n_inputs: int) -> np.ndarray:
+    """For each key, the input positions in a random order."""
+    return uniform_draws(keys, scramble(np.arange(n_inputs, dtype=np.uint64))).argsort(axis=1)
 
 
-@cache
-def _input_orders(n_inputs: int, count: int | None) -> np.ndarray:
-    keys = scramble(np.arange(_INPUT_ORDERS + n_inputs, dtype=np.uint64))
-    return uniform_draws(keys[n_inputs:], keys[:n_inputs]).argsort(axis=1)[:, :count].copy()
+def drawn_inputs(keys: np.ndarray, n_inputs: int, count: int) -> np.ndarray:
+    """For each key, ``count`` input positions. By Floyd's algorithm every subset is equally likely."""
+    lasts = np.arange(n_inputs - count, n_inputs)
+    chosen = (uniform_draws(scramble(lasts.astype(np.uint64)), keys) * (lasts[:, None] + 1)).astype(np.intp)
+    for step in range(1, count):
+        chosen[step, (chosen[:step] == chosen[step]).any(axis=0)] = lasts[step]
+    return np.ascontiguousarray(chosen.T)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from riskloom import storage
 from riskloom.models.additive import AdditiveModel
 from riskloom.models.knn import NeighborModel
-from riskloom.models.stored_forest import StoredForest
 from riskloom.models.trees import ensemble
 from riskloom.models.trees.ensemble import TreeEnsemble
 from riskloom.operators.importances import REPORTED_FAMILIES, feature_importances
@@ -42,7 +41,7 @@ class SavedModel:
     family: str
     feature_set: int
     preprocessor: FittedPreprocessor
-    classifier: AdditiveModel | NeighborModel | StoredForest
+    classifier: AdditiveModel | NeighborModel
 
     @property
     def key(self) -> str:
@@ -75,17 +74,12 @@ def load_models(spark: SparkSession, folder: str, key: str | None = None) -> lis
     entries, inputs, weights = map_concurrently(
         spark, lambda name: collect_bounded(table(name), name), ("saved_models", "saved_inputs", "saved_weights")
     )
-    nodes = table("saved_nodes")
-    fits_in_memory = nodes.count() <= ensemble.MAX_NODES
-    left_stored = [entry.model_key for entry in entries if entry.combine == "average" and not fits_in_memory]
-    loaded = collect_arrow(nodes.where(~F.col("model_key").isin(left_stored)), "tree nodes", ensemble.MAX_NODES)
+    loaded = collect_arrow(table("saved_nodes"), "tree nodes", ensemble.MAX_NODES)
 
     def classifier(entry: Row, names: list[str]) -> Model:
         if entry.combine == _NEIGHBORS:
             settings = spark.read.schema(_VOTE_SCHEMA).parquet(f"{folder}/saved_vote.parquet").first()
             return NeighborModel(spark.read.parquet(f"{folder}/saved_neighbors.parquet"), names, *settings)
-        if entry.model_key in left_stored:
-            return StoredForest(nodes.where(F.col("model_key") == entry.model_key).drop("model_key"), names)
         own_weights = {row.input_name: row.weight for row in weights if row.model_key == entry.model_key}
         in_order = {name: own_weights[name] for name in sorted(own_weights, key=names.index)}
         own_nodes = loaded.filter(pc.field("model_key") == entry.model_key).drop_columns("model_key")
@@ -158,9 +152,6 @@ def _tables(spark: SparkSession, model: SavedModel) -> dict[str, DataFrame]:
         rows["saved_models"] = [(*identity, _NEIGHBORS, 0.0)]
         vote = (classifier.n_neighbors, classifier.p, classifier.weights)
         tables |= {"saved_neighbors": classifier.known, "saved_vote": small_table(spark, [vote], _VOTE_SCHEMA)}
-    elif isinstance(classifier, StoredForest):
-        rows["saved_models"] = [(*identity, "average", 0.0)]
-        tables["saved_nodes"] = classifier.nodes.select(key, "*")
     else:
         rows["saved_models"] = [(*identity, classifier.combine, classifier.intercept)]
         rows["saved_weights"] = [(model.key, name, weight) for name, weight in classifier.weights.items()]

@@ -15,15 +15,15 @@ def log_odds(learner, local):
 
 
 def test_boosting_survives_losing_its_cache_before_every_pass(spark, development, local, monkeypatch):
-    expected, find = log_odds(GradientBoosting(development), local), passes.PassFinder.find
+    expected, find = log_odds(GradientBoosting(development), local), passes.SiblingPassFinder.find
 
     def forgetful_find(*arguments):
         spark.catalog.clearCache()
         return find(*arguments)
 
-    monkeypatch.setattr(passes.PassFinder, "find", forgetful_find)
+    monkeypatch.setattr(passes.SiblingPassFinder, "find", forgetful_find)
     monkeypatch.setattr(rows, "_TREES_PER_WRITE", 2)
-    np.testing.assert_array_equal(log_odds(GradientBoosting(development, max_broadcast_bytes=0), local), expected)
+    np.testing.assert_array_equal(log_odds(GradientBoosting(development), local), expected)
 
 
 def test_a_retried_task_draws_the_same_rows_and_counts_them_once(development, local, monkeypatch):
@@ -40,4 +40,4 @@ def test_a_retried_task_draws_the_same_rows_and_counts_them_once(development, lo
         return reduce(summer, fail_at_first if next(failing_passes, False) else partial_sums, *arguments)
 
     monkeypatch.setattr(ArraySummer, "reduce", unreliable_reduce)
-    np.testing.assert_array_equal(log_odds(GradientBoosting(development, max_broadcast_bytes=0), local), expected)
+    np.testing.assert_array_equal(log_odds(GradientBoosting(development), local), expected)

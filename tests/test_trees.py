@@ -1,5 +1,6 @@
 """Tree models against trees grown the obvious way, whether Spark divides the rows or the fits."""
 
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -7,12 +8,12 @@ import pytest
 
 from riskloom.arrays import sigmoid
 from riskloom.models.development import Fold, Trial
-from riskloom.models.trees import binning, growth, passes, rows
+from riskloom.models.trees import bagging, binning, ensemble, passes, rows, sampled_fits
 from riskloom.models.trees.bagging import DecisionTree, RandomForest
 from riskloom.models.trees.boosting import GradientBoosting, LeafwiseBoosting, RegularizedBoosting
 from riskloom.models.trees.ensemble import NO_CHILD
 from riskloom.models.trees.histograms import Block
-from riskloom.models.trees.settings import TreeSettings
+from riskloom.models.trees.settings import TreeSettings, drawn_inputs
 from riskloom.operators import array_sums
 from riskloom.tuning.cross_validation import average_precisions
 from tests.helpers import average_precision, keyed
@@ -31,6 +32,16 @@ def balanced(labels, trains):
     return trains.sum() / (2 * np.bincount(labels[trains])[labels])
 
 
+def assert_passes_grow_what_a_task_grows(learner, settings):
+    found = learner.fit(**settings).trees
+    if isinstance(learner, DecisionTree | RandomForest):
+        bundle = learner._whole_model(learner.defaults | settings)
+        expected = learner.model_of(learner.sample.trees(bagging._grow, bundle)).trees
+    else:
+        expected = learner.refit(**settings).trees
+    assert found.to_table(learner.data.input_names).equals(expected.to_table(learner.data.input_names))
+
+
 def test_cuts_part_all_of_few_values_and_even_out_many(development, local):
     cuts = dict(zip(development.input_names, binning.find_cuts(development, 16)))
     values = dict(zip(development.input_names, local.inputs.T))
@@ -144,30 +155,58 @@ def test_boosting_matches_the_textbook(development, local, learner_type):
 @pytest.mark.parametrize("learner_type", SMALL_MODELS)
 def test_dividing_the_rows_grows_the_very_same_trees(development, monkeypatch, learner_type):
     monkeypatch.setattr(rows, "_TREES_PER_WRITE", 2)
-    broadcast, partitioned = (learner_type(development, max_broadcast_bytes=limit) for limit in (2**20, 0))
-    expected, found = (learner.fit(**SMALL_MODELS[learner_type]).trees for learner in (broadcast, partitioned))
-    assert found.to_table(development.input_names).equals(expected.to_table(development.input_names))
+    assert_passes_grow_what_a_task_grows(learner_type(development), SMALL_MODELS[learner_type])
 
 
 @pytest.mark.parametrize("learner_type", [DecisionTree, RandomForest])
 def test_subtrees_finished_in_tasks_are_the_very_same(development, monkeypatch, learner_type):
     monkeypatch.setattr(passes, "MAX_HISTOGRAM_CELLS", 1000)
     monkeypatch.setattr(passes, "MAX_SUBTREE_ROWS", 200)
-    broadcast, partitioned = (learner_type(development, max_broadcast_bytes=limit) for limit in (2**20, 0))
-    expected, found = (learner.fit(**SMALL_MODELS[learner_type]).trees for learner in (broadcast, partitioned))
-    assert found.to_table(development.input_names).equals(expected.to_table(development.input_names))
+    assert_passes_grow_what_a_task_grows(learner_type(development), SMALL_MODELS[learner_type])
 
 
 @pytest.mark.parametrize("learner_type", [DecisionTree, RandomForest, LeafwiseBoosting])
-def test_shuffled_histograms_give_the_same_fold_scores(development, monkeypatch, learner_type):
+def test_shuffled_histograms_grow_the_very_same_trees(development, monkeypatch, learner_type):
     monkeypatch.setattr(array_sums, "MAX_UNSHUFFLED_BYTES", 0)
-    monkeypatch.setattr(passes, "MAX_HISTOGRAM_CELLS", 2000)
-    monkeypatch.setattr(rows, "_TREES_PER_WRITE", 2)
+    monkeypatch.setattr(passes, "MAX_HISTOGRAM_CELLS", 4000)
+    assert_passes_grow_what_a_task_grows(learner_type(development), SMALL_MODELS[learner_type] | {"max_depth": 3})
+
+
+@pytest.mark.parametrize("learner_type", [DecisionTree, RandomForest, LeafwiseBoosting])
+def test_a_search_learns_from_its_sample_and_validates_every_row_once(development, local, monkeypatch, learner_type):
     sizes = [{}] if learner_type is DecisionTree else [{"n_estimators": 1}, {"n_estimators": 3}]
     trials = [Trial(Fold(1, 2), size | {"max_depth": depth}) for size in sizes for depth in (1, 3)]
     trials.append(Trial(Fold(4, 0), sizes[0] | {"max_depth": 2}))
-    expected = average_precisions(learner_type(development), trials)
-    assert average_precisions(learner_type(development, max_broadcast_bytes=0), trials) == pytest.approx(expected)
+
+    def scores(max_search_rows):
+        found = learner_type(development, max_search_rows=max_search_rows).validation_scores(trials).toPandas()
+        return found.groupby(["trial", "score"]).sum()
+
+    unsampled, in_one_slice = scores(development.size), scores(250)
+    monkeypatch.setattr(sampled_fits, "SLICE_ROWS", 150)
+    assert scores(250).equals(in_one_slice) and not in_one_slice.equals(unsampled)
+    expected = [trial.fold.validates(local.folds).sum() for trial in trials]
+    assert in_one_slice.groupby("trial").sum().sum(axis=1).tolist() == expected
+
+
+@pytest.mark.parametrize("learner_type", [RandomForest, LeafwiseBoosting])
+def test_no_account_is_ever_collected(development, monkeypatch, learner_type):
+    collected, frame = set(), type(development.rows)
+    for action in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+
+        def recording(table, run=getattr(frame, action)):
+            collected.update(table.columns)
+            return run(table)
+
+        monkeypatch.setattr(frame, action, recording)
+    learner, settings = learner_type(development), SMALL_MODELS[learner_type]
+    learner.fit(**settings), learner.refit(**settings), average_precisions(learner, [Trial(Fold(1, 1), settings)])
+    assert "sums" in collected and collected.isdisjoint({"id", "label", "folds", "inputs", "bins", "scores", "score"})
+
+
+def test_every_subset_of_inputs_is_drawn_equally_often():
+    subsets = Counter(map(frozenset, drawn_inputs(np.arange(100_000, dtype=np.uint64), 6, 3).tolist()))
+    assert set(map(len, subsets)) == {3} and list(subsets.values()) == pytest.approx([5000] * 20, rel=0.06)
 
 
 @pytest.mark.parametrize("learner_type", [RandomForest, GradientBoosting])
@@ -193,7 +232,7 @@ def test_column_sampling_confines_each_tree(development):
     assert max(map(len, used)) == 2 and len(set.union(*used)) > 2
 
 
-def test_trees_too_large_to_broadcast_are_refused(development, monkeypatch):
-    monkeypatch.setattr(growth, "MAX_NODES", 4)
+def test_boosted_trees_too_large_to_broadcast_are_refused(development, monkeypatch):
+    monkeypatch.setattr(ensemble, "MAX_NODES", 4)
     with pytest.raises(ValueError, match="outgrow"):
-        DecisionTree(development, max_broadcast_bytes=0).fit()
+        GradientBoosting(development).fit()
