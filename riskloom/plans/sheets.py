@@ -10,7 +10,8 @@ from riskloom.functions.features import with_features
 from riskloom.operators import correlation, profiling, sheet_audit
 from riskloom.plans import common
 from riskloom.schema import CODES, FIELDS
-from riskloom.sizing import small_table, spread
+from riskloom.session import map_concurrently
+from riskloom.sizing import lookup_side, small_table, spread
 from riskloom.sources import sheets
 from riskloom.sources.csv_exports import read_csv_sheets
 from riskloom.sources.tables import read_sheet_rows
@@ -49,6 +50,25 @@ def import_csv_sheets(spark: SparkSession, csv_dir: str, output_dir: str | None
     return storage.write_table(customers, f"{common.output_folder(spark, output_dir)}/customers")
 
 
+def ingest_csv_sheets(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, deliveries: str | None = None
+) -> DataFrame:
+    """Go from a folder of CSV exports to the profile, the feature table and the training accounts.
+
+    ``deliveries`` is a Parquet table of each file_name's delivered_at, which decides between corrections. A file that
+    it does not list counts as delivered when it was last changed. Returns what became of each file's records.
+    """
+    folder, records = common.output_folder(spark, output_dir), read_csv_sheets(spark, csv_dir)
+    if deliveries:
+        listed = spark.read.parquet(deliveries).groupBy("file_name").agg(F.max("delivered_at").alias("listed_at"))
+        delivered_at = F.coalesce(F.col("listed_at").cast("timestamp_ntz"), "delivered_at")
+        records = records.join(lookup_side(listed), "file_name", "left").withColumn("delivered_at", delivered_at)
+    sheet_rows = storage.write_table(records.drop("listed_at"), f"{folder}/records/sheet_rows.parquet")
+    jobs = (sheet_profile_report, feature_table_build, accounts_from_sheets)
+    map_concurrently(spark, lambda job: job(spark, f"{folder}/records", folder), jobs)
+    return storage.write_table(sheets.record_fates(sheet_rows), f"{folder}/record_fates")
+
+
 def accounts_from_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the sheets' customers as the table ``card_accounts`` in ``from_sheets``, from which models can be trained.
 

@@ -1,87 +1,142 @@
 """Sheets exported as CSV files.
 
-Quoting follows RFC 4180: a cell may hold line breaks, and a backslash is an ordinary character. Spark reads such
-a file with a single task, because a split might begin inside a cell. That suits ordinary sheets. Very large ones
-are read line by line in parallel instead, and records that span lines are put together by counting quotes.
+A cell that starts with a quote may hold commas, line breaks and doubled quotes. Any other quote, and a backslash, is
+an ordinary character. Spark would give each such file to a single task, because a split might begin inside a cell.
+So files of every size are read line by line, and a machine with two states, inside or outside a quoted cell, tells
+which lines belong together.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskloom import storage
 from riskloom.operators.running_totals import running_totals_by_range
 from riskloom.schema import LABEL_TITLES
 from riskloom.sources.tables import SHEET_TEXT_SCHEMA
 
-MAX_UNSPLIT_BYTES = 512 * 2**20
+_FILE = ["file_name", "delivered_at"]
 
 # Spark reports the name percent-encoded, where a plus sign stands for itself.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_VISIBLE_PREFIX = "sheet"
 
-_CELL = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
-_WELL_QUOTED = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_A_CELL = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 def read_csv_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of exports as all-text sheet rows, each with its file_name.
+    """Every file of a folder as all-text sheet rows, whatever its name.
 
-    Raises ``ValueError`` if a file's header does not end in the label column.
+    line_no counts a file's records below the header, and delivered_at is the time of its last change. Raises
+    ``ValueError``, naming the file, if a header does not end in the label column or a quoted cell never closes.
     """
-    lines = spark.read.text(folder).selectExpr(
-        _FILE_NAME, "_metadata.file_size", "_metadata.file_block_start AS split_start", "value AS line"
-    )
-    largest = _check_headers(lines)
-    small_files = (
-        spark.read.csv(folder, SHEET_TEXT_SCHEMA, header=True, multiLine=True, escape='"')
-        .where(f"_metadata.file_size <= {MAX_UNSPLIT_BYTES}")
-        .selectExpr(_FILE_NAME, "*")
-    )
-    if largest <= MAX_UNSPLIT_BYTES:
-        return small_files
-    records = _records(lines.where(f"file_size > {MAX_UNSPLIT_BYTES}"))
-    large_files = records.withColumn("cells", _cells("record")).select("file_name", "cells.*")
-    return small_files.union(large_files)
-
-
-def _check_headers(lines: DataFrame) -> int:
-    """Check the first line of every file, and return the size of the largest file."""
+    lines = _read_lines(spark, folder)
+    _check_headers(lines)
+    return _records(lines).withColumn("cells", _cells("record")).select("file_name", "line_no", "delivered_at", "cells.*")
+
+
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    def read(path: str, file_name: str) -> DataFrame:
+        return spark.read.text(path, lineSep="\n").selectExpr(
+            f"{file_name} AS file_name",
+            "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS delivered_at",
+            "_metadata.file_block_start AS split_start",
+            "value AS line",
+        )
+
+    # No Spark reader opens a file whose name starts with _ or a dot, so those are copied under another name.
+    hidden = storage.hidden_files(spark, folder)
+    if not hidden:
+        return read(folder, _FILE_NAME)
+    copies = storage.new_folder(spark, "hidden-sheets")
+    for name in hidden:
+        storage.copy_file(spark, f"{folder}/{name}", f"{copies}/{_VISIBLE_PREFIX}{name}")
+    return read(folder, _FILE_NAME).union(read(copies, f"substr({_FILE_NAME}, {len(_VISIBLE_PREFIX) + 1})"))
+
+
+def _check_headers(lines: DataFrame) -> None:
     headers = (
-        lines.where("split_start = 0 AND line != ''")
+        lines.where((F.col("split_start") == 0) & _is_filled())
         .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_name", "file_size")
+        .groupBy("file_name")
         .agg(F.min_by("line", "position").alias("header"))
     )
-    has_label = F.trim(_cells("header")["y"]).isin(*LABEL_TITLES)
-    faulty_name = F.when(has_label, None).otherwise(F.col("file_name"))
-    faulty, largest = headers.agg(F.min(faulty_name), F.max("file_size")).first()
-    if faulty is not None:
-        raise ValueError(f"the header of {faulty} lacks the label column")
-    return largest or 0
+    has_label = F.coalesce(F.trim(_cells("header")["y"]).isin(*LABEL_TITLES), F.lit(False))
+    _refuse(headers.where(~has_label), "the header of {} lacks the label column")
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """(file_name, record) for all records below the header.
+    """The text of each record below the header. Only the few that span lines are grouped."""
+    numbered = running_totals_by_range(_with_quote_states(lines), ["file_name"], "split_start", "position", ["starts"])
+    below_header = numbered.withColumn("line_no", F.col("running_starts") - 1).where("line_no > 0")
+    whole = below_header.where("starts = 1 AND inside_after = 0").select(*_FILE, "line_no", F.col("line").alias("record"))
+    rejoined = (
+        below_header.where("inside_before = 1 OR inside_after = 1")
+        .groupBy(*_FILE, "line_no")
+        .agg(F.expr(r"array_join(sort_array(collect_list((split_start, position, line))).line, '\n') AS record"))
+    )
+    return whole.union(rejoined)
+
+
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Add inside_before and inside_after, the states around each line, and whether it ``starts`` a record.
 
-    A line with an odd number of quotes opens a record that spans lines, and the next such line closes it.
+    A line, and likewise a whole split, either ``sets`` the state whatever it was, or ``flips`` it, or keeps it. So
+    the splits of a file are first reduced to that effect, which gives each the state that it begins in.
     """
-    marked = lines.selectExpr(
-        "file_name",
-        "split_start",
-        "line",
-        "monotonically_increasing_id() AS position",
-        "int(line != '') AS filled",
-        """(length(line) - length(replace(line, '"'))) % 2 AS odd""",
+    line = F.col("line")
+    from_outside = line.contains('"') & line.rlike(_ENDS_INSIDE_A_CELL)
+    from_inside = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_A_CELL)
+    effects = lines.withColumns(
+        {
+            "position": F.monotonically_increasing_id(),
+            "sets": F.when(from_outside == from_inside, from_outside.cast("int")),
+            "flips": (from_outside & ~from_inside).cast("int"),
+        }
     )
-    counted = running_totals_by_range(marked, ["file_name"], "split_start", "position", ["filled", "odd"])
-    below_header, is_whole = counted.where("running_filled > 1"), F.expr("odd = 0 AND running_odd % 2 = 0")
-    rejoined = (
-        below_header.where(~is_whole)
-        .groupBy("file_name", F.expr("(running_odd + 1) DIV 2"))
-        .agg(F.expr(r"array_join(sort_array(collect_list((split_start, position, line))).line, '\n') AS record"))
+    split = ["file_name", "split_start"]
+    in_split = Window.partitionBy(*split).orderBy("position")
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
+
+    split_effects = _composed(effects, in_split).groupBy(*split).agg(
+        *(F.max_by(name, "position").alias(name) for name in ("sets", "flips"))
+    )
+    ends = _composed(split_effects, in_file).withColumn("inside_after", F.coalesce("sets", "flips"))
+    entries = storage.checkpoint(
+        ends.select(
+            *split,
+            F.lag("inside_after", default=0).over(in_file).alias("entry"),
+            (F.lead("split_start").over(in_file).isNull() & (F.col("inside_after") == 1)).alias("is_cut_off"),
+        )
     )
-    checked = f"IF(record RLIKE r'{_WELL_QUOTED}', record, raise_error('unbalanced quotes in ' || file_name))"
-    whole = below_header.where(is_whole).where("filled = 1").selectExpr("file_name", "line AS record")
-    return whole.union(rejoined.selectExpr("file_name", checked))
+    _refuse(entries.where("is_cut_off"), "a quoted cell of {} is never closed")
+
+    states = (
+        _composed(effects.join(entries, split), in_split)
+        .withColumn("inside_after", F.coalesce("sets", (F.col("entry") + F.col("flips")) % 2))
+        .withColumn("inside_before", F.coalesce(F.lag("inside_after").over(in_split), "entry"))
+    )
+    return storage.checkpoint(states.withColumn("starts", ((F.col("inside_before") == 0) & _is_filled()).cast("int")))
+
+
+def _composed(effects: DataFrame, order: WindowSpec) -> DataFrame:
+    """Replace each row's effect by that of all rows up to it."""
+    flips = F.sum("flips").over(order) % 2
+    counted = effects.withColumn("flips", flips)
+    last_set = F.last(F.col("sets") + F.col("flips"), ignorenulls=True).over(order)
+    return counted.withColumn("sets", (last_set + F.col("flips")) % 2)
+
+
+def _is_filled() -> Column:
+    return ~F.col("line").isin("", "\r")
+
+
+def _refuse(faulty: DataFrame, message: str) -> None:
+    (file_name,) = faulty.agg(F.min("file_name")).first()
+    if file_name is not None:
+        raise ValueError(message.format(file_name))
 
 
 def _cells(record: str) -> Column:
-    return F.from_csv(record, SHEET_TEXT_SCHEMA, {"escape": '"', "multiLine": "true"})
+    options = {"escape": '"', "multiLine": "true", "lineSep": "\n"}
+    return F.from_csv(F.rtrim(record, F.lit("\r")), SHEET_TEXT_SCHEMA, options)

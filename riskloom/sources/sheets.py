@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions import cells
 from riskloom.operators.versions import newest_per_key
@@ -43,6 +44,30 @@ def latest_customers(sheet_rows: DataFrame) -> DataFrame:
     return newest_per_key(identified, ["id"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
 
 
+def record_fates(sheet_rows: DataFrame) -> DataFrame:
+    """Per file, what becomes of its records on the way to accounts. Each counts under the first fate that fits."""
+    customers = customer_table(sheet_rows, DELIVERY_ORDER).select(*DELIVERY_ORDER, "id", "label")
+    winners = newest_per_key(customers.where("id IS NOT NULL"), ["id"], DELIVERY_ORDER)
+    records = sheet_rows.groupBy("file_name").agg(F.expr("count(*) AS n_records"))
+    labelled = customers.groupBy("file_name").agg(F.expr("count(*) AS n_labelled"), F.expr("count(id) AS n_identified"))
+    latest = winners.groupBy("file_name").agg(
+        F.expr("count(*) AS n_latest"),
+        F.expr("count_if(label IN (0, 1)) AS n_accounts"),
+        F.expr("count_if(label = 1) AS n_defaults"),
+    )
+    counts = records.join(labelled, "file_name", "left").join(latest, "file_name", "left").fillna(0)
+    return counts.selectExpr(
+        "file_name",
+        "n_records",
+        "n_records - n_labelled AS n_unlabelled",
+        "n_labelled - n_identified AS n_no_id",
+        "n_identified - n_latest AS n_superseded",
+        "n_latest - n_accounts AS n_bad_label",
+        "n_accounts",
+        "n_defaults",
+    )
+
+
 def numeric_cells(sheet_rows: DataFrame) -> DataFrame:
     """The fields and label of every data row as untruncated doubles, unlabelled rows included."""
     return data_rows(sheet_rows).selectExpr(

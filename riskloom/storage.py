@@ -67,6 +67,21 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
 
 
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folder's files that Spark's readers pass over, other than the markers that writers leave."""
+    file_system, pattern = _locate(spark, f"{path}/[_.]*")
+    names = (status.getPath().getName() for status in file_system.globStatus(pattern) or () if status.isFile())
+    return sorted(name for name in names if name not in ("_SUCCESS", ".DS_Store") and not name.endswith(".crc"))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file with the time of its last change."""
+    (from_system, original), (to_system, copy) = _locate(spark, source), _locate(spark, target)
+    configuration = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(from_system, original, to_system, copy, False, configuration)
+    to_system.setTimes(copy, from_system.getFileStatus(original).getModificationTime(), -1)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Create a file and return its fully qualified path."""
     file_system, file = _locate(spark, path)

@@ -1,11 +1,14 @@
 """Reading and profiling delivered sheets. The junk cells and notes here are made up for the tests."""
 
 import csv
+import io
+import os
+import random
 
 import pandas as pd
 import pytest
-from pyspark.errors import SparkRuntimeException
 
+from riskloom import cli
 from riskloom.operators import sheet_audit
 from riskloom.plans import sheets as plans
 from riskloom.schema import FEATURES, SHEET_CELLS, with_canonical_names
@@ -72,28 +75,54 @@ def test_quoted_line_breaks_and_backslashes_do_not_shift_csv_records(spark, tmp_
     assert {key: (row.file_name, row.limit_bal, row.pay_amt6, row.label) for key, row in loaded.items()} == expected
 
 
-@pytest.fixture
-def tiny_splits(spark, monkeypatch):
-    monkeypatch.setattr(csv_exports, "MAX_UNSPLIT_BYTES", 1000)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+@pytest.fixture(params=[700, 2**27], ids=["in splits", "whole"])
+def split_size(spark, request):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_a_large_csv_file_is_read_in_splits_with_every_cell_intact(spark, cluster_plans, tiny_splits, tmp_path):
-    notes = ["plain", 'one "quoted", word', "two\nlines\\", '"\n\n1,2,3\n""\n' * 40]
-    records = [[str(n), notes[n % 4], *["1"] * 21, notes[n % 3], "0"] for n in range(60)]
-    write_csv(tmp_path / "large.csv", HEADER, records[1:])
-    write_csv(tmp_path / "small.csv", HEADER, records[:1])
-    found = csv_exports.read_csv_sheets(spark, str(tmp_path)).drop("file_name").collect()
-    assert sorted(map(list, found)) == sorted(records)
+def test_stray_quotes_and_line_breaks_are_read_alike_at_any_size(spark, cluster_plans, split_size, tmp_path):
+    cells = ["plain", '5" disk', 'a "b" c', '"x, ""y"""', '"two\nlines\\"', '"\r\n"', '"' + '""\n\n1,"",3\n' * 90 + '"']
+    draw = random.Random(1)
+    lines = [",".join([str(n), *draw.choices(cells, k=3), *["1"] * 20, draw.choice(cells[:6])]) for n in range(40)]
+    body = "".join(line + draw.choice(["\n", "\r\n", "\n\n"]) for line in lines)
+    (tmp_path / "sheet.csv").write_text(",".join(HEADER) + "\n" + body, newline="")
 
+    found = csv_exports.read_csv_sheets(spark, str(tmp_path)).drop("file_name", "delivered_at").collect()
+    records = filter(None, csv.reader(io.StringIO(body, newline="")))
+    assert sorted(found) == [(line_no, *record) for line_no, record in enumerate(records, 1)]
 
-def test_a_stray_quote_in_a_split_file_fails_instead_of_swallowing_records(spark, tiny_splits, tmp_path):
-    lines = [",".join(HEADER), '1,5" disk' + ",0" * 23, *["2" + ",0" * 24] * 40]
-    (tmp_path / "large.csv").write_text("\n".join(lines))
-    with pytest.raises(SparkRuntimeException, match="unbalanced quotes in large.csv"):
-        csv_exports.read_csv_sheets(spark, str(tmp_path)).collect()
+
+def test_a_cell_that_never_closes_fails_instead_of_swallowing_records(spark, split_size, tmp_path):
+    lines = [",".join(HEADER), '1,"cut off' + ",0" * 23, *["2" + ",0" * 24] * 40]
+    (tmp_path / "broken.csv").write_text("\n".join(lines))
+    with pytest.raises(ValueError, match="broken.csv is never closed"):
+        csv_exports.read_csv_sheets(spark, str(tmp_path))
+
+
+def test_one_command_takes_exports_of_any_name_to_profile_features_and_accounts(spark, tmp_path):
+    def record(customer, label):
+        return [customer, *range(23), label]
+
+    files = {
+        "c.csv": [record(1, 0), record(2, 1), record(3, "n/a"), record("", 1)],
+        "_a.csv": [record(1, 1), record(4, 0), record(4, 7)],
+        ".b.csv": [record(2, 0), record(5, 1)],
+    }
+    exports, output = tmp_path / "exports", tmp_path / "output"
+    exports.mkdir()
+    (exports / "_SUCCESS").touch()
+    for day, (name, records) in enumerate(files.items(), 1):
+        write_csv(exports / name, HEADER, records)
+        os.utime(exports / name, (0, 86_400 * (day % 3)))
+    cli.main(["ingest_csv_sheets", str(exports), "--output", str(output)])
+
+    fates = {row[0]: row[1:] for row in spark.read.parquet(str(output / "record_fates")).collect()}
+    assert fates == {"c.csv": (4, 1, 1, 1, 0, 1, 1), "_a.csv": (3, 0, 0, 1, 1, 1, 1), ".b.csv": (2, 0, 0, 1, 0, 1, 1)}
+    assert sorted(row.id for row in read_accounts(spark, str(output / "from_sheets")).collect()) == [1, 2, 5]
+    assert pd.read_parquet(output / "feature_table").shape == (8, 49)
+    assert pd.read_parquet(output / "profile/sheet_overview").n_rows.item() == 9
 
 
 def test_a_csv_header_without_the_label_fails(spark, tmp_path):
