@@ -12,9 +12,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom import arrays
+from riskloom import arrays, storage
 from riskloom.models.additive import AdditiveModel
-from riskloom.models.development import ALL_ROWS, SCORES_SCHEMA, Fold, Learner, Settings, Trial, scores_batch
+from riskloom.models.development import (
+    ALL_ROWS,
+    SCORES_SCHEMA,
+    DevelopmentSet,
+    Fold,
+    Learner,
+    Settings,
+    Trial,
+    scores_batch,
+)
 from riskloom.operators.array_sums import ArraySummer
 from riskloom.operators.splitting import balanced_weights
 
@@ -30,6 +39,11 @@ class LogisticRegression(Learner):
     family = "logistic_regression"
     defaults = {"c": 1.0}
 
+    def __init__(self, data: DevelopmentSet):
+        super().__init__(data)
+        # A refit starts from a solution that its own search found for the same penalty.
+        self._solutions: dict[tuple[int, float], np.ndarray] = {}
+
     def _fit(self, settings: Settings) -> AdditiveModel:
         intercept, *weights = self._minimise([Trial(ALL_ROWS, settings)])[0].tolist()
         names = self.data.input_names
@@ -40,16 +54,24 @@ class LogisticRegression(Learner):
         return self.data.rows.mapInArrow(scorer, SCORES_SCHEMA)
 
     def _minimise(self, trials: Sequence[Trial]) -> np.ndarray:
-        """The intercept and coefficients of each trial. A step that raises the loss is halved."""
+        """The intercept and coefficients of each trial."""
         if any(trial.settings["c"] <= 0 for trial in trials):
             raise ValueError("c must be positive")
-        summer = ArraySummer(self.data.rows)
-        width = len(self.data.input_names) + 1
+        keys = [(trial.fold.outer, trial.settings["c"]) for trial in trials]
+        starts = np.array([self._solutions.get(key, np.zeros(len(self.data.input_names) + 1)) for key in keys])
+        with storage.cached(self.data.rows.drop("id")) as rows:
+            solutions = self._iterate(ArraySummer(rows), trials, starts)
+        self._solutions.update(zip(keys, solutions))
+        return solutions
+
+    def _iterate(self, summer: ArraySummer, trials: Sequence[Trial], points: np.ndarray) -> np.ndarray:
+        """Take Newton steps from these points. A step that raises the loss is halved."""
+        width = points.shape[1]
         weights = np.array([balanced_weights(*self.data.class_counts(trial.fold)) for trial in trials])
         penalties = np.outer([1 / trial.settings["c"] for trial in trials], np.arange(width) > 0)
         tolerance = _TOLERANCE * self.data.size
 
-        points, steps = np.zeros((2, len(trials), width))
+        steps = np.zeros_like(points)
         losses = np.full(len(trials), np.inf)
         active = list(range(len(trials)))
         for _ in range(MAX_ITERATIONS):

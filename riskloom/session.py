@@ -41,13 +41,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def limit_generated_methods(spark: SparkSession) -> None:
-    """Keep generated code small enough to be compiled, unless the session has chosen a limit of its own."""
-    name, limit = _METHOD_LIMIT
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, limit)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle feeds before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -65,7 +58,7 @@ def ship_library(spark: SparkSession) -> None:
         if package.is_dir():
             content = io.BytesIO()
             with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-                for module in sorted(package.rglob("*.py")):
+                for module in sorted(set(package.rglob("*.py")) - set(package.rglob("*_sql.py"))):
                     archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
             path = storage.new_folder(spark, package.name) + ".zip"
             context.addPyFile(storage.write_bytes(spark, path, content.getvalue()))
@@ -73,9 +66,12 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:
     """Submit independent Spark actions side by side, so that one's last tasks overlap with the next."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.schema import FIELD_TYPES, FIELDS, INPUTS, SHEET_CELLS, require_columns, with_canonical_names
-from riskloom.session import limit_generated_methods
 
 
 def _typed(names: Sequence[str]) -> str:
@@ -48,7 +47,6 @@ _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
-    limit_generated_methods(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -58,20 +56,24 @@ def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_rows")
 
 
-def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_accounts(spark: SparkSession, data_dir: str, label_column: str = "label") -> DataFrame:
     """The accounts, whether stored under this library's names, the codes X1..X23 and Y, or the sheets' titles.
 
-    Raises ``ValueError`` if the id or the label is absent. An absent field is null.
+    Raises ``ValueError`` if the id or ``label_column`` is absent. An absent field is null.
     """
-    limit_generated_methods(spark)
-    stored = with_canonical_names(spark.read.parquet(f"{data_dir}/card_accounts.parquet"))
+    stored = spark.read.parquet(f"{data_dir}/card_accounts.parquet")
+    if label_column == "label":
+        stored = with_canonical_names(stored)
+    else:
+        require_columns(stored, label_column)
+        stored = with_canonical_names(stored.withColumnRenamed(label_column, "_outcome"))
+        stored = stored.drop("label").withColumnRenamed("_outcome", "label")
     require_columns(stored, "id", "label")
     return stored.to(StructType.fromDDL(SCHEMAS["card_accounts"]))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the files that arrive in it. A backlog is worked off in batches of bounded size."""
-    limit_generated_methods(spark)
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes only folders and globs. This glob matches a single file as well as a folder.
