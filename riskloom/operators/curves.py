@@ -28,7 +28,12 @@ _MAX_BROADCAST_EDGES = 2_000_000
 
 def roc_curve(scores: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
     """The exact ROC curve from the origin. A threshold midway between equal steps adds nothing and is dropped."""
-    corners = _thresholds(scores, keys).where(
+    return roc_curve_at(_thresholds(scores, keys), keys)
+
+
+def roc_curve_at(thresholds: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
+    """``roc_curve`` from a threshold table."""
+    corners = thresholds.where(
         "point_no = 1 OR NOT (positives <=> next_positives AND negatives <=> next_negatives)"
     )
     kept = corners.select(*keys, "score", "tp", "fp", "total_positives", "total_negatives", "points")
@@ -38,7 +43,12 @@ def roc_curve(scores: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
 
 def pr_curve(scores: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
     """Precision and recall at every distinct probability, after a starting point at recall 0."""
-    return _with_origin(_thresholds(scores, keys), keys).selectExpr(
+    return pr_curve_at(_thresholds(scores, keys), keys)
+
+
+def pr_curve_at(thresholds: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
+    """``pr_curve`` from a threshold table."""
+    return _with_origin(thresholds, keys).selectExpr(
         *keys,
         "point_no",
         "threshold",

@@ -61,16 +61,26 @@ def confusion_matrix(scores: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> Dat
     return confusion_metrics(scores, keys).selectExpr(*keys, f"stack(4, {cells}) AS (label, prediction, n)")
 
 
-def metrics_table(scores: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
-    """n, n_defaults and the six ``METRICS`` per group. Scores are never binned."""
+def score_thresholds(scores: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
+    """The threshold table of the ranking scores, with each score's flagged rows and those without a probability."""
     per_score = scores.groupBy(*keys, ranking_score().alias("score")).agg(
         *class_counts(),
         F.expr("count_if(label = 1 AND prediction = 1) AS caught"),
         F.expr("count_if(label = 0 AND prediction = 1) AS false_alarms"),
+        F.expr("count_if(probability IS NULL) AS ungraded"),
     )
+    return threshold_table(per_score, keys)
+
+
+def metrics_table(scores: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
+    """n, n_defaults and the six ``METRICS`` per group. Scores are never binned."""
+    return metrics_at(score_thresholds(scores, keys), keys)
+
+
+def metrics_at(thresholds: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
+    """``metrics_table`` from ``score_thresholds``."""
     totals = (
-        threshold_table(per_score, keys)
-        .groupBy(*keys)
+        thresholds.groupBy(*keys)
         .agg(
             roc_auc(),
             average_precision(),

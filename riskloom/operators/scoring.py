@@ -1,9 +1,9 @@
 """Applying saved models: risk bands for applications, and predictions for holdout accounts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import decisions
@@ -46,10 +46,14 @@ def with_probability(
     applications: DataFrame, model: SavedModel, formulas: Formulas = SERVING, name: str = "probability"
 ) -> DataFrame:
     """Add the model's default probability, leaving the other columns as they are."""
-    aliases = {column: f"_kept{position}" for position, column in enumerate(applications.columns)}
-    copies = (f"`{column}` AS {alias}" for column, alias in aliases.items())
-    scored = model.transform(with_serving_features(applications.selectExpr("*", *copies), formulas))
-    return scored.selectExpr(*(f"{alias} AS `{column}`" for column, alias in aliases.items()), f"probability AS {name}")
+    return _with_output(applications, model.transform, formulas, F.col("probability").alias(name))
+
+
+def with_log_odds(applications: DataFrame, model: SavedModel, name: str = "log_odds") -> DataFrame:
+    """Add the total of a model that sums up to log odds, leaving the other columns as they are."""
+    if not isinstance(model.classifier, AdditiveModel) or model.classifier.combine != "logistic":
+        raise ValueError(f"{model.key} does not add up to log odds")
+    return _with_output(applications, model.preprocessor.transform, SERVING, model.classifier.raw_score().alias(name))
 
 
 def with_decisions(applications: DataFrame, model: SavedModel) -> DataFrame:
@@ -88,35 +92,47 @@ def feature_report(applications: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def predictions(prepared_rows: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
-    """(feature_set, model, id, label, prediction, probability) from models that share a preprocessor.
+    """(feature_set, model, id, label, prediction, probability) from models that share a preprocessor."""
+    return _predict(prepared_rows, models, lambda model, rows: rows)
 
-    All additive models score in the same scan.
-    """
+
+def score_accounts(accounts: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
+    """``predictions`` for labelled accounts, each feature set prepared by its saved preprocessor."""
+
+    def prepare(model: SavedModel, rows: DataFrame) -> DataFrame:
+        kept = (name for name in rows.columns if name.startswith("_"))
+        return model.preprocessor.transform(rows.select(*kept, "_account.*"))
+
+    return _predict(with_features(accounts).select(F.struct("*").alias("_account")), models, prepare)
+
+
+def _predict(
+    rows: DataFrame, models: Sequence[SavedModel], prepare: Callable[[SavedModel, DataFrame], DataFrame]
+) -> DataFrame:
+    """All additive models score in the same scan, one feature set after the other."""
     additive = [model for model in models if isinstance(model.classifier, AdditiveModel)]
-    parts = [
-        model.classifier.transform(prepared_rows).withColumns(_names(model))
-        for model in models
-        if model not in additive
-    ]
-    if additive:
-        raw_scores = {f"_raw{position}": model.classifier.raw_score() for position, model in enumerate(additive)}
-        outputs = (
-            _names(model) | model.classifier.outputs(F.col(raw_score)) for model, raw_score in zip(additive, raw_scores)
-        )
-        records = (F.struct(*(value.alias(name) for name, value in output.items())) for output in outputs)
-        parts.append(prepared_rows.withColumns(raw_scores).select("id", "label", F.inline(F.array(*records))))
+    others = (model for model in models if model not in additive)
+    parts = [model.classifier.transform(prepare(model, rows)).withColumns(_names(model)) for model in others]
+    records = []
+    for feature_set in sorted({model.feature_set for model in additive}):
+        rivals = {f"_raw{number}": model for number, model in enumerate(additive) if model.feature_set == feature_set}
+        raw_scores = {name: model.classifier.raw_score() for name, model in rivals.items()}
+        rows = prepare(next(iter(rivals.values())), rows).withColumns(raw_scores)
+        outputs = (_names(model) | model.classifier.outputs(F.col(name)) for name, model in rivals.items())
+        records += (F.struct(*(value.alias(name) for name, value in output.items())) for output in outputs)
+    if records:
+        parts.append(rows.select("id", "label", F.inline(F.array(*records))))
     columns = ("feature_set", "model", "id", "label", "prediction", "probability")
     return reduce(DataFrame.union, (part.select(*columns) for part in parts))
 
 
-def score_accounts(accounts: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
-    """``predictions`` for labelled accounts, each feature set prepared by its saved preprocessor."""
-    featured = with_features(accounts)
-    parts = []
-    for feature_set in sorted({model.feature_set for model in models}):
-        rivals = [model for model in models if model.feature_set == feature_set]
-        parts.append(predictions(rivals[0].preprocessor.transform(featured), rivals))
-    return reduce(DataFrame.union, parts)
+def _with_output(
+    applications: DataFrame, transform: Callable[[DataFrame], DataFrame], formulas: Formulas, output: Column
+) -> DataFrame:
+    aliases = {column: f"_kept{position}" for position, column in enumerate(applications.columns)}
+    copies = (f"`{column}` AS {alias}" for column, alias in aliases.items())
+    scored = transform(with_serving_features(applications.selectExpr("*", *copies), formulas))
+    return scored.select(*(F.col(alias).alias(column) for column, alias in aliases.items()), output)
 
 
 def _names(model: SavedModel) -> dict:

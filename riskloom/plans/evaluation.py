@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import storage
-from riskloom.operators import comparison, curves, importances, metrics, scoring
+from riskloom.operators import calibration, comparison, curves, importances, metrics, scoring, significance
 from riskloom.operators.splitting import holdout_rows, with_split
 from riskloom.plans import common
 from riskloom.plans.common import holdout_scores
@@ -86,31 +86,64 @@ def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_importances(spark, [data_dir])
 
 
-def score_saved_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the test accounts with every saved model, and write one long table to ``predictions``."""
-    holdout = holdout_rows(with_split(read_accounts(spark, data_dir)))
-    scores = scoring.score_accounts(holdout, model_store.load_models(spark, data_dir))
-    return write_predictions(scores, common.output_folder(spark, output_dir))
+def score_saved_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_set: int | None = None
+) -> DataFrame:
+    """Score the test accounts with the saved models, of all sets or of one, into the long table ``predictions``."""
+    models = saved_models_of(spark, data_dir, feature_set)
+    scores = scoring.score_accounts(holdout_rows(with_split(read_accounts(spark, data_dir))), models)
+    return write_predictions(scores, [model.feature_set for model in models], common.output_folder(spark, output_dir))
 
 
-def model_comparison_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the saved models on the test accounts, write every comparison table, and return the ranked metrics."""
+def model_comparison_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_set: int | None = None
+) -> DataFrame:
+    """Score the saved models on the test accounts, write every comparison table, and return the ranked metrics.
+
+    With ``feature_set`` only that set is evaluated, and the results of the others stay as they are.
+    """
     folder = common.output_folder(spark, output_dir)
-    return write_comparison(score_saved_models(spark, data_dir, folder), [data_dir], folder).drop("n_defaults")
+    scores = score_saved_models(spark, data_dir, folder, feature_set)
+    return write_comparison(scores, [data_dir], folder).drop("n_defaults")
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's probabilities, which class weights inflate, mapped to observed default rates in the same order."""
+    return calibration.isotonic_steps(holdout_scores(spark, data_dir))
+
+
+def model_difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two models of a feature set, whether their ROC AUCs differ by more than holdout noise."""
+    return significance.auc_differences(holdout_scores(spark, data_dir))
+
+
+def saved_models_of(spark: SparkSession, store: str, feature_set: int | None) -> list[model_store.SavedModel]:
+    """The store's models of one feature set, or of all. Raises ``ValueError`` if there are none."""
+    models = [model for model in model_store.load_models(spark, store) if feature_set in (None, model.feature_set)]
+    if not models:
+        raise ValueError(f"{store} has no saved models of feature set {feature_set or 'any'}")
+    return models
 
 
-def write_predictions(scores: DataFrame, folder: str) -> DataFrame:
-    return storage.write_table(scores, f"{folder}/predictions")
+def write_predictions(scores: DataFrame, feature_sets: Sequence[int], folder: str) -> DataFrame:
+    """Replace the predictions of these feature sets, and return them as read back."""
+    path = f"{folder}/predictions"
+    scores.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "feature_set")
+    written = scores.sparkSession.read.schema(scores.schema).parquet(path)
+    return written.where(F.col("feature_set").isin(*set(feature_sets))).select(scores.columns)
 
 
 def write_comparison(scores: DataFrame, stores: Sequence[str], folder: str) -> DataFrame:
     """Write ``results/set_<size>/<table>`` for the scores of the models in these stores, and return their metrics."""
     spark = scores.sparkSession
-    measured = storage.checkpoint(metrics.metrics_table(scores))
+    # A saved model gives a probability to all accounts or to none, so one sort serves the metrics and both curves.
+    thresholds = storage.checkpoint(metrics.score_thresholds(scores))
+    graded = thresholds.where("ungraded = 0")
+    measured = storage.checkpoint(metrics.metrics_at(thresholds))
     sizes = [row.feature_set for row in collect_bounded(measured.select("feature_set").distinct(), "feature sets")]
     tables = {
-        "roc_curve": lambda: curves.roc_curve(scores),
-        "pr_curve": lambda: curves.pr_curve(scores),
+        "roc_curve": lambda: curves.roc_curve_at(graded),
+        "pr_curve": lambda: curves.pr_curve_at(graded),
         "probability_histogram": lambda: comparison.probability_histogram(scores),
         "confusion_matrix": lambda: metrics.confusion_matrix(scores),
         "top_feature_importances": lambda: _top_importances(spark, stores),

@@ -192,3 +192,23 @@ SAVED_MODEL_SCORES = f"""
     SELECT feature_set, model, id, label, prediction, probability FROM outputs JOIN card_accounts ON id = row_key"""
 
 SAVED_MODEL_COMPARISON = f"WITH scores AS MATERIALIZED ({SAVED_MODEL_SCORES}) FROM {_ranked('scores')}"
+
+AUC_DIFFERENCES = f"""
+    WITH scores AS (SELECT *, coalesce(probability, prediction) AS score FROM {LOGGED_SCORES}),
+    shared AS MATERIALIZED (
+        SELECT feature_set, a.model AS model_a, b.model AS model_b, id, label, a.score AS a, b.score AS b
+        FROM scores a JOIN scores b USING (feature_set, id, label) WHERE a.model < b.model
+    ), placed AS (
+        SELECT own.feature_set, own.model_a, own.model_b, own.id, own.label,
+            {listed("ab", "avg((1 + sign(own.{0} - other.{0}) * (own.label - other.label)) / 2) AS {0}")}
+        FROM shared own LEFT JOIN shared other
+            ON (own.feature_set, own.model_a, own.model_b, own.label)
+                = (other.feature_set, other.model_a, other.model_b, 1 - other.label)
+        GROUP BY ALL
+    )
+    SELECT feature_set, model_a, model_b, count(*) AS n, sum(label)::BIGINT AS n_defaults,
+        avg(a) FILTER (label = 1) AS auc_a, avg(b) FILTER (label = 1) AS auc_b,
+        sqrt(var_samp(a - b) FILTER (label = 1) / n_defaults + var_samp(a - b) FILTER (label = 0) / (n - n_defaults))
+            AS std_error,
+        abs(auc_a - auc_b) > 1.96 * std_error + 1e-12 AS significant
+    FROM placed GROUP BY feature_set, model_a, model_b"""

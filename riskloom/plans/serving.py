@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import storage
+from riskloom.functions.decisions import DEFAULT_THRESHOLD, risk_band
+from riskloom.functions.features import with_features
 from riskloom.models.development import DevelopmentSet
 from riskloom.models.trees.boosting import LeafwiseBoosting
-from riskloom.operators import monitoring, scoring
+from riskloom.operators import drift, monitoring, reviews, scoring
 from riskloom.plans import common
 from riskloom.plans.common import applications, served_model
-from riskloom.schema import FEATURES, INPUTS
+from riskloom.schema import DEMOGRAPHICS, FEATURES, INPUTS
 from riskloom.sizing import spread
 from riskloom.sources import model_store
 from riskloom.sources.messages import parse_messages
@@ -100,3 +102,35 @@ def risk_band_outcomes(spark: SparkSession, data_dir: str, model_dir: str | None
     scorable = scoring.scorable(applications(spark, data_dir))
     decided = scoring.with_decisions(scorable, served_model(spark, data_dir, model_dir))
     return monitoring.band_outcomes(decided, read_accounts(spark, data_dir))
+
+
+def decision_reasons(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The three inputs that most raise the risk of each application that is high-risk or sent to manual review."""
+    return reviews.decision_reasons(applications(spark, data_dir), served_model(spark, data_dir, model_dir))
+
+
+def application_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Month by month, how far the applications' inputs and scores are distributed from those of the accounts."""
+    model = served_model(spark, data_dir, model_dir)
+
+    def with_score(rows: DataFrame) -> DataFrame:
+        return scoring.with_log_odds(rows, model).withColumn("score", F.round("log_odds", 9))
+
+    accounts = spread(read_accounts(spark, data_dir)).withColumn("threshold", F.lit(DEFAULT_THRESHOLD))
+    received = applications(spark, data_dir).withColumn("month_start", F.trunc(F.to_date("received_at"), "month"))
+    return drift.stability_index(with_score(accounts), with_score(received), (*INPUTS, "score"), "month_start")
+
+
+def portfolio_risk_review(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Write every account's risk band to ``account_risk``, and report bands, exposure and error rates.
+
+    The report is overall and by the demographic fields, which the models leave out but may still treat unevenly.
+    """
+    accounts = with_features(spread(read_accounts(spark, data_dir))).withColumn("balance", F.col("bill_amt1"))
+    scored = served_model(spark, data_dir, model_dir).transform(accounts)
+    band = risk_band(F.col("probability"), F.lit(DEFAULT_THRESHOLD)).alias("risk_band")
+    banded = scored.select("id", *DEMOGRAPHICS, F.col("balance").alias("bill_amt1"), "label", "probability", band)
+    path = f"{common.output_folder(spark, output_dir)}/account_risk"
+    return reviews.segment_review(storage.write_table(banded, path))

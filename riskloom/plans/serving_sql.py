@@ -5,7 +5,7 @@ from riskloom.operators.scoring import DEFAULT_PROFILE
 from riskloom.plans.accounts_sql import featured, listed, long_values
 from riskloom.plans.evaluation_sql import saved_model_outputs
 from riskloom.plans.sheets_sql import number
-from riskloom.schema import CODES, FEATURES, FIELD_TYPES, INPUTS
+from riskloom.schema import CODES, DEMOGRAPHICS, FEATURES, FIELD_TYPES, INPUTS
 
 _SERVED = "(FROM saved_models WHERE model_key = 'leafwise_boosting_44')"
 _BANDS = "(VALUES ('Low'), ('Medium'), ('High'))"
@@ -24,7 +24,7 @@ def decided(source: str = _APPLICATIONS, serving: bool = True) -> str:
     return f"""(
         WITH RECURSIVE filled AS MATERIALIZED (FROM {_filled(source)}),
         {saved_model_outputs(featured("(FROM filled WHERE threshold BETWEEN 0.1 AND 0.9)", serving), _SERVED)}
-        SELECT filled.*, probability, printf('%.2f%%', 100 * probability) AS probability_text,
+        SELECT filled.*, total, probability, printf('%.2f%%', 100 * probability) AS probability_text,
             CASE WHEN probability >= threshold THEN 'High' WHEN probability >= threshold / 2 THEN 'Medium'
                 WHEN probability IS NOT NULL THEN 'Low' END AS risk_band,
             CASE WHEN probability IS NULL THEN NULL WHEN threshold < 0.4 THEN 'Conservative'
@@ -116,3 +116,58 @@ BAND_OUTCOMES = f"""
         n_defaulters / nullif(n_customers, 0) AS default_rate
     FROM {_BANDS} bands(risk_band) LEFT JOIN {decided()} USING (risk_band)
     LEFT JOIN (SELECT id, label FROM card_accounts) ON customer_id = id GROUP BY risk_band"""
+
+
+
+def _inputs_and_score(source: str, month: str) -> str:
+    """The long values of a source that is keyed by row_key."""
+    scorable = f"(SELECT row_key, 0.5 AS threshold, {listed(INPUTS)} FROM {source})"
+    scored = f"""(
+        SELECT s.*, {month} AS month_start, round(total, 9) AS score
+        FROM {source} s JOIN {decided(scorable)} USING (row_key)
+    )"""
+    return long_values(scored, (*INPUTS, "score"), "month_start")
+
+
+MONTHLY_STABILITY = f"""
+    WITH baseline AS MATERIALIZED (FROM {_inputs_and_score("(SELECT id AS row_key, * FROM card_accounts)", "NULL::DATE")}),
+    observed AS MATERIALIZED (FROM {_inputs_and_score(_APPLICATIONS, "date_trunc('month', received_at)::DATE")}),
+    deciles AS (
+        SELECT column_name, list_distinct([sorted[ceil(k * len(sorted) / 10)::INT] FOR k IN range(1, 10)]) AS edges
+        FROM (SELECT column_name, list(value ORDER BY value) FILTER (value NOTNULL) AS sorted FROM baseline GROUP BY ALL)
+    ), counts AS (
+        SELECT month_start, column_name, IF(value IS NULL, -1, len([e FOR e IN edges IF e < value])) AS bin, count(*) AS k
+        FROM (FROM baseline UNION ALL FROM observed) JOIN deciles USING (column_name) GROUP BY ALL
+    ), shares AS (
+        SELECT bins.*, coalesce(a.k, 0) AS seen,
+            (seen + 0.5) / sum(seen + 0.5) OVER variable AS now,
+            (coalesce(b.k, 0) + 0.5) / sum(coalesce(b.k, 0) + 0.5) OVER variable AS before
+        FROM (
+            SELECT month_start, column_name, unnest(range(-1, len(edges) + 1)) AS bin
+            FROM deciles, (SELECT DISTINCT month_start FROM observed)
+        ) bins
+        LEFT JOIN counts a USING (month_start, column_name, bin)
+        LEFT JOIN (SELECT * EXCLUDE (month_start) FROM counts WHERE month_start IS NULL) b USING (column_name, bin)
+        WINDOW variable AS (PARTITION BY month_start, column_name)
+    )
+    SELECT month_start, column_name AS variable, sum(seen)::BIGINT AS n, max(seen) FILTER (bin = -1) AS n_missing,
+        count(*)::INT AS n_bins, sum((now - before) * ln(now / before)) AS psi
+    FROM shares GROUP BY ALL"""
+
+SEGMENT_RISK = f"""
+    WITH RECURSIVE {saved_model_outputs(featured("(SELECT id AS row_key, * FROM card_accounts)"), _SERVED)},
+    members AS (
+        SELECT unnest({["all", *DEMOGRAPHICS]}) AS field,
+            unnest(['all', {listed(DEMOGRAPHICS, "coalesce({0}::VARCHAR, 'missing')")}]) AS segment,
+            label, probability, probability >= 0.5 AS is_high, bill_amt1
+        FROM outputs JOIN card_accounts ON id = row_key
+    ), ranked AS (
+        SELECT *, rank() OVER ascending + (count(*) OVER (PARTITION BY field, segment, probability) - 1) / 2 AS midrank
+        FROM members WINDOW ascending AS (PARTITION BY field, segment ORDER BY probability)
+    )
+    SELECT field, segment, count(*) AS n, sum(label)::BIGINT AS n_defaults, count(*) FILTER (is_high) AS n_high,
+        count(*) FILTER (probability >= 0.25) - n_high AS n_medium, n - n_high - n_medium AS n_low,
+        avg(probability) AS mean_probability, sum(IF(is_high AND bill_amt1 > 0, bill_amt1, 0)) AS high_exposure,
+        avg(is_high::INT) FILTER (label = 1) AS recall, avg(is_high::INT) FILTER (label = 0) AS false_alarm_rate,
+        (avg(midrank) FILTER (label = 1) - (n_defaults + 1) / 2) / nullif(n - n_defaults, 0) AS roc_auc
+    FROM ranked GROUP BY field, segment"""
