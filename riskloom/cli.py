@@ -2,16 +2,50 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from riskloom import storage
-from riskloom.plans import accounts, evaluation, fitting, preparation, scorecards, serving, sheets, streams, training
+from riskloom.plans import (
+    accounts,
+    common,
+    evaluation,
+    fitting,
+    preparation,
+    scorecards,
+    serving,
+    sheets,
+    streams,
+    studies,
+    training,
+)
+from riskloom.schema import FEATURE_SETS
 from riskloom.session import build_session
 
-_MODULES = (sheets, accounts, preparation, scorecards, fitting, training, evaluation, serving, streams)
+_MODULES = (sheets, accounts, preparation, scorecards, fitting, training, studies, evaluation, serving, streams)
+
+# The flag for each parameter that a command may have.
+_OPTIONS = {
+    "model_dir": ("--model", {"help": "a trained model to use instead of the served one"}),
+    "stages": ("--stages", {"nargs": "+", "choices": common.STAGES, "help": "what to run; by default both"}),
+    "feature_set": ("--feature-set", {"type": int, "choices": FEATURE_SETS, "help": "the only set to work on"}),
+    "deliveries": ("--deliveries", {"help": "a Parquet table of file_name and delivered_at"}),
+    "val_percent": ("--val-percent", {"type": int, "help": "the validation split's share"}),
+    "test_percent": ("--test-percent", {"type": int, "help": "the test split's share"}),
+    "seed": ("--seed", {"type": int, "help": "the seed of the split"}),
+    "seeds": ("--seeds", {"type": int, "nargs": "+", "help": "the seeds to try"}),
+    "shares": ("--shares", {"type": int, "nargs": 2, "action": "append", "help": "validation and test percent"}),
+    "label_column": ("--label-column", {"help": "the column that holds the outcome"}),
+    "n_draws": ("--draws", {"type": int, "help": "how many scorecards each outer fold tries"}),
+    "space": ("--space", {"type": json.loads, "help": "a JSON object with the values of each scorecard setting"}),
+    "outer_folds": ("--outer-folds", {"type": int, "help": "the number of outer folds"}),
+    "inner_folds": ("--inner-folds", {"type": int, "help": "the number of inner folds"}),
+    "objective": ("--objective", {"help": "accuracy, precision, recall or f1"}),
+    "objectives": ("--objectives", {"nargs": "+", "help": "some of accuracy, precision, recall and f1"}),
+}
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -52,9 +86,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", dest="output_dir", help="the folder to write to")
         command.add_argument("--master", help="the Spark master, if spark-submit does not name one")
         command.add_argument("--rows", type=int, default=25, help="how many result rows to print")
-        accepted = inspect.signature(function).parameters
-        if "model_dir" in accepted:
-            command.add_argument("--model", dest="model_dir", help="a trained model to use instead of the served one")
-        if "stages" in accepted:
-            command.add_argument("--stages", nargs="+", choices=training.STAGES, help="what to run; by default both")
+        for parameter in filter(_OPTIONS.__contains__, inspect.signature(function).parameters):
+            flag, settings = _OPTIONS[parameter]
+            command.add_argument(flag, dest=parameter, **settings)
     return parser

@@ -36,6 +36,15 @@ def f1() -> Column:
     return share("2 * tp", "2 * tp + fp + fn")
 
 
+_METRICS = {"accuracy": accuracy, "precision": precision, "recall": recall, "f1": f1}
+
+
+def metric(name: str) -> Column:
+    if name not in _METRICS:
+        raise ValueError(f"the metric must be one of {', '.join(_METRICS)}, not {name!r}")
+    return _METRICS[name]()
+
+
 def metrics() -> list[Column]:
     """Accuracy, precision, recall and F1, under those names."""
-    return [metric().alias(metric.__name__) for metric in (accuracy, precision, recall, f1)]
+    return [metric(name).alias(name) for name in _METRICS]

@@ -12,7 +12,7 @@ from riskloom import storage
 from riskloom.functions import literals
 from riskloom.functions.features import with_features
 from riskloom.operators import summaries
-from riskloom.operators.splitting import with_split
+from riskloom.operators.splitting import SplitOptions, with_split
 from riskloom.schema import CATEGORICAL, FEATURES
 from riskloom.session import map_concurrently
 from riskloom.sizing import collect_bounded, is_few_small_files
@@ -133,9 +133,11 @@ class PreparedData:
         return PreparedData(self.rows.select("id", "split", *smaller.input_names, "label"), smaller)
 
 
-def prepare(accounts: DataFrame, columns: Sequence[str], exact_medians: bool = True) -> PreparedData:
+def prepare(
+    accounts: DataFrame, columns: Sequence[str], exact_medians: bool = True, split: SplitOptions = SplitOptions()
+) -> PreparedData:
     """Split the accounts, fit preprocessing of ``columns`` on the train split only, and apply it to all."""
-    rows = with_split(accounts)
+    rows = with_split(accounts, *split)
     if set(columns) & set(FEATURES):
         # The features are used several times over. On a large table, deriving them again costs less than storing them.
         if is_few_small_files(accounts):

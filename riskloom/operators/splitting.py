@@ -7,6 +7,7 @@ order, partitioning or a retried task. Class shares are exact, not expected valu
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ _MAX_RANGE_DIGITS = 5
 _HASH_DIGITS = 32
 
 
+class SplitOptions(NamedTuple):
+    """The arguments of ``with_split``."""
+
+    val_percent: int = 15
+    test_percent: int = 15
+    seed: int = SEED
+
+
 @dataclass(frozen=True)
 class _Boundary:
     """The search for a split's last account: it is ``rank``-th of the ``size`` whose hash has ``prefix``."""

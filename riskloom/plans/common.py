@@ -1,6 +1,6 @@
 """Inputs and output folders that the queries share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,15 @@ from riskloom.session import map_concurrently
 from riskloom.sources.model_store import SERVED_MODEL, SavedModel, load_model
 from riskloom.sources.tables import read_accounts, read_table
 
+STAGES = ("train", "evaluate")
+
+
+def checked_stages(stages: Iterable[str]) -> set[str]:
+    stages = set(stages)
+    if not stages or not stages <= set(STAGES):
+        raise ValueError(f"stages must be among {STAGES}")
+    return stages
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else storage.new_folder(spark, "output")

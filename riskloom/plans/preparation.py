@@ -11,7 +11,7 @@ from riskloom.plans import common
 from riskloom.schema import CATEGORICAL, DEMOGRAPHICS, FEATURE_SETS
 from riskloom.session import map_concurrently
 from riskloom.sizing import small_table, spread
-from riskloom.sources.prepared import load_prepared, save_prepared
+from riskloom.sources.prepared import load_prepared, record_source, save_prepared
 from riskloom.sources.tables import read_accounts
 
 logger = logging.getLogger(__name__)
@@ -75,17 +75,31 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prepare_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    val_percent: int = 15,
+    test_percent: int = 15,
+    seed: int = splitting.SEED,
+    label_column: str = "label",
+) -> DataFrame:
     """Write the prepared splits and the preprocessor of every feature set under ``prepared``.
 
-    Returns the full set as read back. An input that the train split gave no reason to make is returned as null.
+    Training jobs that are given the same ``output_dir`` learn from these splits. Returns the full set as read back.
+    An input that the train split gave no reason to make is returned as null.
     """
     folder = f"{common.output_folder(spark, output_dir)}/prepared"
-    full = common.prepared_accounts(spark, data_dir, _FULL_SET)
-    sets = {size: full.restricted_to(columns) for size, columns in FEATURE_SETS.items()}
-    map_concurrently(spark, lambda size: save_prepared(sets[size], folder, size), sets)
+    accounts = read_accounts(spark, data_dir, label_column)
+    split = splitting.SplitOptions(val_percent, test_percent, seed)
+    save_prepared(preprocessing.prepare(accounts, FEATURE_SETS[_FULL_SET], split=split), folder, _FULL_SET)
 
+    # The smaller sets are projections of the written one, so nothing is split or derived a second time.
     written = load_prepared(spark, folder, _FULL_SET)
+    smaller = {size: written.restricted_to(columns) for size, columns in FEATURE_SETS.items() if size != _FULL_SET}
+    map_concurrently(spark, lambda size: save_prepared(smaller[size], folder, size), smaller)
+    record_source(accounts, label_column, folder)
+
     inputs = (*_NUMERIC_INPUTS, "ever_severe_delq_0", "ever_severe_delq_1")
     made = written.preprocessor.input_names
     columns = (name if name in made else f"double(NULL) AS {name}" for name in inputs)

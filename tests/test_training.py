@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 from riskloom.models.development import DevelopmentSet
 from riskloom.models.knn import NearestNeighbors
 from riskloom.models.logistic import LogisticRegression
-from riskloom.models.stored_forest import StoredForest
 from riskloom.models.trees import ensemble
 from riskloom.models.trees.bagging import DecisionTree, RandomForest
-from riskloom.models.trees.boosting import GradientBoosting
 from riskloom.operators.splitting import holdout_rows
-from riskloom.plans import common, serving, training
+from riskloom.plans import common, fitting, serving, training
+from riskloom.session import map_concurrently
 from riskloom.sources.model_store import SavedModel, load_model, save_model
 from riskloom.sources.prepared import save_prepared
+from riskloom.sources.tables import read_accounts
 from riskloom.tuning.families import SEARCHES
 from riskloom.tuning.searches import GridSearch
 from tests.helpers import assert_same_rows, average_precision, keyed, roc_auc
 
+FIT_QUERIES = [
+    fitting.logistic_regression_fit,
+    fitting.random_forest_fit,
+    fitting.gradient_boosting_fit,
+    fitting.regularized_boosting_fit,
+    fitting.leafwise_boosting_fit,
+]
+
 
 @pytest.fixture(scope="module")
 def portfolio(spark, medium_data):
@@ -29,16 +37,32 @@ def portfolio(spark, medium_data):
 
 
 @pytest.mark.parametrize("learner_type", SEARCHES)
-def test_a_model_beats_the_latest_status_and_reloads_unchanged(spark, portfolio, tmp_path, learner_type):
+def test_a_model_reloads_unchanged(spark, portfolio, tmp_path, learner_type):
     data, holdout = portfolio
-    model = SavedModel(learner_type.family, 44, data.preprocessor, learner_type(data).fit())
+    model = SavedModel(learner_type.family, 44, data.preprocessor, learner_type(data).refit())
     reloaded = load_model(spark, save_model(spark, model, str(tmp_path)))
     original, again = (each.classifier.transform(holdout).toPandas().sort_values("id") for each in (model, reloaded))
     assert again.probability.tolist() == original.probability.tolist()
     assert reloaded.preprocessor.inputs == data.preprocessor.inputs
     assert roc_auc(original.label, original.probability) > roc_auc(original.label, original.pay_0)
-    if learner_type is GradientBoosting:
-        assert original.probability.mean() == pytest.approx(data.default_rate, abs=0.04)
+
+
+@pytest.fixture(scope="module")
+def full_fits(spark, medium_data):
+    """The jobs that fit one model at its full size mostly wait for passes, so they run together."""
+    jobs = [*FIT_QUERIES, serving.retrain_and_score_applicants]
+    return dict(zip(jobs, map_concurrently(spark, lambda job: job(spark, medium_data).checkpoint(), jobs)))
+
+
+@pytest.mark.parametrize("query", FIT_QUERIES)
+def test_a_fit_beats_the_latest_status(portfolio, full_fits, query):
+    data, holdout = portfolio
+    assert full_fits[query].schema.simpleString() == "struct<id:bigint,label:int,probability:double,prediction:int>"
+    scored, accounts = (table.toPandas().sort_values("id") for table in (full_fits[query], holdout))
+    assert scored.id.tolist() == accounts.id.tolist() and scored.prediction.eq(scored.probability > 0.5).all()
+    assert roc_auc(scored.label, scored.probability) > roc_auc(accounts.label, accounts.pay_0)
+    if query is fitting.gradient_boosting_fit:
+        assert scored.probability.mean() == pytest.approx(data.default_rate, abs=0.04)
 
 
 def test_small_and_large_trees_are_walked_alike(development, local, monkeypatch):
@@ -48,21 +72,38 @@ def test_small_and_large_trees_are_walked_alike(development, local, monkeypatch)
     np.testing.assert_array_equal(trees.leaf_sums(local.inputs), by_masks)
 
 
-def test_a_forest_too_large_to_broadcast_scores_the_same_from_a_table(
-    spark, prepared, development, monkeypatch, tmp_path
-):
-    learner, holdout = RandomForest(development), holdout_rows(prepared.rows)
-    expected = learner.fit(n_estimators=7, max_depth=3).transform(holdout).toArrow()
-    monkeypatch.setattr(ensemble, "MAX_NODES", 50)
-    forest = learner.fit(n_estimators=7, max_depth=3)
-    folder = save_model(spark, SavedModel(learner.family, 6, prepared.preprocessor, forest), str(tmp_path))
-    for classifier in (forest, load_model(spark, folder).classifier):
-        assert isinstance(classifier, StoredForest)
-        assert_same_rows(classifier.transform(holdout), expected)
-
-
-def test_the_retrained_model_sees_more_risk_in_late_payers(spark, medium_data):
-    decisions = serving.retrain_and_score_applicants(spark, medium_data)
+@pytest.mark.parametrize("learner_type", [DecisionTree, RandomForest])
+def test_deep_trees_keep_within_the_node_limit_and_score_a_stream(spark, prepared, monkeypatch, tmp_path, learner_type):
+    monkeypatch.setattr(ensemble, "MAX_NODES", 60)
+    save_prepared(prepared, str(tmp_path / "prepared"), 18)
+    sizes = {"n_estimators": (3,)} if learner_type is RandomForest else {}
+    search = GridSearch({"max_depth": (50,), "min_samples_leaf": (2,), "min_samples_split": (2,)} | sizes)
+    assert training.Workspace(spark, str(tmp_path)).train_family(learner_type, search).count() == 6
+
+    classifier = load_model(spark, str(tmp_path / f"models/{learner_type.family}_18")).classifier
+    stream = spark.readStream.schema(prepared.rows.schema).parquet(str(tmp_path / "prepared/set_18/split=test"))
+    query = classifier.transform(stream).writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert 3 < len(classifier.trees.value) <= 60
+    assert query.lastProgress.numInputRows == holdout_rows(prepared.rows).count()
+
+
+def test_training_refuses_prepared_data_whose_accounts_have_changed(spark, small_data, tmp_path):
+    workspace = training.Workspace(spark, str(tmp_path / "run"))
+    workspace.prepare(small_data, allow_gaps=False)
+    accounts = read_accounts(spark, small_data)
+    accounts.repartition(3).write.parquet(str(tmp_path / "moved/card_accounts.parquet"))
+    workspace.prepare(str(tmp_path / "moved"), allow_gaps=False)
+
+    one_cell = F.when(F.col("id") == accounts.first().id, 12345.0).otherwise(F.col("pay_amt6"))
+    accounts.withColumn("pay_amt6", one_cell).write.parquet(str(tmp_path / "edited/card_accounts.parquet"))
+    for job in (training.train_logistic_regression, training.train_and_compare_all):
+        with pytest.raises(ValueError, match="accounts have changed"):
+            job(spark, str(tmp_path / "edited"), workspace.folder)
+
+
+def test_the_retrained_model_sees_more_risk_in_late_payers(spark, medium_data, full_fits):
+    decisions = full_fits[serving.retrain_and_score_applicants]
     both = decisions.join(serving.fill_default_profile(spark, medium_data), "application_id")
     means = (F.expr(f"avg(probability) FILTER (WHERE {group})") for group in ("pay_0 >= 2", "pay_0 <= 0"))
     late, punctual = both.agg(*means).first()
