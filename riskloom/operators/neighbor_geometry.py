@@ -1,5 +1,6 @@
-"""What a task of the neighbour join computes: distances within one block, and bounds on those to other cells."""
+"""What a task of the neighbour join computes: the nearest rows of one block, and bounds on distances to cells."""
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -8,7 +9,8 @@ import pyarrow as pa
 
 from riskloom import arrays
 
-_DECIMALS = 9
+DECIMALS = 9
+SAMPLE_PER_PIVOT = 16
 
 # Distances this far apart may still be equal to 9 decimals.
 _TIE_MARGIN = 2e-9
@@ -16,17 +18,101 @@ _TIE_MARGIN = 2e-9
 # A rough distance is off by far less than this, per axis, relative to the lengths of its two vectors.
 _ROUGH_ERROR_PER_AXIS = 1e-6
 
+_DUAL_NORMS = {1: np.inf, 2: 2}
+_CELLS_AFTER_ROUND = (1, 3, 9)
 _CENTERING_STEPS = 3
 _TILE_ELEMENTS = 2**16
 
 
 class Cells(NamedTuple):
-    """One problem's pivots, and the bounding box of the rows nearest to each."""
+    """Pivots, and the bounding box of the rows nearest to each."""
 
     pivots: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
+    def within(self, vectors: np.ndarray, power: int, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, cell, lower bound on the distance) wherever that bound is within the query's limit.
+
+        A cell is no nearer than its bounding box, nor than the plane halfway between its pivot and the query's
+        nearest. The distance to a plane follows from the dual norm of its normal.
+        """
+        extent = np.linalg.norm(np.abs(self).max(axis=(0, 1)))
+        rounding = 1e-12 * (np.linalg.norm(vectors, axis=1) + extent) ** 2
+        homes, found = nearest_pivots(vectors, self.pivots), []
+        for home in np.unique(homes):
+            normals = np.linalg.norm(self.pivots - self.pivots[home], _DUAL_NORMS[power], axis=1)
+            for rows in _tiles(np.flatnonzero(homes == home), 8 * len(self.pivots)):
+                scores = _pivot_scores(vectors[rows], self.pivots)
+                excess = np.maximum(scores - scores[:, [home]] - rounding[rows, None], 0)
+                to_plane = excess / (2 * np.maximum(normals, _TIE_MARGIN))
+                near, cell = np.nonzero(to_plane <= limits[rows, None])
+                query = rows[near]
+                outside = vectors[query] - np.clip(vectors[query], self.low[cell], self.high[cell])
+                bound = np.maximum(to_plane[near, cell], np.linalg.norm(outside, power, axis=1))
+                found.append([values[bound <= limits[query]] for values in (query, cell, bound)])
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+class Found(NamedTuple):
+    """Pairs of a query and a row of a block. ``reach`` is the share of the radius at which the row's cell lay."""
+
+    query: np.ndarray
+    row: np.ndarray
+    distance: np.ndarray
+    reach: np.ndarray
+
+
+class BlockIndex:
+    """The known rows of one block, divided into small cells by pivots of its own."""
+
+    def __init__(self, known: pa.Table, rows_per_cell: int):
+        known = known.sort_by("id")
+        points, n_cells = arrays.to_matrix(known["vector"]), math.ceil(len(known) / rows_per_cell)
+        pivots = centroids(np.random.default_rng(0).permutation(points)[: SAMPLE_PER_PIVOT * n_cells], n_cells)
+        used, cells = np.unique(nearest_pivots(points, pivots), return_inverse=True)
+        order = np.argsort(cells, kind="stable")
+        self.ids, self.labels = (known[name].to_numpy()[order] for name in ("id", "label"))
+        self.n_compared = 0
+        self._points, self._starts = points[order], np.r_[0, np.bincount(cells).cumsum()]
+        box = (extreme.reduceat(self._points, self._starts[:-1]) for extreme in (np.minimum, np.maximum))
+        self._cells = Cells(pivots[used], *box)
+
+    def nearest(
+        self, k: int, vectors: np.ndarray, power: int, radius: np.ndarray, reach: float
+    ) -> tuple[Found, np.ndarray]:
+        """Each query's k nearest rows within its radius, in order, and its radius after seeing them.
+
+        Cells are searched nearest first, in rounds, and each round tightens the radius that the next must meet.
+        """
+        query, cell, bound = self._cells.within(vectors, power, reachable(radius, reach))
+        order = np.lexsort((bound, query))
+        query, cell, bound = query[order], cell[order], bound[order]
+        rounds = np.searchsorted(_CELLS_AFTER_ROUND, _ranks(query), side="right")
+
+        best, radius = Found(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0)), radius.copy()
+        for round_no in np.unique(rounds):
+            is_wanted = (rounds == round_no) & (bound <= reachable(radius, reach)[query])
+            share, parts = bound / reachable(radius, 1.0)[query], [best]
+            for number in np.unique(cell[is_wanted]):
+                visits = np.flatnonzero(is_wanted & (cell == number))
+                rows, start, stop = query[visits], *self._starts[number : number + 2]
+                self.n_compared += len(rows) * int(stop - start)
+                for asker, point, distance in _shortlist(k, vectors[rows], radius[rows], power, self._points[start:stop]):
+                    parts.append(Found(rows[asker], start + point, distance, share[visits[asker]]))
+            found = Found(*map(np.concatenate, zip(*parts)))
+            order = np.lexsort((self.ids[found.row], found.distance.round(DECIMALS), found.query))
+            ranks = _ranks(found.query[order])
+            last = order[ranks == k - 1]
+            radius[found.query[last]] = found.distance[last]
+            best = Found(*(values[order[ranks < k]] for values in found))
+        return best, radius
+
+
+def reachable(radius: np.ndarray, reach: float) -> np.ndarray:
+    """How far from a query a cell may lie and still be searched. Without a radius yet, any is."""
+    return (radius * (1 + 1e-12) + _TIE_MARGIN) * np.where(np.isinf(radius), 1, reach)
+
 
 def centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """A few steps of k-means, which make cells rounder and more even than those of random pivots."""
@@ -42,41 +128,19 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.concatenate([_pivot_scores(vectors[rows], pivots).argmin(axis=1) for rows in tiles])
 
 
-def nearest_in_block(k: int, queries: pa.Table, known: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
-    """Each query's k nearest rows of one block within its radius, and its radius after seeing them."""
-    pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(queries) and len(known):
-        pairs += _shortlist(k, queries, arrays.to_matrix(known["vector"]))
-    query, row, distance = map(np.concatenate, zip(*pairs))
-    fields = {
-        "rounded": distance.round(_DECIMALS),
-        "id": known["id"].to_numpy()[row],
-        "label": known["label"].to_numpy()[row],
-        "distance": distance,
-        "reach": queries["reach"].to_numpy()[query],
-    }
-    counts = np.bincount(query, minlength=len(queries))
-    rank = np.arange(len(query)) - (counts.cumsum() - counts).repeat(counts)
-    order = np.lexsort((fields["id"], fields["rounded"], query))
-    radius = queries["radius"].to_numpy().copy()
-    radius[counts >= k] = distance[order[rank == k - 1]]
-    neighbors = pa.StructArray.from_arrays([values[order[rank < k]] for values in fields.values()], list(fields))
-    return arrays.to_lists(np.minimum(counts, k), neighbors), radius
-
-
-def _shortlist(k: int, queries: pa.Table, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _shortlist(
+    k: int, vectors: np.ndarray, radius: np.ndarray, power: int, points: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(query, point, exact distance) for the pairs that quick, rough distances cannot rule out."""
-    vectors, radius, p = arrays.to_matrix(queries["vector"]), queries["radius"].to_numpy(), queries["p"].to_numpy()
-    for power in np.unique(p):
-        rough_distances = _rough_manhattan(points) if power == 1 else _rough_euclidean(points)
-        lengths = np.linalg.norm(vectors, power, axis=1)
-        for rows in _tiles(np.flatnonzero(p == power), len(points)):
-            rough, limit = rough_distances(vectors[rows]), radius[rows]
-            if len(points) >= k and np.isinf(limit).any():
-                limit = np.fmin(limit, np.partition(rough, k - 1, axis=1)[:, k - 1])
-            limit += _ROUGH_ERROR_PER_AXIS * (points.shape[1] + 2) * (2 * lengths[rows] + limit) + _TIE_MARGIN
-            query, point = np.divmod(np.flatnonzero(~(rough > limit[:, None])), len(points))
-            yield rows[query], point, np.linalg.norm(vectors[rows[query]] - points[point], power, axis=1)
+    rough_distances = _rough_manhattan(points) if power == 1 else _rough_euclidean(points)
+    lengths = np.linalg.norm(vectors, power, axis=1)
+    for rows in _tiles(np.arange(len(vectors)), len(points)):
+        rough, limit = rough_distances(vectors[rows]), radius[rows]
+        if len(points) >= k and np.isinf(limit).any():
+            limit = np.fmin(limit, np.partition(rough, k - 1, axis=1)[:, k - 1])
+        limit += _ROUGH_ERROR_PER_AXIS * (points.shape[1] + 2) * (2 * lengths[rows] + limit) + _TIE_MARGIN
+        query, point = np.divmod(np.flatnonzero(~(rough > limit[:, None])), len(points))
+        yield rows[query], point, np.linalg.norm(vectors[rows[query]] - points[point], power, axis=1)
 
 
 def _rough_manhattan(points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -98,30 +162,9 @@ def _rough_euclidean(points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return lambda vectors: np.sqrt(np.abs(np.square(vectors).sum(axis=1)[:, None] + squares - 2 * vectors @ points.T))
 
 
-def cells_in_reach(cells: Cells, home: int, queries: pa.Table, radius: np.ndarray, reach: float) -> pa.ListArray:
-    """The cells that each query has yet to search, its own first, with the share of the radius they lie at.
-
-    A cell is no nearer than its bounding box, nor than the plane halfway between its pivot and the query's own.
-    """
-    vectors, p = arrays.to_matrix(queries["vector"]), queries["p"].to_numpy()
-    order = np.roll(np.arange(len(cells.pivots)), -home)
-    pivots, low, high = (part[order] for part in cells)
-    gaps = np.maximum(np.linalg.norm(pivots - pivots[0], axis=1), _TIE_MARGIN)
-    rounding = 1e-12 * (np.linalg.norm(vectors, axis=1) + radius + np.linalg.norm(pivots, axis=1).max()) ** 2
-    limit = radius * (1 + 1e-12) + _TIE_MARGIN
-
-    found = []
-    for rows in _tiles(np.arange(len(vectors)), len(pivots)):
-        scores = _pivot_scores(vectors[rows], pivots)
-        to_plane = np.maximum(scores - scores[:, :1] - rounding[rows, None], 0) / (2 * gaps)
-        near = np.nonzero(to_plane / limit[rows, None] <= reach)
-        query, cell = rows[near[0]], near[1]
-        outside = np.abs(vectors[query] - np.clip(vectors[query], low[cell], high[cell]))
-        to_box = np.where(p[query] == 1, outside.sum(axis=1), np.linalg.norm(outside, axis=1))
-        share = np.where(cell == 0, 0, np.maximum(to_plane[near], to_box) / limit[query])
-        found.append([values[share <= reach] for values in (query, order[cell].astype(np.int32), share)])
-    query, cell, share = map(np.concatenate, zip(*found))
-    return arrays.to_lists(np.bincount(query), pa.StructArray.from_arrays([cell, share], ["cell", "reach"]))
+def _ranks(ascending: np.ndarray) -> np.ndarray:
+    """Each value's place, from 0, among those equal to it."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
 def _pivot_scores(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:

@@ -1,108 +1,128 @@
 """An exact k-nearest-neighbour join that neither pairs all rows nor gathers them anywhere.
 
-Known rows are divided into the Voronoi cells of some pivots, and large cells into blocks of bounded size
-(after Lu et al. 2012). A query first meets one block of its own cell, which gives it a search radius. It is then
-sent only to the blocks that might hold something within that radius.
+Known rows are divided on two levels (after Lu et al. 2012). Shared pivots make large regions, which are stored in
+blocks of bounded size, and each block has pivots of its own for small cells, so the cells multiply with the rows.
+A query first meets one block of its own region, which gives it a search radius. It is then sent only to the blocks
+that might hold something within that radius, once for all distances, and there searches only the cells that might.
 
 Rows carry a ``problem`` number, so that many independent searches, such as the folds of a cross-validation,
 share the same few shuffles. Neighbours are ordered by their distance to 9 decimals, then by id.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Accumulator, Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskloom import arrays, storage
-from riskloom.operators.neighbor_geometry import Cells, cells_in_reach, centroids, nearest_in_block, nearest_pivots
+from riskloom.operators.neighbor_geometry import (
+    DECIMALS,
+    SAMPLE_PER_PIVOT,
+    BlockIndex,
+    Cells,
+    centroids,
+    nearest_pivots,
+    reachable,
+)
 from riskloom.session import ship_library, shuffle_partitions
 from riskloom.sizing import collect_arrow, collect_bounded, lookup_side, small_table
 
-ROWS_PER_CELL = 512
-ROWS_PER_BLOCK = 4096
-QUERIES_PER_TASK = 2048
-MAX_CELLS = 8192
+ROWS_PER_CELL = 128
+ROWS_PER_BLOCK = 32_768
+QUERIES_PER_TASK = 4096
+MAX_REGIONS = 8192
 
-_SAMPLE_PER_CELL = 16
+# Regions are uneven, so they aim at this share of a block.
+_REGION_FILL = 0.25
 _CALIBRATION_QUERIES = 1000
 
 _NEIGHBORS = "array<struct<rounded: double, id: bigint, label: int, distance: double, reach: double>>"
-_QUERY_COLUMNS = ("problem", "id", "p", "label")
-_FOUND_SCHEMA = f"problem int, id bigint, p int, label int, neighbors {_NEIGHBORS}"
-_FIRST_SCHEMA = f"{_FOUND_SCHEMA}, vector array<double>, radius double, probes array<struct<cell: int, reach: double>>"
+_FURTHER_SCHEMA = f"problem int, id bigint, p int, neighbors {_NEIGHBORS}"
+_FIRST_SCHEMA = (
+    "problem int, id bigint, label int, vector array<double>, region int, block int, radii array<double>, "
+    f"found array<{_NEIGHBORS}>, probes array<struct<region: int, reach: double>>"
+)
 
 
 class NeighborIndex:
-    """Known rows (problem, id, label, vector), arranged for finding the ``k`` nearest."""
+    """Known rows (problem, id, label, vector), arranged for finding the ``k`` nearest.
+
+    ``n_compared`` adds up the pairs whose distance the searches have computed.
+    """
 
     def __init__(
         self, known: DataFrame, k: int, rows_per_cell: int = ROWS_PER_CELL, rows_per_block: int = ROWS_PER_BLOCK
     ):
         self._spark = known.sparkSession
         self._k = k
+        self._rows_per_cell = rows_per_cell
+        self.n_compared = self._spark.sparkContext.accumulator(0)
         ship_library(self._spark)
-        pivots = _choose_pivots(known, rows_per_cell)
-        every_cell = {problem: np.arange(len(found)) for problem, found in pivots.items()}
+        pivots = _choose_pivots(known, max(rows_per_cell, math.ceil(_REGION_FILL * rows_per_block)))
+        every_region = {problem: np.arange(len(found)) for problem, found in pivots.items()}
 
         # Of identical rows only the k with the smallest ids can be anyone's neighbours. Spark applies this
         # limit before the shuffle too, so a huge group of copies never reaches one task.
         copy_no = F.row_number().over(Window.partitionBy("problem", "vector").orderBy("id"))
         eligible = known.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no")
-        located = storage.checkpoint(eligible.withColumn("cell", self._nearest_cell(pivots, every_cell)))
+        located = storage.checkpoint(eligible.withColumn("region", self._nearest_region(pivots, every_region)))
 
-        cells, sizes = _measure_cells(located, pivots)
-        self._cells = self._spark.sparkContext.broadcast(cells)
-        blocks = [(problem, cell, math.ceil(size / rows_per_block)) for (problem, cell), size in sizes.items()]
-        self._blocks = F.broadcast(small_table(self._spark, blocks, "problem int, cell int, n_blocks int"))
+        regions, sizes = _measure_regions(located, pivots)
+        self._regions = self._spark.sparkContext.broadcast(regions)
+        blocks = [(problem, region, math.ceil(size / rows_per_block)) for (problem, region), size in sizes.items()]
+        self._blocks = F.broadcast(small_table(self._spark, blocks, "problem int, region int, n_blocks int"))
         self._known = self._in_one_block(located)
 
-        # A query starts in a cell of k rows or more if there is one. Without a radius it would visit every block.
-        starting_cells = {
-            problem: [cell for cell in numbers if sizes[problem, cell] >= k] or numbers
-            for problem, numbers in every_cell.items()
+        # A query starts in a region of k rows or more if there is one. Without a radius it would visit every block.
+        starting_regions = {
+            problem: [region for region in numbers if sizes[problem, region] >= k] or numbers
+            for problem, numbers in every_region.items()
         }
-        self._home_cell = self._nearest_cell(pivots, starting_cells)
+        self._home_region = self._nearest_region(pivots, starting_regions)
 
     def search(self, queries: DataFrame, distances: Sequence[int] = (2,), reach: float = 1.0) -> DataFrame:
         """(problem, id, p, label, neighbors) for queries (problem, id, label, vector).
 
         ``distances`` lists the values of p: 1 for Manhattan and 2 for Euclidean distance. A ``reach`` below 1
-        visits only the cells within that share of the radius, and so may miss neighbours.
+        visits only the regions and cells within that share of the radius, and so may miss neighbours.
         """
         if not set(distances) <= {1, 2}:
             raise ValueError("p must be 1 (Manhattan) or 2 (Euclidean)")
-        at_home = self._in_one_block(queries.withColumn("cell", self._home_cell))
-        starts = storage.checkpoint(at_home).select(
-            "*",
-            F.explode(F.lit(list(distances))).alias("p"),
-            F.lit(math.inf).alias("radius"),
-            F.lit(0.0).alias("reach"),
-        )
-        first_visit = partial(_first_visit, self._k, self._cells, reach)
-        first = storage.checkpoint(self._visit(starts, first_visit, _FIRST_SCHEMA))
+        nothing = to_arrow_schema(StructType.fromDDL(_FURTHER_SCHEMA)).empty_table()
+        visitor = _Visitor(self._k, distances, reach, self._rows_per_cell, self._regions, self.n_compared, nothing)
+        at_home = storage.checkpoint(self._in_one_block(queries.withColumn("region", self._home_region)))
+        starts = at_home.withColumns({"radii": F.lit([math.inf] * len(distances)), "reach": F.lit(0.0)})
+        first = storage.checkpoint(self._visit(starts, visitor.first_visit, _FIRST_SCHEMA))
 
         probes = (
-            first.select(*_QUERY_COLUMNS, "vector", "radius", F.posexplode("probes").alias("probe_no", "probe"))
-            .select("*", "probe.*")
-            .join(self._blocks, ["problem", "cell"])
+            first.select("problem", "id", "vector", "radii", F.array("region", "block").alias("home"), F.inline("probes"))
+            .join(self._blocks, ["problem", "region"])
             .withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
-            .where((F.col("probe_no") > 0) | (F.col("block") != _share_of("block", "n_blocks")))
-            .drop("probe_no", "probe", "n_blocks")
+            .where(F.array("region", "block") != F.col("home"))
+            .drop("home", "n_blocks")
         )
+        # The limit applies before the shuffle too, so a query never gathers more than k rows from any task.
+        nearest_first = Window.partitionBy("problem", "id", "p").orderBy("neighbor")
         further = (
-            self._visit(probes, partial(_further_visit, self._k), _FOUND_SCHEMA)
+            self._visit(probes, visitor.further_visit, _FURTHER_SCHEMA)
+            .select("problem", "id", "p", F.explode("neighbors").alias("neighbor"))
+            .withColumn("rank", F.row_number().over(nearest_first))
+            .where(F.col("rank") <= self._k)
             .groupBy("problem", "id", "p")
-            .agg(F.flatten(F.collect_list("neighbors")).alias("further"))
+            .agg(F.collect_list("neighbor").alias("further"))
         )
+        by_distance = F.inline(F.arrays_zip(F.lit(list(distances)), "found")).alias("p", "neighbors")
+        both = first.select("problem", "id", "label", by_distance).join(further, ["problem", "id", "p"], "left")
         merged = F.slice(F.sort_array(F.concat("neighbors", "further")), 1, self._k)
-        both = first.join(further, ["problem", "id", "p"], "left")
-        return both.select(*_QUERY_COLUMNS, F.coalesce(merged, "neighbors").alias("neighbors"))
+        return both.select("problem", "id", "p", "label", F.coalesce(merged, "neighbors").alias("neighbors"))
 
     def reach_for(self, queries: DataFrame, recall: float) -> float:
         """The reach at which Euclidean searches find this share of the true neighbours, going by a trial run."""
@@ -110,29 +130,29 @@ class NeighborIndex:
         (reach,) = trial_run.select(F.inline("neighbors")).agg(F.percentile("reach", recall)).first()
         return 1.0 if reach is None else reach
 
-    def _nearest_cell(self, pivots: Mapping[int, np.ndarray], among: Mapping[int, Sequence[int]]) -> Column:
-        choices = {problem: (np.array(cells), pivots[problem][cells]) for problem, cells in among.items()}
+    def _nearest_region(self, pivots: Mapping[int, np.ndarray], among: Mapping[int, Sequence[int]]) -> Column:
+        choices = {problem: (np.array(regions), pivots[problem][regions]) for problem, regions in among.items()}
         shared = self._spark.sparkContext.broadcast(choices)
 
         @F.arrow_udf("int")
-        def nearest_cell(problem: pa.Array, vector: pa.Array) -> pa.Array:
+        def nearest_region(problem: pa.Array, vector: pa.Array) -> pa.Array:
             problems, vectors = problem.to_numpy(), arrays.to_matrix(vector)
             found = np.zeros(len(problems), np.int32)
             for number in set(problems.tolist()) & shared.value.keys():
-                cells, their_pivots = shared.value[number]
-                found[problems == number] = cells[nearest_pivots(vectors[problems == number], their_pivots)]
+                regions, their_pivots = shared.value[number]
+                found[problems == number] = regions[nearest_pivots(vectors[problems == number], their_pivots)]
             return pa.array(found)
 
         # Keeps the optimiser from calling the function a second time in an inferred null filter.
-        return nearest_cell.asNondeterministic()("problem", "vector")
+        return nearest_region.asNondeterministic()("problem", "vector")
 
     def _in_one_block(self, located: DataFrame) -> DataFrame:
-        placed = located.join(self._blocks, ["problem", "cell"])
+        placed = located.join(self._blocks, ["problem", "region"])
         return placed.withColumn("block", _share_of("block", "n_blocks")).drop("n_blocks")
 
     def _visit(self, probes: DataFrame, visit: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Bring probes and their blocks together. A block in demand is copied, one copy per batch of probes."""
-        block = ["problem", "cell", "block"]
+        block = ["problem", "region", "block"]
         batches = lookup_side(probes.groupBy(*block).agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("n_batches")))
         sides = (
             probes.join(batches, block).withColumn("batch", _share_of("batch", "n_batches")),
@@ -151,54 +171,99 @@ def _share_of(salt: str, n_shares: str) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(salt)), n_shares).cast("int")
 
 
-def _choose_pivots(known: DataFrame, rows_per_cell: int) -> dict[int, np.ndarray]:
-    """A pivot per ``rows_per_cell`` rows, and no more than ``MAX_CELLS`` in all.
+def _choose_pivots(known: DataFrame, rows_per_region: int) -> dict[int, np.ndarray]:
+    """A pivot per ``rows_per_region`` rows, and no more than ``MAX_REGIONS`` in all.
 
     Pivots decide how fast a search is, never what it finds, so it is enough to place them by a sample.
     """
-    sizes = dict(collect_bounded(known.groupBy("problem").count(), "problems", MAX_CELLS))
-    n_cells = {
-        problem: min(math.ceil(size / rows_per_cell), MAX_CELLS // len(sizes)) for problem, size in sizes.items()
+    sizes = dict(collect_bounded(known.groupBy("problem").count(), "problems", MAX_REGIONS))
+    n_regions = {
+        problem: min(math.ceil(size / rows_per_region), MAX_REGIONS // len(sizes)) for problem, size in sizes.items()
     }
-    strides = [(problem, max(1, size // (_SAMPLE_PER_CELL * n_cells[problem]))) for problem, size in sizes.items()]
+    strides = [(problem, max(1, size // (SAMPLE_PER_PIVOT * n_regions[problem]))) for problem, size in sizes.items()]
     sampled = (
         known.join(F.broadcast(small_table(known.sparkSession, strides, "problem int, stride bigint")), "problem")
         .where(_share_of("pivot", "stride") == 0)
         .select("problem", F.xxhash64("id").alias("order"), "vector")
     )
-    sample = collect_arrow(sampled, "sampled rows", 4 * _SAMPLE_PER_CELL * MAX_CELLS).sort_by("order")
+    sample = collect_arrow(sampled, "sampled rows", 4 * SAMPLE_PER_PIVOT * MAX_REGIONS).sort_by("order")
     return {
         problem: centroids(arrays.to_matrix(sample.filter(pc.field("problem") == problem)["vector"]), count)
-        for problem, count in n_cells.items()
+        for problem, count in n_regions.items()
     }
 
 
-def _measure_cells(located: DataFrame, pivots: Mapping[int, np.ndarray]) -> tuple[dict[int, Cells], dict]:
-    """Each problem's cells, and the size of each (problem, cell). An empty cell counts as one row."""
+def _measure_regions(located: DataFrame, pivots: Mapping[int, np.ndarray]) -> tuple[dict[int, Cells], dict]:
+    """Each problem's regions, and the size of each (problem, region). An empty region counts as one row."""
     extents = (
-        located.select("problem", "cell", F.posexplode("vector").alias("axis", "value"))
-        .groupBy("problem", "cell", "axis")
+        located.select("problem", "region", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("problem", "region", "axis")
         .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .groupBy("problem", "cell", "size")
+        .groupBy("problem", "region", "size")
         .agg(F.expr("sort_array(collect_list((axis, low, high))) AS box"))
-        .select("problem", "cell", "size", "box.low", "box.high")
+        .select("problem", "region", "size", "box.low", "box.high")
     )
-    cells = {problem: Cells(found, found.copy(), found.copy()) for problem, found in pivots.items()}
-    sizes = {(problem, cell): 1 for problem, found in pivots.items() for cell in range(len(found))}
-    for problem, cell, size, low, high in collect_bounded(extents, "cells", MAX_CELLS):
-        sizes[problem, cell], cells[problem].low[cell], cells[problem].high[cell] = size, low, high
-    return cells, sizes
-
-
-def _first_visit(k: int, cells: Broadcast, reach: float, queries: pa.Table, known: pa.Table) -> pa.Table:
-    neighbors, radius = nearest_in_block(k, queries, known)
-    problem, home = queries["problem"][0].as_py(), queries["cell"][0].as_py()
-    probes = cells_in_reach(cells.value[problem], home, queries, radius, reach)
-    found = {"neighbors": neighbors, "vector": queries["vector"], "radius": radius, "probes": probes}
-    return pa.table({name: queries[name] for name in _QUERY_COLUMNS} | found)
-
-
-def _further_visit(k: int, queries: pa.Table, known: pa.Table) -> pa.Table:
-    neighbors, _ = nearest_in_block(k, queries, known)
-    found = queries.select(_QUERY_COLUMNS).append_column("neighbors", neighbors)
-    return found.filter(pc.greater(neighbors.value_lengths(), 0))
+    regions = {problem: Cells(found, found.copy(), found.copy()) for problem, found in pivots.items()}
+    sizes = {(problem, region): 1 for problem, found in pivots.items() for region in range(len(found))}
+    for problem, region, size, low, high in collect_bounded(extents, "regions", MAX_REGIONS):
+        sizes[problem, region], regions[problem].low[region], regions[problem].high[region] = size, low, high
+    return regions, sizes
+
+
+class _Visitor(NamedTuple):
+    """What a task does with a batch of queries and a block."""
+
+    k: int
+    distances: Sequence[int]
+    reach: float
+    rows_per_cell: int
+    regions: Broadcast
+    n_compared: Accumulator
+    nothing_found: pa.Table
+
+    def first_visit(self, queries: pa.Table, known: pa.Table) -> pa.Table:
+        neighbors, radii = zip(*self._search(queries, known))
+        by_query = np.arange(len(queries) * len(neighbors)).reshape(len(neighbors), -1).T.ravel()
+        columns = {name: queries[name] for name in ("problem", "id", "label", "vector", "region", "block")}
+        columns["radii"] = arrays.from_matrix(np.column_stack(radii))
+        columns["found"] = arrays.to_lists([len(radii)] * len(queries), pa.concat_arrays(neighbors).take(by_query))
+        return pa.table(columns | {"probes": self._probes(queries, radii)})
+
+    def further_visit(self, queries: pa.Table, known: pa.Table) -> pa.Table:
+        if not (len(queries) and len(known)):
+            return self.nothing_found
+        keys = {name: queries[name] for name in ("problem", "id")}
+        found = pa.concat_tables(
+            pa.table(keys | {"p": np.full(len(queries), p, np.int32), "neighbors": neighbors})
+            for p, (neighbors, _) in zip(self.distances, self._search(queries, known))
+        )
+        return found.filter(pc.greater(pc.list_value_length(found["neighbors"]), 0))
+
+    def _search(self, queries: pa.Table, known: pa.Table) -> Iterator[tuple[pa.ListArray, np.ndarray]]:
+        """For each distance, every query's neighbours in the block and its new radius."""
+        index, vectors = BlockIndex(known, self.rows_per_cell), arrays.to_matrix(queries["vector"])
+        for power, radius in zip(self.distances, arrays.to_matrix(queries["radii"]).T):
+            compared_before = index.n_compared
+            found, radius = index.nearest(self.k, vectors, power, radius, self.reach)
+            self.n_compared.add(index.n_compared - compared_before)
+            fields = {
+                "rounded": found.distance.round(DECIMALS),
+                "id": index.ids[found.row],
+                "label": index.labels[found.row],
+                "distance": found.distance,
+                "reach": np.maximum(found.reach, queries["reach"].to_numpy()[found.query]),
+            }
+            neighbors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            yield arrays.to_lists(np.bincount(found.query, minlength=len(queries)), neighbors), radius
+
+    def _probes(self, queries: pa.Table, radii: Sequence[np.ndarray]) -> pa.ListArray:
+        """The regions that each query has to search under any distance, with the share of the radius they lie at."""
+        regions, vectors = self.regions.value[queries["problem"][0].as_py()], arrays.to_matrix(queries["vector"])
+        shares = np.full((len(queries), len(regions.pivots)), np.inf, np.float32)
+        for power, radius in zip(self.distances, radii):
+            query, region, bound = regions.within(vectors, power, reachable(radius, self.reach))
+            shares[query, region] = np.minimum(shares[query, region], bound / reachable(radius, 1.0)[query])
+        query, region = np.nonzero(np.isfinite(shares))
+        fields = [region.astype(np.int32), shares[query, region].astype(float)]
+        probes = pa.StructArray.from_arrays(fields, ["region", "reach"])
+        return arrays.to_lists(np.bincount(query, minlength=len(queries)), probes)
