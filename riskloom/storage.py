@@ -31,6 +31,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI, which names the same place to libraries that do not know Spark's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute the table once into the shared folder, where it outlives any executor."""
     shared_root(table.sparkSession)
