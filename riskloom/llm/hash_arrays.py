@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
@@ -19,9 +19,13 @@ from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+from riskloom import storage
 from riskloom.llm.batches import offsets_of, run_starts
 from riskloom.llm.words import hash_columns
 
+# Stores that every worker sees as part of its own file system.
+MOUNTED_SCHEMES = ("file",)
+
 _BUCKET_BITS = 4
 
 
@@ -67,8 +71,15 @@ class HashArrays:
     folder: str
     n_shards: int
     n_columns: int
+    is_mounted: bool = True
     _mapped: dict[int, Shard] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def create(cls, spark: SparkSession, purpose: str, n_shards: int, n_columns: int) -> "HashArrays":
+        """A table in a new folder, whose shards are yet to be written."""
+        folder = storage.qualified(spark, storage.new_folder(spark, purpose))
+        return cls(folder, n_shards, n_columns, urlparse(folder).scheme in MOUNTED_SCHEMES)
+
     def write_shard(self, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
         """Store a shard from within a task. It appears whole or not at all, and a retry writes the same again."""
         arrays = Shard.build(hashes, columns)._asdict()
@@ -82,13 +93,13 @@ class HashArrays:
 
     def publish(self, spark: SparkSession) -> None:
         """Let workers map the finished table. A remote store cannot be mapped, so Spark hands each a copy."""
-        if not self._is_mounted():
+        if not self.is_mounted:
             spark.sparkContext.addFile(self.folder, recursive=True)
 
     def shard(self, shard: int) -> Shard:
         if shard not in self._mapped:
-            folder = urlparse(self.folder).path
-            folder = folder if self._is_mounted() else SparkFiles.get(folder.rpartition("/")[2])
+            folder = unquote(urlparse(self.folder).path)
+            folder = folder if self.is_mounted else SparkFiles.get(folder.rpartition("/")[2])
             with pa.memory_map(f"{folder}/{shard}.arrow") as file:
                 batch = pa.ipc.open_file(file.read_buffer()).get_batch(0)
             *index, rows = (column.values.to_numpy() for column in batch.columns)
@@ -105,9 +116,6 @@ class HashArrays:
             rows[chosen] = self.shard(int(shards[chosen[0]])).look_up(hashes[chosen])
         return rows
 
-    def _is_mounted(self) -> bool:
-        return urlparse(self.folder).scheme in ("", "file")
-
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return narrowed((hashes >> np.uint64(32)).astype(np.uint32) % np.uint32(n_shards))

@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom import storage
 from riskloom.llm.batches import append_columns, map_batches, owners_of, text_slices, whole_text
 from riskloom.llm.count_blocks import BLOCK_SCHEMA, RECORDS_IN_MEMORY, Counts, reduce_blocks, to_blocks
 from riskloom.llm.hash_arrays import HashArrays, narrowed
@@ -102,7 +101,9 @@ class LanguageModel:
         return probabilities
 
 
-def fit_language_model(documents: DataFrame, order: int = 3, tokens_per_shard: int = RECORDS_IN_MEMORY) -> LanguageModel:
+def fit_language_model(
+    documents: DataFrame, order: int = 3, tokens_per_shard: int = RECORDS_IN_MEMORY
+) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens in each whole ``text``, into new folders under the shared one.
 
     A null or empty text adds one end token. Every row counts, repeated or not, and other columns are ignored.
@@ -113,14 +114,14 @@ def fit_language_model(documents: DataFrame, order: int = 3, tokens_per_shard: i
     spark = documents.sparkSession
     texts = documents.select(whole_text().alias("text"))
 
-    vocabulary = HashArrays(storage.new_folder(spark, "vocabulary"), max(texts.rdd.getNumPartitions(), 1), 2)
+    vocabulary = HashArrays.create(spark, "vocabulary", max(texts.rdd.getNumPartitions(), 1), 2)
     blocks = map_batches(texts, partial(_count_words, vocabulary.n_shards), BLOCK_SCHEMA)
     reduce_blocks(blocks, vocabulary.n_shards, _no_counts(1, 1), partial(_store_words, vocabulary)).count()
     (tokens,) = _publish_and_tally(spark, [vocabulary])
 
     n_shards = max(math.ceil(tokens.total / tokens_per_shard), vocabulary.n_shards)
     widths = {n: 1 if n == order else _ROW_WIDTH for n in range(1, order + 1)}
-    tables = {n: HashArrays(storage.new_folder(spark, f"{n}-grams"), n_shards, width) for n, width in widths.items()}
+    tables = {n: HashArrays.create(spark, f"{n}-grams", n_shards, width) for n, width in widths.items()}
     blocks = map_batches(texts, partial(_count_ngrams, vocabulary, order, n_shards), BLOCK_SCHEMA)
     for n in reversed(tables):
         blocks = reduce_blocks(blocks, n_shards, _no_counts(n, widths[n]), partial(_store_ngrams, tables[n]))

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from riskloom.llm import queries_sql
+from riskloom.llm import hash_arrays, queries_sql
 from riskloom.llm.hash_arrays import HashArrays, shard_of
 from riskloom.llm.language_model import FALLBACK_DISCOUNTS, fit_language_model
 from riskloom.llm.queries import language_model_scores
@@ -88,6 +88,16 @@ def test_a_model_of_no_rows_scores_any_table(spark):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_a_model_in_a_remote_store_is_mapped_from_copies_that_spark_hands_out(spark, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "MOUNTED_SCHEMES", ())
+    texts = zipf_texts(20)
+    table = documents(spark, enumerate(texts))
+    model = fit_language_model(table, order=2)
+    found, plain = by_id(model.score(table)), PlainKneserNey(texts, 2)
+    assert not model.vocabulary.is_mounted
+    assert [found[n].score for n in range(20)] == pytest.approx([plain.score(text) for text in texts])
+
+
 def test_hash_arrays_are_mapped_and_find_exactly_what_was_stored(tmp_path):
     hashes = np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64)
     stored, values = hashes[:100_000], np.arange(1, 100_001) * 2**20
