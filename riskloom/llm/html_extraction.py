@@ -21,6 +21,7 @@ from riskloom.llm.batches import append_columns, map_batches, whole_text
 from riskloom.llm.html_blocks import Block, parse_page
 from riskloom.llm.html_regions import Layout, Region
 from riskloom.llm.min_cut import source_side
+from riskloom.llm.sampling import bounded_sample
 from riskloom.sizing import collect_bounded
 
 
@@ -85,7 +86,7 @@ def fit_block_labeller(pages: DataFrame, max_pages: int = 2000) -> BlockLabeller
     At most ``max_pages`` ids are used, chosen by their hash. Only the counts of the few distinct shapes are collected.
     Without marked blocks, the prior weights stay.
     """
-    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    chosen = bounded_sample(pages.select("page_id"), "page_id", max_pages)
     sample = pages.select("page_id", whole_text("html").alias("html")).join(F.broadcast(chosen), "page_id", "left_semi")
     counted = map_batches(sample, _count_shapes, "shape array<bigint>, is_content boolean, n bigint")
     cells = sorted(collect_bounded(counted.groupBy("shape", "is_content").sum("n"), "block shapes"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import append_columns, map_batches, owners_of, text_slices, value_bytes, whole_text
 from riskloom.llm.factorization_machine import VALUE_STEP, FactorizationMachine, FitSettings
+from riskloom.llm.sampling import bounded_sample
 from riskloom.llm.scratch import Scratch
 from riskloom.llm.words import NOT_SPACE_OR_PUNCTUATION, Words
 
@@ -71,8 +72,7 @@ def fit_toxicity(
     """
     usable = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
     verdicts = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    present = verdicts.join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    sample = bounded_sample(verdicts.join(documents.select("doc_id"), "doc_id", "left_semi"), "doc_id", max_examples)
     labelled = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
 
     with Scratch("toxicity") as scratch:
