@@ -47,6 +47,11 @@ class Element:
     is_hidden: bool = False
     is_link: bool = False
 
+    @property
+    def container(self) -> "Element | None":
+        """The nearest block element above this one."""
+        return self.parent and self.parent.holder
+
 
 @dataclass(slots=True)
 class Block:
@@ -57,6 +62,10 @@ class Block:
     link_share: float
     distance: int
 
+    @property
+    def plain_length(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
 
 @dataclass(slots=True)
 class Page:

@@ -2,12 +2,12 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from enum import Enum
 from functools import lru_cache
 from itertools import pairwise
 
-from riskloom.llm.html_blocks import Element, Page
+from riskloom.llm.html_blocks import Block, Element, Page
 
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in the ids, classes and roles of everything around an article.
@@ -21,6 +21,16 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_WORDS = frozenset("article entry post story".split())
 # A name that starts like this describes a state or a topic, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# What the first line of a box says when the box is no part of the article.
+_FURNITURE_TITLE = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|leave a (?:comment|reply)|related(?: \w+)?:?|advertisement|sponsored|anzeige|publicité|publicidad",
+    re.IGNORECASE,
+)
+# How much of a block's text counts for its own element, and for each one further up.
+_SHARES_BY_HEIGHT = (0.9, 1.0, 0.6, 0.3)
+# Text beside the headline counts this many times more, so that long comments do not outweigh a short article.
+_HEADLINE_BONUS = 3
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -41,7 +51,7 @@ class Layout:
         blocks = [block for block in page.blocks if block.element not in self._furniture]
         self.headline = next((block for block in blocks if block.element.holder.tag == "h1"), None)
         self._above_headline = _ancestors(self.headline.element) if self.headline else set()
-        self._text = self._subtree_totals((block.element, len(block.text) * (1 - block.link_share)) for block in blocks)
+        self._text = self._subtree_totals((block.element, block.plain_length) for block in blocks)
 
         article = self._weightiest(_is_article)
         self._marked_region = Region.ARTICLE if article else Region.MAIN
@@ -52,14 +62,7 @@ class Layout:
             if block is self.headline and following.element in self._marked and not block.link_share:
                 self._marked.add(block.element)
 
-        held: Counter[Element] = Counter()
-        for block in blocks:
-            container = block.element.holder
-            for share in (0.9, 1.0, 0.6, 0.3):
-                if container is not None:
-                    held[container] += share * len(block.text) * (1 - block.link_share)
-                    container = container.parent and container.parent.holder
-        body = max(held, key=lambda element: held[element] * self._bonus(element), default=None)
+        body = self._find_body(blocks)
         self.body = self._within(lambda element: element is body)
 
     def region(self, element: Element) -> Region:
@@ -70,28 +73,55 @@ class Layout:
         return Region.OUTSIDE if self._marked else Region.UNMARKED
 
     def _find_furniture(self) -> set[Element]:
-        """Elements named as furniture, and lists of links, unless they wrap the article itself."""
+        """Elements named or titled as furniture, and lists of links, unless they wrap the article itself."""
         page = self._page
-        plain = self._subtree_totals((block.element, len(block.text) * (1 - block.link_share)) for block in page.blocks)
+        plain = self._subtree_totals((block.element, block.plain_length) for block in page.blocks)
         linked = self._subtree_totals((block.element, len(block.text) * block.link_share) for block in page.blocks)
         n_links = self._subtree_totals((element, 1) for element in page.elements if element.tag == "a")
         n_titles = self._subtree_totals((element, 1) for element in page.elements if element.tag == "h1")
-        landmarks = {e for e in page.elements if _is_main(e) or (n_titles[e] and _is_article(e))}
+        titled_article = max(filter(_is_article, n_titles), key=plain.__getitem__, default=None)
+        landmarks = {element for element in page.elements if _is_main(element) or element is titled_article}
         wraps_landmark = self._subtree_totals((element, 1) for element in landmarks)
-        in_landmark, all_plain = self._within(landmarks.__contains__), plain[page.elements[0]]
+        in_landmark = self._within(lambda element: element in landmarks or _is_article(element))
+        titled_boxes, all_plain = _boxes_titled_as_furniture(page.blocks), plain[page.elements[0]]
+
+        def is_menu(element: Element) -> bool:
+            is_prose = element.holder is not element or (element.tag == "p" and element in in_landmark)
+            is_mostly_links = n_links.get(element, 0) > 1 and linked[element] > 2 * plain[element]
+            return is_mostly_links and not is_prose and plain[element] <= all_plain / 2
 
         def is_furniture(element: Element) -> bool:
-            is_menu = n_links[element] > 1 and linked[element] > 2 * plain[element] and not n_titles[element]
-            if is_menu and element.holder is element and plain[element] <= all_plain / 2:
+            if element.tag in ("html", "body") or element in wraps_landmark:
+                return False
+            if element not in n_titles and (element in titled_boxes or is_menu(element)):
                 return True
             cues = _furniture_cues(element.tag, element.names)
-            if not cues or wraps_landmark[element]:
+            if not cues or (cues == {"header"} and element in in_landmark):
                 return False
-            if n_titles[element]:
-                return element not in in_landmark and (cues <= {"header", "nav"} or plain[element] < all_plain / 2)
+            if element in n_titles:
+                return cues <= {"header", "nav"} or plain[element] < all_plain / 4
             return element.tag != "form" or plain[element] < max(0.9 * all_plain, 500)
 
-        return self._within(lambda element: element.tag not in ("html", "body") and is_furniture(element))
+        return self._within(is_furniture)
+
+    def _find_body(self, blocks: Sequence[Block]) -> Element | None:
+        beside_headline = None
+        for block, following in pairwise(blocks):
+            if block is self.headline and not block.link_share and following.distance <= 3:
+                beside_headline = following.element.holder.container
+                # Sections are the parts of one text.
+                if beside_headline and beside_headline.tag == "section" and following.distance == 3:
+                    beside_headline = beside_headline.container
+        held: Counter[Element] = Counter()
+        for block in blocks:
+            element = block.element.holder
+            if beside_headline and element.container is beside_headline and element.tag == "p":
+                held[beside_headline] += _HEADLINE_BONUS * block.plain_length
+            for share in _SHARES_BY_HEIGHT:
+                if element is not None:
+                    held[element] += share * block.plain_length
+                    element = element.container
+        return max(held, key=lambda element: held[element] * self._bonus(element), default=None)
 
     def _weightiest(self, is_candidate: Callable[[Element], bool]) -> Element | None:
         """The candidate with the headline, or else the one with most text. A teaser has too little to count."""
@@ -103,7 +133,7 @@ class Layout:
     def _bonus(self, element: Element) -> float:
         return 1.5 if element in self._above_headline and element.tag not in ("html", "body") else 1.0
 
-    def _subtree_totals(self, amounts) -> Counter[Element]:
+    def _subtree_totals(self, amounts: Iterable[tuple[Element, float]]) -> Counter[Element]:
         totals: Counter[Element] = Counter()
         for element, amount in amounts:
             totals[element] = totals.get(element, 0) + amount
@@ -121,6 +151,15 @@ class Layout:
         return inside
 
 
+def _boxes_titled_as_furniture(blocks: Sequence[Block]) -> set[Element]:
+    """A block opens its box if the way from the block before it leads out of that box."""
+    return {
+        block.element.holder.container
+        for before, block in pairwise(blocks)
+        if block.distance > before.element.depth - block.element.depth + 2 and _FURNITURE_TITLE.fullmatch(block.text)
+    }
+
+
 @lru_cache(maxsize=4096)
 def _furniture_cues(tag: str, names: str) -> frozenset[str]:
     cues = FURNITURE_TAGS & {tag}

@@ -1,6 +1,7 @@
 """The pages here are made up, and some are broken on purpose."""
 
 import random
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -40,6 +41,9 @@ LAYOUTS = {
     "<div>Imprint</div>",
     "sections": f"<div>{LINKS}</div><div>{HEADLINE}<section>{BODY.replace('<h2>', '</section><section><h2>')}</section>"
     f"</div><div>{OTHER}</div>",
+    "long nameless comments": f"<div>{HEADLINE}{BODY}</div><div>{f'<div><b>Ann</b>{OTHER}</div>' * 20}</div>",
+    "titled comments": f"<article><header><h2>{LINES[0]}</h2></header>{BODY}<div><h3>2 Comments</h3>{OTHER * 2}</div>",
+    "titled teaser": f"<aside><article><h1>Elsewhere</h1>{OTHER}</article></aside><article>{HEADLINE}{BODY}</article>",
     "site name first": f"<title>{LINES[0]} - Site</title><div><h1><a href=/>Site</a></h1>{LINKS}</div>"
     f"<div><h2>{LINES[0]}</h2>{BODY}</div><div>{OTHER}</div>",
 }
@@ -54,6 +58,11 @@ def pages(spark, rows):
     return with_extras(small_table(spark, rows, "page_id bigint, html string"), "text", "n_chars", "shape")
 
 
+def merit(preferences, edges, chosen):
+    cut = sum(weight for one, other, weight in edges if (one in chosen) != (other in chosen))
+    return sum(preferences[node] for node in chosen) - cut
+
+
 def test_the_cut_is_the_smallest_of_the_best_labellings():
     draw = random.Random(11)
     for _ in range(300):
@@ -61,8 +70,7 @@ def test_the_cut_is_the_smallest_of_the_best_labellings():
         preferences = [draw.randint(-6, 6) for _ in nodes]
         edges = [(*pair, draw.randint(0, 4)) for pair in combinations(nodes, 2) if draw.random() < 0.5]
         subsets = (set(chosen) for size in range(len(nodes) + 1) for chosen in combinations(nodes, size))
-        best = max(subsets, key=lambda s: sum(preferences[n] for n in s) - sum(w for a, b, w in edges if len({a, b} & s) == 1))
-        assert source_side(preferences, edges) == best
+        assert source_side(preferences, edges) == max(subsets, key=partial(merit, preferences, edges))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
