@@ -89,7 +89,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapR
     key, found = unused_name(), unused_name()
     largest = F.max(F.struct("n_matched", "item_id")).alias("largest")
     overlaps = find_overlaps(documents, benchmark, rule).groupBy(F.col("doc_id").alias(key))
-    summary = lookup_side(overlaps.agg(F.struct(F.count("*").alias("n_items"), largest).alias(found)))
+    per_document = overlaps.agg(F.struct(F.count("*").alias("n_items"), largest).alias(found))
+    summary = lookup_side(storage.write_table(per_document, storage.new_folder(documents.sparkSession, "overlaps")))
     added = {
         "contaminated": F.col(found).isNotNull(),
         "n_items": F.coalesce(F.col(found)["n_items"], F.lit(0)),
