@@ -226,7 +226,8 @@ def _find_in_batch(recognizers: Sequence[Recognizer], min_score: float, texts: p
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for recognizer in recognizers:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, recognizer.hint)).to_pylist():
-            found[row] += (span for span in recognizer.spans(texts[row].as_py()) if span.base or span.score >= min_score)
+            proposed = recognizer.spans(texts[row].as_py())
+            found[row] += (span for span in proposed if span.base or span.score >= min_score)
     kinds = [recognizer.kind for recognizer in recognizers]
     return [[sorted(_without_covered(spans), key=lambda span: (kinds.index(span.kind), span.start)) for spans in found]]
 

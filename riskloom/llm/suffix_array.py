@@ -55,8 +55,8 @@ def _double_prefixes(suffixes: DataFrame, keys: Sequence[str], longest: int, scr
         # Both sides of the join are stored tables, so adaptive execution can split the rows of a frequent pair.
         renames = scratch.write(pairs.withColumn("new_name", F.monotonically_increasing_id()))
         names = F.when(F.col("remaining") > width, F.array_append("names", F.col("new_name"))).otherwise(F.col("names"))
-        renamed = unfinished.join(renames, ["name", "next_name"]).withColumns({"name": F.col("new_name"), "names": names})
-        suffixes = scratch.write(_with_next_name(renamed.drop("new_name"), keys, 2 * width))
+        renamed = unfinished.join(renames, ["name", "next_name"]).withColumn("names", names).drop("name")
+        suffixes = scratch.write(_with_next_name(renamed.withColumnRenamed("new_name", "name"), keys, 2 * width))
     return reduce(DataFrame.unionByName, finished, suffixes).drop("name", "next_name")
 
 

@@ -7,7 +7,12 @@ from riskloom.session import shuffle_partitions
 
 
 def deal_into_tiles(
-    members: DataFrame, group: str, is_core: Column, n_outer_blocks: Column, n_core_blocks: Column, *columns: str | Column
+    members: DataFrame,
+    group: str,
+    is_core: Column,
+    n_outer_blocks: Column,
+    n_core_blocks: Column,
+    *columns: str | Column,
 ) -> DataFrame:
     """Copy the members into tiles so that any two of a group meet once, unless both belong to its core.
 
@@ -18,11 +23,12 @@ def deal_into_tiles(
     block = F.when(is_core, n_outer_blocks + F.pmod(draw, n_core_blocks)).otherwise(F.pmod(draw, n_outer_blocks))
     n_partners = F.when(is_core, n_outer_blocks).otherwise(n_outer_blocks + n_core_blocks)
     tile = F.xxhash64(group, F.least("block", "partner"), F.greatest("block", "partner"))
+    is_single = F.col("block") == F.col("partner")
     return (
         members.where(n_partners > 0)
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select(tile.alias("tile"), "block", (F.col("block") == F.col("partner")).alias("is_single"), "set_id", *columns)
+        .select(tile.alias("tile"), "block", is_single.alias("is_single"), "set_id", *columns)
         .repartition(shuffle_partitions(members.sparkSession), "tile")
         .sortWithinPartitions("tile", "block", "set_id")
     )

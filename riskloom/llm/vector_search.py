@@ -4,7 +4,7 @@ Vectors are encoded once, in blocks. Each block of queries meets each block of c
 every query's best few.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -80,7 +80,7 @@ class VectorIndex:
         return ranked.where(F.col("rank") <= k)
 
 
-def _in_blocks(vectors: DataFrame, settings: SearchSettings, describe, schema: str) -> DataFrame:
+def _in_blocks(vectors: DataFrame, settings: SearchSettings, describe: Callable[..., dict], schema: str) -> DataFrame:
     """Deal the usable vectors into blocks by their length and a hash of their id, and make each block one row."""
     ship_library(vectors.sparkSession)
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
@@ -120,10 +120,11 @@ def _for_each_block_of(blocks: DataFrame, others: DataFrame) -> DataFrame:
 def _search_tiles(settings: SearchSettings, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tile in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
         ids, query_ids = (np.frombuffer(tile[name], np.int64) for name in ("ids", "query_ids"))
-        vectors, queries = (np.frombuffer(tile[name]).reshape(-1, tile["n_dimensions"]) for name in ("vectors", "queries"))
+        width = tile["n_dimensions"]
+        vectors, queries = (np.frombuffer(tile[name]).reshape(-1, width) for name in ("vectors", "queries"))
         scalars = {name: np.frombuffer(tile[name]) for name in ("center", "scales", "errors")}
         codes = OneBitCodes(bits=np.frombuffer(tile["bits"], np.uint8).reshape(len(ids), -1), **scalars)
-        rotation, signs = random_rotation(tile["n_dimensions"], settings.min_bits, settings.seed), codes.signs()
+        rotation, signs = random_rotation(width, settings.min_bits, settings.seed), codes.signs()
 
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             part = slice(start, start + _QUERIES_AT_ONCE)

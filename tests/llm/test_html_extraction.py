@@ -21,12 +21,13 @@ HEADLINE = f"<h1>{LINES[0]}</h1>"
 BODY = "<p>{}<p>{}</p><h2>{}</h2><ul><li>{}<li>{}</ul><p>{}</p>".format(*LINES[1:])
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Link {n}</a>" for n in range(5)) + "</ul>"
 OTHER = f"<p>{prose(3, 25)}.</p>"
+SOUP = "<p> </p> <b> </b> <li> <td> <tr> </html> <h1> <article> <nav> </nav> < ' a Comments &#".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{HEADLINE}</header>{BODY}"
     f"<footer>{OTHER}</footer></article><section id=comments><article>{OTHER * 9}</article></section></main>"
     f"<aside>{OTHER}</aside>",
-    "named": f"<body class=sidebar><div class='cookieNotice'>{OTHER}</div><div class='page has-sidebar'><div id=content>"
+    "named": f"<body class=sidebar><div class=cookieNotice>{OTHER}</div><div class='page has-sidebar'><div id=content>"
     f"<div class=entry-header>{HEADLINE}</div><div class=ad-slot>{OTHER}</div>{BODY}</div>"
     f"<div class=comment-list>{OTHER * 9}</div></div><div id=footer>{OTHER}</div>",
     "nameless": f"<div class=x1>{LINKS}</div><div class=x2>{OTHER}</div><div class=x3>{HEADLINE}{BODY}</div>"
@@ -99,7 +100,7 @@ def test_blocks_of_untidy_markup(source, blocks):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <td> <tr> </html> <h1> <article> <nav> </nav> < ' a &#".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_breaks_the_extraction(pieces):
     assert "<p>" not in BlockLabeller().main_text("".join(pieces))
 

@@ -46,7 +46,8 @@ class PlainKneserNey:
     def probability(self, ngram):
         if not ngram:
             return 1 / (len(self.counts[1]) + 1)
-        lower, followers, discounts = self.probability(ngram[1:]), self.followers[ngram[:-1]], self.discounts[len(ngram)]
+        lower = self.probability(ngram[1:])
+        followers, discounts = self.followers[ngram[:-1]], self.discounts[len(ngram)]
         if not followers:
             return lower
         count, spared = self.counts[len(ngram)][ngram], sum(discounts[min(other, 3)] for other in followers)
