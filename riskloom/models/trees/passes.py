@@ -136,7 +136,7 @@ class SiblingPassFinder(SplitFinder):
 
 
 def finder_for(summer: ArraySummer, reader: BlockReader, settings: TreeSettings, n_inputs: int) -> SplitFinder:
-    """Histograms are kept if the settings bound the leaves and all nodes see the same inputs. The trees are the same."""
+    """Histograms are kept if the settings bound the leaves and all nodes see the same inputs. No tree changes."""
     most_leaves = np.minimum(settings.max_leaves, 2.0 ** np.minimum(settings.max_depth, 64)).sum()
     fits = most_leaves * n_inputs * 3 * reader.n_bins <= MAX_HISTOGRAM_CELLS
     kind = SiblingPassFinder if fits and not settings.inputs_per_split else PassFinder

@@ -97,8 +97,9 @@ class BlockIndex:
             for number in np.unique(cell[is_wanted]):
                 visits = np.flatnonzero(is_wanted & (cell == number))
                 rows, start, stop = query[visits], *self._starts[number : number + 2]
-                self.n_compared += len(rows) * int(stop - start)
-                for asker, point, distance in _shortlist(k, vectors[rows], radius[rows], power, self._points[start:stop]):
+                points = self._points[start:stop]
+                self.n_compared += len(rows) * len(points)
+                for asker, point, distance in _shortlist(k, vectors[rows], radius[rows], power, points):
                     parts.append(Found(rows[asker], start + point, distance, share[visits[asker]]))
             found = Found(*map(np.concatenate, zip(*parts)))
             order = np.lexsort((self.ids[found.row], found.distance.round(DECIMALS), found.query))

@@ -102,11 +102,12 @@ class NeighborIndex:
         starts = at_home.withColumns({"radii": F.lit([math.inf] * len(distances)), "reach": F.lit(0.0)})
         first = storage.checkpoint(self._visit(starts, visitor.first_visit, _FIRST_SCHEMA))
 
+        place = F.array("region", "block")
         probes = (
-            first.select("problem", "id", "vector", "radii", F.array("region", "block").alias("home"), F.inline("probes"))
+            first.select("problem", "id", "vector", "radii", place.alias("home"), F.inline("probes"))
             .join(self._blocks, ["problem", "region"])
             .withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
-            .where(F.array("region", "block") != F.col("home"))
+            .where(place != F.col("home"))
             .drop("home", "n_blocks")
         )
         # The limit applies before the shuffle too, so a query never gathers more than k rows from any task.

@@ -10,6 +10,7 @@ from riskloom.schema import CODES, DEMOGRAPHICS, FEATURES, FIELD_TYPES, INPUTS
 _SERVED = "(FROM saved_models WHERE model_key = 'leafwise_boosting_44')"
 _BANDS = "(VALUES ('Low'), ('Medium'), ('High'))"
 _APPLICATIONS = "(SELECT DISTINCT application_id AS row_key, * FROM applications)"
+_ACCOUNTS = "(SELECT id AS row_key, * FROM card_accounts)"
 
 
 def _filled(source: str) -> str:
@@ -130,13 +131,16 @@ def _inputs_and_score(source: str, month: str) -> str:
 
 
 MONTHLY_STABILITY = f"""
-    WITH baseline AS MATERIALIZED (FROM {_inputs_and_score("(SELECT id AS row_key, * FROM card_accounts)", "NULL::DATE")}),
+    WITH baseline AS MATERIALIZED (FROM {_inputs_and_score(_ACCOUNTS, "NULL::DATE")}),
     observed AS MATERIALIZED (FROM {_inputs_and_score(_APPLICATIONS, "date_trunc('month', received_at)::DATE")}),
     deciles AS (
         SELECT column_name, list_distinct([sorted[ceil(k * len(sorted) / 10)::INT] FOR k IN range(1, 10)]) AS edges
-        FROM (SELECT column_name, list(value ORDER BY value) FILTER (value NOTNULL) AS sorted FROM baseline GROUP BY ALL)
+        FROM (
+            SELECT column_name, list(value ORDER BY value) FILTER (value NOTNULL) AS sorted FROM baseline GROUP BY ALL
+        )
     ), counts AS (
-        SELECT month_start, column_name, IF(value IS NULL, -1, len([e FOR e IN edges IF e < value])) AS bin, count(*) AS k
+        SELECT month_start, column_name, IF(value IS NULL, -1, len([e FOR e IN edges IF e < value])) AS bin,
+            count(*) AS k
         FROM (FROM baseline UNION ALL FROM observed) JOIN deciles USING (column_name) GROUP BY ALL
     ), shares AS (
         SELECT bins.*, coalesce(a.k, 0) AS seen,
@@ -155,7 +159,7 @@ MONTHLY_STABILITY = f"""
     FROM shares GROUP BY ALL"""
 
 SEGMENT_RISK = f"""
-    WITH RECURSIVE {saved_model_outputs(featured("(SELECT id AS row_key, * FROM card_accounts)"), _SERVED)},
+    WITH RECURSIVE {saved_model_outputs(featured(_ACCOUNTS), _SERVED)},
     members AS (
         SELECT unnest({["all", *DEMOGRAPHICS]}) AS field,
             unnest(['all', {listed(DEMOGRAPHICS, "coalesce({0}::VARCHAR, 'missing')")}]) AS segment,

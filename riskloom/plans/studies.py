@@ -1,7 +1,7 @@
 """What-if studies: other splits, other scorecard objectives, and models trained anew on the delivered sheets."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -173,12 +173,13 @@ def refresh_models_from_sheets(
     holdout = holdout_rows(with_split(accounts))
 
     def evaluate(name: str, models: Sequence[SavedModel], their_stores: Sequence[str]) -> DataFrame:
-        scores = evaluation.write_predictions(scoring.score_accounts(holdout, models), [feature_set], f"{folder}/{name}")
-        measured = evaluation.write_comparison(scores, their_stores, f"{folder}/{name}")
+        own = f"{folder}/{name}"
+        scores = evaluation.write_predictions(scoring.score_accounts(holdout, models), [feature_set], own)
+        measured = evaluation.write_comparison(scores, their_stores, own)
         return measured.unpivot([*metrics.MODEL_KEYS, "n", "n_defaults"], [*metrics.METRICS], "metric", f"{name}_score")
 
     old = evaluate("saved", saved, [data_dir])
     new = old.limit(0).withColumnRenamed("saved_score", "new_score")
     if stores := [store for store in stores if model_store.is_saved(spark, store)]:
-        new = evaluate("new", map_concurrently(spark, lambda store: model_store.load_model(spark, store), stores), stores)
+        new = evaluate("new", map_concurrently(spark, partial(model_store.load_model, spark), stores), stores)
     return old.join(new, [*metrics.MODEL_KEYS, "metric", "n", "n_defaults"], "left")

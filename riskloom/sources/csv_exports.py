@@ -32,7 +32,8 @@ def read_csv_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = _read_lines(spark, folder)
     _check_headers(lines)
-    return _records(lines).withColumn("cells", _cells("record")).select("file_name", "line_no", "delivered_at", "cells.*")
+    records = _records(lines).withColumn("cells", _cells("record"))
+    return records.select("file_name", "line_no", "delivered_at", "cells.*")
 
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,7 @@ def _records(lines: DataFrame) -> DataFrame:
     """The text of each record below the header. Only the few that span lines are grouped."""
     numbered = running_totals_by_range(_with_quote_states(lines), ["file_name"], "split_start", "position", ["starts"])
     below_header = numbered.withColumn("line_no", F.col("running_starts") - 1).where("line_no > 0")
-    whole = below_header.where("starts = 1 AND inside_after = 0").select(*_FILE, "line_no", F.col("line").alias("record"))
+    whole = below_header.where("starts = 1 AND inside_after = 0").selectExpr(*_FILE, "line_no", "line AS record")
     rejoined = (
         below_header.where("inside_before = 1 OR inside_after = 1")
         .groupBy(*_FILE, "line_no")
