@@ -1,3 +1,3 @@
 """Credit-card default risk on Spark: from delivered spreadsheets to tuned models and risk bands."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

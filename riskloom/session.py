@@ -22,6 +22,10 @@ MAX_CONCURRENT_JOBS = 8
 # is larger. Below this limit Spark splits it into small methods instead, which run several times faster.
 _METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
 
+# Loopback TCP delays each Python task by some 40 ms, and boosting runs a thousand of them in a row. The temporary
+# folders of a cluster's containers can be too deep for a socket's name, so there the choice is left to the user.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 _SHIPPING_LOCK = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -36,6 +40,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(*_METHOD_LIMIT)
+        .config(map=_LOCAL_SETTINGS if master and master.startswith("local") else {})
         .config(map=settings or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()
