@@ -25,8 +25,8 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 # Density is per passage. A text counts as a bounded number of them, so that abuse cannot hide in a very long one.
 PASSAGE_WORDS = 200
 MAX_PASSAGES = 10
-# The G-statistic that a term unrelated to the label exceeds once in ten thousand times.
-MIN_EVIDENCE = 15.1
+# The G-statistic that a term unrelated to the label exceeds once in two hundred times.
+MIN_EVIDENCE = 7.9
 # Latin-1, general and CJK punctuation, and emoji.
 _WIDE_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}\x{1f300}-\x{1faff}]"
 _COUNTING_SLICE_BYTES = 2**21
@@ -90,13 +90,14 @@ def _choose_terms(examples: DataFrame, max_terms: int, n_common_terms: int, scra
     if n_toxic in (0, n_examples):
         return np.empty(0, np.int64)
     partial_counts = map_batches(examples, _count_terms, "term bigint, n bigint, n_toxic bigint")
-    counts = partial_counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    counts = scratch.write(counts.where(F.col("n") > 1))
+    totals = ((F.sum(name) * VALUE_STEP).alias(name) for name in ("n", "n_toxic"))
+    counts = scratch.write(partial_counts.groupBy("term").agg(*totals).where(F.col("n") > 1))
 
     n, toxic = F.col("n"), F.col("n_toxic")
     apart = _log_likelihood(toxic, n) + _log_likelihood(n_toxic - toxic, n_examples - n)
     evidence = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_examples)))
-    telling = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(max_terms)
+    is_telling = (evidence >= MIN_EVIDENCE) & (toxic * n_examples > n * n_toxic)
+    telling = counts.where(is_telling).orderBy(evidence.desc(), "term").limit(max_terms)
     common = counts.orderBy(n.desc(), "term").limit(n_common_terms)
     return np.unique(telling.union(common).select("term").toArrow()["term"].to_numpy())
 
@@ -107,12 +108,13 @@ def _log_likelihood(n_toxic: Column, n: Column) -> Column:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts with each term, in levels. One that mentions it less than once per passage counts only in part."""
     for batch in text_slices(batches, _COUNTING_SLICE_BYTES):
-        rows, hashes, _ = _terms(batch["text"])
+        rows, hashes, n_words = _terms(batch["text"])
         codes, terms = pd.factorize(hashes)
-        rows, codes, _ = _count_pairs(rows, codes)
-        is_toxic = batch["toxic"].to_numpy()[rows] == 1
-        n, n_toxic = (np.bincount(chosen, minlength=len(terms)) for chosen in (codes, codes[is_toxic]))
+        rows, codes, levels = _levels(rows, codes, n_words)
+        levels, labels = np.minimum(levels, 1 / VALUE_STEP), batch["toxic"].to_numpy()[rows]
+        n, n_toxic = (np.bincount(codes, counted).astype(np.int64) for counted in (levels, levels * labels))
         yield pa.record_batch({"term": terms, "n": n, "n_toxic": n_toxic})
 
 
@@ -125,13 +127,11 @@ def _pack_examples(terms: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iter
 
 
 def _known_terms(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text and known term in it, their numbers and its level. Once per passage is a value of 1, below 2."""
+    """For each text and known term in it, their numbers and its level."""
     rows, hashes, n_words = _terms(texts)
     features = pd.Index(terms).get_indexer(hashes)
     known = np.flatnonzero(features >= 0)
-    rows, features, counts = _count_pairs(rows[known], features[known])
-    density = counts / np.clip(n_words / PASSAGE_WORDS, 1, MAX_PASSAGES)[rows]
-    return rows, features, (2 * density / (1 + density) / VALUE_STEP).astype(np.uint8)
+    return _levels(rows[known], features[known], n_words)
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,6 +144,9 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, hashes.view(np.int64), np.diff(words.offsets)
 
 
-def _count_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _levels(rows: np.ndarray, codes: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a term, each with its level. Once per passage is 1, and 2 the limit."""
     pairs, counts = np.unique(rows << 32 | codes, return_counts=True)
-    return pairs >> 32, pairs & (2**32 - 1), counts
+    rows, codes = pairs >> 32, pairs & (2**32 - 1)
+    density = counts / np.clip(n_words / PASSAGE_WORDS, 1, MAX_PASSAGES)[rows]
+    return rows, codes, (2 * density / (1 + density) / VALUE_STEP).astype(np.uint8)
