@@ -2,8 +2,8 @@
 
 A set's tokens are the entries of its MinHash signature. A run starts with all sets in one bucket. Each bucket samples
 1 / threshold entries on average and splits on their values, so two similar sets expect to share at least one child.
-A bucket is compared by brute force when it is small, or so alike that splitting would not shrink it. Runs repeat
-until a pair at the threshold has met with the wanted probability, at the depth that the runs have reached.
+A bucket is compared by brute force, on one byte per entry, when it is small or so alike that splitting would not
+shrink it. Runs repeat until a pair at the threshold has met with the wanted probability at the depth reached.
 """
 
 import math
@@ -13,55 +13,55 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.arrays import to_matrix
+from riskloom.arrays import unpack
 from riskloom.llm.batches import map_batches, whole_groups
 from riskloom.llm.components import connected_components, local_roots
 from riskloom.llm.scratch import Scratch
-from riskloom.llm.skew import with_group_totals
 from riskloom.llm.tiles import deal_into_tiles
+from riskloom.sizing import lookup_side
 
 SIGNATURE_LENGTH = 64
-_EXPECTED_DEPTH = 3
+_FIRST_DEPTH = 3
+# The allowed misses are shared among the signatures, the first runs and any further ones.
+_WAYS_TO_MISS = 3
 
 
-def candidate_clusters(sets: DataFrame, threshold: float, recall: float, bucket_size: int, scratch: Scratch) -> DataFrame:
-    """Cluster ``sets`` (set_id, signature) so that two similar ones are together with probability ``recall`` or more.
+def candidate_clusters(
+    sets: DataFrame, threshold: float, recall: float, bucket_size: int, scratch: Scratch
+) -> DataFrame:
+    """Cluster ``sets`` (set_id, signature, sketch) so that similar ones are together with probability ``recall``.
 
     Returns (node, root): each set that is not the least of its cluster, and that least one. Tasks emit only enough
     links to connect what they found, never all pairs.
     """
-    min_agreements = fewest_agreements(threshold, recall)
-    leaves, n_runs, depth = [], 0, _EXPECTED_DEPTH
+    splitter = _Splitter(threshold, fewest_agreements(threshold, recall), bucket_size, scratch)
+    n_runs = runs_needed(threshold, recall, _FIRST_DEPTH)
+    frontiers = splitter.run(sets, range(n_runs))
+    # Only sets whose buckets were split more often than planned can have lost more links, and need more runs.
+    depth = len(frontiers)
     while n_runs < (needed := runs_needed(threshold, recall, depth)):
-        levels = list(_split(sets, range(n_runs, needed), threshold, min_agreements, bucket_size, scratch))
-        leaves, n_runs, depth = leaves + levels, needed, max(depth, len(levels))
-    members = reduce(DataFrame.unionByName, leaves)
-
-    n_outer, n_core = F.col("size") - F.col("n_core"), F.col("n_core")
-    blocks = (F.ceil(n_members / bucket_size) for n_members in (n_outer, n_core))
-    tiles = deal_into_tiles(members, "path", F.col("is_core"), *blocks, "signature")
-    compared = map_batches(tiles, partial(_compare_signatures, min_agreements), "node bigint, root bigint")
-    to_pivots = members.where(F.col("is_core") & (F.col("set_id") != F.col("pivot"))).select("set_id", "pivot")
-    return connected_components(compared.union(to_pivots), scratch)
+        deep_sets = scratch.write(frontiers[_FIRST_DEPTH].select("set_id", "signature").distinct())
+        n_runs, depth = needed, max(depth, len(splitter.run(deep_sets, range(n_runs, needed))))
+    return connected_components(splitter.links(sets), scratch)
 
 
 def fewest_agreements(threshold: float, recall: float) -> int:
-    """How many signature entries two sets must share to stay candidates. This takes half the allowed misses."""
-    return int(np.searchsorted(np.cumsum(_agreement_odds(threshold)), (1 - recall) / 2, side="right"))
+    """How many signature entries two sets must share to stay candidates."""
+    return int(np.searchsorted(np.cumsum(_agreement_odds(threshold)), (1 - recall) / _WAYS_TO_MISS, side="right"))
 
 
 def runs_needed(threshold: float, recall: float, depth: int) -> int:
-    """How many runs it takes until two sets at the threshold share a path of this depth, but for the other half."""
+    """How many runs it takes until two sets at the threshold have shared a path of this depth."""
     agreement = np.arange(SIGNATURE_LENGTH + 1) / SIGNATURE_LENGTH
     together = np.ones_like(agreement)
     for _ in range(depth):
         together = 1 - np.prod([1 - chance * agreement * together for chance in _draw_chances(threshold)], axis=0)
     odds = _agreement_odds(threshold)
     odds[: fewest_agreements(threshold, recall)] = 0
-    return next(runs for runs in count(1) if odds[1:] @ (1 - together[1:]) ** runs <= (1 - recall) / 2)
+    return next(runs for runs in count(1) if odds[1:] @ (1 - together[1:]) ** runs <= (1 - recall) / _WAYS_TO_MISS)
 
 
 def _agreement_odds(similarity: float) -> np.ndarray:
@@ -74,56 +74,82 @@ def _draw_chances(threshold: float) -> list[float]:
     return [min(1 / threshold - draw, 1.0) for draw in range(math.ceil(1 / threshold))]
 
 
-def _split(
-    sets: DataFrame, runs: range, threshold: float, min_agreements: int, bucket_size: int, scratch: Scratch
-) -> Iterator[DataFrame]:
-    """For each level of these runs, the members of the buckets that end there."""
-    roots = F.sequence(F.lit(runs.start).cast("long"), F.lit(runs.stop - 1))
-    frontier = sets.select("set_id", "signature", F.explode(roots).alias("path"))
-    no_core = {"pivot": F.lit(None).cast("long"), "is_core": F.lit(False), "n_core": F.lit(0).cast("long")}
-    while True:
-        # Most children hold a single set. They are dropped before any signature follows them through a shuffle.
-        children = _children(frontier, threshold)
-        sizes = scratch.write(children.groupBy("path").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-        members = scratch.write(children.join(sizes, "path").join(sets.select("set_id", "signature"), "set_id"))
-        small = members.where(F.col("size") <= bucket_size).withColumns(no_core)
-        if sizes.where(F.col("size") > bucket_size).isEmpty():
-            yield small
-            return
-        large = scratch.write(_with_core(members.where(F.col("size") > bucket_size), min_agreements))
+class _Splitter:
+    """Carries out runs, and keeps the members of the buckets in which they end.
+
+    A set's children follow from its own signature, so splitting moves no sets. Only counts are shuffled, to find the
+    few buckets that are still large.
+    """
+
+    def __init__(self, threshold: float, min_agreements: int, bucket_size: int, scratch: Scratch):
+        self._threshold = threshold
+        self._min_agreements = min_agreements
+        self._bucket_size = bucket_size
+        self._scratch = scratch
+        self._small: list[DataFrame] = []
+        self._alike: list[DataFrame] = []
+
+    def run(self, sets: DataFrame, runs: range) -> list[DataFrame]:
+        """Carry out these runs side by side. Returns, level by level, the members of the buckets that were split."""
+        roots = F.sequence(F.lit(runs.start).cast("long"), F.lit(runs.stop - 1))
+        frontiers = [sets.select("set_id", "signature", F.explode(roots).alias("path"))]
+        while (frontier := self._split(frontiers[-1])) is not None:
+            frontiers.append(frontier)
+        return frontiers
+
+    def links(self, sets: DataFrame) -> DataFrame:
+        """Compare the sketches within all finished buckets."""
+        size = F.count("*").over(Window.partitionBy("path"))
+        no_core = {"pivot": F.col("set_id"), "is_core": F.lit(False), "n_core": F.lit(0)}
+        small = reduce(DataFrame.union, self._small).withColumns({"size": size, **no_core}).where(F.col("size") > 1)
+        members = reduce(DataFrame.unionByName, self._alike, small).join(sets.select("set_id", "sketch"), "set_id")
+
+        blocks = (F.ceil(n / self._bucket_size) for n in (F.col("size") - F.col("n_core"), F.col("n_core")))
+        tiles = deal_into_tiles(members, "path", F.col("is_core"), *blocks, "sketch")
+        compared = map_batches(tiles, partial(_compare_sketches, self._min_agreements), "node bigint, root bigint")
+        to_pivots = (alike.where("is_core AND set_id != pivot").select("set_id", "pivot") for alike in self._alike)
+        return reduce(DataFrame.union, to_pivots, compared)
+
+    def _split(self, frontier: DataFrame) -> DataFrame | None:
+        """Split these members' buckets, and return the members of the children that must be split again, if any."""
+        children = _children(frontier, self._threshold)
+        sizes = children.groupBy("path").agg(F.count("*").alias("size"))
+        large = lookup_side(sizes.where(F.col("size") > self._bucket_size))
+        self._small.append(children.select("set_id", "path").join(large, "path", "left_anti"))
+        if large.isEmpty():
+            return None
+        members = self._scratch.write(self._with_core(self._scratch.write(children.join(large, "path"))))
         is_alike = 2 * F.col("n_core") >= F.col("size")
-        yield small.unionByName(large.where(is_alike))
-        frontier = large.where(~is_alike)
-        if frontier.isEmpty():
-            return
-        sets = frontier.select("set_id", "signature").distinct()
+        self._alike.append(members.where(is_alike).drop("signature"))
+        return None if members.where(~is_alike).isEmpty() else members.where(~is_alike)
+
+    def _with_core(self, members: DataFrame) -> DataFrame:
+        """Mark each bucket's core: the candidates of its least set, which connects them without more comparisons."""
+        pivots = lookup_side(members.groupBy("path").agg(F.min(F.struct("set_id", "signature")).alias("least")))
+        agreements = F.filter("signature", lambda value, entry: value == F.get("least.signature", entry))
+        marks = {"pivot": F.col("least.set_id"), "is_core": F.size(agreements) >= self._min_agreements}
+        marked = members.join(pivots, "path").withColumns(marks).drop("least")
+        return marked.join(lookup_side(marked.groupBy("path").agg(F.count_if("is_core").alias("n_core"))), "path")
 
 
 def _children(members: DataFrame, threshold: float) -> DataFrame:
-    """The (set_id, path) of the next level. What a bucket samples depends on its path alone."""
+    """The members of the next level. What a bucket samples depends on its path alone."""
     paths = []
     for draw, chance in enumerate(_draw_chances(threshold)):
         dice = F.xxhash64("path", F.lit(draw))
         entry = F.pmod(dice, F.lit(SIGNATURE_LENGTH)).cast("int")
         is_drawn = F.shiftrightunsigned(dice, 32) < chance * 2**32
         paths.append(F.when(is_drawn, F.xxhash64(dice, F.get("signature", entry))))
-    return members.select("set_id", F.explode(F.array(paths)).alias("path")).where(F.col("path").isNotNull())
-
-
-def _with_core(members: DataFrame, min_agreements: int) -> DataFrame:
-    """Mark each bucket's core: the candidates of its least set, which connects them without further comparisons."""
-    members = with_group_totals(members, ["path"], ["set_id"], least=(F.min, F.struct("set_id", "signature")))
-    agreements = F.filter("signature", lambda value, entry: value == F.get("least.signature", entry))
-    marked = members.withColumns({"pivot": F.col("least.set_id"), "is_core": F.size(agreements) >= min_agreements})
-    return with_group_totals(marked.drop("least"), ["path"], ["set_id"], n_core=(F.sum, F.col("is_core").cast("int")))
+    children = members.select("set_id", "signature", F.explode(F.array(paths)).alias("path"))
+    return children.where(F.col("path").isNotNull())
 
 
-def _compare_signatures(min_agreements: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_sketches(min_agreements: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each row with the next, the one after that and so on to the end of its tile, in all tiles at once."""
     for batch in whole_groups(batches, "tile"):
         tiles = batch["tile"].to_numpy()
         ids, nodes = np.unique(batch["set_id"].to_numpy(), return_inverse=True)
-        sketches = to_matrix(batch["signature"]).astype(np.uint8)
+        sketches = unpack(batch["sketch"], np.uint8)
         rows, rows_after = np.arange(len(tiles)), np.searchsorted(tiles, tiles, side="right") - np.arange(len(tiles))
         links = [np.empty((2, 0), np.int64)]
         for distance in range(1, rows_after.max()):

@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges = scratch.write(edges.select("node", "root").distinct())
     while not _are_stars(edges):
-        edges = scratch.write(_small_star(scratch.write(_large_star(edges))))
+        edges = scratch.write(_small_star(_large_star(edges)))
     return edges
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import storage
-from riskloom.arrays import from_matrix, to_lists
+from riskloom.arrays import from_matrix, pack, to_lists
 from riskloom.llm.batches import append_columns, map_batches, sorted_groups, whole_text
 from riskloom.llm.chosen_path import SIGNATURE_LENGTH, candidate_clusters
 from riskloom.llm.components import connected_components, local_roots
@@ -41,7 +41,7 @@ class JoinSettings:
     n_words: int = 5
     threshold: float = 0.8
     recall: float = 0.999
-    bucket_size: int = 256
+    bucket_size: int = 512
     block_sets: int = 512
     block_shingles: int = 500_000
 
@@ -64,11 +64,11 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     with Scratch("jaccard-join") as scratch:
         signed = scratch.write(_with_signatures(texts, settings.n_words).drop("text"))
-        membership = scratch.write(signed.select("doc_id", "set_id").distinct())
+        membership = signed.select("doc_id", "set_id").distinct()
         sets = scratch.write(_distinct_sets(signed, membership))
 
         clusters = candidate_clusters(sets, settings.threshold, settings.recall, settings.bucket_size, scratch)
-        members = scratch.write(_cluster_members(clusters, sets, texts, settings, scratch))
+        members = scratch.write(_cluster_members(clusters, sets, texts, settings))
         links = scratch.write(_verify(members, settings, scratch))
 
         classes = membership.join(_classes_of_sets(sets, links, scratch), "set_id", "left")
@@ -87,22 +87,21 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
 def _with_signatures(texts: DataFrame, n_words: int) -> DataFrame:
     def sign(batch: pa.Array) -> list:
         sets = ShingleSets.of(batch, n_words)
-        return [sets.fingerprints(), sets.sizes, from_matrix(sets.signatures(SIGNATURE_LENGTH))]
+        signatures = sets.signatures(SIGNATURE_LENGTH)
+        return [sets.fingerprints(), sets.sizes, from_matrix(signatures), pack(signatures.astype(np.uint8))]
 
-    schema = "set_id bigint, n_shingles bigint, signature array<int>"
+    schema = "set_id bigint, n_shingles bigint, signature array<int>, sketch binary"
     return append_columns(texts, sign, [whole_text()], schema, _SLICE_BYTES)
 
 
 def _distinct_sets(signed: DataFrame, membership: DataFrame) -> DataFrame:
     """Each set that is not empty, with its first document and the number of documents that have it."""
-    first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("first")
+    first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature", "sketch")).alias("first")
     sets = signed.where(F.col("n_shingles") > 0).groupBy("set_id").agg(first).select("set_id", "first.*")
     return sets.join(membership.groupBy("set_id").agg(F.count("*").alias("copies")), "set_id")
 
 
-def _cluster_members(
-    clusters: DataFrame, sets: DataFrame, texts: DataFrame, settings: JoinSettings, scratch: Scratch
-) -> DataFrame:
+def _cluster_members(clusters: DataFrame, sets: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """One text for each set in a cluster. Its ``load`` is the share of a block that it fills."""
     nodes = clusters.select(F.explode(F.array("node", "root")).alias("set_id"), F.col("root").alias("cluster"))
     load = F.greatest(F.lit(1 / settings.block_sets), F.col("n_shingles") / settings.block_shingles)
@@ -110,7 +109,7 @@ def _cluster_members(
     load = F.least(load, F.lit(0.5)).cast("decimal(8, 7)").alias("load")
     members = nodes.distinct().join(sets.select("set_id", "doc_id", "text_hash", "copies", load), "set_id")
     members = with_group_totals(members, ["cluster"], ["set_id"], n_sets=(F.sum, F.lit(1)), all_load=(F.sum, "load"))
-    return texts.join(lookup_side(scratch.write(members)), ["doc_id", "text_hash"]).dropDuplicates(["set_id"])
+    return texts.join(lookup_side(members), ["doc_id", "text_hash"]).dropDuplicates(["set_id"])
 
 
 def _verify(members: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
@@ -195,4 +194,4 @@ def _classes_of_sets(sets: DataFrame, links: DataFrame, scratch: Scratch) -> Dat
         .where(F.col("n_links") > 0)
     )
     totals = {"class_id": (F.min, "doc_id"), "class_size": (F.sum, "copies")}
-    return with_group_totals(scratch.write(linked), ["root"], ["set_id"], **totals).select("set_id", *totals, "n_links")
+    return with_group_totals(linked, ["root"], ["set_id"], **totals).select("set_id", *totals, "n_links")
