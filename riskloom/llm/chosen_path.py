@@ -2,8 +2,8 @@
 
 A set's tokens are the entries of its MinHash signature. A run starts with all sets in one bucket. Each bucket samples
 1 / threshold entries on average and splits on their values, so two similar sets expect to share at least one child.
-A bucket is compared by brute force, on one byte per entry, when it is small or so alike that splitting would not
-shrink it. Runs repeat until a pair at the threshold has met with the wanted probability at the depth reached.
+A bucket is compared by brute force, on one byte per entry, when it is small or when splitting it would not pay.
+Runs repeat until a pair at the threshold has met with the wanted probability at the depth reached.
 """
 
 import math
@@ -87,7 +87,8 @@ class _Splitter:
         self._bucket_size = bucket_size
         self._scratch = scratch
         self._small: list[DataFrame] = []
-        self._alike: list[DataFrame] = []
+        self._large: list[DataFrame] = []
+        self._links_to_pivots: list[DataFrame] = []
 
     def run(self, sets: DataFrame, runs: range) -> list[DataFrame]:
         """Carry out these runs side by side. Returns, level by level, the members of the buckets that were split."""
@@ -99,37 +100,49 @@ class _Splitter:
 
     def links(self, sets: DataFrame) -> DataFrame:
         """Compare the sketches within all finished buckets."""
-        size = F.count("*").over(Window.partitionBy("path"))
-        no_core = {"pivot": F.col("set_id"), "is_core": F.lit(False), "n_core": F.lit(0)}
-        small = reduce(DataFrame.union, self._small).withColumns({"size": size, **no_core}).where(F.col("size") > 1)
-        members = reduce(DataFrame.unionByName, self._alike, small).join(sets.select("set_id", "sketch"), "set_id")
+        small = reduce(DataFrame.union, self._small).withColumn("size", F.count("*").over(Window.partitionBy("path")))
+        members = reduce(DataFrame.unionByName, self._large, _without_core(small.where(F.col("size") > 1)))
+        sketched = members.join(sets.select("set_id", "sketch"), "set_id")
 
         blocks = (F.ceil(n / self._bucket_size) for n in (F.col("size") - F.col("n_core"), F.col("n_core")))
-        tiles = deal_into_tiles(members, "path", F.col("is_core"), *blocks, "sketch")
+        tiles = deal_into_tiles(sketched, "path", F.col("is_core"), *blocks, "sketch")
         compared = map_batches(tiles, partial(_compare_sketches, self._min_agreements), "node bigint, root bigint")
-        to_pivots = (alike.where("is_core AND set_id != pivot").select("set_id", "pivot") for alike in self._alike)
-        return reduce(DataFrame.union, to_pivots, compared)
+        return reduce(DataFrame.union, self._links_to_pivots, compared)
 
     def _split(self, frontier: DataFrame) -> DataFrame | None:
         """Split these members' buckets, and return the members of the children that must be split again, if any."""
         children = _children(frontier, self._threshold)
-        sizes = children.groupBy("path").agg(F.count("*").alias("size"))
-        large = lookup_side(sizes.where(F.col("size") > self._bucket_size))
+        large = lookup_side(children.groupBy("path").count().where(F.col("count") > self._bucket_size))
         self._small.append(children.select("set_id", "path").join(large, "path", "left_anti"))
         if large.isEmpty():
             return None
-        members = self._scratch.write(self._with_core(self._scratch.write(children.join(large, "path"))))
-        is_alike = 2 * F.col("n_core") >= F.col("size")
-        self._alike.append(members.where(is_alike).drop("signature"))
-        return None if members.where(~is_alike).isEmpty() else members.where(~is_alike)
+        members = self._scratch.write(children.join(large, "path", "left_semi"))
 
-    def _with_core(self, members: DataFrame) -> DataFrame:
-        """Mark each bucket's core: the candidates of its least set, which connects them without more comparisons."""
+        # The same sets fill the large buckets of every run. Comparing them once may move fewer rows than a split.
+        n_rows, n_sets, path = members.agg(F.count("*"), F.count_distinct("set_id"), F.min("path")).first()
+        if n_sets * math.ceil(n_sets / self._bucket_size) <= n_rows:
+            pooled = members.select("set_id").distinct().withColumns({"path": F.lit(path), "size": F.lit(n_sets)})
+            self._large.append(_without_core(pooled))
+            return None
+        return self._set_aside_alike(members)
+
+    def _set_aside_alike(self, members: DataFrame) -> DataFrame | None:
+        """Finish the buckets that are mostly core: candidates of their least set, and so connected already."""
         pivots = lookup_side(members.groupBy("path").agg(F.min(F.struct("set_id", "signature")).alias("least")))
         agreements = F.filter("signature", lambda value, entry: value == F.get("least.signature", entry))
         marks = {"pivot": F.col("least.set_id"), "is_core": F.size(agreements) >= self._min_agreements}
-        marked = members.join(pivots, "path").withColumns(marks).drop("least")
-        return marked.join(lookup_side(marked.groupBy("path").agg(F.count_if("is_core").alias("n_core"))), "path")
+        marked = self._scratch.write(members.join(pivots, "path").withColumns(marks).drop("least"))
+        self._links_to_pivots.append(marked.where("is_core AND set_id != pivot").select("set_id", "pivot"))
+
+        buckets = marked.groupBy("path").agg(F.count("*").alias("size"), F.count_if("is_core").alias("n_core"))
+        alike = lookup_side(buckets.where(2 * F.col("n_core") >= F.col("size")))
+        self._large.append(marked.select("path", "set_id", "is_core").join(alike, "path"))
+        rest = marked.join(alike, "path", "left_anti")
+        return None if rest.isEmpty() else rest
+
+
+def _without_core(members: DataFrame) -> DataFrame:
+    return members.withColumns({"is_core": F.lit(False), "n_core": F.lit(0)})
 
 
 def _children(members: DataFrame, threshold: float) -> DataFrame:
