@@ -48,17 +48,20 @@ def test_a_model_reloads_unchanged(spark, portfolio, tmp_path, learner_type):
 
 
 @pytest.fixture(scope="module")
-def full_fits(spark, medium_data):
-    """The jobs that fit one model at its full size mostly wait for passes, so they run together."""
+def fits(spark, medium_data):
+    """The jobs that fit one model. Boosting takes fewer and larger steps here, which saves thousands of passes."""
     jobs = [*FIT_QUERIES, serving.retrain_and_score_applicants]
-    return dict(zip(jobs, map_concurrently(spark, lambda job: job(spark, medium_data).checkpoint(), jobs)))
+    with pytest.MonkeyPatch.context() as patch:
+        for kind in (kind for kind in SEARCHES if "learning_rate" in kind.defaults):
+            patch.setattr(kind, "defaults", kind.defaults | {"n_estimators": 10, "learning_rate": 0.25})
+        return dict(zip(jobs, map_concurrently(spark, lambda job: job(spark, medium_data).checkpoint(), jobs)))
 
 
 @pytest.mark.parametrize("query", FIT_QUERIES)
-def test_a_fit_beats_the_latest_status(portfolio, full_fits, query):
+def test_a_fit_beats_the_latest_status(portfolio, fits, query):
     data, holdout = portfolio
-    assert full_fits[query].schema.simpleString() == "struct<id:bigint,label:int,probability:double,prediction:int>"
-    scored, accounts = (table.toPandas().sort_values("id") for table in (full_fits[query], holdout))
+    assert fits[query].schema.simpleString() == "struct<id:bigint,label:int,probability:double,prediction:int>"
+    scored, accounts = (table.toPandas().sort_values("id") for table in (fits[query], holdout))
     assert scored.id.tolist() == accounts.id.tolist() and scored.prediction.eq(scored.probability > 0.5).all()
     assert roc_auc(scored.label, scored.probability) > roc_auc(accounts.label, accounts.pay_0)
     if query is fitting.gradient_boosting_fit:
@@ -102,8 +105,8 @@ def test_training_refuses_prepared_data_whose_accounts_have_changed(spark, small
             job(spark, str(tmp_path / "edited"), workspace.folder)
 
 
-def test_the_retrained_model_sees_more_risk_in_late_payers(spark, medium_data, full_fits):
-    decisions = full_fits[serving.retrain_and_score_applicants]
+def test_the_retrained_model_sees_more_risk_in_late_payers(spark, medium_data, fits):
+    decisions = fits[serving.retrain_and_score_applicants]
     both = decisions.join(serving.fill_default_profile(spark, medium_data), "application_id")
     means = (F.expr(f"avg(probability) FILTER (WHERE {group})") for group in ("pay_0 >= 2", "pay_0 <= 0"))
     late, punctual = both.agg(*means).first()
