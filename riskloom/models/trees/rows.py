@@ -17,6 +17,8 @@ from riskloom.models.trees.settings import TreeSettings
 from riskloom.operators.array_sums import ArraySummer
 
 _TREES_PER_WRITE = 8
+# Starting a task costs more than summing this many rows.
+_MIN_ROWS_PER_TASK = 10_000
 
 
 class TrainingRows(Protocol):
@@ -45,7 +47,8 @@ class BinnedTable:
         self.n_bins = n_bins
         self.size = data.size
         self.cuts = binning.find_cuts(data, n_bins)
-        self.rows = storage.checkpoint(binning.binned_rows(data, self.cuts))
+        max_tasks = max(2, data.size // _MIN_ROWS_PER_TASK)
+        self.rows = storage.checkpoint(binning.binned_rows(data, self.cuts).coalesce(max_tasks))
 
     def trees(self, fit: Fit, bundle: Any) -> Iterator[Nodes]:
         """Run ``fit(rows, bundle)``, which yields grown trees. Only sums and splits are collected."""

@@ -29,6 +29,8 @@ SLICE_ROWS = 200_000
 
 # A task holds about this many pairs of a tree and a row at a time.
 _MAX_TREE_ROWS = 2**18
+# Fits on many inputs are slow, so fewer of them go into a bundle, and no long task is left to run alone.
+_MAX_FIT_INPUTS = 720
 _TASKS_PER_CORE = 4
 _DICE_SIDES = 2**48
 
@@ -48,7 +50,8 @@ class SampledFits:
 
     def divide(self, fits: Sequence) -> list[Sequence]:
         """Cut the fits into bundles that grow together, enough of them to keep the cores busy."""
-        size = min(self.batch_size, math.ceil(len(fits) / self._cores_per_slice))
+        short_enough = math.ceil(_MAX_FIT_INPUTS / len(self._table.cuts))
+        size = min(self.batch_size, short_enough, math.ceil(len(fits) / self._cores_per_slice))
         return [fits[start : start + size] for start in range(0, len(fits), size)]
 
     def scores(self, fit: Fit, bundles: Sequence) -> DataFrame:
