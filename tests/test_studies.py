@@ -25,8 +25,8 @@ def test_splits_follow_their_shares_seed_and_label_column(spark, small_data, tmp
     accounts.withColumnRenamed("label", "went_bad").write.parquet(str(tmp_path / "card_accounts.parquet"))
     with pytest.raises(ValueError, match="absent: outcome"):
         studies.split_sensitivity_study(spark, str(tmp_path), label_column="outcome")
-    study = studies.split_sensitivity_study(spark, str(tmp_path), str(tmp_path), [(15, 15), (5, 75)], [42, 43], "went_bad")
-    runs = keyed(study, "seed", "test_pct")
+    options = {"shares": [(15, 15), (5, 75)], "seeds": [42, 43], "label_column": "went_bad"}
+    runs = keyed(studies.split_sensitivity_study(spark, str(tmp_path), str(tmp_path), **options), "seed", "test_pct")
 
     default = fitting.logistic_regression_fit(spark, small_data).toPandas()
     assert runs[42, 15].test_roc_auc == pytest.approx(roc_auc(default.label, default.probability))
@@ -58,7 +58,8 @@ def test_each_objective_picks_the_scorecards_of_a_plain_search(spark, small_data
         assert row[12:] == pytest.approx([measure(name, best, holdout) for name in ("accuracy", "f1")])
         if row.is_final:
             saved = load_model(spark, str(tmp_path / f"scorecards/{objective}/scorecard_3")).classifier
-            assert saved.transform(holdout_rows(rows)).where("label = prediction").count() == round(row[12] * len(holdout))
+            n_right = saved.transform(holdout_rows(rows)).where("label = prediction").count()
+            assert n_right == round(row.test_accuracy * len(holdout))
 
 
 def test_split_and_scorecard_options_reach_the_training_job(spark, small_data, tmp_path):

@@ -1,7 +1,5 @@
 """Reports on inputs that are small enough to work out by hand."""
 
-import pytest
-
 from riskloom.operators import comparison, importances, monitoring
 from riskloom.operators.metrics import METRICS
 from riskloom.plans import preparation, preparation_sql
