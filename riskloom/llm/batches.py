@@ -116,6 +116,14 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of numbers that are not negative. Sorting them with their positions attached is faster."""
+    position_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + position_bits > 63:
+        return np.argsort(values, kind="stable")
+    return np.sort(values.astype(np.int64) << position_bits | np.arange(len(values))) & (2**position_bits - 1)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts."""
     changes = np.ones(len(values), bool)

@@ -11,12 +11,13 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import map_batches, run_starts
+from riskloom.llm.batches import map_batches, run_starts, sort_order
 from riskloom.llm.hash_arrays import narrowed, shard_of
 from riskloom.llm.words import hash_columns
 
@@ -36,15 +37,13 @@ class Counts(NamedTuple):
 
 
 def summed(parts: Sequence[Counts]) -> Counts:
-    """One record per key, in the order of the keys' hashes."""
+    """One record per key, in no particular order."""
     keys = [np.concatenate(columns) for columns in zip(*(part.keys for part in parts), strict=True)]
-    hashes = hash_columns(keys)
-    order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    firsts = order[starts]
-    values = (np.concatenate(columns)[order] for columns in zip(*(part.values for part in parts), strict=True))
-    totals = [narrowed(np.add.reduceat(column, starts, dtype=np.uint64)) for column in values]
-    return Counts([column[firsts] for column in keys], totals)
+    codes, distinct = pd.factorize(hash_columns(keys))
+    examples = np.empty(len(distinct), np.int64)
+    examples[codes] = np.arange(len(codes))
+    values = (np.concatenate(columns) for columns in zip(*(part.values for part in parts), strict=True))
+    return Counts([column[examples] for column in keys], [narrowed(np.bincount(codes, column)) for column in values])
 
 
 def to_blocks(parts: Iterable[Counts], n_shards: int) -> Iterator[pa.RecordBatch]:
@@ -86,7 +85,7 @@ def _reduce(
 
 def _deal(counts: Counts, n_shards: int) -> pa.RecordBatch:
     shards = shard_of(hash_columns(counts.keys), n_shards)
-    order = np.argsort(counts.keys[0])
+    order = sort_order(counts.keys[0])
     order = order[np.argsort(shards[order], kind="stable")]
     keys, values = ([column[order] for column in columns] for columns in counts)
     starts = run_starts(shards[order])
@@ -107,7 +106,7 @@ def _pack(compressor: zstandard.ZstdCompressor, counts: Counts) -> bytes:
     pieces = [bytes([len(counts.keys), len(columns), *(column.itemsize for column in columns)])]
     for column in columns:
         for plane in column.view(np.uint8).reshape(-1, column.itemsize).T:
-            pieces += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            pieces += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*pieces, stream.flush()])
 
 
@@ -115,6 +114,7 @@ def _unpack(block: bytes) -> Counts:
     n_keys, n_columns = block[:2]
     widths = list(block[2 : 2 + n_columns])
     planes = np.frombuffer(zstandard.decompress(block[2 + n_columns :]), np.uint8).reshape(sum(widths), -1)
-    columns = [own.T.flatten().view(f"<u{len(own)}") for own in np.split(planes, np.cumsum(widths[:-1]))]
+    by_column = np.split(planes, np.cumsum(widths[:-1]))
+    columns = [np.stack(own, axis=1).ravel().view(f"<u{len(own)}") for own in by_column]
     columns[0] = np.cumsum(columns[0], dtype=columns[0].dtype)
     return Counts(columns[:n_keys], columns[n_keys:])

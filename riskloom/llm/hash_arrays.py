@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from riskloom import storage
-from riskloom.llm.batches import offsets_of, run_starts
+from riskloom.llm.batches import offsets_of, run_starts, sort_order
 from riskloom.llm.words import hash_columns
 
 # Stores that every worker sees as part of its own file system.
@@ -41,7 +41,7 @@ class Shard(NamedTuple):
     def build(cls, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> "Shard":
         n_buckets = 2 ** max(len(hashes).bit_length() - _BUCKET_BITS, 1)
         buckets, fingerprints = _split_hashes(hashes, n_buckets)
-        order = np.argsort(buckets << 32 | fingerprints)
+        order = sort_order(buckets << 32 | fingerprints)
         codes, distinct = pd.factorize(hash_columns(columns))
         rows = np.zeros((len(distinct) + 1, len(columns)), np.int64)
         for number, column in enumerate(columns):
@@ -81,7 +81,7 @@ class HashArrays:
         return cls(folder, n_shards, n_columns, urlparse(folder).scheme in MOUNTED_SCHEMES)
 
     def write_shard(self, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
-        """Store a shard from within a task. It appears whole or not at all, and a retry writes the same again."""
+        """Store a shard from within a task. It appears whole or not at all, and a retry writes the same rows."""
         arrays = Shard.build(hashes, columns)._asdict()
         batch = pa.record_batch({name: pa.ListArray.from_arrays([0, a.size], a.ravel()) for name, a in arrays.items()})
         file_system, folder = FileSystem.from_uri(self.folder)
@@ -122,8 +122,8 @@ def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:
-    """Numbers that are not negative, in the smallest type that holds them."""
-    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
+    """Whole numbers that are not negative, in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
 
 
 def _split_hashes(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:

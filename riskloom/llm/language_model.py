@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import append_columns, map_batches, owners_of, text_slices, whole_text
 from riskloom.llm.count_blocks import BLOCK_SCHEMA, RECORDS_IN_MEMORY, Counts, reduce_blocks, to_blocks
 from riskloom.llm.hash_arrays import HashArrays, narrowed
-from riskloom.llm.words import Words, extend, hash_columns
+from riskloom.llm.words import Words, hash_columns
 
 # For counts of 1, 2 and more, where there are too few n-grams to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -90,10 +90,10 @@ class LanguageModel:
         words = self.tallies[0]
         probabilities = np.full(len(places), 1 / (words.distinct + 1))
         contexts = np.array([[0, words.total, words.n1, words.n2, words.distinct - words.n1 - words.n2]])
-        hashes = np.zeros(len(stream), np.uint64)
+        ngrams: list[np.ndarray] = []
         for table, tally in zip(self.tables, self.tallies, strict=True):
-            hashes = extend(np.roll(hashes, 1), stream)
-            rows, discounts = table.look_up(hashes), tally.discounts()
+            ngrams.insert(0, np.roll(stream, len(ngrams)))
+            rows, discounts = table.look_up(hash_columns(ngrams)), tally.discounts()
             counts, totals = rows[places, 0], contexts[:, 1]
             mass = counts - discounts[np.minimum(counts, 3)] + contexts[:, 2:] @ discounts[1:] * probabilities
             np.divide(mass, totals, out=probabilities, where=totals > 0)
@@ -140,8 +140,8 @@ def _count_words(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 def _store_words(vocabulary: HashArrays, shard: int, words: Counts) -> list[Counts]:
     """Frequent words get small ids, which compress well. Shards take turns, so they need not agree on anything."""
     (counts,) = words.values
-    ids = np.empty(words.size, np.int64)
-    ids[np.argsort(counts, kind="stable")[::-1]] = np.arange(words.size) * vocabulary.n_shards + shard + _FIRST_WORD_ID
+    ids, by_frequency = np.empty(words.size, np.int64), np.lexsort([*words.keys, counts])[::-1]
+    ids[by_frequency] = np.arange(words.size) * vocabulary.n_shards + shard + _FIRST_WORD_ID
     vocabulary.write_shard(shard, hash_columns(words.keys), [counts, ids])
     return []
 

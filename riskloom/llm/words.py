@@ -3,7 +3,6 @@
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +43,12 @@ def extend(hashes: np.ndarray, values: np.ndarray | int) -> np.ndarray:
 
 
 def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """A hash of each row of these columns."""
-    return reduce(extend, columns, np.zeros(len(columns[0]), np.uint64))
+    """A hash of each row of these columns of counts or ids. Only the last may hold arbitrary 64-bit numbers."""
+    combined = np.ones(len(columns[0]), np.uint64)
+    for column in columns:
+        combined *= _GOLDEN
+        np.add(combined, column, out=combined, dtype=np.uint64, casting="unsafe")
+    return mix(combined)
 
 
 @dataclass(frozen=True)
