@@ -13,17 +13,20 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskloom.llm.batches import map_batches, run_starts, sort_order
+from riskloom.llm.batches import map_batches, run_starts, sort_order, value_bytes
 from riskloom.llm.hash_arrays import narrowed, shard_of
 from riskloom.llm.words import hash_columns
 
-BLOCK_SCHEMA = "shard int, block binary"
+BLOCK_SCHEMA = "shard int, block binary, is_packed boolean"
 RECORDS_IN_MEMORY = 1_000_000
 
+# With very many shards a block has too few records to be worth packing. They are then sent as plain 64-bit numbers.
+_MIN_PACKED_RECORDS = 256
+
 
 class Counts(NamedTuple):
     """Records as columns of unsigned numbers: those that make up the key, and those to be summed."""
@@ -36,6 +39,9 @@ class Counts(NamedTuple):
         return len(self.keys[0])
 
 
+Finish = Callable[[int, Counts], Iterable[Counts]]
+
+
 def summed(parts: Sequence[Counts]) -> Counts:
     """One record per key, in no particular order."""
     keys = [np.concatenate(columns) for columns in zip(*(part.keys for part in parts), strict=True)]
@@ -58,25 +64,26 @@ def to_blocks(parts: Iterable[Counts], n_shards: int) -> Iterator[pa.RecordBatch
         yield _deal(summed(pending), n_shards)
 
 
-def reduce_blocks(
-    blocks: DataFrame, n_shards: int, empty: Counts, finish: Callable[[int, Counts], Iterable[Counts]]
-) -> DataFrame:
+def reduce_blocks(blocks: DataFrame, n_shards: int, n_keys: int, n_values: int, finish: Finish) -> DataFrame:
     """Call ``finish`` with each shard's number and totals, and return what it gives back as blocks again.
 
-    ``empty`` has the records' columns. It is sent to every shard, so that one without records is finished too.
+    Every shard is sent an empty block, so that one without records is finished too.
     """
-    every_shard = blocks.sparkSession.range(n_shards, numPartitions=1)
-    padded = blocks.union(every_shard.select(F.col("id").cast("int"), F.lit(_pack(zstandard.ZstdCompressor(), empty))))
-    return map_batches(padded.repartitionById(n_shards, "shard"), partial(_reduce, n_shards, finish), BLOCK_SCHEMA)
+    empty = blocks.sparkSession.range(n_shards, numPartitions=1).selectExpr("int(id)", "X''", "false")
+    by_shard = blocks.union(empty).repartitionById(n_shards, "shard")
+    return map_batches(by_shard, partial(_reduce, n_shards, n_keys, n_values, finish), BLOCK_SCHEMA)
 
 
 def _reduce(
-    n_shards: int, finish: Callable[[int, Counts], Iterable[Counts]], batches: Iterable[pa.RecordBatch]
+    n_shards: int, n_keys: int, n_values: int, finish: Finish, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parts: list[Counts] = []
     for batch in batches:
         shard = batch["shard"][0].as_py()
-        parts += map(_unpack, batch["block"].to_pylist())
+        parts += map(_unpack, batch["block"].filter(batch["is_packed"]).to_pylist())
+        plain, _ = value_bytes(batch["block"].filter(pc.invert(batch["is_packed"])))
+        columns = [narrowed(column) for column in plain.view("<u8").reshape(-1, n_keys + n_values).T]
+        parts.append(Counts(columns[:n_keys], columns[n_keys:]))
         if sum(part.size for part in parts[1:]) >= 2 * RECORDS_IN_MEMORY:
             parts = [summed(parts)]
     parts = [summed(parts)]
@@ -89,12 +96,17 @@ def _deal(counts: Counts, n_shards: int) -> pa.RecordBatch:
     order = order[np.argsort(shards[order], kind="stable")]
     keys, values = ([column[order] for column in columns] for columns in counts)
     starts = run_starts(shards[order])
-    compressor = zstandard.ZstdCompressor(level=1)
-    blocks = [
-        _pack(compressor, Counts([key[start:stop] for key in keys], [value[start:stop] for value in values]))
-        for start, stop in pairwise([*starts.tolist(), len(order)])
-    ]
-    return pa.record_batch({"shard": shards[order[starts]].astype(np.int32), "block": pa.array(blocks, pa.binary())})
+    bounds, is_packed = np.append(starts, len(order)), len(order) >= _MIN_PACKED_RECORDS * len(starts)
+    if is_packed:
+        compressor = zstandard.ZstdCompressor(level=1)
+        pieces = (Counts([key[a:b] for key in keys], [value[a:b] for value in values]) for a, b in pairwise(bounds))
+        blocks = pa.array([_pack(compressor, piece) for piece in pieces], pa.binary())
+    else:
+        records = np.stack([*keys, *values], axis=1, dtype="<u8")
+        offsets = (bounds * records[0].nbytes).astype(np.int32)
+        blocks = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(records)])
+    numbers = shards[order[starts]].astype(np.int32)
+    return pa.record_batch({"shard": numbers, "block": blocks, "is_packed": np.full(len(starts), is_packed)})
 
 
 def _pack(compressor: zstandard.ZstdCompressor, counts: Counts) -> bytes:

@@ -116,7 +116,7 @@ def fit_language_model(
 
     vocabulary = HashArrays.create(spark, "vocabulary", max(texts.rdd.getNumPartitions(), 1), 2)
     blocks = map_batches(texts, partial(_count_words, vocabulary.n_shards), BLOCK_SCHEMA)
-    reduce_blocks(blocks, vocabulary.n_shards, _no_counts(1, 1), partial(_store_words, vocabulary)).count()
+    reduce_blocks(blocks, vocabulary.n_shards, 1, 1, partial(_store_words, vocabulary)).count()
     (tokens,) = _publish_and_tally(spark, [vocabulary])
 
     n_shards = max(math.ceil(tokens.total / tokens_per_shard), vocabulary.n_shards)
@@ -124,7 +124,7 @@ def fit_language_model(
     tables = {n: HashArrays.create(spark, f"{n}-grams", n_shards, width) for n, width in widths.items()}
     blocks = map_batches(texts, partial(_count_ngrams, vocabulary, order, n_shards), BLOCK_SCHEMA)
     for n in reversed(tables):
-        blocks = reduce_blocks(blocks, n_shards, _no_counts(n, widths[n]), partial(_store_ngrams, tables[n]))
+        blocks = reduce_blocks(blocks, n_shards, n, widths[n], partial(_store_ngrams, tables[n]))
     blocks.count()
     return LanguageModel(vocabulary, tokens, [*tables.values()], _publish_and_tally(spark, [*tables.values()]))
 
@@ -212,8 +212,3 @@ def _with_start_tokens(ids: np.ndarray, offsets: np.ndarray, order: int) -> tupl
     stream = np.full(places[-1] + 1, _START_ID, ids.dtype)
     stream[places] = ids
     return stream, places
-
-
-def _no_counts(n_keys: int, n_values: int) -> Counts:
-    nothing = np.empty(0, np.uint8)
-    return Counts([nothing] * n_keys, [nothing] * n_values)

@@ -63,11 +63,11 @@ def zipf_texts(count):
     return [draw.choice(" \n\t").join(draw.choices(vocabulary, weights, k=draw.randint(0, 40))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_those_of_a_plain_model(spark, order):
+@pytest.mark.parametrize(("order", "tokens_per_shard"), [(1, 150_000), (3, 150_000), (3, 25_000), (4, 150_000)])
+def test_scores_equal_those_of_a_plain_model(spark, order, tokens_per_shard):
     texts = [None, "", "a b \0", "the é " * 200_000, "twice over", "twice over", *zipf_texts(260)]
     training = texts[:200]
-    model = fit_language_model(documents(spark, enumerate(training), "shard"), order, tokens_per_shard=150_000)
+    model = fit_language_model(documents(spark, enumerate(training), "shard"), order, tokens_per_shard)
     scored = model.score(documents(spark, enumerate(texts), "score", "n_tokens"))
     found, plain = by_id(scored), PlainKneserNey(training, order)
 
