@@ -27,6 +27,9 @@ SIGNATURE_LENGTH = 64
 _FIRST_DEPTH = 3
 # The allowed misses are shared among the signatures, the first runs and any further ones.
 _WAYS_TO_MISS = 3
+# The same sets fill the large buckets of every run. Comparing so many blocks of them once copies each set about as
+# often as one more level and its extra runs would.
+_MAX_POOLED_BLOCKS = 16
 
 
 def candidate_clusters(
@@ -118,9 +121,8 @@ class _Splitter:
             return None
         members = self._scratch.write(children.join(large, "path", "left_semi"))
 
-        # The same sets fill the large buckets of every run. Comparing them once may move fewer rows than a split.
-        n_rows, n_sets, path = members.agg(F.count("*"), F.count_distinct("set_id"), F.min("path")).first()
-        if n_sets * math.ceil(n_sets / self._bucket_size) <= n_rows:
+        n_sets, path = members.agg(F.count_distinct("set_id"), F.min("path")).first()
+        if n_sets <= _MAX_POOLED_BLOCKS * self._bucket_size:
             pooled = members.select("set_id").distinct().withColumns({"path": F.lit(path), "size": F.lit(n_sets)})
             self._large.append(_without_core(pooled))
             return None

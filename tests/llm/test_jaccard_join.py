@@ -47,7 +47,7 @@ def test_classes_and_links_equal_all_pairs_when_buckets_split_and_clusters_span_
     shared_passage = [f"{prose(2, 40)} {prose(100 + n // 2, 40)} {n}" for n in range(60)]
     chain = [" ".join(words(3, 400)[start : start + 104]) for start in range(0, 200, 8)]
     texts = dict(zip(draw.sample(range(-500, 500), 175), near_copies + shared_passage + chain))
-    classes = similarity_classes(documents(spark, texts.items()), JoinSettings(bucket_size=10, block_sets=16))
+    classes = similarity_classes(documents(spark, texts.items()), JoinSettings(bucket_size=6, block_sets=16))
     assert sorted(classes.collect()) == plain_classes(texts)
 
 
@@ -55,7 +55,7 @@ def test_sets_that_share_a_long_passage_are_split_deeply_and_get_more_runs(spark
     batches, run = [], chosen_path._Splitter.run
     monkeypatch.setattr(chosen_path._Splitter, "run", lambda *given: batches.append(given[-1]) or run(*given))
     rows = [(n, f"{prose(1, 70)} {prose(100 + n // 2, 40)} {n}") for n in range(1600)]
-    classes = similarity_classes(documents(spark, rows), JoinSettings(bucket_size=100))
+    classes = similarity_classes(documents(spark, rows), JoinSettings(bucket_size=70))
     assert sorted(classes.collect()) == [(n, n - n % 2, 2, 1) for n in range(1600)] and len(batches) > 1
 
 
