@@ -7,7 +7,7 @@ absent hash is mistaken for a present one about three times in a billion.
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
@@ -72,6 +72,7 @@ class HashArrays:
     n_shards: int
     n_columns: int
     is_mounted: bool = True
+    is_published: bool = False
     _mapped: dict[int, Shard] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -93,14 +94,17 @@ class HashArrays:
 
     def publish(self, spark: SparkSession) -> None:
         """Let workers map the finished table. A remote store cannot be mapped, so Spark hands each a copy."""
-        if not self.is_mounted:
+        if not (self.is_mounted or self.is_published):
             spark.sparkContext.addFile(self.folder, recursive=True)
+        self.is_published = True
+
+    def reopened(self) -> "HashArrays":
+        """A handle that holds no shards yet, and releases those it opens when it is dropped."""
+        return replace(self, _mapped={})
 
     def shard(self, shard: int) -> Shard:
         if shard not in self._mapped:
-            folder = unquote(urlparse(self.folder).path)
-            folder = folder if self.is_mounted else SparkFiles.get(folder.rpartition("/")[2])
-            with pa.memory_map(f"{folder}/{shard}.arrow") as file:
+            with self._open(f"{shard}.arrow") as file:
                 batch = pa.ipc.open_file(file.read_buffer()).get_batch(0)
             *index, rows = (column.values.to_numpy() for column in batch.columns)
             self._mapped[shard] = Shard(*index, rows.reshape(-1, self.n_columns))
@@ -116,6 +120,16 @@ class HashArrays:
             rows[chosen] = self.shard(int(shards[chosen[0]])).look_up(hashes[chosen])
         return rows
 
+    def _open(self, name: str) -> pa.NativeFile:
+        """Map the file where this worker has it, and else read it from the store."""
+        folder = unquote(urlparse(self.folder).path)
+        if self.is_mounted:
+            return pa.memory_map(f"{folder}/{name}")
+        if self.is_published:
+            return pa.memory_map(f"{SparkFiles.get(folder.rpartition('/')[2])}/{name}")
+        file_system, folder = FileSystem.from_uri(self.folder)
+        return file_system.open_input_file(f"{folder}/{name}")
+
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return narrowed((hashes >> np.uint64(32)).astype(np.uint32) % np.uint32(n_shards))

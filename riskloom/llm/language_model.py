@@ -2,7 +2,8 @@
 
 Spark counts the words, and then the longest n-grams. Each shorter order is derived from the one above it by one
 more shuffle. Nothing is pruned. Tasks store the counts as sorted hash arrays, which scoring tasks map into memory,
-so scoring shuffles nothing and only a few totals are ever collected.
+so scoring shuffles nothing and only a few totals are ever collected. A model that is too large for one worker is
+not handed to all: each task then maps a few shards and answers the look-ups sent to it, with the same scores.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token. Each text is preceded
 by as many start tokens as a context needs.
@@ -10,7 +11,7 @@ by as many start tokens as a context needs.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -19,15 +20,23 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskloom.llm.batches import append_columns, map_batches, owners_of, text_slices, whole_text
+from riskloom import storage
+from riskloom.llm.batches import append_columns, map_batches, owners_of, text_slices, unused_name, whole_text
 from riskloom.llm.count_blocks import BLOCK_SCHEMA, RECORDS_IN_MEMORY, Counts, reduce_blocks, to_blocks
+from riskloom.llm.excerpts import Bundles, Excerpt, digest
 from riskloom.llm.hash_arrays import HashArrays, narrowed
 from riskloom.llm.words import Words, hash_columns
 
 # For counts of 1, 2 and more, where there are too few n-grams to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# What one worker may be asked to map: some 30 GB, in half as many files as Linux lets a process map by default.
+MAX_MAPPED_ENTRIES = 5 * 10**9
+MAX_MAPPED_SHARDS = 2**15
+
+_SCORES_SCHEMA = "n_tokens bigint, n_known bigint, base_score double, score double"
 _END_HASH = 0
 _START_ID = 1
 _FIRST_WORD_ID = 2
@@ -60,24 +69,46 @@ class Tally(NamedTuple):
 class LanguageModel:
     """The vocabulary, with each word's count and id, and one table per order from 1 up."""
 
-    vocabulary: HashArrays
+    vocabulary: HashArrays | Excerpt
     tokens: Tally
-    tables: Sequence[HashArrays]
+    tables: Sequence[HashArrays | Excerpt]
     tallies: Sequence[Tally]
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, max_mapped_entries: int = MAX_MAPPED_ENTRIES) -> DataFrame:
         """Add the scores of each whole ``text``.
 
         ``score`` is its log10 probability and ``perplexity`` the inverse probability per token. ``base_score`` is the
         log10 probability under add-one word frequencies. ``n_known`` of its ``n_tokens`` tokens occur in training.
 
         A null or empty text is just the end token. Equal texts score alike. Other columns are kept unless they have
-        one of the new names.
+        one of the new names. ``max_mapped_entries`` changes only where the look-ups happen, never a score.
         """
-        schema = "n_tokens bigint, n_known bigint, base_score double, score double"
-        scored = append_columns(documents, self._score_batch, [whole_text()], schema, _SLICE_BYTES)
+        tables, tallies = [self.vocabulary, *self.tables], [self.tokens, *self.tallies]
+        if _publish_if_small(documents.sparkSession, tables, tallies, max_mapped_entries):
+            scored = append_columns(documents, self._score_batch, [whole_text()], _SCORES_SCHEMA, _SLICE_BYTES)
+        else:
+            scored = self._score_from_excerpts(documents)
         return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
+    def _score_from_excerpts(self, documents: DataFrame) -> DataFrame:
+        order, names = len(self.tables), StructType.fromDDL(_SCORES_SCHEMA).names
+
+        def ngrams_of(bundle: pa.RecordBatch, vocabulary: Excerpt) -> Iterator[np.ndarray]:
+            _, ids, offsets = _look_up_words(vocabulary, bundle["text"])
+            return _ngram_hashes(_with_start_tokens(ids, offsets, order)[0], order)
+
+        def score_bundle(bundle: pa.RecordBatch, vocabulary: Excerpt, *tables: Excerpt) -> list[pa.RecordBatch]:
+            scores = replace(self, vocabulary=vocabulary, tables=tables)._score_batch(bundle["text"])
+            return [pa.record_batch([bundle["digest"], *scores], ["digest", *names])]
+
+        bundles = _bundles_with_words(documents, self.vocabulary).fetch(self.tables, ngrams_of)
+        # Once stored, this side lets adaptive execution split the copies of a very frequent text.
+        scores = storage.checkpoint(bundles.apply(score_bundle, f"digest binary, {_SCORES_SCHEMA}"))
+        key, found = unused_name(), unused_name()
+        by_text = scores.select(F.col("digest").alias(key), F.struct(names).alias(found))
+        joined = documents.join(by_text, digest(whole_text()) == F.col(key), "left")
+        return joined.withColumns({name: F.col(found)[name] for name in names}).drop(key, found)
+
     def _score_batch(self, texts: pa.Array) -> list[np.ndarray]:
         counts, ids, offsets = _look_up_words(self.vocabulary, texts)
         base = np.log10((counts + 1) / (self.tokens.total + self.tokens.distinct + 1))
@@ -90,10 +121,9 @@ class LanguageModel:
         words = self.tallies[0]
         probabilities = np.full(len(places), 1 / (words.distinct + 1))
         contexts = np.array([[0, words.total, words.n1, words.n2, words.distinct - words.n1 - words.n2]])
-        ngrams: list[np.ndarray] = []
-        for table, tally in zip(self.tables, self.tallies, strict=True):
-            ngrams.insert(0, np.roll(stream, len(ngrams)))
-            rows, discounts = table.look_up(hash_columns(ngrams)), tally.discounts()
+        ngrams = _ngram_hashes(stream, len(self.tables))
+        for table, tally, hashes in zip(self.tables, self.tallies, ngrams, strict=True):
+            rows, discounts = table.look_up(hashes), tally.discounts()
             counts, totals = rows[places, 0], contexts[:, 1]
             mass = counts - discounts[np.minimum(counts, 3)] + contexts[:, 2:] @ discounts[1:] * probabilities
             np.divide(mass, totals, out=probabilities, where=totals > 0)
@@ -102,12 +132,16 @@ class LanguageModel:
 
 
 def fit_language_model(
-    documents: DataFrame, order: int = 3, tokens_per_shard: int = RECORDS_IN_MEMORY
+    documents: DataFrame,
+    order: int = 3,
+    tokens_per_shard: int = RECORDS_IN_MEMORY,
+    max_mapped_entries: int = MAX_MAPPED_ENTRIES,
 ) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens in each whole ``text``, into new folders under the shared one.
 
     A null or empty text adds one end token. Every row counts, repeated or not, and other columns are ignored.
-    Without rows, the model knows only the unknown word and gives every token probability 1.
+    Without rows, the model knows only the unknown word and gives every token probability 1. A vocabulary of more than
+    ``max_mapped_entries`` words is looked up through a shuffle, which changes no count.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -117,16 +151,36 @@ def fit_language_model(
     vocabulary = HashArrays.create(spark, "vocabulary", max(texts.rdd.getNumPartitions(), 1), 2)
     blocks = map_batches(texts, partial(_count_words, vocabulary.n_shards), BLOCK_SCHEMA)
     reduce_blocks(blocks, vocabulary.n_shards, 1, 1, partial(_store_words, vocabulary)).count()
-    (tokens,) = _publish_and_tally(spark, [vocabulary])
+    (tokens,) = _tally(spark, [vocabulary])
 
     n_shards = max(math.ceil(tokens.total / tokens_per_shard), vocabulary.n_shards)
     widths = {n: 1 if n == order else _ROW_WIDTH for n in range(1, order + 1)}
     tables = {n: HashArrays.create(spark, f"{n}-grams", n_shards, width) for n, width in widths.items()}
-    blocks = map_batches(texts, partial(_count_ngrams, vocabulary, order, n_shards), BLOCK_SCHEMA)
+    if _publish_if_small(spark, [vocabulary], [tokens], max_mapped_entries):
+        blocks = map_batches(texts, partial(_count_ngrams, vocabulary, order, n_shards), BLOCK_SCHEMA)
+    else:
+        blocks = _bundles_with_words(texts, vocabulary).apply(partial(_count_bundle, order, n_shards), BLOCK_SCHEMA)
     for n in reversed(tables):
         blocks = reduce_blocks(blocks, n_shards, n, widths[n], partial(_store_ngrams, tables[n]))
     blocks.count()
-    return LanguageModel(vocabulary, tokens, [*tables.values()], _publish_and_tally(spark, [*tables.values()]))
+    return LanguageModel(vocabulary, tokens, [*tables.values()], _tally(spark, [*tables.values()]))
+
+
+def _publish_if_small(
+    spark: SparkSession, tables: Sequence[HashArrays], tallies: Sequence[Tally], max_entries: int
+) -> bool:
+    """Let every worker map these tables if they are within the limits, and tell whether they are."""
+    n_entries, n_shards = sum(tally.distinct for tally in tallies), sum(table.n_shards for table in tables)
+    if n_entries > max_entries or n_shards > MAX_MAPPED_SHARDS:
+        return False
+    for table in tables:
+        table.publish(spark)
+    return True
+
+
+def _bundles_with_words(documents: DataFrame, vocabulary: HashArrays) -> Bundles:
+    bundles = Bundles.of(documents.select(whole_text().alias("text")))
+    return bundles.fetch([vocabulary], lambda bundle: [hash_columns([_tokenize(bundle["text"])[1]])])
 
 
 def _count_words(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,13 +204,22 @@ def _count_ngrams(
     vocabulary: HashArrays, order: int, n_shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def occurrences(batch: pa.RecordBatch) -> Counts:
-        _, ids, offsets = _look_up_words(vocabulary, batch["text"])
-        stream, places = _with_start_tokens(ids, offsets, order)
-        return Counts([stream[places - back] for back in reversed(range(order))], [np.ones(len(places), np.uint8)])
+        return _occurrences(vocabulary, order, batch["text"], np.ones(len(batch), np.uint8))
 
     return to_blocks(map(occurrences, text_slices(batches, _SLICE_BYTES)), n_shards)
 
 
+def _count_bundle(order: int, n_shards: int, bundle: pa.RecordBatch, vocabulary: Excerpt) -> Iterator[pa.RecordBatch]:
+    return to_blocks([_occurrences(vocabulary, order, bundle["text"], narrowed(bundle["copies"].to_numpy()))], n_shards)
+
+
+def _occurrences(vocabulary: HashArrays | Excerpt, order: int, texts: pa.Array, copies: np.ndarray) -> Counts:
+    """The n-gram that ends at each token, counted once for each copy of its text."""
+    _, ids, offsets = _look_up_words(vocabulary, texts)
+    stream, places = _with_start_tokens(ids, offsets, order)
+    return Counts([stream[places - back] for back in reversed(range(order))], [copies.repeat(np.diff(offsets))])
+
+
 def _store_ngrams(table: HashArrays, shard: int, ngrams: Counts) -> list[Counts]:
     """Store a shard, and return what it adds to the next shorter order.
 
@@ -174,19 +237,17 @@ def _store_ngrams(table: HashArrays, shard: int, ngrams: Counts) -> list[Counts]
     ]
 
 
-def _publish_and_tally(spark: SparkSession, tables: Sequence[HashArrays]) -> list[Tally]:
+def _tally(spark: SparkSession, tables: Sequence[HashArrays]) -> list[Tally]:
     """The tables must have equally many shards."""
 
     def tally_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             for table_no, table in enumerate(tables):
-                shard = table.shard(number)
+                shard = table.reopened().shard(number)
                 counts, uses = shard.rows[:, 0].astype(np.int64), np.bincount(shard.codes, minlength=len(shard.rows))
                 tally = Tally(*(int(uses @ part) for part in (counts, counts > 0, *(counts == k for k in range(1, 5)))))
                 yield pa.RecordBatch.from_pylist([{"table_no": table_no, **tally._asdict()}])
 
-    for table in tables:
-        table.publish(spark)
     schema = ", ".join(f"`{name}` bigint" for name in ("table_no", *Tally._fields))
     totals = map_batches(spark.range(tables[0].n_shards), tally_shards, schema).groupBy("table_no").sum(*Tally._fields)
     return [Tally(*row[1:]) for row in sorted(totals.collect())]
@@ -199,13 +260,21 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, distinct, words.offsets + np.arange(len(words.offsets))
 
 
-def _look_up_words(vocabulary: HashArrays, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _look_up_words(vocabulary: HashArrays | Excerpt, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's count and id, both 0 for an unknown word, and the offsets between the texts' tokens."""
     codes, distinct, offsets = _tokenize(texts)
     counts, ids = vocabulary.look_up(hash_columns([distinct])).T
     return counts[codes], narrowed(ids)[codes], offsets
 
 
+def _ngram_hashes(stream: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each length from 1 up, the hash of the n-gram that ends at each place."""
+    columns: list[np.ndarray] = []
+    for back in range(order):
+        columns.insert(0, np.roll(stream, back))
+        yield hash_columns(columns)
+
+
 def _with_start_tokens(ids: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one stream with start tokens before each, and the places of the other tokens in it."""
     places = np.arange(len(ids)) + (owners_of(offsets) + 1) * (order - 1)

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from riskloom.llm import hash_arrays, queries_sql
+from riskloom.llm import excerpts, hash_arrays, queries_sql
 from riskloom.llm.hash_arrays import HashArrays, shard_of
 from riskloom.llm.language_model import FALLBACK_DISCOUNTS, fit_language_model
 from riskloom.llm.queries import language_model_scores
@@ -82,11 +82,27 @@ def test_the_plain_model_is_a_distribution(context):
     assert sum(plain.probability(context + word) for word in [*plain.counts[1], ("unseen",)]) == pytest.approx(1)
 
 
-def test_a_model_of_no_rows_scores_any_table(spark):
-    model = fit_language_model(documents(spark, []))
-    (row,) = model.score(documents(spark, [(None, "two words")])).collect()
+@pytest.mark.parametrize("limit", [{}, {"max_mapped_entries": -1}])
+def test_a_model_of_no_rows_scores_any_table(spark, limit):
+    model = fit_language_model(documents(spark, []), **limit)
+    (row,) = model.score(documents(spark, [(None, "two words")]), **limit).collect()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
-    assert model.score(documents(spark, [])).collect() == []
+    assert model.score(documents(spark, []), **limit).collect() == []
+
+
+def test_a_model_too_large_to_hand_out_gives_the_same_scores(spark, monkeypatch):
+    texts = [None, "", "the é " * 20_000, *["many copies"] * 300, *zipf_texts(150)]
+    table = documents(spark, [*enumerate(texts), (None, "no id")], "score", "bundle", "digest", "copies")
+    training = table.where("doc_id < 400")
+    mapped = fit_language_model(training).score(table)
+
+    monkeypatch.setattr(hash_arrays, "MOUNTED_SCHEMES", ())
+    monkeypatch.setattr(excerpts, "BUNDLE_BYTES", 20_000)
+    model = fit_language_model(training, tokens_per_shard=1300, max_mapped_entries=100)
+    routed = model.score(table, max_mapped_entries=100)
+    assert Counter(routed.collect()) == Counter(mapped.collect()) and routed.dtypes == mapped.dtypes
+    assert model.tables[0].n_shards > excerpts.SHARDS_PER_SECTION
+    assert not any(arrays.is_published for arrays in (model.vocabulary, *model.tables))
 
 
 def test_a_model_in_a_remote_store_is_mapped_from_copies_that_spark_hands_out(spark, monkeypatch):
