@@ -12,11 +12,17 @@ VALUE_STEP = 1 / 128
 
 @dataclass(frozen=True)
 class FitSettings:
-    """The penalties are in units of the summed log loss, so they matter less as the examples grow in number."""
+    """The penalties are in units of the summed log loss, so they matter less as the examples grow in number.
+
+    Each step hides a share ``dropout`` of every example's features (Wager, Wang and Liang, 2013). Telling features
+    tend to come together, and without it the commonest few would explain the labels and leave the rest unlearnt.
+    """
 
     n_factors: int = 8
-    weight_penalty: float = 0.1
+    weight_penalty: float = 0.03
+    squared_weight_penalty: float = 0.05
     factor_penalty: float = 2.0
+    dropout: float = 0.3
     n_steps: int = 1000
     batch_size: int = 256
     learning_rate: float = 0.2
@@ -59,10 +65,13 @@ class FactorizationMachine:
             progress = step / settings.n_steps
             batch = random.choice(len(labels), min(settings.batch_size, len(labels)), replace=False)
             values = levels[batch] * np.float32(VALUE_STEP)
+            values *= random.random(values.shape, np.float32) >= settings.dropout
+            by_bias, by_weight, by_factor = model._gradients(values, labels[batch])
+            by_weight += settings.squared_weight_penalty / len(labels) * model.weights
             rate = settings.learning_rate * (1 - progress)
             # Factors that reach zero get no gradient any more, so their penalty is phased in.
             penalties = (0, settings.weight_penalty, settings.factor_penalty * min(4 * progress, 1))
-            steps = zip(model._gradients(values, labels[batch]), (rate, rate, rate / 10), penalties, strict=True)
+            steps = zip((by_bias, by_weight, by_factor), (rate, rate, rate / 10), penalties, strict=True)
             for optimizer, (gradient, own_rate, penalty) in zip(optimizers, steps, strict=True):
                 optimizer.step(gradient, own_rate, penalty / len(labels))
         return model

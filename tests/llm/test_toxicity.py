@@ -48,6 +48,16 @@ def test_stems_carry_over_to_new_words_and_texts_are_read_to_their_end(spark, in
     assert [scored[n].predicted for n in range(4)] == [1, 0, 1, 0]
 
 
+def test_an_insult_that_was_only_seen_beside_a_commoner_one_counts_by_itself(spark):
+    rows = [(n, post(n, *["zub"] * (n % 4 == 0), *["vex"] * (n % 12 == 0))) for n in range(400)]
+    known, alone = labels(spark, [(n, int(n % 4 == 0)) for n in range(400)]), documents(spark, [(0, post(999, "vex"))])
+
+    def is_flagged(settings):
+        return fit_toxicity(documents(spark, rows), known, settings=settings).score(alone).first().predicted
+
+    assert is_flagged(FitSettings()) and not is_flagged(FitSettings(dropout=0))
+
+
 def test_odd_rows_get_a_score(spark, insult_model):
     table = insult_model.score(documents(spark, [(1, None), (2, ""), (2, ""), (None, " ?")], "score", "predicted"))
     rows = table.collect()
@@ -66,5 +76,5 @@ def test_one_class_or_none_gives_the_base_rate_of_the_bounded_sample(spark):
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_data):
     scored = toxicity_scores(spark, medium_data).join(read_corpus_table(spark, medium_data, "labels"), "doc_id")
     held_out = scored.where("held_out").collect()
-    assert sum(row.predicted == row.toxic for row in held_out) / len(held_out) > 0.88
+    assert sum(row.predicted == row.toxic for row in held_out) / len(held_out) > 0.95
     assert all(row.predicted == (row.score >= 0.7) for row in held_out)
