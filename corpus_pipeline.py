@@ -7,6 +7,9 @@ A null or empty text passes every filter and ends as no tokens. A row with a nul
 repeated row shares its original's fate, and no rows give no rows.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +19,12 @@ from riskloom.llm.jaccard_join import drop_near_duplicates
 from riskloom.llm.line_dedup import remove_repeated_runs
 from riskloom.llm.queries import toxicity_model
 from riskloom.llm.sentence_pieces import encode_pieces
+from riskloom.llm.stages import run_stages
 from riskloom.llm.tables import read_corpus_table
+from riskloom.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+SOURCE_TABLES = ["documents", "labels", "benchmark"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +65,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    folder = storage.new_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = storage.write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read back.
+
+    Results go to a new folder under the shared one, or to ``output_dir``. Run again with the same ``output_dir`` and
+    unchanged tables, it goes on after the last stage that finished.
+    """
+    return run_stages(spark, STAGES, sf_dir, SOURCE_TABLES, output_dir or storage.new_folder(spark, "corpus"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to token ids.")
+    parser.add_argument("input", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="the folder for the stages' results; a rerun resumes from it")
+    parser.add_argument("--master", help="the Spark master, if spark-submit does not name one")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
+    run(build_session(options.master), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()
