@@ -9,13 +9,18 @@ from riskloom.llm.html_extraction import extract_main_text, fit_block_labeller
 from riskloom.llm.jaccard_join import similarity_classes
 from riskloom.llm.language_model import fit_language_model
 from riskloom.llm.line_dedup import remove_repeated_runs
-from riskloom.llm.pii import find_personal_data
+from riskloom.llm.pii import find_personal_data, redact
 from riskloom.llm.sentence_pieces import encode_pieces
 from riskloom.llm.tables import read_corpus_table, read_embeddings
 from riskloom.llm.toxicity import ToxicityModel, fit_toxicity
 from riskloom.llm.vector_search import VectorIndex
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as training examples of up to 1,024 turns, in segments with loss flags."""
+    return chat.assemble(chat.format_turns(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format each conversation, and digest the turns and the text under the loss mask as read back from the output.
 
@@ -56,6 +61,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with each piece of personal data replaced by the name of its kind."""
+    redacted = redact(find_personal_data(read_corpus_table(spark, data_dir, "documents")))
+    return redacted.withColumn("n_chars", F.length("text").cast("long")).drop("spans")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, where a link is a Jaccard similarity of 0.8 on five-word shingles."""
     return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
