@@ -46,6 +46,7 @@ class Element:
     names: str = ""
     is_hidden: bool = False
     is_link: bool = False
+    role: str = ""
 
     @property
     def container(self) -> "Element | None":
@@ -140,6 +141,7 @@ class _PageBuilder:
         if attributes:
             values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
             element.names = " ".join(values[name] for name in ("id", "class", "role", "itemprop") if name in values)
+            element.role = values.get("role", "")
             element.is_link |= tag == "a" and "href" in values
             element.is_hidden |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
         self.page.elements.append(element)

@@ -5,6 +5,7 @@ sink. Blocks that follow each other or share a parent are tied by edges, the mor
 tree. The minimum cut then keeps a doubtful block amid content and drops one amid boilerplate.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -36,16 +37,19 @@ class Shape(NamedTuple):
     is_headline: float
     before_headline: float
     in_body: float
+    reads_as_notice: float
 
 
 # What fitting starts from and is drawn towards, and what applies where no page is marked up.
-PRIOR_WEIGHTS = Shape(-3.5, 0.3, -1.0, 0.5, 0.5, 6.0, -2.0, 4.5)
+PRIOR_WEIGHTS = Shape(-3.5, 0.3, -1.0, 0.5, 0.5, 6.0, -2.0, 4.5, -6.0)
 # The markup's evidence, in log odds. A block's shape can add or take away MAX_SHAPE_ODDS at most.
 REGION_ODDS = {Region.FURNITURE: -12, Region.OUTSIDE: -4, Region.UNMARKED: 0, Region.MAIN: 1, Region.ARTICLE: 4}
 MAX_SHAPE_ODDS = 3
 
 _PRIOR_STRENGTH = 0.02
 _CAPACITY_PER_ODDS = 20
+# How copyright lines and cookie notices begin.
+_NOTICE = re.compile(r"©|copyright (?:©|\(c\)|\d{4})|(?:we|this (?:web)?site) uses? cookies", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -130,6 +134,7 @@ def _describe(blocks: Sequence[Block], layout: Layout) -> Iterator[tuple[Region,
             is_headline=block is layout.headline,
             before_headline=before_headline,
             in_body=block.element in layout.body,
+            reads_as_notice=block.element.holder.tag != "p" and _NOTICE.match(block.text) is not None,
         )
         yield layout.region(block.element), shape
 

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from enum import Enum
 from functools import lru_cache
 from itertools import pairwise
@@ -19,18 +19,28 @@ FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
+# What is often written in one word with a name, as in "pagefooter" or "commentlist".
+_AFFIXES = re.compile(r"^(?:left|main|page|right|site|top|user)|(?:area|bar|block|box|links|list|slot|wrap(?:per)?)$")
 # A name that starts like this describes a state or a topic, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
+_COMMENTS_TITLE = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|\d+ responses|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 # What the first line of a box says when the box is no part of the article.
 _FURNITURE_TITLE = re.compile(
-    r"(?:\d+ |reader )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
-    r"|leave a (?:comment|reply)|related(?: \w+)?:?|advertisement|sponsored|anzeige|publicité|publicidad",
+    _COMMENTS_TITLE.pattern + r"|responses|related(?: \w+)?:?|advertisement|sponsored|anzeige|publicité|publicidad",
     re.IGNORECASE,
 )
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # How much of a block's text counts for its own element, and for each one further up.
 _SHARES_BY_HEIGHT = (0.9, 1.0, 0.6, 0.3)
 # Text beside the headline counts this many times more, so that long comments do not outweigh a short article.
 _HEADLINE_BONUS = 3
+# Paragraphs of more characters than this beside the headline are the article itself, not a summary above it.
+_MAX_SUMMARY_CHARS = 600
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -49,7 +59,7 @@ class Layout:
         self._page = page
         self._furniture = self._find_furniture()
         blocks = [block for block in page.blocks if block.element not in self._furniture]
-        self.headline = next((block for block in blocks if block.element.holder.tag == "h1"), None)
+        self.headline = _find_headline(blocks)
         self._above_headline = _ancestors(self.headline.element) if self.headline else set()
         self._text = self._subtree_totals((block.element, block.plain_length) for block in blocks)
 
@@ -63,7 +73,7 @@ class Layout:
                 self._marked.add(block.element)
 
         body = self._find_body(blocks)
-        self.body = self._within(lambda element: element is body)
+        self.body = self._within(lambda element: element is body or self._continues(body, element))
 
     def region(self, element: Element) -> Region:
         if element in self._furniture:
@@ -82,7 +92,9 @@ class Layout:
         titled_article = max(filter(_is_article, n_titles), key=plain.__getitem__, default=None)
         landmarks = {element for element in page.elements if _is_main(element) or element is titled_article}
         wraps_landmark = self._subtree_totals((element, 1) for element in landmarks)
-        in_landmark = self._within(lambda element: element in landmarks or _is_article(element))
+        in_landmark = self._within(lambda element: element in landmarks or _is_named(element, ARTICLE_WORDS))
+        n_subtitles = self._subtree_totals((element, 1) for element in page.elements if element.tag == "h2")
+        comments = {*_under_comments_headings(page), *self._articles_inside(titled_article)}
         titled_boxes, all_plain = _boxes_titled_as_furniture(page.blocks), plain[page.elements[0]]
 
         def is_menu(element: Element) -> bool:
@@ -93,36 +105,73 @@ class Layout:
         def is_furniture(element: Element) -> bool:
             if element.tag in ("html", "body") or element in wraps_landmark:
                 return False
-            if element not in n_titles and (element in titled_boxes or is_menu(element)):
+            if element not in n_titles and (element in titled_boxes or element in comments or is_menu(element)):
                 return True
             cues = _furniture_cues(element.tag, element.names)
             if not cues or (cues == {"header"} and element in in_landmark):
                 return False
             if element in n_titles:
                 return cues <= {"header", "nav"} or plain[element] < all_plain / 4
+            if element in n_subtitles and plain[element] > all_plain / 2 and _is_named(element, CONTENT_WORDS):
+                return bool(landmarks) or element.tag in FURNITURE_TAGS
             return element.tag != "form" or plain[element] < max(0.9 * all_plain, 500)
 
         return self._within(is_furniture)
 
+    def _articles_inside(self, article: Element | None) -> list[Element]:
+        """An article within one that has paragraphs of its own is a comment on it, or a teaser."""
+        others = [element for element in self._page.elements if element.tag == "article" and element is not article]
+        if not (article and others):
+            return []
+        inside = self._within(lambda element: element is article)
+        own = inside - self._within(inside.intersection(others).__contains__)
+        own_text = sum(len(b.text) for b in self._page.blocks if b.element in own and b.element.holder.tag == "p")
+        return [other for other in others if other in inside] if own_text > _MAX_SUMMARY_CHARS / 2 else []
+
     def _find_body(self, blocks: Sequence[Block]) -> Element | None:
-        beside_headline = None
-        for block, following in pairwise(blocks):
-            if block is self.headline and not block.link_share and following.distance <= 3:
-                beside_headline = following.element.holder.container
-                # Sections are the parts of one text.
-                if beside_headline and beside_headline.tag == "section" and following.distance == 3:
-                    beside_headline = beside_headline.container
-        held: Counter[Element] = Counter()
+        n_blocks = self._subtree_totals((block.element, 1) for block in blocks)
+        beside_headline, n_chars = self._text_beside_headline(blocks, n_blocks)
+        if n_chars > _MAX_SUMMARY_CHARS:
+            return beside_headline
+        held = Counter({beside_headline: _HEADLINE_BONUS * n_chars} if n_chars else {})
         for block in blocks:
             element = block.element.holder
-            if beside_headline and element.container is beside_headline and element.tag == "p":
-                held[beside_headline] += _HEADLINE_BONUS * block.plain_length
-            for share in _SHARES_BY_HEIGHT:
+            # Text that only line breaks divide has no element of its own.
+            for share in _SHARES_BY_HEIGHT[n_blocks[element] > 1 :]:
                 if element is not None:
                     held[element] += share * block.plain_length
                     element = element.container
         return max(held, key=lambda element: held[element] * self._bonus(element), default=None)
 
+    def _text_beside_headline(self, blocks: Sequence[Block], n_blocks: Counter) -> tuple[Element | None, float]:
+        """The element that holds the paragraphs which directly follow the headline, and their length."""
+        following = next((after for block, after in pairwise(blocks) if block is self.headline), None)
+        if following is None or self.headline.link_share:
+            return None, 0
+        paragraphs = [block for block in blocks if block.element.holder.tag == "p"]
+
+        def above_wrappers(block: Block) -> tuple[Element | None, list[str]]:
+            element, wrappers = block.element.holder.container, []
+            while element is not None and n_blocks[element] == 1:
+                element, wrappers = element.container, [*wrappers, element.names]
+            return element, wrappers
+
+        # Some pages put every paragraph in boxes of its own.
+        holder, wrappers = wrapping = above_wrappers(following)
+        if wrappers and len(alike := [block for block in paragraphs if above_wrappers(block) == wrapping]) > 2:
+            return holder, sum(block.plain_length for block in alike)
+        holder = following.element.holder.container
+        # Sections are the parts of one text, so the first alone is not its body.
+        if following.distance > 3 or (holder and holder.tag == "section" and following.distance == 3):
+            return None, 0
+        return holder, sum(block.plain_length for block in paragraphs if block.element.holder.container is holder)
+
+    def _continues(self, body: Element | None, element: Element) -> bool:
+        """Whether this is a further part of the body: a box of the same name under the same headline."""
+        if body is None or not body.names or body in self._above_headline or body.parent not in self._above_headline:
+            return False
+        return (element.parent, element.tag, element.names) == (body.parent, body.tag, body.names)
+
     def _weightiest(self, is_candidate: Callable[[Element], bool]) -> Element | None:
         """The candidate with the headline, or else the one with most text. A teaser has too little to count."""
         enough = self._text[self._page.elements[0]] / 4
@@ -131,7 +180,10 @@ class Layout:
         return max(weighty, key=lambda element: (element in self._above_headline, self._text[element]), default=None)
 
     def _bonus(self, element: Element) -> float:
-        return 1.5 if element in self._above_headline and element.tag not in ("html", "body") else 1.0
+        if element.tag in ("html", "body"):
+            return 1.0
+        by_name = 3.0 if element.tag != "p" and _is_named(element, ARTICLE_WORDS) else 1.0
+        return by_name * (1.5 if element in self._above_headline else 1.0) * (3.0 if element in self._marked else 1.0)
 
     def _subtree_totals(self, amounts: Iterable[tuple[Element, float]]) -> Counter[Element]:
         totals: Counter[Element] = Counter()
@@ -151,6 +203,31 @@ class Layout:
         return inside
 
 
+def _find_headline(blocks: Sequence[Block]) -> Block | None:
+    """The first top heading. One that another follows directly, from a different box, is the name of the site."""
+    found = None
+    for block in blocks:
+        if block.element.holder.tag == "h1" and (found is None or block.distance > 2):
+            found = block
+        elif found:
+            break
+    return found
+
+
+def _under_comments_headings(page: Page) -> Iterator[Element]:
+    """Headings that announce comments, and their later siblings up to the next heading of the same rank or higher."""
+    headings = (block for block in page.blocks if block.element.holder.tag in _HEADINGS[1:])
+    announcing = {block.element.holder for block in headings if _COMMENTS_TITLE.fullmatch(block.text)}
+    open_rank: dict[Element, str] = {}
+    for element in page.elements if announcing else ():
+        if element in announcing:
+            open_rank[element.parent] = element.tag
+        elif element.tag in _HEADINGS and element.tag <= open_rank.get(element.parent, ""):
+            del open_rank[element.parent]
+        if element.parent in open_rank:
+            yield element
+
+
 def _boxes_titled_as_furniture(blocks: Sequence[Block]) -> set[Element]:
     """A block opens its box if the way from the block before it leads out of that box."""
     return {
@@ -166,18 +243,30 @@ def _furniture_cues(tag: str, names: str) -> frozenset[str]:
     for name in names.split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if words and words[0] not in _QUALIFIERS:
-            cues |= FURNITURE_WORDS.intersection(words)
+            cues |= FURNITURE_WORDS.intersection([*words, *(_AFFIXES.sub("", word) for word in words)])
             if ARTICLE_WORDS.intersection(words):
                 cues -= {"header"}
     return cues
 
 
+def _is_named(element: Element, words: frozenset[str]) -> bool:
+    """Whether it is marked as an article, or one of its names starts with one of these words."""
+    if element.tag in ("html", "body"):
+        return False
+    return _is_article(element) or not words.isdisjoint(_first_words(element.names))
+
+
+@lru_cache(maxsize=4096)
+def _first_words(names: str) -> frozenset[str]:
+    return frozenset(word.lower() for name in names.split() for word in _NAME_WORD.findall(name)[:1])
+
+
 def _is_article(element: Element) -> bool:
-    return element.tag == "article" or "articleBody" in element.names
+    return "article" in (element.tag, element.role) or "articleBody" in element.names
 
 
 def _is_main(element: Element) -> bool:
-    return element.tag == "main"
+    return "main" in (element.tag, element.role)
 
 
 def _ancestors(element: Element | None) -> set[Element]:

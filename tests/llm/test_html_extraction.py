@@ -21,6 +21,8 @@ HEADLINE = f"<h1>{LINES[0]}</h1>"
 BODY = "<p>{}<p>{}</p><h2>{}</h2><ul><li>{}<li>{}</ul><p>{}</p>".format(*LINES[1:])
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Link {n}</a>" for n in range(5)) + "</ul>"
 OTHER = f"<p>{prose(3, 25)}.</p>"
+COMMENT = f"<div><b>Ann</b>{OTHER}</div>"
+SUBTITLED = f"<h2>{LINES[0]}</h2>{BODY}"
 SOUP = "<p> </p> <b> </b> <li> <td> <tr> </html> <h1> <article> <nav> </nav> < ' a Comments &#".split()
 
 LAYOUTS = {
@@ -46,7 +48,23 @@ LAYOUTS = {
     "titled comments": f"<article><header><h2>{LINES[0]}</h2></header>{BODY}<div><h3>2 Comments</h3>{OTHER * 2}</div>",
     "titled teaser": f"<aside><article><h1>Elsewhere</h1>{OTHER}</article></aside><article>{HEADLINE}{BODY}</article>",
     "site name first": f"<title>{LINES[0]} - Site</title><div><h1><a href=/>Site</a></h1>{LINKS}</div>"
-    f"<div><h2>{LINES[0]}</h2>{BODY}</div><div>{OTHER}</div>",
+    f"<div>{SUBTITLED}</div><div>{OTHER}</div>",
+    "site name without a link": f"<div><h1>Site</h1></div>{LINKS}<div>{HEADLINE}{BODY}</div><div>{OTHER}</div>",
+    "comments without a box": f"<article>{HEADLINE}{BODY}<h3>3 Comments</h3>{COMMENT * 3}</article>",
+    "comments as articles": f"<article>{HEADLINE}{BODY}<section>{f'<article>{OTHER}</article>' * 2}</section>",
+    "comments as paragraphs": f"<div>{HEADLINE}{BODY}</div><div>{OTHER * 40}</div>",
+    "body in parts": f"<div>{HEADLINE}<div class=t>{BODY.replace('<h2>', '</div><p class=ad>Buy<div class=t><h2>')}"
+    f"</div></div><div>{OTHER}</div>",
+    "boxed paragraphs": f"<div>{HEADLINE}{''.join(f'<div><div><p>{line}</div></div>' for line in LINES[1:])}</div>"
+    "<div>Imprint</div>",
+    "named post beside more text": f"<div class=post-content>{SUBTITLED}</div><div>{OTHER * 9}</div>",
+    "roles for tags": f"<div role=main>{SUBTITLED}</div><div>{OTHER * 9}</div>",
+    "wrapper named after its sidebar": f"<div class=content-sidebar-wrap><div>{SUBTITLED}</div>"
+    f"<div class=sidebar>{OTHER}</div></div>",
+    "header of a post": f"<div class=post><header>{HEADLINE}</header><div>{BODY}</div></div><footer>{OTHER}</footer>",
+    "notices beside the text": f"<div>We use cookies. <a href=/>OK</a></div>{HEADLINE}{BODY}<div>&copy; Site</div>",
+    "line breaks only": f"<table><tr><td>{LINKS}<td>{HEADLINE}{'<br><br>'.join(LINES[1:])}<td>{OTHER}</table>",
+    "names in one word": f"<div>{HEADLINE}{BODY}<div id=commentlist>{OTHER}</div><div id=pagefooter>{OTHER}</div>",
 }
 
 
@@ -80,6 +98,11 @@ def test_the_article_is_found_in_any_layout(layout, fitted):
     assert fitted.weights != PRIOR_WEIGHTS and fitted.main_text(LAYOUTS[layout]).split("\n") == LINES
 
 
+def test_the_article_goes_on_at_the_next_heading_after_comments():
+    page = f"<article>{HEADLINE}{BODY.replace('<h2>', f'<h3>Comments</h3>{COMMENT}<h4>Bo</h4>{OTHER}<h2>')}</article>"
+    assert BlockLabeller().main_text(page).split("\n") == LINES
+
+
 def test_smoothness_keeps_a_doubtful_block_amid_content():
     page = f"<div>{OTHER}<p><a href=/>Source</a></p>{OTHER}</div>"
     assert "Source" in BlockLabeller().main_text(page) and "Source" not in BlockLabeller(smoothness=0).main_text(page)
