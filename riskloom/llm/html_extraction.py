@@ -41,7 +41,7 @@ class Shape(NamedTuple):
 
 
 # What fitting starts from and is drawn towards, and what applies where no page is marked up.
-PRIOR_WEIGHTS = Shape(-3.5, 0.3, -1.0, 0.5, 0.5, 6.0, -2.0, 4.5, -6.0)
+PRIOR_WEIGHTS = Shape(-5.0, 0.3, -1.25, 0.5, 0.5, 7.5, -3.0, 7.0, -7.0)
 # The markup's evidence, in log odds. A block's shape can add or take away MAX_SHAPE_ODDS at most.
 REGION_ODDS = {Region.FURNITURE: -12, Region.OUTSIDE: -4, Region.UNMARKED: 0, Region.MAIN: 1, Region.ARTICLE: 4}
 MAX_SHAPE_ODDS = 3
@@ -94,9 +94,11 @@ def fit_block_labeller(pages: DataFrame, max_pages: int = 2000) -> BlockLabeller
     sample = pages.select("page_id", whole_text("html").alias("html")).join(F.broadcast(chosen), "page_id", "left_semi")
     counted = map_batches(sample, _count_shapes, "shape array<bigint>, is_content boolean, n bigint")
     cells = sorted(collect_bounded(counted.groupBy("shape", "is_content").sum("n"), "block shapes"))
-    if not cells:
-        return BlockLabeller()
+    return BlockLabeller(_fit_weights(cells) if cells else PRIOR_WEIGHTS)
 
+
+def _fit_weights(cells: Sequence[tuple[Shape, bool, int]]) -> Shape:
+    """Logistic regression on counted shapes and their labels."""
     shapes, labels, counts = (np.array(column, float) for column in zip(*cells, strict=True))
     shares, weights = counts / counts.sum(), np.array(PRIOR_WEIGHTS)
     # This bound on the log loss's curvature makes every step an improvement.
@@ -104,7 +106,7 @@ def fit_block_labeller(pages: DataFrame, max_pages: int = 2000) -> BlockLabeller
     for _ in range(200):
         slope = shapes.T @ (shares * (sigmoid(shapes @ weights) - labels)) + _PRIOR_STRENGTH * (weights - PRIOR_WEIGHTS)
         weights -= np.linalg.solve(curvature, slope)
-    return BlockLabeller(Shape(*weights.tolist()))
+    return Shape(*weights.tolist())
 
 
 def _count_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
