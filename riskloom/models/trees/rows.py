@@ -16,7 +16,10 @@ from riskloom.models.trees.histograms import Block
 from riskloom.models.trees.settings import TreeSettings
 from riskloom.operators.array_sums import ArraySummer
 
-_TREES_PER_WRITE = 8
+# Writing the scores costs as much as leading every row down this many trees, plus a job's own delay, in which a task
+# could lead so many rows down one.
+_REPLAYS_PER_WRITE = 20
+_ROW_REPLAYS_PER_JOB = 4_000_000
 # Starting a task costs more than summing this many rows.
 _MIN_ROWS_PER_TASK = 10_000
 
@@ -52,19 +55,30 @@ class BinnedTable:
 
     def trees(self, fit: Fit, bundle: Any) -> Iterator[Nodes]:
         """Run ``fit(rows, bundle)``, which yields grown trees. Only sums and splits are collected."""
-        with storage.cached(self.rows) as binned, closing(PartitionedRows(binned, len(self.cuts), self.n_bins)) as rows:
+        with (
+            storage.cached(self.rows) as binned,
+            closing(PartitionedRows(binned, self.size, len(self.cuts), self.n_bins)) as rows,
+        ):
             yield from fit(rows, bundle)
 
 
 class PartitionedRows:
-    """``TrainingRows`` as a DataFrame of any size."""
+    """``TrainingRows`` as a DataFrame of any size.
 
-    def __init__(self, binned: DataFrame, n_inputs: int, n_bins: int):
+    Each pass replays the trees grown since the scores were last written. They are written again once the replays
+    have cost as much as a write: after every few trees on a large table, and rarely on a small one.
+    """
+
+    def __init__(self, binned: DataFrame, n_rows: int, n_inputs: int, n_bins: int):
         self._binned = binned
         self._n_inputs = n_inputs
         self._reader = passes.BlockReader(n_bins)
         self._summer = ArraySummer(binned)
         self._state = storage.RollingTable(binned.sparkSession, "tree-scores")
+        self._replays = 0
+        tasks_at_once = min(binned.rdd.getNumPartitions(), binned.sparkSession.sparkContext.defaultParallelism)
+        rows_per_core = max(n_rows / tasks_at_once, _MIN_ROWS_PER_TASK)
+        self._max_replays = _REPLAYS_PER_WRITE + _ROW_REPLAYS_PER_JOB / rows_per_core
 
     def total(self, of_block: Callable[[Block], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
         read = self._reader.read
@@ -79,7 +93,9 @@ class PartitionedRows:
     def boost(self, settings: TreeSettings) -> Nodes:
         trees = self.grow(settings)
         self._reader = replace(self._reader, pending=(*self._reader.pending, trees))
-        if len(self._reader.pending) >= _TREES_PER_WRITE:
+        # The next tree will take about as many passes as this one has levels.
+        self._replays += len(self._reader.pending) * max(trees.depth.max(), 1)
+        if self._replays >= self._max_replays:
             self._write_scores()
         return trees
 
@@ -93,6 +109,7 @@ class PartitionedRows:
         written = self._state.replace(self._summer.rows.mapInArrow(self._reader.with_current_scores, schema))
         self._release()
         self._summer, self._reader = ArraySummer(written.persist()), replace(self._reader, pending=())
+        self._replays = 0
 
     def _release(self) -> None:
         if self._summer.rows is not self._binned:

@@ -22,7 +22,8 @@ def test_boosting_survives_losing_its_cache_before_every_pass(spark, development
         return find(*arguments)
 
     monkeypatch.setattr(passes.SiblingPassFinder, "find", forgetful_find)
-    monkeypatch.setattr(rows, "_TREES_PER_WRITE", 2)
+    monkeypatch.setattr(rows, "_REPLAYS_PER_WRITE", 6)
+    monkeypatch.setattr(rows, "_ROW_REPLAYS_PER_JOB", 0)
     np.testing.assert_array_equal(log_odds(GradientBoosting(development), local), expected)
 
 

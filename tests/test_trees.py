@@ -154,7 +154,8 @@ def test_boosting_matches_the_textbook(development, local, learner_type):
 
 @pytest.mark.parametrize("learner_type", SMALL_MODELS)
 def test_dividing_the_rows_grows_the_very_same_trees(development, monkeypatch, learner_type):
-    monkeypatch.setattr(rows, "_TREES_PER_WRITE", 2)
+    monkeypatch.setattr(rows, "_REPLAYS_PER_WRITE", 6)
+    monkeypatch.setattr(rows, "_ROW_REPLAYS_PER_JOB", 0)
     assert_passes_grow_what_a_task_grows(learner_type(development), SMALL_MODELS[learner_type])
 
 
