@@ -9,7 +9,7 @@ from riskloom.operators import neighbors
 from riskloom.operators.neighbors import NeighborIndex
 from riskloom.sizing import small_table
 from riskloom.tuning.cross_validation import average_precisions
-from tests.helpers import average_precision, keyed
+from tests.helpers import average_precision, keyed, physical_plan
 
 
 def points_table(spark, *problems):
@@ -38,6 +38,16 @@ def test_the_join_is_exact_with_ties_copies_outliers_and_few_rows(spark, cluster
         assert [neighbor.id for neighbor in row.neighbors] == nearest(known[problem], queries[problem][n], p, 7)
 
 
+def test_a_query_is_shuffled_once_however_many_blocks_it_searches(spark):
+    known, queries = np.split(np.random.default_rng(4).normal(size=(430, 20)), [400])
+    index = NeighborIndex(points_table(spark, known), k=5, rows_per_cell=20, rows_per_block=40)
+    found = index.search(points_table(spark, queries), (1, 2))
+    plan = physical_plan(found)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Generate" not in plan
+    expected = {(n, p): nearest(known, query, p, 5) for n, query in enumerate(queries) for p in (1, 2)}
+    assert {key: [near.id for near in row.neighbors] for key, row in keyed(found, "id", "p").items()} == expected
+
+
 def test_a_calibrated_reach_finds_its_share_of_the_neighbours(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "_CALIBRATION_QUERIES", 60)
     known, queries = np.split(np.random.default_rng(6).normal(size=(2200, 12)), [2000])
