@@ -8,7 +8,7 @@ import pytest
 
 from riskloom.arrays import sigmoid
 from riskloom.models.development import Fold, Trial
-from riskloom.models.trees import bagging, binning, ensemble, passes, rows, sampled_fits
+from riskloom.models.trees import bagging, binning, ensemble, grid, passes, rows, sampled_fits
 from riskloom.models.trees.bagging import DecisionTree, RandomForest
 from riskloom.models.trees.boosting import GradientBoosting, LeafwiseBoosting, RegularizedBoosting
 from riskloom.models.trees.ensemble import NO_CHILD
@@ -237,3 +237,30 @@ def test_boosted_trees_too_large_to_broadcast_are_refused(development, monkeypat
     monkeypatch.setattr(ensemble, "MAX_NODES", 4)
     with pytest.raises(ValueError, match="outgrow"):
         GradientBoosting(development).fit()
+
+
+def test_a_search_grows_each_model_once_however_many_slices_it_scores(spark, development, monkeypatch):
+    n_grown, grow = spark.sparkContext.accumulator(0), bagging._grow
+
+    def counting_grow(training_rows, bundle):
+        n_grown.add(1)
+        return grow(training_rows, bundle)
+
+    monkeypatch.setattr(sampled_fits, "SLICE_ROWS", 150)
+    learner = DecisionTree(development, max_search_rows=250)
+    bundles = learner._bundles([Trial(Fold(1, inner), learner.defaults) for inner in (1, 2)])
+    assert learner.sample.scores(counting_grow, bagging._score_tree, bundles).count() and n_grown.value == 2
+
+
+def test_a_forest_on_few_cells_takes_two_passes_and_is_the_very_same(development, monkeypatch):
+    learner, shapes, reduce = RandomForest(development, n_bins=2), [], array_sums.ArraySummer.reduce
+
+    def counting_reduce(summer, partial_sums, shape, *arguments):
+        shapes.append(shape)
+        return reduce(summer, partial_sums, shape, *arguments)
+
+    monkeypatch.setattr(array_sums.ArraySummer, "reduce", counting_reduce)
+    found = learner.fit(**SMALL_MODELS[RandomForest]).trees.to_table(development.input_names)
+    assert len(shapes) == 2
+    monkeypatch.setattr(grid, "MAX_GRID_CELLS", 0)
+    assert found.equals(learner.fit(**SMALL_MODELS[RandomForest]).trees.to_table(development.input_names))
