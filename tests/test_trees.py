@@ -264,3 +264,16 @@ def test_a_forest_on_few_cells_takes_two_passes_and_is_the_very_same(development
     assert len(shapes) == 2
     monkeypatch.setattr(grid, "MAX_GRID_CELLS", 0)
     assert found.equals(learner.fit(**SMALL_MODELS[RandomForest]).trees.to_table(development.input_names))
+
+
+def test_boosting_passes_read_whole_blocks_and_grow_the_very_same_trees(development, monkeypatch):
+    n_read, reduce = set(), array_sums.ArraySummer.reduce
+
+    def counting_reduce(summer, *arguments):
+        n_read.add(summer.rows.count())
+        return reduce(summer, *arguments)
+
+    monkeypatch.setattr(array_sums.ArraySummer, "reduce", counting_reduce)
+    monkeypatch.setattr(passes, "ROWS_PER_BLOCK", 100)
+    assert_passes_grow_what_a_task_grows(LeafwiseBoosting(development), {"n_estimators": 2, "num_leaves": 4})
+    assert development.size / 100 <= min(n_read) <= max(n_read) <= development.size / 100 + 2
