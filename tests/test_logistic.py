@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from riskloom.arrays import sigmoid
 from riskloom.models.development import DevelopmentSet, Fold, Trial
 from riskloom.models.logistic import LogisticRegression
+from riskloom.operators.array_sums import ArraySummer
 from riskloom.operators.preprocessing import PreparedData
 from riskloom.tuning.cross_validation import average_precisions
 from tests.helpers import average_precision
@@ -44,6 +45,18 @@ def test_fold_scores_match_plain_gradient_descent(development, local):
     assert average_precisions(LogisticRegression(development), trials) == pytest.approx(expected)
 
 
+def test_newton_passes_read_whole_blocks(development, monkeypatch):
+    n_read, total = set(), ArraySummer.total
+
+    def counting_total(summer, *arguments):
+        n_read.add(summer.rows.count())
+        return total(summer, *arguments)
+
+    monkeypatch.setattr(ArraySummer, "total", counting_total)
+    LogisticRegression(development).fit()
+    assert max(n_read) <= development.rows.rdd.getNumPartitions()
+
+
 def test_unknown_settings_are_refused(development):
     with pytest.raises(ValueError, match="no setting depth"):
         LogisticRegression(development).fit(depth=3)
