@@ -277,3 +277,8 @@ def test_boosting_passes_read_whole_blocks_and_grow_the_very_same_trees(developm
     monkeypatch.setattr(passes, "ROWS_PER_BLOCK", 100)
     assert_passes_grow_what_a_task_grows(LeafwiseBoosting(development), {"n_estimators": 2, "num_leaves": 4})
     assert development.size / 100 <= min(n_read) <= max(n_read) <= development.size / 100 + 2
+
+
+def test_learners_with_equally_many_bins_share_one_binned_table(development):
+    assert RandomForest(development).table is LeafwiseBoosting(development).table
+    assert DecisionTree(development).table.n_bins == 256 and RandomForest(development).table.n_bins == 64
