@@ -1,11 +1,14 @@
 """The nearest-neighbour join against comparing all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from riskloom import arrays
 from riskloom.models.development import Fold, Trial
 from riskloom.models.knn import NearestNeighbors, vote
 from riskloom.operators import neighbors
+from riskloom.operators.neighbor_geometry import BlockIndex
 from riskloom.operators.neighbors import NeighborIndex
 from riskloom.sizing import small_table
 from riskloom.tuning.cross_validation import average_precisions
@@ -58,6 +61,15 @@ def test_a_calibrated_reach_finds_its_share_of_the_neighbours(spark, monkeypatch
     assert reach < 0.7 and len(hits) == 2000 and 0.9 < np.mean(hits) < 1
 
 
+@pytest.mark.parametrize("p", [1, 2])
+def test_the_first_radius_holds_the_neighbours_and_little_more(p):
+    known, queries = np.split(np.random.default_rng(5).normal(size=(1100, 3)), [1000])
+    block = pa.table({"id": np.arange(1000), "label": np.zeros(1000, np.int32), "vector": arrays.from_matrix(known)})
+    radius = BlockIndex(block, rows_per_cell=100, max_copies=5).first_radius(5, queries, p)
+    needed = np.sort(np.linalg.norm(known - queries[:, None], p, axis=2))[:, 4]
+    assert (radius >= needed).all() and np.median(radius / needed) < 1.5
+
+
 def test_votes(spark):
     apart, touching = [(1, 1, 1), (2, 2, 0), (4, 4, 0), (5, 5, 1)], [(0, 1e-12, 1), (0, 0, 0), (1, 1, 0)]
     schema = "neighbors array<struct<rounded: double, distance: double, label: int>>"
