@@ -40,3 +40,12 @@ def test_large_nodes_are_summed_two_inputs_at_a_time(monkeypatch, n_inputs, n_bi
     assert {shape[0] for *_, shape in scatters} == {(n_inputs + 1) // 2}
     monkeypatch.setattr(histograms, "_MIN_ROWS_PER_PAIR", np.inf)
     assert found.equals(listed(boosted(block, *settings)))
+
+
+def test_boosted_trials_of_one_fold_carry_only_its_training_rows(monkeypatch):
+    block, settings = random_block(), TreeSettings("newton", fold=Fold(1, 2), max_leaves=9, min_samples_leaf=20)
+    among_others = boosted(block, settings, settings._replace(fold=Fold(0, 1)))
+    samples = recorded(monkeypatch, Block, "sample")
+    for alone, together in zip(boosted(block, settings), among_others, strict=True):
+        np.testing.assert_array_equal(alone.value, together.value[together.tree == 0])
+    assert {len(sampled.labels) for sampled, _ in samples} == {settings.fold.trains(block.folds).sum()}
