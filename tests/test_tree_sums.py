@@ -6,6 +6,7 @@ import pytest
 from riskloom.models.development import Fold
 from riskloom.models.trees import boosting, growth, histograms
 from riskloom.models.trees.histograms import Block
+from riskloom.models.trees.routes import Routes
 from riskloom.models.trees.sampled_fits import SampledRows
 from riskloom.models.trees.settings import TreeSettings
 
@@ -49,3 +50,14 @@ def test_boosted_trials_of_one_fold_carry_only_its_training_rows(monkeypatch):
     for alone, together in zip(boosted(block, settings), among_others, strict=True):
         np.testing.assert_array_equal(alone.value, together.value[together.tree == 0])
     assert {len(sampled.labels) for sampled, _ in samples} == {settings.fold.trains(block.folds).sum()}
+
+
+def test_rows_follow_their_own_paths_only_below_the_top_of_a_deep_tree(monkeypatch):
+    block = random_block(9000)
+    forest = SampledRows(block).grow(TreeSettings.stack([TreeSettings("gini", True, 2, tree_no=n) for n in (0, 1)]))
+    bins, rows = np.asfortranarray(block.bins), np.arange(9000)
+    expected = [forest.routes.descend(bins, rows, np.full(9000, root)) for root in forest.roots]
+    descents = recorded(monkeypatch, Routes, "descend")
+    np.testing.assert_array_equal(forest.routes.leaves(bins), expected)
+    np.testing.assert_array_equal(forest.routes.look_up(bins, 1, forest.value), forest.value[expected[1]])
+    assert min(forest.depth[start].mean() for *_, start in descents) > 5
