@@ -61,3 +61,12 @@ def test_rows_follow_their_own_paths_only_below_the_top_of_a_deep_tree(monkeypat
     np.testing.assert_array_equal(forest.routes.leaves(bins), expected)
     np.testing.assert_array_equal(forest.routes.look_up(bins, 1, forest.value), forest.value[expected[1]])
     assert min(forest.depth[start].mean() for *_, start in descents) > 5
+
+
+def test_deep_boosted_trees_test_each_cut_once_and_score_every_row(monkeypatch):
+    rows, settings = SampledRows(random_block()), TreeSettings("newton", max_depth=10, l2=1.0, row_share=0.8)
+    packings = recorded(monkeypatch, histograms.SiblingScanner, "_left_side")
+    grown = list(boosting._boost(rows, [boosting._Run(settings, 0.0, {3: [0]})]))
+    assert len(packings) > 3 * 256 and len(rows._scanner._left_sides) <= 5 * 7
+    expected = sum(trees.value[trees.routes.leaves(rows.block.bins)] for trees in grown)
+    np.testing.assert_array_equal(rows.block.scores, expected)
