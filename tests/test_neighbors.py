@@ -8,8 +8,8 @@ from riskloom import arrays
 from riskloom.models.development import Fold, Trial
 from riskloom.models.knn import NearestNeighbors, vote
 from riskloom.operators import neighbors
-from riskloom.operators.neighbor_geometry import BlockIndex
-from riskloom.operators.neighbors import NeighborIndex
+from riskloom.operators.neighbor_geometry import BlockIndex, Scale
+from riskloom.operators.neighbors import NeighborIndex, View
 from riskloom.sizing import small_table
 from riskloom.tuning.cross_validation import average_precisions
 from tests.helpers import average_precision, keyed, physical_plan
@@ -87,3 +87,29 @@ def test_each_fold_is_searched_on_its_own_scale(development, local):
         found = [nearest(points[trains], query, settings["p"], settings["n_neighbors"]) for query in points[validates]]
         expected.append(average_precision(local.labels[validates], local.labels[trains][found].mean(axis=1)))
     assert average_precisions(NearestNeighbors(development), trials) == pytest.approx(expected)
+
+
+def test_all_folds_share_one_copy_of_the_rows(development, monkeypatch):
+    n_indexed, write_blocks = [], neighbors._write_blocks
+
+    def counting_write(known, *arguments):
+        n_indexed.append(known.count())
+        return write_blocks(known, *arguments)
+
+    monkeypatch.setattr(neighbors, "_write_blocks", counting_write)
+    NearestNeighbors(development).validation_scores([Trial(Fold(outer, 1), {}) for outer in range(6)])
+    assert n_indexed == [development.size]
+
+
+def test_views_are_exact_on_very_different_scales_and_among_copies(spark):
+    random = np.random.default_rng(8)
+    points, tags = random.normal(size=(500, 3)) * (random.random((500, 1)) > 0.3), np.arange(500)[:, None] % 4
+    table = points_table(spark, points).selectExpr("*", "array(tinyint(id % 4)) AS tags")
+    scales = {1: Scale(np.array([5.0, 0, -2]), np.array([0.02, 1, 30])), 2: Scale(np.zeros(3), np.array([9.0, 7, 8]))}
+    views = {inner: View(Fold(0, inner).trains, Fold(0, inner).validates, scale) for inner, scale in scales.items()}
+    index = NeighborIndex(table, k=6, rows_per_cell=10, rows_per_block=120)
+    found = keyed(index.search_views(table, views, (1, 2), queries_per_task=60), "problem", "id", "p")
+    assert len(found) == 2 * 125 * 2
+    for (inner, n, p), row in found.items():
+        known, scaled = np.flatnonzero(views[inner].knows(tags)), scales[inner].apply(points)
+        assert [near.id for near in row.neighbors] == known[nearest(scaled[known], scaled[n], p, 6)].tolist()
