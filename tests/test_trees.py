@@ -1,11 +1,13 @@
 """Tree models against trees grown the obvious way, whether Spark divides the rows or the fits."""
 
 from collections import Counter
+from contextlib import nullcontext
 from functools import cache
 
 import numpy as np
 import pytest
 
+from riskloom import storage
 from riskloom.arrays import sigmoid
 from riskloom.models.development import Fold, Trial
 from riskloom.models.trees import bagging, binning, ensemble, grid, passes, rows, sampled_fits
@@ -282,3 +284,23 @@ def test_boosting_passes_read_whole_blocks_and_grow_the_very_same_trees(developm
 def test_learners_with_equally_many_bins_share_one_binned_table(development):
     assert RandomForest(development).table is LeafwiseBoosting(development).table
     assert DecisionTree(development).table.n_bins == 256 and RandomForest(development).table.n_bins == 64
+
+
+def test_passes_map_blocks_from_a_mounted_folder_and_carry_them_otherwise(spark, development, monkeypatch):
+    n_carried, reduce = set(), array_sums.ArraySummer.reduce
+
+    def counting_reduce(summer, *arguments):
+        n_carried.add(summer.rows.where("block IS NOT NULL").count())
+        return reduce(summer, *arguments)
+
+    def trees():
+        return GradientBoosting(development).fit(n_estimators=2, max_depth=2).trees.to_table(development.input_names)
+
+    monkeypatch.setattr(array_sums.ArraySummer, "reduce", counting_reduce)
+    monkeypatch.setattr(rows, "_REPLAYS_PER_WRITE", 0)
+    monkeypatch.setattr(rows, "_ROW_REPLAYS_PER_JOB", 0)
+    mapped = trees()
+    assert n_carried == {0}
+    assert not any(name.startswith("tree-blocks") for name in storage.list_folder(spark, storage.shared_root(spark)))
+    monkeypatch.setattr(storage, "mounted_scratch", lambda *_: nullcontext())
+    assert trees().equals(mapped) and n_carried == {0, 2}
