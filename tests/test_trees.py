@@ -304,3 +304,19 @@ def test_passes_map_blocks_from_a_mounted_folder_and_carry_them_otherwise(spark,
     assert not any(name.startswith("tree-blocks") for name in storage.list_folder(spark, storage.shared_root(spark)))
     monkeypatch.setattr(storage, "mounted_scratch", lambda *_: nullcontext())
     assert trees().equals(mapped) and n_carried == {0, 2}
+
+
+def test_a_tree_search_prepares_the_validation_rows_of_a_fold_once(spark, development, monkeypatch):
+    n_prepared, score = spark.sparkContext.accumulator(0), bagging._leaf_scores
+
+    def counting_score(bundle, grown, validation):
+        before = validation.cache_info().misses
+        yield from score(bundle, *grown, validation(bundle.settings.fold))
+        n_prepared.add(validation.cache_info().misses - before)
+
+    monkeypatch.setattr(bagging, "_score_tree", counting_score)
+    monkeypatch.setattr(sampled_fits, "_TASKS_PER_CORE", 1)
+    learner = DecisionTree(development)
+    learner.sample._cores = 2
+    trials = [Trial(Fold(1, inner), {"min_samples_leaf": size}) for inner in (1, 2, 3) for size in (5, 10, 20, 40)]
+    assert learner.validation_scores(trials).count() and n_prepared.value == 3
