@@ -320,3 +320,16 @@ def test_a_tree_search_prepares_the_validation_rows_of_a_fold_once(spark, develo
     learner.sample._cores = 2
     trials = [Trial(Fold(1, inner), {"min_samples_leaf": size}) for inner in (1, 2, 3) for size in (5, 10, 20, 40)]
     assert learner.validation_scores(trials).count() and n_prepared.value == 3
+
+
+def test_passes_sum_only_the_inputs_that_a_tree_has_drawn(development, monkeypatch):
+    n_cells, reduce = set(), array_sums.ArraySummer.reduce
+
+    def counting_reduce(summer, partial_sums, shape, *arguments):
+        n_cells.add(shape[0] * shape[1])
+        return reduce(summer, partial_sums, shape, *arguments)
+
+    monkeypatch.setattr(array_sums.ArraySummer, "reduce", counting_reduce)
+    settings = {"n_estimators": 3, "max_depth": 2, "colsample_bytree": 0.5}
+    assert_passes_grow_what_a_task_grows(RegularizedBoosting(development), settings)
+    assert n_cells == {len(development.input_names) // 2 * 3 * 64}
