@@ -333,3 +333,17 @@ def test_passes_sum_only_the_inputs_that_a_tree_has_drawn(development, monkeypat
     settings = {"n_estimators": 3, "max_depth": 2, "colsample_bytree": 0.5}
     assert_passes_grow_what_a_task_grows(RegularizedBoosting(development), settings)
     assert n_cells == {len(development.input_names) // 2 * 3 * 64}
+
+
+def test_large_nodes_near_the_depth_limit_are_finished_without_copying_rows(development, monkeypatch):
+    monkeypatch.setattr(passes, "MAX_HISTOGRAM_CELLS", 3000)
+    monkeypatch.setattr(passes.PassFinder, "grow_subtrees", lambda *_: pytest.fail("rows were copied for each tree"))
+    assert_passes_grow_what_a_task_grows(RandomForest(development), SMALL_MODELS[RandomForest] | {"max_depth": 2})
+
+
+def test_counts_of_different_widths_add_up(spark):
+    def counts(batches):
+        return np.array([[256 ** next(batches)["id"][0].as_py(), 255], [0, 0]], np.uint32)
+
+    total = array_sums.ArraySummer(spark.range(4, numPartitions=4)).total(counts, (2, 2))
+    assert total.tolist() == [[1 + 256 + 256**2 + 256**3, 1020], [0, 0]]
