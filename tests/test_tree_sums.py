@@ -70,3 +70,17 @@ def test_deep_boosted_trees_test_each_cut_once_and_score_every_row(monkeypatch):
     assert len(packings) > 3 * 256 and len(rows._scanner._left_sides) <= 5 * 7
     expected = sum(trees.value[trees.routes.leaves(rows.block.bins)] for trees in grown)
     np.testing.assert_array_equal(rows.block.scores, expected)
+
+
+@pytest.mark.parametrize("depth, row_share", [(0, 0.8), (0, 0.3), (2, 0.8)])
+def test_a_pass_sums_large_leaves_two_inputs_at_a_time(monkeypatch, depth, row_share):
+    block, one = random_block(), TreeSettings("variance", max_depth=depth, row_share=row_share)
+    block.folds[:], block.scores = 1, np.linspace(-2, 2, 6000)[None]
+    routes, settings, inputs = boosted(block, one)[0].routes, TreeSettings.stack([one]), np.array([0, 2, 3])
+    sample, (reached,) = block.sample(settings), routes.leaves(block.bins)
+    leaves, scatters = np.unique(reached)[:3], recorded(monkeypatch, histograms, "_scattered")
+    found = histograms.leaf_histograms(block, settings, routes, leaves, inputs)
+    members = (reached == leaves[:, None]) * sample.drawn * sample.values
+    expected = np.tensordot(members, block.bins[:, inputs, None] <= np.arange(8), 1)
+    np.testing.assert_array_equal(found, np.stack(sample.unpack(expected), axis=2))
+    assert [shape for *_, shape in scatters] == [(2, len(leaves), 64)]
