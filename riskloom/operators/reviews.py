@@ -21,32 +21,39 @@ def decision_reasons(applications: DataFrame, model: SavedModel, n_reasons: int
     def probability(log_odds: str):
         return model.classifier.outputs(F.col(log_odds))["probability"]
 
+    def band(log_odds: str):
+        return decisions.risk_band(probability(log_odds), F.col("threshold"))
+
     filled = scoring.fill_defaults(scoring.scorable(applications)).select("application_id", "threshold", *INPUTS)
-    scored = scoring.with_log_odds(filled, model).withColumn("probability", probability("log_odds"))
-    scored = scored.withColumn("risk_band", decisions.risk_band(F.col("probability"), F.col("threshold")))
+    scored = scoring.with_log_odds(filled, model)
 
     # An input at its default has no effect, so only the others are scored again.
     supplied = F.array(*(F.nullif(F.col(name), F.lit(DEFAULT_PROFILE[name])).cast("double") for name in INPUTS))
-    candidates = F.posexplode(F.when(F.col("risk_band") != "Low", supplied)).alias("input_no", "input_value")
+    candidates = F.posexplode(F.when(band("log_odds") != "Low", supplied)).alias("input_no", "input_value")
     reset = {name: F.when(F.col("input_no") != number, F.col(name)) for number, name in enumerate(INPUTS)}
     variants = scored.select("*", candidates).where("input_value IS NOT NULL").withColumns(reset)
-    rescored = scoring.with_log_odds(variants, model, "log_odds_at_default").withColumns(
-        {"effect": F.expr("log_odds - log_odds_at_default"), "at_default": probability("log_odds_at_default")}
-    )
+    rescored = scoring.with_log_odds(variants, model, "log_odds_at_default")
+
+    # A task sorts all that it ranks, so only inputs that raise the risk go on, and what can be derived is added after.
+    # Spark would push a plain filter on the effect below the scoring, and walk the trees twice.
+    effect = F.col("log_odds") - F.col("log_odds_at_default")
+    strength = F.explode(F.when(effect > 0, F.array(F.round(effect, _EFFECT_DECIMALS)))).alias("strength")
+    reasons = rescored.select(
+        "application_id", "threshold", "log_odds", "input_no", "input_value", "log_odds_at_default", strength
+    ).where("strength > 0")
 
-    strength = F.round("effect", _EFFECT_DECIMALS)
-    strongest_first = Window.partitionBy("application_id").orderBy(strength.desc(), "input_no")
-    ranked = rescored.withColumn("reason_rank", F.row_number().over(strongest_first))
-    return ranked.where((F.col("reason_rank") <= n_reasons) & (strength > 0)).select(
+    strongest_first = Window.partitionBy("application_id").orderBy(F.desc("strength"), "input_no")
+    ranked = reasons.withColumn("reason_rank", F.row_number().over(strongest_first))
+    return ranked.where(F.col("reason_rank") <= n_reasons).select(
         "application_id",
         "reason_rank",
-        "probability",
-        "risk_band",
+        probability("log_odds").alias("probability"),
+        band("log_odds").alias("risk_band"),
         F.get(F.lit(list(INPUTS)), "input_no").alias("input_name"),
         "input_value",
-        "effect",
-        F.col("at_default").alias("probability_at_default"),
-        decisions.risk_band(F.col("at_default"), F.col("threshold")).alias("band_at_default"),
+        effect.alias("effect"),
+        probability("log_odds_at_default").alias("probability_at_default"),
+        band("log_odds_at_default").alias("band_at_default"),
     )
 
 

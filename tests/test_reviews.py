@@ -2,15 +2,20 @@
 
 import math
 import random
+import re
 from fractions import Fraction
 
 import pytest
 
-from riskloom.operators import calibration, drift, scoring, significance
+from riskloom.models.additive import AdditiveModel
+from riskloom.models.trees.ensemble import TreeEnsemble
+from riskloom.operators import calibration, drift, reviews, scoring, significance
+from riskloom.operators.preprocessing import FittedPreprocessor, ModelInput
 from riskloom.plans import common, evaluation, serving
 from riskloom.schema import INPUTS
 from riskloom.sizing import small_table
-from tests.helpers import keyed, table_of
+from riskloom.sources.model_store import SavedModel
+from tests.helpers import keyed, physical_plan, table_of
 
 
 def scores(spark, rows):
@@ -87,3 +92,42 @@ def test_reasons_are_the_inputs_whose_omission_lowers_the_risk_most(spark, small
 
     found = sorted(serving.decision_reasons(spark, small_data).collect())
     assert len(expected) > 100 and found[: len(expected)] == [pytest.approx(row, abs=1e-8) for row in expected]
+
+
+@pytest.fixture
+def stump_model(spark):
+    """Late payments raise the log odds, that of pay_4 only by rounding error, and age lowers them."""
+    steps = {"pay_0": (0, 2), "pay_2": (0, 1), "pay_3": (0, 1), "pay_4": (0, 1e-12), "age": (40, -0.5)}
+    trees = TreeEnsemble.of_stumps([(number, cut, 0, step) for number, (cut, step) in enumerate(steps.values())])
+    preprocessor = FittedPreprocessor([ModelInput(name, name, 0.0) for name in steps])
+    return SavedModel("stumps", 44, preprocessor, AdditiveModel(list(steps), "logistic", -1.5, trees=trees))
+
+
+def test_only_inputs_that_raise_the_risk_are_sorted_and_each_is_scored_once(spark, stump_model):
+    form = {"application_id": 1, "pay_0": 2, "pay_4": 1, "age": 50, "limit_bal": 5000.0}
+    reasons = reviews.decision_reasons(table_of(spark, "applications", [form]), stump_model)
+    assert [row.input_name for row in reasons.collect()] == ["pay_0"]
+
+    final_plan = physical_plan(reasons).partition("Initial Plan")[0]
+    assert final_plan.count("ArrowEvalPython") == 2
+    assert re.search(r"Filter .*strength#\d+ > 0", final_plan.rpartition("Sort ")[2])
+
+
+def test_reasons_of_null_repeated_empty_and_rejected_applications(spark, stump_model):
+    forms = [
+        {"application_id": None, "pay_3": 1, "pay_2": 1, "pay_0": 1},
+        *[{"application_id": 1, "pay_0": 1, "pay_2": 1}] * 2,
+        {"application_id": 2, "threshold": 0.1},
+        {"application_id": 3, "threshold": 0.1, "age": 60, "pay_4": 1},
+        {"application_id": 4, "threshold": 0.95, "pay_0": 1},
+    ]
+    reasons = reviews.decision_reasons(table_of(spark, "applications", forms), stump_model)
+    assert {key: (row.input_name, row.effect) for key, row in keyed(reasons, 0, 1).items()} == {
+        (None, 1): ("pay_0", 2),
+        (None, 2): ("pay_2", 1),
+        (None, 3): ("pay_3", 1),
+        (1, 1): ("pay_0", 2),
+        (1, 2): ("pay_0", 2),
+        (1, 3): ("pay_2", 1),
+    }
+    assert reviews.decision_reasons(table_of(spark, "applications", []), stump_model).isEmpty()
