model_difference_tests: rank each model once instead of once per pair

Symptom: The job shuffled about 55 times the size of its input, and that grew with the square of the number of models.
Evidence: 888,893 scores became 2.8 million pair rows and 3.8 million ranked scores, which were shuffled for the counts, the running totals and two joins: 481 MB written, 584 MB read.
Fix: Each model is ranked once, accounts that a rival lacks are subtracted from its running totals, and pairs are formed and summed after the last large shuffle.
Effect: at 1 GB of input CPU 1450 -> 688 s, shuffle 4.55 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 705 -> 185 MB; at 6 GB of input CPU 7321 -> 2296 s, shuffle 22.66 -> 7.02 GB, spill 10.96 -> 0.07 GB, read 0.55 -> 0.52 GB, longest task 98 -> 20 s, peak JVM execution memory of a task 1074 -> 772 MB; with hot keys, at 1 GB of input CPU 952 -> 509 s, shuffle 4.55 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 738 -> 185 MB.

@@ -1,12 +1,21 @@
-"""Whether two models' ROC AUCs on the same accounts differ by more than noise (DeLong et al. 1988)."""
+"""Whether two models' ROC AUCs on the same accounts differ by more than noise (DeLong et al. 1988).
 
-from pyspark.sql import DataFrame
+Each model is ranked once, however many rivals it has. Where a rival lacks some of its accounts, those are taken
+out of the running totals again. Pairs are formed only in the last step, and summed in the task that forms them.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import storage
 from riskloom.operators import metrics
+from riskloom.operators.metrics import MODEL_KEYS
+from riskloom.operators.running_totals import running_totals
+from riskloom.sizing import collect_bounded
 
+_ACCOUNT = ["feature_set", "id", "label"]
 _PAIR = ["feature_set", "model_a", "model_b"]
+_CLASSES = {"positives": 1, "negatives": 0}
 # A difference counts beyond this many standard errors, and beyond rounding error.
 _CRITICAL_VALUE = 1.96
 _ROUNDING = 1e-12
@@ -19,41 +28,92 @@ def auc_differences(scores: DataFrame) -> DataFrame:
     accounts. An account's placement is the share of the other class that it is rightly ranked against.
     """
     ranked = scores.select("feature_set", "model", "id", "label", metrics.ranking_score().alias("score"))
-    shared = storage.checkpoint(_pairs(ranked, ["feature_set", "id", "label"]).drop("id"))
-    placements = storage.checkpoint(_placements(shared))
+    accounts = storage.checkpoint(_listed(ranked, _ACCOUNT, "score"))
+    shared = accounts.where("size(rivals) > 1").selectExpr(*_ACCOUNT, "rivals.model AS scored_by", "inline(rivals)")
+    incomplete = _incomplete_models(shared)
+    placements = storage.checkpoint(_placements(shared, incomplete))
     # Both sides are stored tables, so adaptive execution can split the accounts of a heavily tied score.
-    for side in "ab":
-        own = placements.where(F.col("side") == side).drop("side")
-        names = {"score": f"score_{side}", "placements": f"placements_{side}"}
-        shared = shared.join(own.withColumnsRenamed(names), [*_PAIR, f"score_{side}"])
-
-    difference = "placements_a[label] - placements_b[label]"
-    spreads = (f"try_divide(var_samp({difference}) FILTER (WHERE label = {k}), count_if(label = {k}))" for k in (0, 1))
-    measured = shared.groupBy(*_PAIR).agg(
+    placed = shared.join(placements, [*MODEL_KEYS, "score"]).selectExpr(
+        *_ACCOUNT, "model", "IF(label = 1, of_positive, of_negative) AS placements"
+    )
+
+    def against(rival: str) -> Column:
+        return F.array_position(F.lit(incomplete).cast("array<string>"), F.col(rival))
+
+    paired = _pairs(placed, _ACCOUNT, "placements").withColumns(
+        {"a": F.col("placements_a")[against("model_b")], "b": F.col("placements_b")[against("model_a")]}
+    )
+    spreads = (f"try_divide(var_samp(a - b) FILTER (WHERE label = {k}), count_if(label = {k}))" for k in (0, 1))
+    measured = paired.groupBy(*_PAIR).agg(
         F.count("*").alias("n"),
         F.expr("count_if(label = 1) AS n_defaults"),
-        *(F.expr(f"avg(placements_{side}[1]) FILTER (WHERE label = 1) AS auc_{side}") for side in "ab"),
+        *(F.expr(f"avg({side}) FILTER (WHERE label = 1) AS auc_{side}") for side in "ab"),
         F.expr(f"sqrt({' + '.join(spreads)}) AS std_error"),
     )
-    models = ranked.select("feature_set", "model", F.lit(0.0).alias("score")).distinct()
-    every_pair = _pairs(models, ["feature_set"]).select(*_PAIR).join(measured, _PAIR, "left")
+    models = accounts.selectExpr("feature_set", "explode(rivals.model) AS model", "0D AS score").distinct()
+    every_pair = _pairs(models, ["feature_set"], "score").select(*_PAIR).join(measured, _PAIR, "left")
     significant = F.expr(f"abs(auc_a - auc_b) > {_CRITICAL_VALUE}D * std_error + {_ROUNDING}")
     return every_pair.fillna(0, ["n", "n_defaults"]).withColumn("significant", significant)
 
 
-def _pairs(ranked: DataFrame, keys: list[str]) -> DataFrame:
-    """Every two of a group's few models, in the order of their names."""
-    listed = ranked.groupBy(*keys).agg(F.collect_list(F.struct("model", "score")).alias("rivals"))
-    first = listed.select("*", F.inline("rivals").alias("model_a", "score_a"))
-    return first.select("*", F.inline("rivals").alias("model_b", "score_b")).where("model_a < model_b").drop("rivals")
+def _listed(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """A group has one row per model, so lists begun before the shuffle would only make its rows larger."""
+    return rows.repartition(*keys).groupBy(*keys).agg(F.collect_list(F.struct("model", value)).alias("rivals"))
+
+
+def _pairs(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Every two of a group's few models, in the order of their names, each with its ``value``."""
+    first = _listed(rows, keys, value).select("*", F.inline("rivals").alias("model_a", f"{value}_a"))
+    both = first.select("*", F.inline("rivals").alias("model_b", f"{value}_b"))
+    return both.where("model_a < model_b").drop("rivals")
+
 
+def _times_scored(model: Column) -> Column:
+    return F.size("scored_by") - F.size(F.array_remove("scored_by", model))
+
+
+def _incomplete_models(shared: DataFrame) -> list[str]:
+    """The models that did not score every shared account of their feature set exactly once."""
+    groups = shared.select("feature_set", F.array_sort("scored_by").alias("scored_by")).distinct()
+    names = groups.select("feature_set", F.explode("scored_by").alias("model")).distinct()
+    lacking = groups.join(names, "feature_set").where(_times_scored(F.col("model")) != 1)
+    return sorted(row.model for row in collect_bounded(lacking.select("model").distinct(), "models"))
+
+
+def _placements(shared: DataFrame, incomplete: list[str]) -> DataFrame:
+    """For each model and each of its scores: the placements of a non-default and of a default with it.
+
+    The first of them holds against every complete rival. One follows for each of the ``incomplete`` models.
+    """
+    gaps = {
+        f"{name}_{number}": F.sum(F.when(F.col("label") == label, 1 - _times_scored(F.lit(rival))).otherwise(0))
+        for number, rival in enumerate(incomplete)
+        for name, label in _CLASSES.items()
+    }
+    counts = shared.groupBy(*MODEL_KEYS, "score").agg(
+        *metrics.class_counts(), *(gap.alias(name) for name, gap in gaps.items())
+    )
+    if gaps:
+        counts = running_totals(counts, MODEL_KEYS, F.desc("score"), list(gaps))
+        counts = storage.checkpoint(
+            counts.selectExpr(
+                *MODEL_KEYS,
+                "score",
+                *_CLASSES,
+                *(f"running_{gap} - {gap} / 2 AS above_{gap}" for gap in gaps),
+                *(f"total_{gap}" for gap in gaps),
+            )
+        )
 
-def _placements(shared: DataFrame) -> DataFrame:
-    """For each side of a pair and each of its scores: the placements of a non-default and of a default with it."""
-    sides = shared.selectExpr(*_PAIR, "label", "stack(2, 'a', score_a, 'b', score_b) AS (side, score)")
-    counts = sides.groupBy(*_PAIR, "side", "score").agg(*metrics.class_counts())
-    of_negative = "try_divide(tp - positives / 2, total_positives)"
-    of_positive = "try_divide(total_negatives - fp + negatives / 2, total_negatives)"
-    return metrics.threshold_table(counts, [*_PAIR, "side"]).selectExpr(
-        *_PAIR, "side", "score", f"array({of_negative}, {of_positive}) AS placements"
+    of_negative = ["try_divide(tp - positives / 2, total_positives)"]
+    of_positive = ["try_divide(total_negatives - fp + negatives / 2, total_negatives)"]
+    for number in range(len(incomplete)):
+        all_positives, all_negatives = (f"total_{name} - total_{name}_{number}" for name in _CLASSES)
+        of_negative += [f"try_divide(tp - positives / 2 - above_positives_{number}, {all_positives})"]
+        of_positive += [f"try_divide({all_negatives} - fp + negatives / 2 + above_negatives_{number}, {all_negatives})"]
+    return metrics.threshold_table(counts, MODEL_KEYS).selectExpr(
+        *MODEL_KEYS,
+        "score",
+        f"IF(negatives > 0, array({', '.join(of_negative)}), NULL) AS of_negative",
+        f"IF(positives > 0, array({', '.join(of_positive)}), NULL) AS of_positive",
     )

@@ -4,12 +4,14 @@ import math
 import random
 import re
 from fractions import Fraction
+from itertools import combinations
+from statistics import mean, variance
 
 import pytest
 
 from riskloom.models.additive import AdditiveModel
 from riskloom.models.trees.ensemble import TreeEnsemble
-from riskloom.operators import calibration, drift, reviews, scoring, significance
+from riskloom.operators import calibration, drift, metrics, reviews, scoring, significance
 from riskloom.operators.preprocessing import FittedPreprocessor, ModelInput
 from riskloom.plans import common, evaluation, serving
 from riskloom.schema import INPUTS
@@ -62,6 +64,49 @@ def test_auc_differences_by_hand(spark):
     assert found["a", "d"][3:] == (0, 0, None, None, None, None) and len(found) == 6
 
 
+def plain_auc_difference(rows, model_a, model_b):
+    shared = [(a[2], a[3], b[3]) for a in rows for b in rows if (a[0], b[0], a[1:3]) == (model_a, model_b, b[1:3])]
+
+    def placements(label, side):
+        others = [row[side] for row in shared if row[0] == 1 - label]
+        own = (row[side] for row in shared if row[0] == label)
+        return [mean(0.5 if score == other else (score > other) == label for other in others) for score in own]
+
+    differences = [[a - b for a, b in zip(placements(label, 1), placements(label, 2))] for label in (0, 1)]
+    std_error = math.sqrt(sum(variance(own) / len(own) for own in differences))
+    return len(shared), len(differences[1]), mean(placements(1, 1)), mean(placements(1, 2)), std_error
+
+
+def test_each_model_is_ranked_once_whichever_accounts_its_rivals_lack(spark, cluster_plans, monkeypatch):
+    draw = random.Random(2)
+    labels = {None: 1, 100: None} | {n: n % 2 for n in range(30)}
+    rows = [(model, n, label, draw.randrange(8) / 8) for model in "abcde" for n, label in labels.items()]
+    rows = [row for row in rows if row[0] in "ab" or draw.random() < 0.8]
+    rows += [("e", 200, 1, 0.5), *((model, 300, int(model < "c"), 0.25) for model in "abcd"), rows[-1]]
+    ranked, threshold_table = [], metrics.threshold_table
+
+    def recorded(counts, keys):
+        ranked.append(counts.count())
+        return threshold_table(counts, keys)
+
+    monkeypatch.setattr(metrics, "threshold_table", recorded)
+    found = keyed(significance.auc_differences(scores(spark, [*rows, (None, 1, 1, 0.5)])), 1, 2)
+    expected = {pair: pytest.approx(plain_auc_difference(rows, *pair)) for pair in combinations("abcde", 2)}
+    assert {pair: row[3:8] for pair, row in found.items()} == expected
+    assert sum(ranked) <= len({(row[0], row[3]) for row in rows}) + 1
+
+
+def test_auc_differences_without_rows_a_feature_set_or_a_score(spark):
+    assert significance.auc_differences(scores(spark, [])).isEmpty()
+
+    names = ("feature_set", "model", "id", "label", "probability")
+    rows = [(size, model, n, n % 2, n / 4) for size in (3, None) for model in "ab" for n in range(2)]
+    rows += [(3, "a", 2, 0, None), (3, "b", 2, 0, 0.9)]
+    table = table_of(spark, "holdout_scores", [dict(zip(names, row)) for row in rows])
+    found = keyed(significance.auc_differences(table), "feature_set")
+    assert {size: row[3:7] for size, row in found.items()} == {3: (2, 1, 1, 0.5), None: (0, 0, None, None)}
+
+
 def test_the_stability_index_by_hand(spark):
     baseline = small_table(spark, [(1.0, None)] * 6 + [(2.0, None)] * 2, "x double, empty double")
     observed = small_table(spark, [(7, 1.5, 0.0), (7, None, None)], "week int, x double, empty double")
