@@ -18,24 +18,39 @@ from riskloom.session import ship_library
 _MOMENTS = ("n", "mean", "squares", "products", "low", "high")
 
 
-def anchor_correlations(table: DataFrame, columns: Sequence[str], anchor: str) -> DataFrame:
-    """(column_name, n, abs_corr, corr_rank): the columns by the strength of their link with the anchor."""
-    anchored = table.withColumn("_anchor", F.col(anchor).cast("double"))
-    pairs = summaries.long_values(anchored, columns, ["_anchor"]).dropna()
-    strength = """
-        CASE WHEN min(value) < max(value) AND min(_anchor) < max(_anchor)
-        THEN least(abs(try_divide(covar_pop(value, _anchor), stddev_pop(value) * stddev_pop(_anchor))), 1D) END
+def anchor_strengths(table: DataFrame, columns: Sequence[str], anchors: Sequence[str]) -> DataFrame:
+    """Per column_name, n_<anchor> and abs_corr_<anchor> for each of the anchors, in one scan."""
+    copies = {f"_anchor{n}": F.nanvl(F.col(name).cast("double"), F.lit(None)) for n, name in enumerate(anchors)}
+    values = summaries.long_values(table.withColumns(copies), columns, list(copies)).dropna(subset="value")
+    measures = []
+    for anchor, copy in zip(anchors, copies):
+        value = f"IF({copy} IS NULL, NULL, value)"
+        strength = f"""
+            CASE WHEN min({value}) < max({value}) AND min({copy}) < max({copy})
+            THEN least(abs(try_divide(covar_pop(value, {copy}), stddev_pop({value}) * stddev_pop({copy}))), 1D) END
+        """
+        measures += [F.count(copy).alias(f"n_{anchor}"), F.expr(strength).alias(f"abs_corr_{anchor}")]
+    return values.groupBy("column_name").agg(*measures)
+
+
+def anchor_correlations(
+    table: DataFrame, columns: Sequence[str], anchor: str, strengths: DataFrame | None = None
+) -> DataFrame:
+    """(column_name, n, abs_corr, corr_rank): the columns by the strength of their link with the anchor.
+
+    With the table's ``anchor_strengths`` at hand, it is not read again.
     """
-    found = pairs.groupBy("column_name").agg(F.count("*").alias("n"), F.expr(strength).alias("abs_corr"))
+    strengths = anchor_strengths(table, columns, [anchor]) if strengths is None else strengths
+    found = strengths.select("column_name", *(F.col(f"{name}_{anchor}").alias(name) for name in ("n", "abs_corr")))
     # The window sees one row per column. Rounding lets columns that differ only by float error tie.
     strongest_first = Window.orderBy(F.round("abs_corr", 9).desc_nulls_last(), "column_name")
     listed = summaries.for_every_column(found, columns, ["n"])
     return listed.withColumn("corr_rank", F.row_number().over(strongest_first))
 
 
-def label_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def label_correlations(table: DataFrame, columns: Sequence[str], strengths: DataFrame | None = None) -> DataFrame:
     """``anchor_correlations`` with the label, and corr_text for display."""
-    ranked = anchor_correlations(table, columns, "label")
+    ranked = anchor_correlations(table, columns, "label", strengths)
     return ranked.withColumn("corr_text", decimal_text(F.col("abs_corr"), 4))
 
 

@@ -57,15 +57,21 @@ def risk_indicators(accounts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return summaries.long_values(in_thousands, ("limit_bal", "pay_0", "pay_amt1"), (*keep, "label"))
 
 
-def stats_by_label(values: DataFrame) -> DataFrame:
+def quartiles_by_label(values: DataFrame) -> DataFrame:
+    """The exact summary per label and column, which ``stats_by_label`` and ``box_stats`` can share."""
+    return summaries.summarize(values, ["label", "column_name"], summaries.QUARTILES)
+
+
+def stats_by_label(values: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """Count, mean, median and upper quartile per label and column."""
-    return _quartiles(values).select("label", "column_name", "n", "mean", "median", "q3")
+    quartiles = quartiles_by_label(values) if quartiles is None else quartiles
+    return quartiles.select("label", "column_name", "n", "mean", "median", "q3")
 
 
-def box_stats(values: DataFrame) -> DataFrame:
+def box_stats(values: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """Per label and column: quartiles, whiskers to the last value inside each fence, and outlier counts."""
     return (
-        _with_fences(values)
+        _with_fences(values, quartiles)
         .groupBy("label", "column_name", "n", *summaries.QUARTILES)
         .agg(
             F.expr("least(q1, min(value) FILTER (WHERE value >= low_fence)) AS whisker_low"),
@@ -126,13 +132,10 @@ def density_by_label(accounts: DataFrame, column: str, points: int = 100) -> Dat
     )
 
 
-def _quartiles(values: DataFrame) -> DataFrame:
-    return summaries.summarize(values, ["label", "column_name"], summaries.QUARTILES)
-
-
-def _with_fences(values: DataFrame) -> DataFrame:
+def _with_fences(values: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     present = values.where("value IS NOT NULL")
-    fences = _quartiles(present).selectExpr(
+    quartiles = quartiles_by_label(present) if quartiles is None else quartiles
+    fences = quartiles.selectExpr(
         "label",
         "column_name",
         "n",

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import storage
@@ -11,7 +11,7 @@ from riskloom.operators import correlation, profiling, sheet_audit
 from riskloom.plans import common
 from riskloom.schema import CODES, FIELDS
 from riskloom.session import map_concurrently
-from riskloom.sizing import lookup_side, small_table, spread
+from riskloom.sizing import compute_once, lookup_side, small_table, spread
 from riskloom.sources import sheets
 from riskloom.sources.csv_exports import read_csv_sheets
 from riskloom.sources.tables import read_sheet_rows
@@ -85,11 +85,12 @@ def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     folder = common.output_folder(spark, output_dir)
     sheet_rows = read_sheet_rows(spark, data_dir)
-    customers = sheets.customer_table(spread(sheet_rows))
-    table = storage.write_table(with_features(customers), f"{folder}/feature_table")
+    read, written, n_rows = Observation(), Observation(), F.count("*").alias("n_rows")
+    customers = sheets.customer_table(spread(sheet_rows).observe(read, n_rows))
+    table = storage.write_table(with_features(customers).observe(written, n_rows), f"{folder}/feature_table")
 
     added = [name for name in table.columns if name not in customers.columns]
-    report = (sheet_rows.count(), len(customers.columns), table.count(), len(table.columns), added)
+    report = (read.get["n_rows"], len(customers.columns), written.get["n_rows"], len(table.columns), added)
     logger.info("read %d sheet rows of %d cells; wrote %d rows of %d columns; added %s", *report)
     schema = "input_rows bigint, input_columns int, output_rows bigint, output_columns int, added_columns array<string>"
     storage.write_table(small_table(spark, [report], schema), f"{folder}/feature_table_report")
@@ -106,14 +107,17 @@ def sheet_profile_report(spark: SparkSession, data_dir: str, output_dir: str | N
     numbers = storage.write_table(sheets.numeric_cells(spread(sheet_rows)), f"{folder}/numeric_cells")
     labelled = numbers.withColumn("label", F.col("label").try_cast("int")).where("label IS NOT NULL")
     indicators = profiling.risk_indicators(labelled)
+    # Each of these small summaries serves two profiles.
+    quartiles, _ = compute_once(profiling.quartiles_by_label(indicators))
+    strengths, _ = compute_once(correlation.anchor_strengths(numbers, columns, ["label", "limit_bal"]))
     profiles = {
-        "box_stats": lambda: profiling.box_stats(indicators),
-        "stats_by_label": lambda: profiling.stats_by_label(indicators),
+        "box_stats": lambda: profiling.box_stats(indicators, quartiles),
+        "stats_by_label": lambda: profiling.stats_by_label(indicators, quartiles),
         "describe_columns": lambda: profiling.describe(numbers, columns),
         "density_by_label": lambda: profiling.density_by_label(labelled, "pay_amt1"),
         "correlation_matrix": lambda: correlation.correlation_matrix(numbers, columns),
-        "label_correlation_rank": lambda: correlation.label_correlations(numbers, FIELDS),
-        "anchor_correlation_rank": lambda: correlation.anchor_correlations(numbers, columns, "limit_bal"),
+        "label_correlation_rank": lambda: correlation.label_correlations(numbers, FIELDS, strengths),
+        "anchor_correlation_rank": lambda: correlation.anchor_correlations(numbers, columns, "limit_bal", strengths),
         "class_distribution": lambda: profiling.class_distribution(labelled),
         "sheet_describe_text": lambda: sheet_audit.describe_text(sheet_rows),
         "sheet_column_dictionary": lambda: sheet_audit.column_dictionary(sheet_rows),

@@ -6,6 +6,9 @@ So files of every size are read line by line, and a machine with two states, ins
 which lines belong together.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -30,9 +33,7 @@ def read_csv_sheets(spark: SparkSession, folder: str) -> DataFrame:
     line_no counts a file's records below the header, and delivered_at is the time of its last change. Raises
     ``ValueError``, naming the file, if a header does not end in the label column or a quoted cell never closes.
     """
-    lines = _read_lines(spark, folder)
-    _check_headers(lines)
-    records = _records(lines).withColumn("cells", _cells("record"))
+    records = _records(_read_lines(spark, folder)).withColumn("cells", _cells("record"))
     return records.select("file_name", "line_no", "delivered_at", "cells.*")
 
 
@@ -55,24 +56,25 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read(folder, _FILE_NAME).union(read(copies, f"substr({_FILE_NAME}, {len(_VISIBLE_PREFIX) + 1})"))
 
 
-def _check_headers(lines: DataFrame) -> None:
-    headers = (
-        lines.where((F.col("split_start") == 0) & _is_filled())
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_name")
-        .agg(F.min_by("line", "position").alias("header"))
-    )
-    has_label = F.coalesce(F.trim(_cells("header")["y"]).isin(*LABEL_TITLES), F.lit(False))
-    _refuse(headers.where(~has_label), "the header of {} lacks the label column")
+def _names_the_label() -> Column:
+    """Whether a line would do as a header. Only the few lines that hold one of the label's titles are parsed."""
+    has_title = reduce(or_, (F.col("line").contains(title) for title in LABEL_TITLES))
+    return F.coalesce(F.when(has_title, F.trim(_cells("line")["y"]).isin(*LABEL_TITLES)), F.lit(False))
+
+
+def _check_headers(splits: DataFrame) -> None:
+    _refuse(splits.where("NOT has_label"), "the header of {} lacks the label column")
 
 
 def _records(lines: DataFrame) -> DataFrame:
     """The text of each record below the header. Only the few that span lines are grouped."""
     numbered = running_totals_by_range(_with_quote_states(lines), ["file_name"], "split_start", "position", ["starts"])
     below_header = numbered.withColumn("line_no", F.col("running_starts") - 1).where("line_no > 0")
-    whole = below_header.where("starts = 1 AND inside_after = 0").selectExpr(*_FILE, "line_no", "line AS record")
+    # Both kinds of record need the same columns, so they share one shuffle of the lines.
+    spans_lines = F.expr("inside_before = 1 OR inside_after = 1")
+    whole = below_header.where((F.col("starts") == 1) & ~spans_lines).selectExpr(*_FILE, "line_no", "line AS record")
     rejoined = (
-        below_header.where("inside_before = 1 OR inside_after = 1")
+        below_header.where(spans_lines)
         .groupBy(*_FILE, "line_no")
         .agg(F.expr(r"array_join(sort_array(collect_list((split_start, position, line))).line, '\n') AS record"))
     )
@@ -83,7 +85,8 @@ def _with_quote_states(lines: DataFrame) -> DataFrame:
     """Add inside_before and inside_after, the states around each line, and whether it ``starts`` a record.
 
     A line, and likewise a whole split, either ``sets`` the state whatever it was, or ``flips`` it, or keeps it. So
-    the splits of a file are first reduced to that effect, which gives each the state that it begins in.
+    the splits of a file are first reduced to that effect, which gives each the state that it begins in. The same
+    scan checks the headers.
     """
     line = F.col("line")
     from_outside = line.contains('"') & line.rlike(_ENDS_INSIDE_A_CELL)
@@ -93,6 +96,7 @@ def _with_quote_states(lines: DataFrame) -> DataFrame:
             "position": F.monotonically_increasing_id(),
             "sets": F.when(from_outside == from_inside, from_outside.cast("int")),
             "flips": (from_outside & ~from_inside).cast("int"),
+            "has_label": F.when((F.col("split_start") == 0) & _is_filled(), _names_the_label()),
         }
     )
     split = ["file_name", "split_start"]
@@ -100,20 +104,23 @@ def _with_quote_states(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_name").orderBy("split_start")
 
     split_effects = _composed(effects, in_split).groupBy(*split).agg(
-        *(F.max_by(name, "position").alias(name) for name in ("sets", "flips"))
+        *(F.max_by(name, "position").alias(name) for name in ("sets", "flips")),
+        F.expr("min_by(has_label, position) FILTER (WHERE has_label IS NOT NULL) AS has_label"),
     )
     ends = _composed(split_effects, in_file).withColumn("inside_after", F.coalesce("sets", "flips"))
     entries = storage.checkpoint(
         ends.select(
             *split,
+            "has_label",
             F.lag("inside_after", default=0).over(in_file).alias("entry"),
             (F.lead("split_start").over(in_file).isNull() & (F.col("inside_after") == 1)).alias("is_cut_off"),
         )
     )
+    _check_headers(entries)
     _refuse(entries.where("is_cut_off"), "a quoted cell of {} is never closed")
 
     states = (
-        _composed(effects.join(entries, split), in_split)
+        _composed(effects.join(entries, split).drop("has_label"), in_split)
         .withColumn("inside_after", F.coalesce("sets", (F.col("entry") + F.col("flips")) % 2))
         .withColumn("inside_before", F.coalesce(F.lag("inside_after").over(in_split), "entry"))
     )

@@ -48,14 +48,18 @@ def record_fates(sheet_rows: DataFrame) -> DataFrame:
     """Per file, what becomes of its records on the way to accounts. Each counts under the first fate that fits."""
     customers = customer_table(sheet_rows, DELIVERY_ORDER).select(*DELIVERY_ORDER, "id", "label")
     winners = newest_per_key(customers.where("id IS NOT NULL"), ["id"], DELIVERY_ORDER)
-    records = sheet_rows.groupBy("file_name").agg(F.expr("count(*) AS n_records"))
-    labelled = customers.groupBy("file_name").agg(F.expr("count(*) AS n_labelled"), F.expr("count(id) AS n_identified"))
+    has_label = f"{cells.to_number('y', 'int')} IS NOT NULL"
+    records = sheet_rows.groupBy("file_name").agg(
+        F.expr("count(*) AS n_records"),
+        F.expr(f"count_if({has_label}) AS n_labelled"),
+        F.expr(f"count({cells.to_number('id', 'bigint')}) FILTER (WHERE {has_label}) AS n_identified"),
+    )
     latest = winners.groupBy("file_name").agg(
         F.expr("count(*) AS n_latest"),
         F.expr("count_if(label IN (0, 1)) AS n_accounts"),
         F.expr("count_if(label = 1) AS n_defaults"),
     )
-    counts = records.join(labelled, "file_name", "left").join(latest, "file_name", "left").fillna(0)
+    counts = records.join(latest, "file_name", "left").fillna(0)
     return counts.selectExpr(
         "file_name",
         "n_records",

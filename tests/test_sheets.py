@@ -9,12 +9,12 @@ import pandas as pd
 import pytest
 
 from riskloom import cli
-from riskloom.operators import sheet_audit
+from riskloom.operators import correlation, profiling, sheet_audit
 from riskloom.plans import sheets as plans
-from riskloom.schema import FEATURES, SHEET_CELLS, with_canonical_names
+from riskloom.schema import FEATURES, FIELDS, SHEET_CELLS, with_canonical_names
 from riskloom.sources import csv_exports, sheets
 from riskloom.sources.tables import read_accounts
-from tests.helpers import assert_same_rows, keyed, table_of
+from tests.helpers import assert_same_rows, keyed, physical_plan, table_of
 
 HEADER = ["", *map(str.upper, SHEET_CELLS)]
 
@@ -132,6 +132,56 @@ def test_a_csv_header_without_the_label_fails(spark, tmp_path):
         csv_exports.read_csv_sheets(spark, str(tmp_path))
 
 
+def test_the_header_is_the_first_filled_line_and_is_checked_before_quotes(spark, split_size, tmp_path):
+    header, record = ",".join(HEADER), "2" + ",0" * 24
+    (tmp_path / "blank_first.csv").write_text("\n".join(["", "\r", header.replace("Y", '"DEFAULT"'), *[record] * 40]))
+    (tmp_path / "empty.csv").touch()
+    assert csv_exports.read_csv_sheets(spark, str(tmp_path)).count() == 40
+
+    (tmp_path / "late.csv").write_text("\n".join(["Y" + record, header, '1,"cut off']))
+    with pytest.raises(ValueError, match="header of late.csv"):
+        csv_exports.read_csv_sheets(spark, str(tmp_path))
+
+
+def test_fates_of_null_repeated_and_unlabelled_records_take_two_scans(spark, tmp_path):
+    cells = [("1", "0"), ("1", "1"), (None, "1"), ("x", "0"), ("2", None), (None, None), ("3", "2")]
+    records = [{"file_name": "a.csv", "line_no": n, "id": key, "y": y} for n, (key, y) in enumerate(cells)]
+    table_of(spark, "sheet_rows", [*records, {"file_name": "b.csv", "line_no": 1}]).write.parquet(f"{tmp_path}/rows")
+    fates = sheets.record_fates(spark.read.parquet(f"{tmp_path}/rows"))
+    assert physical_plan(fates).count("FileScan") == 2
+    assert sorted(fates.collect()) == [("a.csv", 7, 2, 2, 1, 1, 1, 1), ("b.csv", 1, 1, 0, 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("labels", [[], [None, "n/a"], ["1", "1", None]])
+def test_the_feature_job_counts_rows_as_it_writes_them(spark, labels, tmp_path, monkeypatch):
+    rows = table_of(spark, "sheet_rows", [{"y": label} for label in labels])
+    rows.write.parquet(str(tmp_path / "sheet_rows.parquet"))
+    monkeypatch.setattr(type(rows), "count", lambda _: pytest.fail("a table was read again to count it"))
+    plans.feature_table_build(spark, str(tmp_path), str(tmp_path))
+    report = spark.read.parquet(str(tmp_path / "feature_table_report")).first()
+    assert (report.input_rows, report.output_rows) == (len(labels), labels.count("1"))
+
+
+def test_profiles_that_share_a_summary_equal_those_made_alone(spark, tmp_path):
+    draw = random.Random(3)
+    texts = [None, "", *map(str, range(9)), "400"]
+    records = [{cell: draw.choice(texts) for cell in SHEET_CELLS} | {"y": draw.choice("01?")} for _ in range(60)]
+    table_of(spark, "sheet_rows", [*records, *records[:9], {"y": "5"}]).write.parquet(f"{tmp_path}/sheet_rows.parquet")
+    plans.sheet_profile_report(spark, str(tmp_path), str(tmp_path))
+
+    numbers = spark.read.parquet(f"{tmp_path}/profile/numeric_cells")
+    labelled = numbers.withColumn("label", numbers.label.cast("int")).dropna(subset="label")
+    indicators = profiling.risk_indicators(labelled)
+    alone = {
+        "box_stats": profiling.box_stats(indicators),
+        "stats_by_label": profiling.stats_by_label(indicators),
+        "label_correlation_rank": correlation.label_correlations(numbers, FIELDS),
+        "anchor_correlation_rank": correlation.anchor_correlations(numbers, (*FIELDS, "label"), "limit_bal"),
+    }
+    for name, table in alone.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/profile/{name}"), table)
+
+
 def test_the_feature_job_fails_without_a_label_column(spark, tmp_path):
     table_of(spark, "sheet_rows", [{"id": "1"}]).drop("y").write.parquet(str(tmp_path / "sheet_rows.parquet"))
     with pytest.raises(ValueError, match="absent: y"):
